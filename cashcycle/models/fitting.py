@@ -7,13 +7,13 @@ from dataclasses import dataclass
 from functools import partial
 from typing import Protocol
 
-from pyspark.ml import Model
+from pyspark.ml import Estimator, Model
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cashcycle.functions.arrays import index_of, text_array
-from cashcycle.models.learners import Learner, ModelSize
+from cashcycle.models.learners import MAX_BINS, Learner, ModelSize
 from cashcycle.models.targets import Target
 from cashcycle.models.vectors import FEATURES
 from cashcycle.runtime import concurrently_by_name
@@ -46,9 +46,10 @@ class Regression:
     def fit(self, training: DataFrame, size: ModelSize) -> Regressor | None:
         target = self.target.fitted(training)
         labelled = training.select(FEATURES, target.forward().alias("label")).dropna(subset="label")
-        if labelled.isEmpty():
+        at_least = len(labelled.select("label").head(MAX_BINS))
+        if at_least == 0:
             return None
-        return Regressor(self.learner.regressor(size).fit(labelled), target)
+        return Regressor(_fit_trees(self.learner.regressor(size), labelled, at_least), target)
 
 
 @dataclass(frozen=True)
@@ -86,7 +87,7 @@ class Classification:
             F.get(F.lit(weights), index).alias("weight"),
         )
         estimator = self.learner.classifier(size).setWeightCol("weight")
-        return Classifier(estimator.fit(labelled), classes)
+        return Classifier(_fit_trees(estimator, labelled, sum(counts.values())), classes)
 
 
 @dataclass(frozen=True)
@@ -133,3 +134,10 @@ def score_all(models: Mapping[str, Scorer], rows: DataFrame) -> DataFrame:
     for name, model in models.items():
         rows = model.score(rows, name)
     return rows
+
+
+def _fit_trees(estimator: Estimator, labelled: DataFrame, n_rows: int) -> Model:
+    if n_rows < MAX_BINS:
+        # Spark allows no more categories than rows, so their codes are taken as numbers.
+        labelled = labelled.withMetadata(FEATURES, {})
+    return estimator.fit(labelled)

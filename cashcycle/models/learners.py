@@ -27,7 +27,7 @@ class ModelSize:
     extra_boosting_depth: int
 
 
-COMPACT = ModelSize(max_trees=12, forest_depth=8, max_iterations=8, extra_boosting_depth=2)
+COMPACT = ModelSize(max_trees=8, forest_depth=7, max_iterations=5, extra_boosting_depth=2)
 FULL = ModelSize(max_trees=300, forest_depth=12, max_iterations=220, extra_boosting_depth=0)
 MODEL_SIZES = {"compact": COMPACT, "full": FULL}
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
@@ -18,7 +19,8 @@ from cashcycle.runtime import concurrently, materialize
 
 FEATURES = "features"
 
-_MEDIAN_RANK_ERROR = 0.005
+# Medians are taken over values rounded to this many binary digits, which is within 0.2%.
+_MEDIAN_DIGITS = 9
 _MIN_ROWS_PER_TASK = 20_000
 
 
@@ -27,8 +29,8 @@ class FeatureEncoder:
     """What was learned about the feature columns from the training rows.
 
     A numeric null becomes the column's median. A tree can only tell :data:`MAX_BINS` values of a
-    feature apart, so that median is an estimate, and of a text column the most frequent values get
-    a category each while all rarer and unseen ones share one. The encoder therefore stays a few
+    feature apart, so that median is rounded, and of a text column the most frequent values get a
+    category each while all rarer and unseen ones share one. The encoder therefore stays a few
     kilobytes at any scale and applies without a join. Columns without any value are left out.
     """
 
@@ -42,8 +44,8 @@ class FeatureEncoder:
         numeric = [name for name in columns if types[name] != "string"]
         medians, categories = concurrently(
             training.sparkSession,
-            lambda: _medians(training, numeric),
-            lambda: _frequent_values(training, text),
+            lambda: _medians(training, numeric) if numeric else {},
+            lambda: _frequent_values(training, text) if text else {},
         )
         return cls(medians, categories)
 
@@ -54,11 +56,12 @@ class FeatureEncoder:
 
     def encode(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
         """The ``keep`` columns and the ``features`` vector."""
-        return rows.select(*keep, self._vector())
+        return rows.select(*keep, self._vector)
 
+    @cached_property
     def _vector(self) -> Column:
         values = [
-            F.coalesce(F.col(name).cast("double"), F.lit(median))
+            F.expr(f"coalesce(double(`{name}`), double('{median!r}'))")
             for name, median in self.medians.items()
         ]
         nominal = []
@@ -100,16 +103,21 @@ def build_training_set(
 
 
 def _medians(training: DataFrame, columns: Sequence[str]) -> dict[str, float]:
-    numbers = training.select(*[F.col(name).cast("double") for name in columns])
-    found = numbers.approxQuantile(list(columns), [0.5], _MEDIAN_RANK_ERROR)
-    return {name: values[0] for name, values in zip(columns, found) if values}
+    value = F.col("value")
+    step = F.pow(F.lit(2.0), F.floor(F.log2(F.abs(value))) - (_MEDIAN_DIGITS - 1))
+    rounded = F.coalesce(F.rint(F.try_divide(value, step)) * step, value)
+    counted = _count_values(training, [F.expr(f"double(`{name}`)") for name in columns], rounded)
+    found = counted.groupBy("position").agg(F.percentile("value", 0.5, F.col("count"))).collect()
+    return {columns[position]: median for position, median in sorted(found) if median is not None}
 
 
 def _frequent_values(training: DataFrame, columns: Sequence[str]) -> dict[str, list[str]]:
-    if not columns:
-        return {}
-    cells = F.posexplode(F.array(*map(or_missing, columns))).alias("position", "value")
-    counted = training.select(cells).groupBy("position", "value").count()
+    counted = _count_values(training, columns, or_missing("value"))
     frequent = top_per_group(counted, ["position"], [F.desc("count"), "value"], MAX_BINS - 1)
     found = frequent.groupBy("position").agg(F.sort_array(F.collect_list("value"))).collect()
     return {columns[position]: values for position, values in sorted(found) if values != [MISSING]}
+
+
+def _count_values(rows: DataFrame, columns: Sequence[Column | str], value: Column) -> DataFrame:
+    cells = rows.select(F.posexplode(F.array(*columns)).alias("position", "value"))
+    return cells.groupBy("position", value.alias("value")).count()

@@ -1,7 +1,13 @@
-"""Which columns a model must not learn from."""
+"""Which columns a model must not learn from, and which it need not."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from cashcycle.plans.features.cash import TYPE_FLAGS
+from cashcycle.plans.features.order_history import HISTORY_PREFIX
+from cashcycle.plans.features.orders import MILESTONES
+
 # Columns that name one record, so that a model could only memorise them.
 IDENTIFIERS = (
     "sales_order_id",
@@ -31,12 +37,53 @@ FREE_TEXT = (
 # Columns that follow from an invoice's own clearing date without naming it.
 _PAYMENT_OUTCOMES = ("delay_days", "days_late", "is_late", "regime", "split", "was_forecast")
 
+# Features, each with those that only restate it. A tree splits a number by ranges and a category by
+# sets of values, so it gains nothing from a logarithm, a coarser range or a flag for some values.
+_RESTATEMENTS = {
+    "type_clean": ("invoice_type", "direction", *TYPE_FLAGS),
+    "amount": ("amount_log", "amount_sign", "is_credit", "company_signed", "company_abs"),
+    "net_value": ("net_value_log",),
+    "amount_converted": ("amount_converted_log",),
+    "expected_revenue": ("expected_revenue_log",),
+    "expected_revenue_converted": ("expected_revenue_converted_log",),
+    "stage1_amount": ("stage1_amount_log",),
+    "stage1_count": ("count_log",),
+    "invoice_sequence": ("sequence_log", "sequence_bucket", "is_first"),
+    "n_same_number": ("is_duplicate_number",),
+    "effective_days": ("terms_days", "is_short"),
+    "terms_code_compact": (
+        "terms_of_payment",
+        "terms_category",
+        "terms_code_clean",
+        "terms_suffix_letter",
+        "terms_bucket",
+        "terms_is_interpretable",
+        "terms_has_suffix_letter",
+        "terms_is_numeric_code",
+        "terms_has_alpha",
+        "terms_has_e_marker",
+    ),
+    "incoterm_code": (
+        "incoterm_group",
+        "incoterm_is_standard",
+        "incoterm_seller_pays_transport",
+        "incoterm_seller_delivers",
+        "incoterm_seller_pays_duties",
+    ),
+    "incoterm_region": ("incoterm_is_domestic", "incoterm_has_location"),
+    "invoice_day": ("invoice_month_start",),
+    **{
+        f"{date}_month": (f"{date}_quarter", f"{date}_quarter_end")
+        for date in ("invoice", *MILESTONES)
+    },
+}
+
 FEATURE = "feature"
 
 
 def reveals_clearing_date(column: str) -> bool:
     """Whether the column derives from the invoice's own clearing date. A history does not."""
-    if column.startswith("hist_"):
+    if column.startswith(HISTORY_PREFIX):
         return False
     return "clearing" in column or column in _PAYMENT_OUTCOMES
 
@@ -62,3 +109,9 @@ def column_roles(rows: DataFrame) -> dict[str, str]:
 def feature_columns(rows: DataFrame) -> list[str]:
     """The columns that a model may learn from."""
     return [column for column, role in column_roles(rows).items() if role == FEATURE]
+
+
+def without_restatements(features: Sequence[str]) -> list[str]:
+    """The features that tell a tree something new. The cost of fitting grows with their number."""
+    restated = {name for feature in features for name in _RESTATEMENTS.get(feature, ())}
+    return [name for name in features if name not in restated]

@@ -1,0 +1,19 @@
+WITH first_stage AS (
+    SELECT *
+    FROM schedule_holdout JOIN ${predicted_counts} USING (sales_order_id, feature_set)
+    WHERE feature_set = 'crm_only' AND invoice_sequence <= predicted_count
+)
+SELECT
+    s.sales_order_id,
+    s.invoice_sequence,
+    (SELECT count(*) FROM first_stage c WHERE c.sales_order_id = s.sales_order_id) AS stage1_count,
+    f.predicted_invoice_type AS stage1_type,
+    f.invoice_date - f.target_days_to_invoice + round_even(f.predicted_days_to_invoice, 0)::INT
+        AS stage1_date,
+    (stage1_date - DATE '1970-01-01')::INT AS stage1_epoch_day,
+    f.predicted_amount_abs AS stage1_amount,
+    ln(1 + abs(f.predicted_amount_abs)) AS stage1_amount_log
+FROM schedule_holdout s
+LEFT JOIN first_stage f
+    ON f.sales_order_id = s.sales_order_id AND f.invoice_sequence = s.invoice_sequence
+WHERE s.feature_set = 'crm_erp'

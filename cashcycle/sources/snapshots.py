@@ -51,7 +51,7 @@ class Snapshot:
 
     @cached_property
     def tables(self) -> dict[str, dict[str, Any]]:
-        """Format and schema by table name. They are kept because an empty table has no files."""
+        """Layout and schema by table name. They are kept because an empty table has no files."""
         return json.loads((self.location / _MANIFEST).read_text())
 
     def path_of(self, name: str) -> str:
@@ -64,9 +64,12 @@ class Snapshot:
 
     def read(self, name: str) -> DataFrame:
         """A table with the schema and column order that it was written with."""
-        path, schema = self.path_of(name), self.schema_of(name)
-        rows = read_files(self.spark, path, self.tables[name]["format"], schema)
-        return rows if rows.columns == schema.names else rows.to(schema.toNullable())
+        path, schema, table = self.path_of(name), self.schema_of(name), self.tables[name]
+        rows = read_files(self.spark, path, table["format"], schema)
+        if not table["partition_by"]:
+            return rows
+        # Spark moves partition columns to the end, and reads an empty text in them as null.
+        return rows.fillna("", table["partition_by"]).to(schema.toNullable())
 
     def read_report(self, name: str = "report") -> dict[str, Any]:
         return json.loads((self.location / f"{name}.json").read_text())
@@ -86,8 +89,15 @@ class Draft(Snapshot):
         file_format: str = "parquet",
         partition_by: Sequence[str] = (),
     ) -> DataFrame:
-        """Write a table and return it as read back, so that later steps do not recompute it."""
-        self.tables[name] = {"format": file_format, "schema": rows.schema.jsonValue()}
+        """Write a table and return it as read back, so that later steps do not recompute it.
+
+        Each value of the ``partition_by`` columns, which must not be null, gets its own folder.
+        """
+        self.tables[name] = {
+            "format": file_format,
+            "partition_by": list(partition_by),
+            "schema": rows.schema.jsonValue(),
+        }
         write_files(rows, self.path_of(name), file_format, partition_by)
         return self.read(name)
 

@@ -15,8 +15,12 @@ from cashcycle.models.fitting import Regressor
 from cashcycle.models.learners import COMPACT, ModelSize
 from cashcycle.models.vectors import FeatureEncoder
 from cashcycle.plans.forecast.delay_models import DEFAULT_MODEL, SINGLE_MODELS, DelayModel
-from cashcycle.plans.training.clearing_inputs import describe_invoices, order_conditions
-from cashcycle.runtime import materialize, scratch_folder
+from cashcycle.plans.training.clearing_inputs import (
+    describe_invoices,
+    order_conditions,
+    store_inputs,
+)
+from cashcycle.runtime import scratch_folder
 from cashcycle.sources.book import delay_days, read_book, read_orders
 from cashcycle.sources.schemas import DATE, DOUBLE, INVOICE_KEY, TEXT, schema_of
 from cashcycle.sources.snapshots import MissingInputError, Snapshot, latest_snapshot, publish
@@ -38,7 +42,7 @@ def run_scoring_model_fit(
     """Fit the model on all known delays and publish it; nothing if no delay is known."""
     orders, invoices = read_book(spark, input_dir)
     known = describe_invoices(invoices.where(delay_days() >= 0), order_conditions(orders))
-    model = DelayModel.fit(materialize(known), DEFAULT_MODEL, size)
+    model = DelayModel.fit(store_inputs(known), DEFAULT_MODEL, size)
     if model is None:
         return None
     with publish(spark, output_dir) as output:
