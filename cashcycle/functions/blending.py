@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from functools import reduce
 from operator import add
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cashcycle.functions.bins import DELAY_REGIME, DELAY_SPEED, OFFSET_REGIME, Bins
@@ -18,19 +18,14 @@ _BINARY_MARGIN = 1e-6
 _MULTICLASS_MARGIN = 1e-8
 
 
-def clip(value: Column, low: Column | float, high: Column | float) -> Column:
-    """The value limited to a range; a null limit does not apply, and a null value stays null."""
-    return F.when(value < low, low).when(value > high, high).otherwise(value)
-
-
 def temperature_column(temperature: float) -> Column:
     """A temperature as an exact value that can be part of a key."""
     return F.lit(temperature).cast("decimal(2,1)")
 
 
-def sharpen(probabilities: Sequence[Column], temperature: float) -> list[Column]:
+def sharpen(probabilities: Sequence[Column], temperature: Column | float) -> list[Column]:
     """Positive probabilities to the power 1 / temperature, scaled to sum to 1."""
-    if temperature <= 0:
+    if not isinstance(temperature, Column) and temperature <= 0:
         raise ValueError(f"A temperature must be above 0, not {temperature}.")
     powers = [F.pow(probability, 1 / temperature) for probability in probabilities]
     total = reduce(add, powers)
@@ -56,18 +51,18 @@ class Blend:
     def model_name(self, temperature: float) -> str:
         return f"{self.name}_{temperature}"
 
-    def weights(self, temperature: float) -> list[Column]:
+    def weights(self, temperature: Column | float) -> list[Column]:
         """The weight of each expert."""
-        gate = [F.col(column) for column in self.gate_columns]
-        if len(gate) == 1:
-            return binary_weights(gate[0], temperature)
-        return sharpen([clip(p, _MULTICLASS_MARGIN, 1.0) for p in gate], temperature)
+        if len(self.gate_columns) == 1:
+            return binary_weights(F.col(self.gate_columns[0]), temperature)
+        gate = [_clip(column, _MULTICLASS_MARGIN, 1.0) for column in self.gate_columns]
+        return sharpen(gate, temperature)
 
-    def prediction(self, temperature: float) -> Column:
+    def prediction(self, temperature: Column | float) -> Column:
         """The weighted mean of the experts, which rounding never moves outside their range."""
         experts = self.expert_columns
         terms = [weight * F.col(name) for weight, name in zip(self.weights(temperature), experts)]
-        return F.least(F.greatest(reduce(add, terms), F.least(*experts)), F.greatest(*experts))
+        return _clip(reduce(add, terms), F.least(*experts), F.greatest(*experts))
 
     def likeliest_regime(self) -> Column:
         """The regime that a multiclass gate favours; a tie goes to the first in the alphabet."""
@@ -75,17 +70,27 @@ class Blend:
         by_name = sorted(zip(self.regimes.labels, self.gate_columns, strict=True))
         return F.coalesce(*[F.when(F.col(gate) == highest, regime) for regime, gate in by_name])
 
+    def with_candidates(self, scores: DataFrame) -> DataFrame:
+        """Add ``blends_<name>``, an array of the prediction at every temperature."""
+        blends = F.transform(F.lit(list(TEMPERATURES)), lambda each: self.prediction(each))
+        return scores.withColumn(f"blends_{self.name}", blends)
+
     def candidates(self) -> dict[str, Column]:
-        """The prediction at every temperature, by model name."""
-        return {self.model_name(t): self.prediction(t) for t in TEMPERATURES}
+        """The predictions that :meth:`with_candidates` adds, by model name."""
+        blends = F.col(f"blends_{self.name}")
+        return {self.model_name(each): blends[index] for index, each in enumerate(TEMPERATURES)}
 
 
 def binary_weights(probability: Column, temperature: float) -> list[Column]:
     """The weights of an event with this probability and of its opposite."""
-    probability = clip(probability, _BINARY_MARGIN, 1 - _BINARY_MARGIN)
+    probability = _clip(probability, _BINARY_MARGIN, 1 - _BINARY_MARGIN)
     return sharpen([probability, 1 - probability], temperature)
 
 
+def _clip(value: Column | str, low: Column | float, high: Column | float) -> Column:
+    return F.least(F.greatest(value, F.lit(low)), F.lit(high))
+
+
 TWO_STAGE = Blend("two_stage", DELAY_SPEED, ("gate_fast",))
 THREE_REGIME = Blend("three_regime", DELAY_REGIME, ("p_fast", "p_medium", "p_long"))
 OFFSET_BLEND = Blend("blend", OFFSET_REGIME, ("p_early", "p_standard", "p_late"))

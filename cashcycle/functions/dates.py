@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from cashcycle.functions.arrays import evaluated_once
 from cashcycle.functions.text import first_match, trimmed
 
 DOTTED_DATE = r"[0-9]{2}\.[0-9]{2}\.[0-9]{4}"
@@ -30,7 +31,7 @@ _SERIAL_ORIGIN = date(1899, 12, 30)
 _FIRST_SERIAL = 20_000
 _LAST_SERIAL = (date(LAST_YEAR, 12, 31) - _SERIAL_ORIGIN).days
 
-# Cycle lengths of the sine and cosine encodings. With 13, December and January stay two steps apart.
+# Cycle lengths of the sine and cosine encodings. With 13, December and January are two steps apart.
 _CYCLES = {"day": 31, "month": 13}
 
 
@@ -43,23 +44,28 @@ def repair_date(text: Column | str) -> Column:
     digits = F.regexp_replace(F.coalesce(first_match(text, DOTTED_DATE), text), "[^0-9]+", "")
     with_century = F.regexp_replace(digits, "^(?<dayAndMonth>....)(?=..$)", "${dayAndMonth}20")
     layout = f"^(..)(..){_YEAR}$"
-    return F.regexp_replace(first_match(with_century, layout), layout, "$3-$2-$1").try_cast("date")
+    repaired = F.regexp_replace(first_match(with_century, layout), layout, "$3-$2-$1")
+    # Nearly all dates are intact, and cost one match instead of five.
+    is_intact = F.rlike(text, F.lit(rf"^[0-9]{{2}}\.[0-9]{{2}}\.{_YEAR}\z"))
+    year, month, day = F.substring(text, 7, 4), F.substring(text, 4, 2), F.substring(text, 1, 2)
+    iso_text = F.when(is_intact, F.concat_ws("-", year, month, day)).otherwise(repaired)
+    return iso_text.try_cast("date")
 
 
 def parse_mixed_date(text: Column | str) -> Column:
     """Read a day-first or year-first date, or a spreadsheet serial; anything else is null."""
-    text = trimmed(text)
-    iso_text = F.coalesce(
-        *[
-            F.when(text.rlike(pattern), F.regexp_replace(text, pattern, rewriting))
+
+    def parse(tidy: Column) -> Column:
+        rewritten = [
+            F.regexp_replace(first_match(tidy, pattern), pattern, rewriting)
             for pattern, rewriting in _NOTATIONS.items()
         ]
-    )
-    serial = first_match(text, r"^0*([0-9]{5})(?:\.[0-9]+)?\z", 1).cast("int")
-    from_serial = F.when(
-        serial.between(_FIRST_SERIAL, _LAST_SERIAL), F.date_add(F.lit(_SERIAL_ORIGIN), serial)
-    )
-    return F.coalesce(iso_text.try_cast("date"), from_serial)
+        serial = first_match(tidy, r"^0*([0-9]{5})(?:\.[0-9]+)?\z", 1).cast("int")
+        in_range = (serial >= _FIRST_SERIAL) & (serial <= _LAST_SERIAL)
+        from_serial = F.when(in_range, F.date_add(F.lit(_SERIAL_ORIGIN), serial))
+        return F.coalesce(F.coalesce(*rewritten).try_cast("date"), from_serial)
+
+    return evaluated_once(trimmed(text), parse)
 
 
 def cyclic_parts(day: Column | str) -> dict[str, Column]:
@@ -75,7 +81,7 @@ def cyclic_parts(day: Column | str) -> dict[str, Column]:
 
 def rebuild_date(day: Column, month: Column, year: Column, raw: Column) -> Column:
     """The inverse of :func:`cyclic_parts`; where the parts give no date, ``raw`` is read."""
-    iso_text = F.concat(year.cast("int"), F.lit("-"), month.cast("int"), F.lit("-"), day.cast("int"))
+    iso_text = F.format_string("%s-%s-%s", year.cast("int"), month.cast("int"), day.cast("int"))
     from_parts = F.when(year.between(FIRST_YEAR, LAST_YEAR), iso_text.try_cast("date"))
     return F.coalesce(from_parts, parse_mixed_date(raw.cast("string")))
 

@@ -4,7 +4,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from cashcycle.functions.bins import SEQUENCE_BUCKET
-from cashcycle.functions.blending import clip
 
 # The most invoices that are predicted for one order.
 MAX_SCHEDULE_LENGTH = 8
@@ -12,7 +11,8 @@ MAX_SCHEDULE_LENGTH = 8
 
 def rounded_count(raw: Column) -> Column:
     """A predicted number of invoices, rounded half to even and limited to the longest schedule."""
-    return clip(F.rint(raw), 0, MAX_SCHEDULE_LENGTH).cast("int")
+    limited = F.when(raw < 0, 0).when(raw > MAX_SCHEDULE_LENGTH, MAX_SCHEDULE_LENGTH).otherwise(raw)
+    return F.rint(limited).cast("int")
 
 
 def schedule_positions(count: Column) -> Column:

@@ -43,8 +43,8 @@ def snake_case(text: Column | str) -> Column:
 
 
 def first_match(text: Column | str, pattern: str, group: int = 0) -> Column:
-    """A group of the pattern's first match; null without a match or for an empty group."""
-    return null_if_empty(F.regexp_extract(text, pattern, group))
+    """A group of the pattern's first match; null without a match."""
+    return F.get(F.regexp_extract_all(text, F.lit(pattern), group), 0)
 
 
 def document_number(text: Column | str) -> Column:

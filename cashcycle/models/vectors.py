@@ -16,6 +16,7 @@ from cashcycle.functions.text import MISSING, or_missing
 from cashcycle.models.learners import MAX_BINS
 from cashcycle.operators.ranking import top_per_group
 from cashcycle.runtime import concurrently, materialize
+from cashcycle.session import shuffle_partitions
 
 FEATURES = "features"
 
@@ -96,8 +97,7 @@ def build_training_set(
     if n_rows == 0:
         return None
     # Every task sends a full set of histograms per tree level, so small tasks only add work.
-    most_tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    n_tasks = min(max(2, math.ceil(n_rows / _MIN_ROWS_PER_TASK)), most_tasks)
+    n_tasks = min(max(2, math.ceil(n_rows / _MIN_ROWS_PER_TASK)), shuffle_partitions(spark))
     laid_out = training.repartition(n_tasks, *ids).sortWithinPartitions(*ids)
     return TrainingSet(encoder, materialize(encoder.encode(laid_out, labels)), n_rows)
 

@@ -1,8 +1,8 @@
 """Connected components by randomised contraction.
 
 See Bögeholz, Brand and Todor, "In-database connected component analysis" (ICDE 2020). In each pass
-every node merges into the neighbour with the lowest hash. A chain halves per pass on average, so the
-number of passes is logarithmic, and the edge table only ever shrinks.
+every node merges into the neighbour with the lowest hash. A chain halves per pass on average, so
+the number of passes is logarithmic, and the edge table only ever shrinks.
 """
 
 from pyspark.sql import DataFrame

@@ -29,7 +29,7 @@ def first_sightings(events: DataFrame, keys: Sequence[str], id_column: str, name
 
 def running_totals(increments: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
     """Per key and day: each total up to and including the day, and ``day_<name>`` for it alone."""
-    daily, names = _daily_sums(increments, keys)
+    daily, names = _daily_sums([_dated(increments)], keys)
     so_far = _days_up_to(keys, Window.currentRow)
     return daily.select(
         *keys,
@@ -53,24 +53,25 @@ def with_history(targets: DataFrame, date_column: str, *histories: History) -> D
     enriched = dated = targets.withColumn(DAY, F.col(date_column))
     for history in histories:
         keys = history.keys
+        # The days that are asked for join the timeline. A null day comes first and so sees nothing.
         wanted = dated.select(*keys, DAY, F.lit(1).alias(_WANTED))
-        daily, names = _daily_sums([*history.increments, wanted], keys)
+        daily, names = _daily_sums([_dated(history.increments), wanted], keys)
         earlier = _days_up_to(keys, -1)
-        totals = [F.sum(name).over(earlier).alias(f"_total_{name}") for name in names]
-        states = daily.select(*keys, DAY, _WANTED, *totals).where(F.col(_WANTED) > 0)
+        totals = [F.sum(name).over(earlier).alias(name) for name in names if name != _WANTED]
         statistics = [value.alias(name) for name, value in history.statistics.items()]
-        enriched = lookup(enriched, states, [*keys, DAY]).select(*enriched.columns, *statistics)
+        states = daily.select(*keys, DAY, _WANTED, *totals).where(F.col(_WANTED) > 0)
+        enriched = lookup(enriched, states.select(*keys, DAY, *statistics), [*keys, DAY])
     return enriched.drop(DAY)
 
 
 def total(name: str) -> Column:
     """A total, for the statistics of a :class:`History`; 0 without earlier increments."""
-    return F.coalesce(f"_total_{name}", F.lit(0))
+    return F.zeroifnull(name)
 
 
 def mean(sum_name: str, count_name: str, unit: int = 1) -> Column:
     """One total, counted in ``unit``, over another; null without earlier increments."""
-    return F.try_divide(F.col(f"_total_{sum_name}") / unit, f"_total_{count_name}")
+    return F.try_divide(F.col(sum_name) / unit, count_name)
 
 
 def asof_join(
@@ -106,8 +107,12 @@ def sample_deviation(count: Column, total_days: Column, total_squares: Column) -
     return F.when(count > 1, F.sqrt(spread / (count * (count - 1)).cast("double")))
 
 
-def _daily_sums(increments: Sequence[DataFrame], keys: Sequence[str]) -> tuple[DataFrame, list[str]]:
-    stacked = union_all(increments).where(F.col(DAY).isNotNull())
+def _dated(increments: Sequence[DataFrame]) -> DataFrame:
+    return union_all(increments).where(F.col(DAY).isNotNull())
+
+
+def _daily_sums(tables: Sequence[DataFrame], keys: Sequence[str]) -> tuple[DataFrame, list[str]]:
+    stacked = union_all(tables)
     names = [name for name in stacked.columns if name not in (*keys, DAY)]
     return stacked.groupBy(*keys, DAY).agg(*[F.sum(name).alias(name) for name in names]), names
 

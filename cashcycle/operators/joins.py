@@ -7,6 +7,12 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cashcycle.session import fits_broadcast, shuffle_partitions
+
+_HOT_KEY_SHARE = 0.01
+_HOT_SAMPLE_SHARE = 0.01
+_SALTS_PER_PARTITION = 4
+
 
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``rows`` to a ``table`` with one row per key, or a few. Null keys match each other.
@@ -20,11 +26,26 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "lef
     return rows.join(table.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
 
 
-def copy_columns(
-    rows: DataFrame, table: DataFrame, on: Sequence[str], columns: Sequence[str]
+def salted_lookup(
+    rows: DataFrame, table: DataFrame, on: Sequence[str], ids: Sequence[str], how: str = "left"
 ) -> DataFrame:
-    """Give ``rows`` these columns of their row in ``table``, replacing any of the same name."""
-    return lookup(rows.drop(*columns), table.select(*on, *columns), on)
+    """A :func:`lookup` that spreads the hottest keys over all tasks before the shuffle.
+
+    Spark splits a partition only once it has grown very large, and only where that costs no further
+    shuffle. Here the rows of a key with over 1% of the table are scattered by their ``ids``, and
+    its row of ``table`` is repeated for each task. Finding those keys takes one more pass over the
+    key columns, which is skipped if either side is small enough to be broadcast.
+    """
+    if fits_broadcast(rows) or fits_broadcast(table):
+        return lookup(rows, table, on, how)
+    key = F.xxhash64(*on)
+    sample = rows.select(key.alias("key")).sample(_HOT_SAMPLE_SHARE, seed=0)
+    is_hot = key.isin(sample.freqItems(["key"], _HOT_KEY_SHARE).first()[0])
+    n_salts = _SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+    salt = F.when(is_hot, F.pmod(F.hash(*ids), F.lit(n_salts))).otherwise(0)
+    all_salts = F.explode(F.sequence(F.lit(0), F.when(is_hot, n_salts - 1).otherwise(0)))
+    rows, table = rows.withColumn("_salt", salt), table.withColumn("_salt", all_salts)
+    return lookup(rows, table, [*on, "_salt"], how).drop("_salt")
 
 
 def first_per_key(

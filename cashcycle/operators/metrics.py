@@ -15,7 +15,8 @@ def per_model(
     rows: DataFrame, keep: Sequence[str], predictions: Mapping[str, Column], name: str
 ) -> DataFrame:
     """One row per row and ``model``, with that model's prediction in the column ``name``."""
-    return stack(rows, keep, "model", {model: {name: value} for model, value in predictions.items()})
+    cases = {model: {name: value} for model, value in predictions.items()}
+    return stack(rows, keep, "model", cases)
 
 
 def error_aggregates(error: Column, prefix: str = "") -> list[Column]:
@@ -48,7 +49,7 @@ def error_statistics(
 ) -> DataFrame:
     """Per group: ``n_rows``, and :func:`error_aggregates` and ``median_ae`` for each prefix."""
     medians = {f"{prefix}median_ae": F.abs(error) for prefix, error in errors.items()}
-    basics = [value for prefix, error in errors.items() for value in error_aggregates(error, prefix)]
+    basics = [each for prefix, error in errors.items() for each in error_aggregates(error, prefix)]
     return aggregate_with_medians(rows, keys, medians, [*basics, *aggregates])
 
 
@@ -122,7 +123,7 @@ def per_class_metrics(
 
 
 def overall_class_metrics(per_class: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per group of :func:`per_class_metrics`: accuracy, balanced accuracy, macro and weighted F1."""
+    """Per group of :func:`per_class_metrics`: accuracy, balanced accuracy and both mean F1s."""
     n_actual = F.col("n_actual")
     return per_class.groupBy(*keys).agg(
         F.sum(n_actual).alias("n_test"),
@@ -143,8 +144,8 @@ def classification_metrics(
 def score_distribution(rows: DataFrame, score: str, is_positive: Column) -> DataFrame:
     """One row per distinct score of a binary classifier, from which its exact metrics follow.
 
-    Beside ``score`` stand ``n_rows`` and ``n_positive``; ``pairs_won``, the number of negatives that
-    these positives outrank, with ties counting half; and ``is_middle``, which marks the median.
+    Beside ``score`` stand ``n_rows`` and ``n_positive``; ``pairs_won``, the number of negatives
+    that these positives outrank, ties counting half; and ``is_middle``, which marks the median.
     """
     counted = materialize(
         rows.groupBy(F.col(score).alias("score")).agg(

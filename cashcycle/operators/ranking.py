@@ -8,6 +8,7 @@ runs again after a failure gives the same result. The sample affects balance, ne
 
 import math
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -34,15 +35,14 @@ def ranked(
     passing its count as ``n_rows`` saves one scan.
     """
     sums = dict(sums or {})
-    slice_number = _slice_number(rows, keys, order_by, rows.count() if n_rows is None else n_rows)
-    if slice_number is None:
+    cuts = _sample_cuts(rows, keys, order_by, rows.count() if n_rows is None else n_rows)
+    if cuts is None:
         return rows.withColumns(_window_columns(keys, order_by, sums))
 
-    sliced = rows.withColumn(_SLICE, slice_number)
-    within_slice = sliced.withColumns(_window_columns([*keys, _SLICE], order_by, sums))
+    within_slice = cuts.assign(rows).withColumns(_window_columns([*keys, _SLICE], order_by, sums))
     outputs = {("rank", "group_size"): F.lit(1)}
     outputs |= {(f"running_{name}", f"total_{name}"): value for name, value in sums.items()}
-    carried = _carried_totals(sliced, keys, outputs)
+    carried = _carried_totals(cuts.assign(rows.where(cuts.applies)), keys, outputs)
     shifted = {}
     for running, total in outputs:
         shifted[running] = F.col(running) + F.coalesce(F.col(f"_carried.{running}"), F.lit(0))
@@ -95,7 +95,7 @@ def _carried_totals(
     sliced: DataFrame, keys: Sequence[str], outputs: Mapping[tuple[str, str], Column]
 ) -> DataFrame:
     """Per slice of a cut group: what the earlier slices sum to, and what the group sums to."""
-    slices = sliced.where(F.col(_SLICE).isNotNull()).groupBy(*keys, _SLICE)
+    slices = sliced.groupBy(*keys, _SLICE)
     per_slice = slices.agg(*[F.sum(value).alias(total) for (_, total), value in outputs.items()])
     so_far, whole = _frames(keys, [_SLICE])
     earlier = so_far.rowsBetween(Window.unboundedPreceding, -1)
@@ -105,10 +105,33 @@ def _carried_totals(
     return per_slice.select(*keys, _SLICE, F.struct(*fields).alias("_carried"))
 
 
-def _slice_number(
+@dataclass(frozen=True)
+class _Cuts:
+    """``count`` sort keys in ``ascending`` order that cut the groups to which it ``applies``."""
+
+    applies: Column
+    sort_key: Column
+    ascending: Column
+    count: int
+
+    def assign(self, rows: DataFrame) -> DataFrame:
+        """Add each row's slice, the number of cuts up to it; null in a group that stays whole.
+
+        This is a binary search with one projection per step, so that Spark compiles it. Do not
+        filter on the slice: the filter would be pushed down and copy each step into the next.
+        """
+        passed, sort_key = F.col(_SLICE), F.col("_sort_key")
+        rows = rows.withColumns({_SLICE: F.when(self.applies, 0), "_sort_key": self.sort_key})
+        for power in reversed(range(self.count.bit_length())):
+            is_beyond = F.get(self.ascending, passed + (2**power - 1)) <= sort_key
+            rows = rows.withColumn(_SLICE, F.when(is_beyond, passed + 2**power).otherwise(passed))
+        return rows.drop("_sort_key")
+
+
+def _sample_cuts(
     rows: DataFrame, keys: Sequence[str], order_by: Sequence[Column | str], n_rows: int
-) -> Column | None:
-    """Each row's slice, null in groups small enough to stay whole; None if all of them are."""
+) -> _Cuts | None:
+    """Evenly spaced cuts through the groups that are larger than a slice; None if none is."""
     n_samples = min(math.isqrt(n_rows) // 4, MAX_SLICES) * _SAMPLES_PER_SLICE
     if n_samples == 0:
         return None
@@ -137,14 +160,4 @@ def _slice_number(
     if found.n_cuts == 0:
         return None
     cuts = F.from_json(F.lit(found.sort_keys), ArrayType(candidates.schema["sort_key"].dataType))
-    return F.when(group.isin(found.groups), _count_at_most(cuts, found.n_cuts, sort_key))
-
-
-def _count_at_most(ascending: Column, length: int, value: Column) -> Column:
-    """Binary search: how many elements of a sorted array are at most ``value``."""
-    steps = F.lit([2**power for power in reversed(range(length.bit_length()))])
-
-    def advance(passed: Column, step: Column) -> Column:
-        return F.when(F.get(ascending, passed + step - 1) <= value, passed + step).otherwise(passed)
-
-    return F.aggregate(steps, F.lit(0), advance)
+    return _Cuts(group.isin(found.groups), sort_key, cuts, found.n_cuts)

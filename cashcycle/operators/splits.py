@@ -17,7 +17,7 @@ _BEFORE_ANY_DATE = -(2**31)
 def temporal_split(
     rows: DataFrame, date_column: str, ids: Sequence[str], test_share: Decimal = TEST_SHARE
 ) -> Column:
-    """A column that says ``test`` for exactly the last ``ceil(n * test_share)`` rows, else ``train``.
+    """A column: ``test`` for exactly the last ``ceil(n * test_share)`` rows, else ``train``.
 
     Rows are ordered by date with nulls first, then by ``ids``, which must be unique and not null.
     The table is not sorted for this: counts per day find the day on which the test set starts, only

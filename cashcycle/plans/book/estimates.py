@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cashcycle.functions.text import or_missing
-from cashcycle.operators.joins import copy_columns
 from cashcycle.sources.book import Book, delay_days, read_book
 from cashcycle.sources.schemas import ORDER_ID
 
@@ -61,5 +60,5 @@ def approx_running_distinct(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _with_terms_key(book: Book) -> DataFrame:
-    invoices = copy_columns(book.invoices, book.orders, [ORDER_ID], ["terms_of_payment"])
+    invoices = book.invoices_with("terms_of_payment")
     return invoices.withColumn("terms_key", or_missing("terms_of_payment"))

@@ -16,8 +16,11 @@ def group_linked_orders(invoices: DataFrame) -> DataFrame:
     The orders of one number are each linked to the first of them, not to one another, so a number
     that many orders share costs one link per order. Only linked orders enter the iteration.
     """
-    shared = invoices.groupBy("invoice_num").agg(F.min(ORDER_ID).alias("hub"), F.count("*").alias("n"))
-    uses = lookup(invoices.select(*INVOICE_KEY), shared.where("n > 1"), ["invoice_num"], "inner")
+    numbers = invoices.groupBy("invoice_num").agg(
+        F.min(ORDER_ID).alias("hub"), F.count("*").alias("n_uses")
+    )
+    shared = numbers.where(F.col("n_uses") > 1)
+    uses = lookup(invoices.select(*INVOICE_KEY), shared, ["invoice_num"], "inner")
     links = materialize(
         uses.where(F.col(ORDER_ID) != F.col("hub")).select(ORDER_ID, "hub").toDF("left", "right")
     )

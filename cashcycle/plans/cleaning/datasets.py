@@ -5,7 +5,6 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cashcycle.operators.joins import copy_columns
 from cashcycle.plans.cleaning.crm_columns import drop_list, profile_crm_columns
 from cashcycle.plans.cleaning.headers import (
     count_removed_orders,
@@ -22,7 +21,7 @@ from cashcycle.plans.cleaning.invoices import (
 from cashcycle.plans.cleaning.opportunities import attach_first_opportunity, with_typed_crm_columns
 from cashcycle.plans.cleaning.variants import split_into_variants, variant_coverage, write_variants
 from cashcycle.runtime import concurrently, concurrently_by_name, materialize, scratch_folder
-from cashcycle.sources.book import VARIANT, Book
+from cashcycle.sources.book import VARIANT, Book, join_orders
 from cashcycle.sources.schemas import ORDER_ID, SCHEMAS
 from cashcycle.sources.snapshots import Draft, Snapshot, publish, report_rows
 from cashcycle.sources.tables import read_validated
@@ -66,7 +65,7 @@ def clean_dataset_build(spark: SparkSession, data_dir: str) -> DataFrame:
         "account_name",
         "created_date",
     ]
-    return copy_columns(invoices, output.read("sales_orders"), [VARIANT, ORDER_ID], shown)
+    return join_orders(invoices, output.read("sales_orders").select(VARIANT, ORDER_ID, *shown))
 
 
 def _clean_orders(

@@ -52,7 +52,7 @@ def count_removed_orders(flagged_headers: DataFrame) -> dict[str, float | None]:
 
 
 def run_empty_order_removal(spark: SparkSession, input_dir: str, output_dir: str) -> Snapshot:
-    """Publish the remaining ``order_headers`` and ``opportunities``, and report what was removed."""
+    """Publish the remaining ``order_headers`` and ``opportunities``, and report the removal."""
     headers, lines, opportunities = read_tables(
         spark, input_dir, "order_headers", "invoice_lines", "opportunities"
     )

@@ -60,4 +60,5 @@ def clearing_model_selection(spark: SparkSession, data_dir: str) -> DataFrame:
         SINGLE: single_predictions(holdout),
         MIXTURE: TWO_STAGE.candidates() | THREE_REGIME.candidates(),
     }
-    return compare_candidates(holdout, candidates)
+    blended = THREE_REGIME.with_candidates(TWO_STAGE.with_candidates(holdout))
+    return compare_candidates(blended, candidates)

@@ -16,7 +16,7 @@ _CALENDAR_UNITS = ("day", "month", "year")
 
 
 def with_cyclic_dates(rows: DataFrame, dates: Sequence[str]) -> DataFrame:
-    """Add ``<date>_day``, ``<date>_month_sin`` and so on for each of the dates that the table has."""
+    """Add ``<date>_day``, ``<date>_month_sin`` and so on for those dates that the table has."""
     return rows.withColumns(
         {
             f"{date}_{part}": value

@@ -17,7 +17,6 @@ from cashcycle.operators.history import (
     total,
     with_history,
 )
-from cashcycle.operators.joins import copy_columns
 from cashcycle.sources.book import Book, delay_days, read_book
 from cashcycle.sources.schemas import INVOICE_KEY, MONEY_TOTAL, ORDER_ID
 
@@ -47,7 +46,7 @@ def delay_statistics() -> dict[str, Column]:
 
 def daily_client_states(book: Book) -> DataFrame:
     """Per client and ``day`` with an invoice: that day's invoices, and all of them up to then."""
-    invoices = copy_columns(book.invoices, book.orders, [ORDER_ID], ["client_number"])
+    invoices = book.invoices_with("client_number")
     events = invoices.withColumns(
         {CLIENT_KEY: or_missing("client_number"), DAY: F.col("invoice_date"), **delay_increments()}
     )
@@ -74,7 +73,7 @@ def invoice_histories(book: Book) -> DataFrame:
 
     The pair is the client and the payment code of the invoice's order.
     """
-    invoices = copy_columns(book.invoices, book.orders, [ORDER_ID], _PAIR)
+    invoices = book.invoices_with(*_PAIR)
     added = {**delay_increments(), "abs_amount": in_cents(F.abs("amount"))}
     del added["delay_squares"]
 

@@ -7,11 +7,18 @@ from pyspark.sql import functions as F
 
 from cashcycle.functions.money import in_cents
 from cashcycle.operators.history import DAY, History, first_sightings, mean, total, with_history
-from cashcycle.operators.joins import copy_columns, lookup, stack
+from cashcycle.operators.joins import stack
 from cashcycle.plans.features.cash import with_cash_semantics
 from cashcycle.plans.features.terms import with_payment_terms
 from cashcycle.runtime import materialize
-from cashcycle.sources.book import Book, delay_days, read_book, with_declared_columns
+from cashcycle.sources.book import (
+    VARIANT,
+    Book,
+    delay_days,
+    join_orders,
+    read_book,
+    with_declared_columns,
+)
 from cashcycle.sources.schemas import INVOICE_KEY, MONEY_TOTAL, ORDER_ID, SCHEMAS
 
 HISTORY_PREFIX = "hist_"
@@ -34,16 +41,15 @@ _MONEY_METRICS = ("amount", "abs_amount", "cash", "abs_cash", "order_amount", "o
 _METRICS = (*_DAY_METRICS, *_MONEY_METRICS, "cleared")
 
 
-def with_order_history(
-    book: Book, groupings: Mapping[str, Sequence[str]] = GROUPINGS, within: Sequence[str] = ()
-) -> DataFrame:
+def with_order_history(book: Book, groupings: Mapping[str, Sequence[str]] = GROUPINGS) -> DataFrame:
     """The orders with 25 ``hist_<grouping>_`` statistics per grouping.
 
-    They cover the invoices of the same group that are dated strictly before the order: their number,
-    their distinct orders and invoice numbers, and the count and mean of eleven metrics. A payment
-    counts from its invoice's date; :func:`with_known_payments` is the stricter view. Columns named
-    in ``within``, such as the variant, are in both tables and keep their histories apart.
+    They cover the invoices of the same group that are dated strictly before the order: their
+    number, their distinct orders and invoice numbers, and the count and mean of eleven metrics. A
+    payment counts from its invoice's date; :func:`with_known_payments` is the stricter view. In a
+    book with variants, each variant has a history of its own invoices only.
     """
+    within = [VARIANT] if VARIANT in book.invoices.columns else []
     keys = list(dict.fromkeys(key for grouping in groupings.values() for key in grouping))
     events = materialize(_invoice_events(book, keys, within))
     histories = [
@@ -61,7 +67,7 @@ def history_columns(rows: DataFrame) -> list[str]:
 
 def with_known_payments(book: Book) -> DataFrame:
     """The orders with their client's payment record, counting only payments that had happened."""
-    invoices = copy_columns(book.invoices, book.orders, [ORDER_ID], ["client_number"])
+    invoices = book.invoices_with("client_number")
     size, paid_on = F.abs("amount"), F.col("clearing_date")
     issue = {
         DAY: F.col("invoice_date"),
@@ -93,7 +99,7 @@ def with_known_payments(book: Book) -> DataFrame:
 
 
 def order_history_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each order, 25 statistics of earlier invoices of its client and 25 of its payment code."""
+    """Per order, 25 statistics of earlier invoices of its client and 25 of its payment code."""
     orders = with_order_history(read_book(spark, data_dir))
     return orders.select(ORDER_ID, *history_columns(orders))
 
@@ -141,7 +147,7 @@ def _invoice_events(book: Book, keys: Sequence[str], within: Sequence[str]) -> D
         "abs_cash": F.abs(cash),
         "cleared": F.isnotnull("clearing_date").cast("int"),
     }
-    events = lookup(with_cash_semantics(dated), orders, [*within, ORDER_ID]).withColumns(metrics)
+    events = join_orders(with_cash_semantics(dated), orders).withColumns(metrics)
     return events.select(*within, *INVOICE_KEY, *keys, DAY, *_METRICS)
 
 

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from cashcycle.functions.bins import TERMS_BUCKET
 from cashcycle.functions.text import WHITE_SPACE, first_match, trimmed, unless_null_word
-from cashcycle.operators.joins import copy_columns
 from cashcycle.sources.book import Book, read_book, read_orders
 from cashcycle.sources.schemas import INVOICE_KEY, ORDER_ID
 
@@ -39,8 +38,8 @@ DAY_SPANS = {
 def with_payment_terms(orders: DataFrame) -> DataFrame:
     """Add the :data:`TERMS_COLUMNS`, read from the raw ``terms_of_payment``.
 
-    ``4E60`` is family ``4E`` with 60 days, ``4125`` is family ``41`` with 25, and ``32-C`` is family
-    ``32`` with suffix ``C`` and no known days.
+    ``4E60`` is family ``4E`` with 60 days, ``4125`` is family ``41`` with 25, and ``32-C`` is
+    family ``32`` with suffix ``C`` and no known days.
     """
     clean, compact = F.col("terms_code_clean"), F.col("terms_code_compact")
     spaced = F.regexp_replace(trimmed("terms_of_payment"), f"[{WHITE_SPACE}]+", " ")
@@ -82,9 +81,8 @@ def with_due_dates(invoices: DataFrame) -> DataFrame:
 
 def invoices_with_terms(book: Book, *order_columns: str) -> DataFrame:
     """The invoices with their order's ``terms_days`` and ``order_columns``, and their due dates."""
-    orders = with_payment_terms(book.orders)
-    columns = [*order_columns, "terms_days"]
-    return with_due_dates(copy_columns(book.invoices, orders, [ORDER_ID], columns))
+    interpreted = Book(with_payment_terms(book.orders), book.invoices)
+    return with_due_dates(interpreted.invoices_with(*order_columns, "terms_days"))
 
 
 def payment_terms(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,7 +108,7 @@ def payment_due_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _days_to_pay(clean: Column, compact: Column) -> Column:
-    """The final digits after a separator, or after a letter, or after an all-digit code's family."""
+    """The final digits after a separator, after a letter, or after an all-digit code's family."""
     digits = F.coalesce(
         first_match(clean, rf"[{_SEPARATORS}]([0-9]{{1,3}})\z", 1),
         first_match(compact, r"[A-Z]([0-9]{1,3})\z", 1),

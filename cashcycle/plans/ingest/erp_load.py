@@ -48,7 +48,8 @@ def run_erp_load(spark: SparkSession, input_dir: str, output_dir: str) -> Snapsh
     earlier_runs = committed_snapshots(spark, output_dir)
     settled = [read_increments(earlier_runs, "settled_orders")] if earlier_runs else []
 
-    readings = materialize(_mark_loaded(latest_readings(screens), read_loaded_ids(spark, input_dir)))
+    loaded_ids = read_loaded_ids(spark, input_dir)
+    readings = materialize(_mark_loaded(latest_readings(screens), loaded_ids))
     unsettled = readings.join(settled[0], ORDER_ID, "left_anti") if settled else readings
     status = F.col("status")
     accepted = unsettled.where(status == ACCEPTED)

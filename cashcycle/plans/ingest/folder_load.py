@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from cashcycle.functions.arrays import index_of, shielded
 from cashcycle.functions.csv_text import csv_fields, has_open_quote
 from cashcycle.functions.text import first_match, null_if_empty
-from cashcycle.operators.joins import copy_columns, first_per_key
+from cashcycle.operators.joins import first_per_key, salted_lookup
 from cashcycle.runtime import scratch_folder
 from cashcycle.sources.filesystem import Location
 from cashcycle.sources.order_folders import read_folder_tree
@@ -119,11 +119,12 @@ def order_folder_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every readable sales and purchase line of the order folders, with its order's client."""
     output = run_folder_load(spark, data_dir, scratch_folder(spark))
     lines = output.read("invoice_lines").drop("reference", "captured_at", "other_fields")
-    return copy_columns(lines, output.read("order_headers"), [ORDER_ID], ["client_number"])
+    clients = output.read("order_headers").select(ORDER_ID, "client_number")
+    return salted_lookup(lines, clients, [ORDER_ID], LINE_KEY)
 
 
 def _records(files: DataFrame, *sides: str) -> DataFrame:
-    """One row per non-empty line after the header: its ``labels``, ``fields`` and any ``reason``."""
+    """One row per non-empty line after the header: ``labels``, ``fields`` and any ``reason``."""
     lines = F.split("file_text", r"\r?\n|\r\z")
     labelled = classify_files(files).where(F.col("side").isin(*sides))
     labelled = labelled.withColumn("first_line", F.get(lines, 0))

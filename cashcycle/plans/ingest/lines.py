@@ -53,7 +53,8 @@ def build_purchase_lines(reports: DataFrame, documents: DataFrame) -> DataFrame:
         "supplier_num",
         F.inline("receipts"),
     )
-    paid = _payment_dates(reports, exports.VENDOR_ITEMS).withColumnRenamed("doc_number", "reference")
+    paid = _payment_dates(reports, exports.VENDOR_ITEMS)
+    paid = paid.withColumnRenamed("doc_number", "reference")
     return lookup(receipts, paid, [ORDER_ID, "reference"]).select(
         "report_id",
         "line_no",

@@ -155,8 +155,9 @@ def run_report_extract(spark: SparkSession, input_dir: str, output_dir: str, kin
     """Publish the ``lines`` of billing or purchase history exports, and the rejected exports."""
     extract = {BILLING: extract_billing_lines, PO_HISTORY: extract_invoice_receipts}[kind]
     reports = of_kind(read_table(spark, input_dir, "erp_reports"), kind)
+    tables = {"lines": extract(reports), "rejected_reports": headerless_reports(reports)}
     with publish(spark, output_dir) as output:
-        output.write_all({"lines": extract(reports), "rejected_reports": headerless_reports(reports)})
+        output.write_all(tables)
     return output
 
 

@@ -10,12 +10,12 @@ from cashcycle.functions.documents import clean_invoice_type
 from cashcycle.functions.money import ratio
 from cashcycle.models.targets import Log, LogRatio, ShiftedLog, SignedLog
 from cashcycle.operators.encoding import OrdinalEncoding
-from cashcycle.operators.joins import lookup, stack
+from cashcycle.operators.joins import stack
 from cashcycle.operators.splits import is_train, temporal_split
 from cashcycle.plans.features.orders import CRM_ERP_SIZE, CRM_SIZE, order_size
 from cashcycle.plans.features.positions import with_invoice_sequence
 from cashcycle.runtime import concurrently, concurrently_by_name, materialize
-from cashcycle.sources.book import read_book, read_orders
+from cashcycle.sources.book import join_orders, read_book, read_orders
 from cashcycle.sources.schemas import FEATURE_SET, INVOICE_KEY, ORDER_ID
 
 
@@ -67,7 +67,7 @@ def label_invoices(invoices: DataFrame, anchored_orders: DataFrame) -> DataFrame
     }
     invoices = invoices.withColumns(own_labels).drop("amount", "clearing_date")
     offset = F.datediff("invoice_date", "reference_date")
-    return lookup(invoices, anchored_orders, [ORDER_ID], "inner").withColumns(
+    return join_orders(invoices, anchored_orders, "inner").withColumns(
         {
             "days_to_invoice": offset,
             "amount_ratio": ratio("amount_abs", "order_size"),

@@ -3,7 +3,7 @@
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # No result depends on these settings; they only affect speed and memory.
 RECOMMENDED_SETTINGS = {
@@ -19,6 +19,10 @@ RECOMMENDED_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # A table with a folder per variant is written without sorting it first.
+    "spark.sql.maxConcurrentOutputFileWriters": "8",
+    # The JVM leaves longer methods interpreted, so wide stages are better compiled in pieces.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # A job runs hundreds of distinct stages; the default of 100 would compile them over and over.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a call site for every column makes wide plans several times slower to build.
@@ -36,6 +40,19 @@ def build_session(
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks that a shuffle starts out with."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether all the files behind ``rows`` together are within the session's broadcast limit."""
+    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
+    sizes = [sources.apply(index).stats().sizeInBytes() for index in range(sources.size())]
+    return sum(int(str(size)) for size in sizes) <= limit
+
+
 @contextmanager
 def temporary_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
     """Hold a SQL setting for the actions inside the block and restore it afterwards."""

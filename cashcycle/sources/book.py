@@ -5,6 +5,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cashcycle.operators.joins import salted_lookup
 from cashcycle.sources.schemas import INVOICE_KEY, ORDER_ID, SCHEMAS
 from cashcycle.sources.tables import read_table, read_validated
 
@@ -19,12 +20,27 @@ class Book(NamedTuple):
     orders: DataFrame
     invoices: DataFrame
 
+    def invoices_with(self, *order_columns: str) -> DataFrame:
+        """The invoices with these columns of their order, which are null without one."""
+        return join_orders(self.invoices, self.orders.select(ORDER_ID, *order_columns))
+
 
 def delay_days() -> Column:
     """The days from an invoice to its clearing; null if either is unknown, negative if early."""
     return F.datediff("clearing_date", "invoice_date")
 
 
+def join_orders(invoices: DataFrame, orders: DataFrame, how: str = "left") -> DataFrame:
+    """Give each invoice all columns of its order, in place of any of the same name.
+
+    The invoices of a framework order are spread over all tasks. Variants are matched if both
+    tables have them.
+    """
+    on = [key for key in (VARIANT, ORDER_ID) if key in invoices.columns and key in orders.columns]
+    replaced = [column for column in orders.columns if column not in on]
+    return salted_lookup(invoices.drop(*replaced), orders, on, ["invoice_num"], how)
+
+
 def read_orders(spark: SparkSession, folder: str) -> DataFrame:
     """The orders, with at least their declared columns."""
     return with_declared_columns(_full(read_table(spark, folder, "sales_orders")), "sales_orders")

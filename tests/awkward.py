@@ -240,10 +240,11 @@ def _invoices(random):
 
 def _clearing_scores(random):
     columns = SCHEMAS["clearing_holdout"].names
-    pools = {name: [0.0, 7.0, 8.5, 45.0, 300.25] for name in columns if name[:4] in ("pred", "expe")}
+    days = [0.0, 7.0, 8.5, 45.0, 300.25]
+    pools = {name: days for name in columns if name.startswith(("pred_", "expert_"))}
     pools |= {name: [0.0, 0.25, 0.5, 1.0] for name in columns if name.startswith(("gate_", "p_"))}
     pools |= {"sales_order_id": ORDERS, "invoice_type": TYPES, "invoice_date": DAYS[:-1]}
-    pools |= {"client_number": CLIENTS, "account_name": [*TERMS, *ORDERS], "terms_of_payment": TERMS}
+    pools |= {"client_number": CLIENTS, "account_name": TERMS + ORDERS, "terms_of_payment": TERMS}
     pools["actual_days_to_clear"] = [0, 1, 7, 8, 15, 30, 45, 46, 90, 120, 121]
     return [_pick(random, **pools) | {"invoice_num": str(number)} for number in range(300)]
 

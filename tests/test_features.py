@@ -7,7 +7,11 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from cashcycle.plans.book.estimates import QUANTILES, approx_delay_quantiles, approx_running_distinct
+from cashcycle.plans.book.estimates import (
+    QUANTILES,
+    approx_delay_quantiles,
+    approx_running_distinct,
+)
 from cashcycle.plans.cleaning.crm_columns import approx_dominant_columns
 from cashcycle.plans.features.cyclic_dates import with_cyclic_dates, with_rebuilt_dates
 from cashcycle.plans.features.datasets import run_feature_build
@@ -94,7 +98,8 @@ def test_history_excludes_the_same_day_and_undated_invoices(one_client):
 
 def test_the_strict_history_does_not_know_later_payments(one_client):
     order = with_known_payments(one_client).where("sales_order_id = 'C'").first()
-    assert (order.n_prior, order.n_paid, order.delay_mean, order.unpaid_abs_amount) == (3, 1, 10, 500)
+    assert (order.n_prior, order.n_paid) == (3, 1)
+    assert (order.delay_mean, order.unpaid_abs_amount) == (10, 500)
 
 
 def test_the_feature_job_publishes_every_feature(spark, small_dir, output_dir):
@@ -135,7 +140,8 @@ def test_estimated_quantiles_are_near_their_rank(spark, medium_dir):
 
 def test_estimated_distinct_counts_are_within_five_percent(spark, medium_dir):
     running = f"""WITH facts AS (
-            SELECT *, date_trunc('month', invoice_date)::DATE AS m FROM ({load_sql("invoice_facts")})
+            SELECT *, date_trunc('month', invoice_date)::DATE AS m
+            FROM ({load_sql("invoice_facts")})
         )
         SELECT k.terms_key, k.m, count(*) AS n_rows,
             count(DISTINCT sales_order_id) AS approx_orders,

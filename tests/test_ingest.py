@@ -90,7 +90,8 @@ def test_the_load_survives_a_stop_a_repeat_and_new_captures(
 
 def test_exports_without_a_header_are_quarantined_once(spark, tmp_path, output_dir):
     broken = report(1, "1", "po_history", "|Material Document|\n|IR|")
-    folder = write_tables(tmp_path, erp_reports=[broken, broken, report(2, "1", "po_history", None)])
+    textless = report(2, "1", "po_history", None)
+    folder = write_tables(tmp_path, erp_reports=[broken, broken, textless])
     output = run_report_extract(spark, folder, output_dir, "po_history")
     assert column(output.read("rejected_reports"), "reason") == ["no_header", "no_text"]
     assert output.read("lines").isEmpty()

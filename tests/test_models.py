@@ -37,9 +37,9 @@ def test_transforms_cope_with_rows_unlike_the_training_rows(spark):
     schema = "days int, size double"
     training = frame(spark, schema, [(-3, 10.0), (5, 30.0), (0, None)])
     later = frame(spark, schema, [(-50, None)])
-    shifted, relative = ShiftedLog("days").fitted(training), LogRatio("days", "size").fitted(training)
-    one_half = F.lit(math.log(1.5))
-    assert later.select(shifted.forward(), relative.inverse(one_half)).first() == pytest.approx((0, 10))
+    shifted = ShiftedLog("days").fitted(training).forward()
+    half_the_size = LogRatio("days", "size").fitted(training).inverse(F.lit(math.log(1.5)))
+    assert later.select(shifted, half_the_size).first() == pytest.approx((0, 10))
 
 
 def test_the_encoder_fills_nulls_and_pools_unseen_categories(spark):

@@ -142,7 +142,8 @@ def test_history_covers_strictly_earlier_rows(spark, events, keys):
     ]
     wanted = {"mean": history.mean("sum", "n"), "n_kinds": history.total("kinds")}
     targets = rows.withColumnRenamed("day", "asked")
-    result = records(history.with_history(targets, "asked", history.History(keys, increments, wanted)))
+    earlier_rows = history.History(keys, increments, wanted)
+    result = records(history.with_history(targets, "asked", earlier_rows))
     assert len(result) == len(chosen)
     for found in result:
         earlier = [

@@ -17,7 +17,8 @@ def test_a_stopped_run_resumes_and_keeps_every_invoice(spark, awkward_dir, outpu
         patch.setattr(refresh, "run_clearing_forecast", lambda *_, **__: 1 / 0)
         refresh.run_refresh(spark, awkward_dir, output_dir, size=TINY)
     assert runs_per_stage(spark, output_dir) == [1, 1, 0]
-    final = refresh.run_refresh(spark, awkward_dir, output_dir, size=TINY).read("invoices").collect()
+    output = refresh.run_refresh(spark, awkward_dir, output_dir, size=TINY)
+    final = output.read("invoices").collect()
     assert runs_per_stage(spark, output_dir) == [1, 1, 1]
 
     cleaned = {

@@ -75,7 +75,7 @@ def stream_in(awkward_dir, tmp_path, monkeypatch):
 
 
 @pytest.mark.parametrize("statement", STREAMS)
-def test_a_resumed_stream_matches_its_statement(spark, awkward_dir, output_dir, stream_in, statement):
+def test_a_resumed_stream_matches_its_sql(spark, awkward_dir, output_dir, stream_in, statement):
     name, start, table = STREAMS[statement]
     stream_in(name, lambda inbox: start(spark, inbox, output_dir, FILE_BY_FILE))
     expected = sql_records(awkward_dir, load_sql(statement))
