@@ -9,6 +9,7 @@ from typing import Any
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from cashcycle.catalog import all_queries, run_query
 from cashcycle.models.learners import MODEL_SIZES
 from cashcycle.plans.book.audit import NegativeDelayError, run_delay_audit
 from cashcycle.plans.book.upsert import run_book_upsert
@@ -49,6 +50,7 @@ from cashcycle.streaming.tables import CATCH_UP, Pace
 
 # Every job takes a session, an input and an output, and then its own options.
 JOBS: dict[str, Callable] = {
+    "query": run_query,
     "load-erp": run_erp_load,
     "extract-reports": run_report_extract,
     "import-crm": run_crm_import,
@@ -86,6 +88,12 @@ JOBS: dict[str, Callable] = {
 
 # The command-line form of each option, offered by the jobs that have a parameter of this name.
 _OPTIONS: dict[str, dict[str, Any]] = {
+    "name": {
+        "choices": all_queries(),
+        "required": True,
+        "metavar": "QUERY",
+        "help": "one of %(choices)s",
+    },
     "size": {"choices": MODEL_SIZES, "help": "size of the models (default: compact)"},
     "strict": {"action": "store_true", "help": "fail on invoices cleared before their date"},
     "stage": {"choices": STAGES, "help": "run only this stage"},

@@ -50,6 +50,10 @@ class FeatureEncoder:
         )
         return cls(medians, categories)
 
+    def __or__(self, other: FeatureEncoder) -> FeatureEncoder:
+        """An encoder of the columns of both."""
+        return FeatureEncoder(self.medians | other.medians, self.categories | other.categories)
+
     @property
     def names(self) -> list[str]:
         """The features in vector order."""
@@ -82,24 +86,36 @@ class TrainingSet:
     rows: DataFrame
     n_rows: int
 
+    @classmethod
+    def store(
+        cls,
+        training: DataFrame,
+        n_rows: int,
+        encoder: FeatureEncoder,
+        ids: Sequence[str],
+        labels: Sequence[str],
+    ) -> TrainingSet | None:
+        """Store the vectors of the ``n_rows`` rows beside their ``labels``; None without rows.
+
+        Rows are laid out by their ``ids``, because the learners' random draws follow the row order.
+        """
+        if n_rows == 0:
+            return None
+        # Every task sends a full set of histograms per tree level, so small tasks only add work.
+        wanted = max(2, math.ceil(n_rows / _MIN_ROWS_PER_TASK))
+        n_tasks = min(wanted, shuffle_partitions(training.sparkSession))
+        laid_out = training.repartition(n_tasks, *ids).sortWithinPartitions(*ids)
+        return cls(encoder, materialize(encoder.encode(laid_out, labels)), n_rows)
+
 
 def build_training_set(
     training: DataFrame, features: Sequence[str], ids: Sequence[str], labels: Sequence[str]
 ) -> TrainingSet | None:
-    """Fit an encoder and store the vectors beside the ``labels``; None without training rows.
-
-    Rows are laid out by their ``ids``, because the learners' random draws follow the row order.
-    """
-    spark = training.sparkSession
+    """Fit an encoder on the training rows and store their vectors; None without rows."""
     n_rows, encoder = concurrently(
-        spark, training.count, lambda: FeatureEncoder.fit(training, features)
+        training.sparkSession, training.count, lambda: FeatureEncoder.fit(training, features)
     )
-    if n_rows == 0:
-        return None
-    # Every task sends a full set of histograms per tree level, so small tasks only add work.
-    n_tasks = min(max(2, math.ceil(n_rows / _MIN_ROWS_PER_TASK)), shuffle_partitions(spark))
-    laid_out = training.repartition(n_tasks, *ids).sortWithinPartitions(*ids)
-    return TrainingSet(encoder, materialize(encoder.encode(laid_out, labels)), n_rows)
+    return TrainingSet.store(training, n_rows, encoder, ids, labels)
 
 
 def _medians(training: DataFrame, columns: Sequence[str]) -> dict[str, float]:

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cashcycle.functions.text import or_missing
-from cashcycle.operators.joins import lookup, stack
+from cashcycle.operators.joins import salted_lookup
 from cashcycle.operators.medians import table_medians
 from cashcycle.operators.ranking import ranked
 from cashcycle.runtime import concurrently, materialize
@@ -21,44 +22,44 @@ UNSEEN_CODE = -1
 class OrdinalEncoding:
     """Medians and category codes learned from training rows.
 
-    The codes are a table (``column_name``, ``category``, ``code``) and are applied by joins, since
+    The codes of a column are a table of ``category`` and ``code`` that is applied by a join, since
     categories such as clients grow with the data.
     """
 
     medians: dict[str, float | None]
-    categorical: Sequence[str]
-    codes: DataFrame
+    codes: dict[str, DataFrame]
 
     @classmethod
     def fit(
         cls, training: DataFrame, numeric: Sequence[str], categorical: Sequence[str]
     ) -> OrdinalEncoding:
         """A category's code is its position from 0 in sorted order; null is ``__MISSING__``."""
-        medians, codes = concurrently(
+        medians, *codes = concurrently(
             training.sparkSession,
-            lambda: table_medians(training, numeric),
-            lambda: _category_codes(training, categorical),
+            partial(table_medians, training, numeric),
+            *[partial(_category_codes, training, name) for name in categorical],
         )
-        return cls(medians, categorical, codes)
+        return cls(medians, dict(zip(categorical, codes)))
 
-    def transform(self, rows: DataFrame) -> DataFrame:
-        """Fill the numeric nulls and add ``<column>_code``, which is -1 for an unseen category."""
+    def transform(self, rows: DataFrame, ids: Sequence[str]) -> DataFrame:
+        """Fill the numeric nulls and add ``<column>_code``, which is -1 for an unseen category.
+
+        The rows of a hot category are spread by their ``ids``.
+        """
         rows = rows.withColumns(
             {name: F.coalesce(name, F.lit(median)) for name, median in self.medians.items()}
         )
-        for name in self.categorical:
-            codes = self.codes.where(F.col("column_name") == name).select("category", "code")
+        for name, codes in self.codes.items():
+            categorized = rows.withColumn("category", or_missing(name))
             rows = (
-                lookup(rows.withColumn("category", or_missing(name)), codes, ["category"])
+                salted_lookup(categorized, codes, ["category"], ids)
                 .withColumn(f"{name}_code", F.coalesce("code", F.lit(UNSEEN_CODE)))
                 .drop("category", "code")
             )
         return rows
 
 
-def _category_codes(training: DataFrame, columns: Sequence[str]) -> DataFrame:
-    cases = {name: {"category": or_missing(name)} for name in columns}
-    categories = materialize(stack(training, [], "column_name", cases).distinct())
-    in_order = ranked(categories, ["column_name"], ["category"])
+def _category_codes(training: DataFrame, column: str) -> DataFrame:
+    categories = training.select(or_missing(column).alias("category")).distinct()
     code = (F.col("rank") - 1).cast("int").alias("code")
-    return materialize(in_order.select("column_name", "category", code))
+    return materialize(ranked(categories, [], ["category"]).select("category", code))

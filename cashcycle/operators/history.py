@@ -60,7 +60,9 @@ def with_history(targets: DataFrame, date_column: str, *histories: History) -> D
         totals = [F.sum(name).over(earlier).alias(name) for name in names if name != _WANTED]
         statistics = [value.alias(name) for name, value in history.statistics.items()]
         states = daily.select(*keys, DAY, _WANTED, *totals).where(F.col(_WANTED) > 0)
-        enriched = lookup(enriched, states.select(*keys, DAY, *statistics), [*keys, DAY])
+        states = states.select(*keys, DAY, *statistics)
+        # Without keys there is at most one state per calendar day.
+        enriched = lookup(enriched, states if keys else F.broadcast(states), [*keys, DAY])
     return enriched.drop(DAY)
 
 

@@ -70,6 +70,13 @@ def union_all(tables: Sequence[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tables)
 
 
+def combine_by_key(tables: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
+    """Put the columns of tables that have one row per key side by side. Null keys match."""
+    stacked = union_all(tables)
+    others = [name for name in stacked.columns if name not in keys]
+    return stacked.groupBy(*keys).agg(*[F.any_value(name, True).alias(name) for name in others])
+
+
 def stack(
     rows: DataFrame, keep: Sequence[str], label: str, cases: Mapping[str, Mapping[str, Column]]
 ) -> DataFrame:

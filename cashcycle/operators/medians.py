@@ -10,7 +10,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cashcycle.operators.joins import lookup
+from cashcycle.operators.joins import combine_by_key
 from cashcycle.operators.ranking import ranked
 from cashcycle.runtime import materialize
 
@@ -32,7 +32,8 @@ def aggregate_with_medians(
     if rows.count() <= in_memory_rows:
         aggregates += [F.median(value).alias(name) for name, value in medians.items()]
         return rows.groupBy(*keys).agg(*aggregates)
-    return lookup(rows.groupBy(*keys).agg(*aggregates), _sorted_medians(rows, keys, medians), keys)
+    others = rows.groupBy(*keys).agg(*aggregates)
+    return combine_by_key([others, _sorted_medians(rows, keys, medians)], keys)
 
 
 def table_medians(rows: DataFrame, columns: Sequence[str]) -> dict[str, float | None]:

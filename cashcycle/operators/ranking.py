@@ -18,6 +18,7 @@ from cashcycle.operators.joins import lookup
 
 MAX_SLICES = 16_384
 _SAMPLES_PER_SLICE = 8
+_NOT_WORTH_CUTTING = 1_000
 _SLICE = "_slice"
 
 
@@ -132,9 +133,9 @@ def _sample_cuts(
     rows: DataFrame, keys: Sequence[str], order_by: Sequence[Column | str], n_rows: int
 ) -> _Cuts | None:
     """Evenly spaced cuts through the groups that are larger than a slice; None if none is."""
-    n_samples = min(math.isqrt(n_rows) // 4, MAX_SLICES) * _SAMPLES_PER_SLICE
-    if n_samples == 0:
+    if n_rows <= _NOT_WORTH_CUTTING:
         return None
+    n_samples = min(math.isqrt(n_rows) // 4, MAX_SLICES) * _SAMPLES_PER_SLICE
     parts = [F.col(part) if isinstance(part, str) else part for part in (*keys, *order_by)]
     sort_key = F.struct(*[part.alias(f"part_{index}") for index, part in enumerate(parts)])
     group = F.xxhash64(F.lit(0), *keys)

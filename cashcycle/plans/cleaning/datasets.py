@@ -1,6 +1,7 @@
 """The whole cleaning job: from headers, lines and the CRM report to the three data sets."""
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,22 +25,24 @@ from cashcycle.runtime import concurrently, concurrently_by_name, materialize, s
 from cashcycle.sources.book import VARIANT, Book, join_orders
 from cashcycle.sources.schemas import ORDER_ID, SCHEMAS
 from cashcycle.sources.snapshots import Draft, Snapshot, publish, report_rows
-from cashcycle.sources.tables import read_validated
+from cashcycle.sources.tables import folder_with, read_validated
 
 logger = logging.getLogger(__name__)
 
+RAW_TABLES = ("order_headers", "invoice_lines", "opportunities")
+
 # The link to the order, and the CRM columns that every consumer of the data sets relies on.
 NEVER_PRUNED = ("sap_so_num", "account_name", "created_date")
 
 
-def run_cleaning(spark: SparkSession, input_dir: str, output_dir: str) -> Snapshot:
+def run_cleaning(spark: SparkSession, input_dirs: str | Sequence[str], output_dir: str) -> Snapshot:
     """Publish ``sales_orders`` and ``invoices`` for all variants, in place of the previous ones.
 
     Beside them go ``rejected_lines``, ``date_conflicts`` and a report with the counts per stage.
+    The three input tables may come from different folders, such as the outputs of the ingest jobs.
     """
     headers, lines, opportunities = (
-        read_validated(spark, input_dir, name)
-        for name in ("order_headers", "invoice_lines", "opportunities")
+        read_validated(spark, folder_with(spark, input_dirs, name), name) for name in RAW_TABLES
     )
     with publish(spark, output_dir) as output:
         (orders, order_facts), (invoices, line_facts) = concurrently(
@@ -72,11 +75,11 @@ def _clean_orders(
     headers: DataFrame, lines: DataFrame, opportunities: DataFrame
 ) -> tuple[DataFrame, dict]:
     flagged = materialize(flag_empty_orders(headers, lines))
-    headers, opportunities = without_empty_orders(flagged, opportunities)
+    headers, remaining = without_empty_orders(flagged, opportunities)
     removed, dropped = concurrently(
         flagged.sparkSession,
         lambda: count_removed_orders(flagged),
-        lambda: drop_list(profile_crm_columns(opportunities), NEVER_PRUNED),
+        lambda: drop_list(profile_crm_columns(remaining), NEVER_PRUNED),
     )
     orders = attach_first_opportunity(repair_headers(headers), opportunities.drop(*dropped))
     typed = with_typed_crm_columns(orders.drop("crm_row_no", "n_matches"))

@@ -106,6 +106,11 @@ def invoice_date_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return date_conflicts(summarize_lines(read_table(spark, data_dir, "invoice_lines")))
 
 
+def rejected_invoice_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines without a document number or a readable amount, for someone to correct."""
+    return unusable_lines(read_table(spark, data_dir, "invoice_lines"))
+
+
 def _first_known(column: str) -> Column:
     counts = F.col(column).isNotNull() & F.col("amount").isNotNull()
     return F.min_by(column, F.when(counts, F.struct("file_name", "line_no"))).alias(column)

@@ -1,9 +1,9 @@
 """Load the orders that were captured from the ERP screens, each exactly once.
 
-Every run publishes one snapshot with the orders that it settled: those it loaded, with their header
-and lines, and those the system does not have. The full tables are the union of all snapshots; see
-:func:`read_loaded`. An order is therefore written wholly or not at all, and a repeated run adds
-nothing. Rejected headers are not settled, so a better reading can load them later.
+Every run appends, in one snapshot, the orders that it settled: those it loaded, with their header
+and lines, and those the system does not have. An order is therefore written wholly or not at all,
+and a repeated run adds nothing. Rejected headers are not settled, so a better reading can load them
+later. The output can go straight into the cleaning job.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from cashcycle.operators.joins import lookup, union_all
 from cashcycle.plans.ingest.document_flow import extract_documents
-from cashcycle.plans.ingest.lines import build_purchase_lines, build_sales_lines
+from cashcycle.plans.ingest.lines import as_invoice_lines, build_purchase_lines, build_sales_lines
 from cashcycle.plans.ingest.reports import headerless_reports
 from cashcycle.plans.ingest.screens import (
     ACCEPTED,
@@ -22,13 +22,7 @@ from cashcycle.plans.ingest.screens import (
 )
 from cashcycle.runtime import materialize, scratch_folder
 from cashcycle.sources.schemas import ORDER_ID
-from cashcycle.sources.snapshots import (
-    MissingInputError,
-    Snapshot,
-    committed_snapshots,
-    publish,
-    read_increments,
-)
+from cashcycle.sources.snapshots import Snapshot, committed_snapshots, publish, read_increments
 from cashcycle.sources.tables import read_tables
 
 ALREADY_LOADED = "already_loaded"
@@ -38,8 +32,8 @@ _COUNTS = ["n_documents", "n_sales_lines", "n_purchase_lines", "n_cleared_lines"
 def run_erp_load(spark: SparkSession, input_dir: str, output_dir: str) -> Snapshot:
     """Load the captured orders that are neither loaded already nor on the stored missing list.
 
-    Adds to ``order_headers``, ``documents``, ``sales_lines``, ``purchase_lines``,
-    ``missing_orders``, ``rejected_reports`` and ``settled_orders``. The snapshot's
+    Appends to ``order_headers``, ``documents``, ``sales_lines``, ``purchase_lines``, both kinds as
+    ``invoice_lines``, ``missing_orders``, ``rejected_reports`` and ``settled_orders``. The
     ``rejected_headers`` and ``load_status`` cover all captured orders and replace the earlier ones.
     """
     screens, captions, reports = read_tables(
@@ -57,35 +51,36 @@ def run_erp_load(spark: SparkSession, input_dir: str, output_dir: str) -> Snapsh
     def of_accepted_orders(rows: DataFrame) -> DataFrame:
         return lookup(rows, accepted.select(ORDER_ID), [ORDER_ID], "left_semi")
 
+    rejected = unsettled.where(~status.isin(ACCEPTED, NOT_FOUND, ALREADY_LOADED))
     with publish(spark, output_dir) as output:
-        documents = output.write("documents", of_accepted_orders(extract_documents(captions)))
-        written = output.write_all(
+        findings = {
+            "documents": of_accepted_orders(extract_documents(captions)),
+            "order_headers": tidy_headers(accepted).drop("status"),
+            "missing_orders": unsettled.where(status == NOT_FOUND).select(ORDER_ID),
+            "rejected_reports": of_accepted_orders(headerless_reports(reports)),
+        }
+        documents = output.append_all(findings)["documents"]
+        lines = {
+            "sales_lines": build_sales_lines(reports, documents),
+            "purchase_lines": build_purchase_lines(reports, documents),
+        }
+        sales, purchases = output.append_all(lines).values()
+        decided = unsettled.where(status.isin(ACCEPTED, NOT_FOUND)).select(ORDER_ID, "status")
+        counts = _count_rows(documents, sales, purchases)
+        summaries = {
+            "invoice_lines": as_invoice_lines(sales, purchases),
+            "settled_orders": decided.join(counts, ORDER_ID, "left"),
+        }
+        settled.append(output.append_all(summaries)["settled_orders"])
+        output.write_all(
             {
-                "order_headers": tidy_headers(accepted).drop("status"),
-                "sales_lines": build_sales_lines(reports, documents),
-                "purchase_lines": build_purchase_lines(reports, documents),
-                "missing_orders": unsettled.where(status == NOT_FOUND).select(ORDER_ID),
-                "rejected_headers": unsettled.where(
-                    ~status.isin(ACCEPTED, NOT_FOUND, ALREADY_LOADED)
-                ).withColumnRenamed("status", "reason"),
-                "rejected_reports": of_accepted_orders(headerless_reports(reports)),
+                "rejected_headers": rejected.withColumnRenamed("status", "reason"),
+                "load_status": _load_status(readings, union_all(settled)),
             }
         )
-        counts = _count_rows(documents, written["sales_lines"], written["purchase_lines"])
-        settled_now = unsettled.where(status.isin(ACCEPTED, NOT_FOUND)).select(ORDER_ID, "status")
-        settled.append(output.write("settled_orders", settled_now.join(counts, ORDER_ID, "left")))
-        output.write("load_status", _load_status(readings, union_all(settled)))
     return output
 
 
-def read_loaded(spark: SparkSession, output_dir: str, table: str) -> DataFrame:
-    """Everything that the runs of :func:`run_erp_load` have added to one of its tables."""
-    runs = committed_snapshots(spark, output_dir)
-    if not runs:
-        raise MissingInputError(f"No load has finished in {output_dir}.")
-    return read_increments(runs, table)
-
-
 def erp_order_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the load did with each captured order, and how many documents and lines it wrote."""
     return run_erp_load(spark, data_dir, scratch_folder(spark)).read("load_status")

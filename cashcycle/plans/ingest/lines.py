@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cashcycle.functions.arrays import evaluated_once
 from cashcycle.functions.text import document_number, is_blank, trimmed
-from cashcycle.operators.joins import last_per_key, lookup
+from cashcycle.operators.joins import last_per_key, lookup, union_all
 from cashcycle.plans.ingest import reports as exports
 from cashcycle.plans.ingest.document_flow import (
     DOCUMENT_KEY,
@@ -17,7 +17,7 @@ from cashcycle.plans.ingest.document_flow import (
     SALES_ROUTE,
     extract_documents,
 )
-from cashcycle.sources.schemas import ORDER_ID
+from cashcycle.sources.schemas import ORDER_ID, SCHEMAS
 from cashcycle.sources.tables import read_tables
 
 
@@ -70,6 +70,22 @@ def build_purchase_lines(reports: DataFrame, documents: DataFrame) -> DataFrame:
     )
 
 
+def as_invoice_lines(sales: DataFrame, purchases: DataFrame) -> DataFrame:
+    """Both kinds of lines as the cleaning job reads them, named as in an order's folder."""
+    sales_file = F.format_string("sales_invoices/%s-raw.csv", "doc_number")
+    purchase_file = F.format_string("purchase_orders/%s/%s-raw.csv", "po_number", "item_no")
+    purchases = purchases.withColumnsRenamed(
+        {"material_document": "doc_no", "document_date": "doc_date"}
+    )
+    lines = union_all(
+        [
+            sales.withColumns({"file_name": sales_file, "side": F.lit("sales")}),
+            purchases.withColumns({"file_name": purchase_file, "side": F.lit("purchase")}),
+        ]
+    )
+    return lines.to(SCHEMAS["invoice_lines"])
+
+
 def sales_lines_with_clearing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales invoice lines with their document type and the payment date of their invoice."""
     reports, captions = read_tables(spark, data_dir, "erp_reports", "document_flow")

@@ -74,9 +74,9 @@ def find_pending_orders(
     return pending.select(ORDER_ID, "in_crm", "was_captured")
 
 
-def read_loaded_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_loaded_ids(spark: SparkSession, folder: str) -> DataFrame:
     """The ids of orders that have been read from their folders or are in the book, with repeats."""
-    tables = read_tables(spark, data_dir, "order_headers", "sales_orders")
+    tables = read_tables(spark, folder, "order_headers", "sales_orders")
     return union_all([table.select(ORDER_ID) for table in tables])
 
 

@@ -5,10 +5,12 @@ stage notes what it was built from. A restart reuses it as long as that input is
 redoes any stage that is unfinished or whose input is newer.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cashcycle.models.learners import COMPACT, ModelSize
-from cashcycle.plans.cleaning.datasets import run_cleaning
+from cashcycle.plans.cleaning.datasets import RAW_TABLES, run_cleaning
 from cashcycle.plans.features.datasets import run_feature_build
 from cashcycle.plans.forecast.clearing_dates import run_clearing_forecast
 from cashcycle.runtime import scratch_folder
@@ -18,14 +20,13 @@ from cashcycle.sources.tables import locate_table
 
 STAGES = ("clean", "features", "forecast")
 
-_RAW_TABLES = ("order_headers", "invoice_lines", "opportunities")
 _BOOK_TABLES = ("sales_orders", "invoices")
 _ORIGIN = "_built_from.txt"
 
 
 def run_refresh(
     spark: SparkSession,
-    input_dir: str,
+    input_dirs: str | Sequence[str],
     output_dir: str,
     stage: str | None = None,
     size: ModelSize = COMPACT,
@@ -34,7 +35,7 @@ def run_refresh(
     if stage not in (None, *STAGES):
         raise ValueError(f"The stage must be one of {', '.join(STAGES)}, not {stage}.")
     steps = {
-        "clean": (run_cleaning, input_dir, _RAW_TABLES, {}),
+        "clean": (run_cleaning, input_dirs, RAW_TABLES, {}),
         "features": (run_feature_build, f"{output_dir}/clean", _BOOK_TABLES, {}),
         "forecast": (run_clearing_forecast, f"{output_dir}/features", _BOOK_TABLES, {"size": size}),
     }

@@ -139,7 +139,7 @@ def impute_and_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     orders = orders.withColumn("split", temporal_split(orders, "so_date", [ORDER_ID]))
     encoding = OrdinalEncoding.fit(orders.where(is_train()), numeric, categorical)
     codes = [f"{name}_code" for name in categorical]
-    return encoding.transform(orders).select(ORDER_ID, "split", *numeric, *codes)
+    return encoding.transform(orders, [ORDER_ID]).select(ORDER_ID, "split", *numeric, *codes)
 
 
 def _has_values(rows: DataFrame, column: str) -> bool:

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cashcycle.session import temporary_setting
 from cashcycle.sources.filesystem import Location
-from cashcycle.sources.formats import csv_labels, read_files
-from cashcycle.sources.schemas import LONG, TEXT, schema_of
+from cashcycle.sources.formats import read_csv_by_label
+from cashcycle.sources.schemas import LONG, schema_of
 from cashcycle.sources.snapshots import MissingInputError
 
 CRM_ENCODING = "windows-1252"
@@ -26,6 +26,4 @@ def read_crm_report(spark: SparkSession, path: str, encoding: str = CRM_ENCODING
     """
     if not Location(spark, path).exists():
         raise MissingInputError(f"There is no CRM report at {path}.")
-    labels = csv_labels(spark, path, encoding=encoding)
-    schema = schema_of(**{label: LONG if label == "row_no" else TEXT for label in labels})
-    return read_files(spark, path, "csv", schema, encoding=encoding, enforceSchema="false")
+    return read_csv_by_label(spark, path, schema_of(row_no=LONG), encoding=encoding)

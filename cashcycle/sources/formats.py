@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 _CSV_DIALECT = {
     "header": "true",
@@ -45,6 +45,14 @@ def read_files(
     return reader.schema(schema).load(paths)
 
 
-def csv_labels(spark: SparkSession, path: str, **options: str) -> list[str]:
-    """The labels in the header of a CSV file, or of the first file in a folder."""
-    return spark.read.options(**{**_READ_OPTIONS["csv"], **options}).csv(path).columns
+def read_csv_by_label(
+    spark: SparkSession, path: str, declared: StructType, **options: str
+) -> DataFrame:
+    """Read CSV files that share one header, whatever the order of its columns.
+
+    A column has its ``declared`` type, or else is text. A file with another header is an error.
+    """
+    labels = spark.read.options(**{**_READ_OPTIONS["csv"], **options}).csv(path).columns
+    types = {field.name: field.dataType for field in declared}
+    schema = StructType([StructField(label, types.get(label, StringType())) for label in labels])
+    return read_files(spark, path, "csv", schema, enforceSchema="false", **options)

@@ -114,6 +114,13 @@ class Draft(Snapshot):
         }
         return concurrently_by_name(self.spark, writes)
 
+    def append_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+        """Like :meth:`write_all`, for rows that add to those of all earlier snapshots."""
+        added = self.write_all(tables)
+        for name in tables:
+            self.tables[name]["appends"] = True
+        return added
+
     def write_report(self, content: Mapping[str, Any], name: str = "report") -> None:
         """Write a few figures as one indented JSON file."""
         text = json.dumps(content, indent=2, ensure_ascii=False, default=str)
@@ -144,6 +151,13 @@ def latest_snapshot(spark: SparkSession, folder: str) -> Snapshot | None:
     return snapshots[-1] if snapshots else None
 
 
+def read_published(snapshots: Sequence[Snapshot], name: str) -> DataFrame:
+    """A table as it stands after these runs: the last one's, or all that they appended."""
+    newest = snapshots[-1]
+    appends = newest.tables.get(name, {}).get("appends")
+    return read_increments(snapshots, name) if appends else newest.read(name)
+
+
 def read_increments(snapshots: Sequence[Snapshot], name: str) -> DataFrame:
     """A Parquet table to which each of the snapshots added some rows."""
     newest = snapshots[-1]

@@ -1,7 +1,7 @@
 """Read named tables from an input folder.
 
-The folder either holds ``<name>.parquet`` files or directories, or is the output folder of another
-job, in which case its current snapshot is read.
+The folder either holds ``<name>.parquet`` or ``<name>.csv`` files or directories, or is the output
+folder of another job, in which case what that job has published is read.
 """
 
 from collections.abc import Sequence
@@ -12,8 +12,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cashcycle.sources.filesystem import Location
+from cashcycle.sources.formats import read_csv_by_label
 from cashcycle.sources.schemas import SCHEMAS
-from cashcycle.sources.snapshots import MissingInputError, latest_snapshot
+from cashcycle.sources.snapshots import (
+    MissingInputError,
+    committed_snapshots,
+    latest_snapshot,
+    read_published,
+)
 
 
 class SchemaMismatchError(ValueError):
@@ -21,11 +27,8 @@ class SchemaMismatchError(ValueError):
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """A table with its declared schema, or as it was published."""
-    snapshot = latest_snapshot(spark, folder)
-    if snapshot:
-        return snapshot.read(name)
-    return spark.read.schema(SCHEMAS[name]).parquet(locate_table(spark, folder, name).path)
+    """A table with its declared types, or as it was published. No types are inferred."""
+    return _read(spark, folder, name, trust_declaration=True)
 
 
 def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
@@ -35,8 +38,7 @@ def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame
 
 def read_combined(spark: SparkSession, folders: str | Sequence[str], name: str) -> DataFrame:
     """The rows of one table from one or several folders."""
-    folders = [folders] if isinstance(folders, str) else folders
-    return reduce(DataFrame.unionByName, [read_table(spark, folder, name) for folder in folders])
+    return reduce(DataFrame.unionByName, [read_table(spark, each, name) for each in _list(folders)])
 
 
 def read_validated(
@@ -47,9 +49,7 @@ def read_validated(
     The ``required`` columns (all declared ones by default) must exist, and every declared column
     that exists must have its declared type. Further columns pass through.
     """
-    snapshot = latest_snapshot(spark, folder)
-    path = locate_table(spark, folder, name).path
-    rows = snapshot.read(name) if snapshot else spark.read.parquet(path)
+    rows = _read(spark, folder, name, trust_declaration=False)
     declared = {field.name: field.dataType.simpleString() for field in SCHEMAS[name]}
     stored = dict(rows.dtypes)
     problems = [f"{column} is missing" for column in required or declared if column not in stored]
@@ -59,13 +59,15 @@ def read_validated(
         if stored.get(column, data_type) != data_type
     ]
     if problems:
-        raise SchemaMismatchError(f"{path}: {'; '.join(problems)}.")
+        raise SchemaMismatchError(f"{name} in {folder}: {'; '.join(problems)}.")
     return rows
 
 
 def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: int) -> DataFrame:
-    """A table as a stream of its files, present and future, with its declared schema."""
-    table = locate_table(spark, folder, name)
+    """A Parquet table as a stream of its files, present and future, with its declared schema."""
+    table = Location(spark, folder) / f"{name}.parquet"
+    if not table.exists():
+        raise MissingInputError(f"There is no {name}.parquet to follow in {folder}.")
     # The file source takes a directory or a pattern, so a single file is named by a pattern.
     path = table.path if table.is_folder() else f"{table.path[:-1]}[{table.path[-1]}]"
     reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
@@ -78,12 +80,44 @@ def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(0).select(*columns)
 
 
-def locate_table(spark: SparkSession, folder: str, name: str) -> Location:
-    """Where a table is stored; raises :class:`MissingInputError` if it is not."""
-    snapshot = latest_snapshot(spark, folder)
-    if snapshot:
-        return Location(spark, snapshot.path_of(name))
-    table = Location(spark, folder) / f"{name}.parquet"
-    if not table.exists():
+def folder_with(spark: SparkSession, folders: str | Sequence[str], name: str) -> str:
+    """The one of several folders that has the table."""
+    holders = [folder for folder in _list(folders) if _find(spark, folder, name)]
+    if not holders:
+        raise MissingInputError(f"There is no table {name} in {', '.join(_list(folders))}.")
+    if len(holders) > 1:
+        raise ValueError(f"The table {name} is in more than one input: {', '.join(holders)}.")
+    return holders[0]
+
+
+def locate_table(spark: SparkSession, folders: str | Sequence[str], name: str) -> Location:
+    """Where the table, or the latest addition to it, is stored."""
+    return _find(spark, folder_with(spark, folders, name), name)
+
+
+def _read(spark: SparkSession, folder: str, name: str, trust_declaration: bool) -> DataFrame:
+    if snapshots := committed_snapshots(spark, folder):
+        return read_published(snapshots, name)
+    table = _find_plain(spark, folder, name)
+    if table is None:
         raise MissingInputError(f"There is no table {name} in {folder}.")
-    return table
+    if table.path.endswith(".csv"):
+        return read_csv_by_label(spark, table.path, SCHEMAS[name])
+    reader = spark.read.schema(SCHEMAS[name]) if trust_declaration else spark.read
+    return reader.parquet(table.path)
+
+
+def _find(spark: SparkSession, folder: str, name: str) -> Location | None:
+    snapshot = latest_snapshot(spark, folder)
+    if snapshot is None:
+        return _find_plain(spark, folder, name)
+    return Location(spark, snapshot.path_of(name)) if name in snapshot.tables else None
+
+
+def _find_plain(spark: SparkSession, folder: str, name: str) -> Location | None:
+    candidates = (Location(spark, folder) / f"{name}.{ending}" for ending in ("parquet", "csv"))
+    return next((table for table in candidates if table.exists()), None)
+
+
+def _list(folders: str | Sequence[str]) -> Sequence[str]:
+    return [folders] if isinstance(folders, str) else folders

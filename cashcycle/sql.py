@@ -11,11 +11,12 @@ from pathlib import Path
 
 
 @cache
-def _statement_files() -> dict[str, Path]:
+def statement_files() -> dict[str, Path]:
+    """The file of every statement by name."""
     return {path.stem: path for path in Path(__file__).parent.rglob("*.sql")}
 
 
 def load_sql(name: str) -> str:
     """The statement of this name, with the statements that it uses filled in."""
-    text = _statement_files()[name].read_text(encoding="utf-8")
+    text = statement_files()[name].read_text(encoding="utf-8")
     return re.sub(r"\$\{(\w+)\}", lambda used: f"(\n{load_sql(used[1])})", text)

@@ -47,3 +47,9 @@ def test_options_reach_the_job(spark, monkeypatch, command, options):
     monkeypatch.setitem(JOBS, words[0], record)
     run(spark, *words, "--input", "in", "--output", "out")
     assert calls == [options]
+
+
+def test_any_query_can_be_published(spark, small_dir, output_dir):
+    name = "monthly_cash_flow"
+    assert run(spark, "query", "--name", name, "--input", small_dir, "--output", output_dir) == 0
+    assert "running_net" in read_table(spark, output_dir, name).columns

@@ -1,16 +1,21 @@
 """What the ingest jobs write, and how they resume. All captures are made up for the tests."""
 
+from datetime import date
 from pathlib import Path
 
 import pytest
 
+from cashcycle.plans.cleaning.datasets import run_cleaning
 from cashcycle.plans.ingest import erp_load
 from cashcycle.plans.ingest.crm_import import run_crm_import
-from cashcycle.plans.ingest.erp_load import read_loaded, run_erp_load
+from cashcycle.plans.ingest.erp_load import run_erp_load
 from cashcycle.plans.ingest.folder_load import run_folder_load
 from cashcycle.plans.ingest.reports import run_report_extract
 from cashcycle.plans.ingest.screens import find_pending_orders
+from cashcycle.sources.book import read_book
+from cashcycle.sources.crm_labels import CRM_LABELS
 from cashcycle.sources.snapshots import MissingInputError
+from cashcycle.sources.tables import read_table
 from tests.support import frame, records, write_tables
 
 BILLED = "|Doc.no.|Ref. value|On|\n|900001|5.00|01.02.2024|\n|900001|7.00|01.02.2024|"
@@ -65,7 +70,7 @@ def test_the_load_survives_a_stop_a_repeat_and_new_captures(
         patch.setattr(erp_load, "_load_status", lambda *_: 1 / 0)
         run_erp_load(spark, first_input, output_dir)
     with pytest.raises(MissingInputError):
-        read_loaded(spark, output_dir, "sales_lines")
+        read_table(spark, output_dir, "sales_lines")
 
     expected = {
         "new": ("accepted", 1, 2, 0, 2),
@@ -77,15 +82,15 @@ def test_the_load_survives_a_stop_a_repeat_and_new_captures(
         output = run_erp_load(spark, first_input, output_dir)
         assert load_status(output) == expected
         assert column(output.read("rejected_headers"), "reason") == ["no_client"]
-        assert column(read_loaded(spark, output_dir, "sales_lines"), "amount") == ["5.00", "7.00"]
-        assert column(read_loaded(spark, output_dir, "rejected_reports"), "reason") == ["no_header"]
+        assert column(read_table(spark, output_dir, "sales_lines"), "amount") == ["5.00", "7.00"]
+        assert column(read_table(spark, output_dir, "rejected_reports"), "reason") == ["no_header"]
 
     second_input = captures(tmp_path / "second", screen(5, "bad"), screen(6, "gone"))
     output = run_erp_load(spark, second_input, output_dir)
     assert load_status(output) == expected | {"bad": ("accepted", 1, 2, 0, 0)}
-    headers = read_loaded(spark, output_dir, "order_headers")
+    headers = read_table(spark, output_dir, "order_headers")
     assert column(headers, "net_value") == ["1234.50 EUR"] * 2
-    assert column(read_loaded(spark, output_dir, "missing_orders"), "sales_order_id") == ["gone"]
+    assert column(read_table(spark, output_dir, "missing_orders"), "sales_order_id") == ["gone"]
 
 
 def test_exports_without_a_header_are_quarantined_once(spark, tmp_path, output_dir):
@@ -152,3 +157,20 @@ def test_the_crm_report_keeps_every_value(spark, tmp_path, output_dir):
 def test_an_absent_crm_report_fails_clearly(spark, tmp_path, output_dir):
     with pytest.raises(MissingInputError, match="no CRM report"):
         run_crm_import(spark, str(tmp_path / "report.csv"), output_dir)
+
+
+def test_the_ingest_outputs_feed_the_cleaning_job(spark, tmp_path, output_dir):
+    erp_dir, crm_dir = str(tmp_path / "erp"), str(tmp_path / "crm")
+    values = {"sap_so_num": "new", "account_name": "Señal"}
+    row = [values.get(column, "") for column in CRM_LABELS.values()]
+    (tmp_path / "report.csv").write_text(f"{','.join(CRM_LABELS)}\n{','.join(row)}\n", "cp1252")
+    run_crm_import(spark, str(tmp_path / "report.csv"), crm_dir)
+    for _ in range(2):
+        run_erp_load(spark, captures(tmp_path / "captures"), erp_dir)
+
+    run_cleaning(spark, [erp_dir, crm_dir], output_dir)
+    orders, invoices = read_book(spark, output_dir)
+    assert orders.select("net_value", "account_name").collect() == [(1234.5, "Señal")]
+    assert invoices.collect() == [
+        ("new", "900001", "final_invoice", date(2024, 2, 1), 12, date(2024, 2, 9))
+    ]

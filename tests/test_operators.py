@@ -201,7 +201,7 @@ def test_encoding_learns_from_training_rows_only(spark):
     schema = "size double, unknown double, kind string"
     training = [(1.0, None, "b"), (4.0, None, None), (None, None, "B")]
     encoding = OrdinalEncoding.fit(frame(spark, schema, training), ["size", "unknown"], ["kind"])
-    encoded = encoding.transform(frame(spark, schema, [*training, (None, 9.0, "new")]))
+    encoded = encoding.transform(frame(spark, schema, [*training, (None, 9.0, "new")]), ["size"])
     assert {row.kind: (row.size, row.unknown, row.kind_code) for row in encoded.collect()} == {
         "B": (2.5, None, 0),
         None: (4.0, None, 1),

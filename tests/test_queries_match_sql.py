@@ -1,34 +1,21 @@
 """Every query with an exact result agrees with its plain-SQL statement, and has a scalable plan."""
 
-import importlib
-import inspect
-import pkgutil
-from pathlib import Path
-
 import pytest
 
-import cashcycle
-from cashcycle.sql import load_sql
+from cashcycle.catalog import all_queries
+from cashcycle.runtime import concurrently
+from cashcycle.sql import load_sql, statement_files
 from tests.support import assert_same_records, records, sql_records
 
 UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython")
 
 
-def _queries_with_sql():
-    statements = {path.stem for path in Path(cashcycle.__file__).parent.rglob("*.sql")}
-    for found in pkgutil.walk_packages(cashcycle.__path__, "cashcycle."):
-        module = importlib.import_module(found.name)
-        for name, function in inspect.getmembers(module, inspect.isfunction):
-            is_query = list(inspect.signature(function).parameters) == ["spark", "data_dir"]
-            if is_query and name in statements and function.__module__ == found.name:
-                yield pytest.param(function, id=name)
-
+@pytest.mark.parametrize("name", [name for name in all_queries() if name in statement_files()])
+def test_query_matches_its_statement(spark, small_dir, awkward_dir, name):
+    def check(folder):
+        result = all_queries()[name](spark, folder)
+        assert_same_records(records(result), sql_records(folder, load_sql(name)))
+        plan = result._jdf.queryExecution().executedPlan().toString()
+        assert not [step for step in UNSCALABLE_STEPS if step in plan]
 
-@pytest.mark.parametrize("tables", ["small_dir", "awkward_dir"])
-@pytest.mark.parametrize("query", list(_queries_with_sql()))
-def test_query_matches_its_statement(spark, request, query, tables):
-    folder = request.getfixturevalue(tables)
-    result = query(spark, folder)
-    assert_same_records(records(result), sql_records(folder, load_sql(query.__name__)))
-    plan = result._jdf.queryExecution().executedPlan().toString()
-    assert not [step for step in UNSCALABLE_STEPS if step in plan]
+    concurrently(spark, lambda: check(small_dir), lambda: check(awkward_dir))

@@ -74,3 +74,10 @@ def test_concurrent_actions_keep_their_order_and_their_errors(spark):
     assert concurrently(spark, spark.range(2).count, spark.range(1).count) == [2, 1]
     with pytest.raises(ZeroDivisionError):
         concurrently(spark, spark.range(1).count, lambda: 1 / 0)
+
+
+def test_a_csv_table_is_read_by_its_labels_with_declared_types(spark, tmp_path):
+    (tmp_path / "invoices.csv").write_text("amount,note,sales_order_id\n1.50,3E60,007\n")
+    assert records(read_table(spark, str(tmp_path), "invoices")) == [
+        {"amount": Decimal("1.50"), "note": "3E60", "sales_order_id": "007"}
+    ]
