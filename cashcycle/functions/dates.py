@@ -21,8 +21,8 @@ _DAY_AND_MONTH = "^([0-9]{1,2})[./-]([0-9]{1,2})[./-]"
 
 # The date notations of the CRM report, each with its rewriting as an ISO date.
 _NOTATIONS = {
-    _DAY_AND_MONTH + _YEAR + _TIME_OF_DAY: "$3-$2-$1",
-    _DAY_AND_MONTH + "([0-9]{2})" + _TIME_OF_DAY: "20$3-$2-$1",
+    _DAY_AND_MONTH + _YEAR + _TIME_OF_DAY: "$3-{month}-{day}",
+    _DAY_AND_MONTH + "([0-9]{2})" + _TIME_OF_DAY: "20$3-{month}-{day}",
     "^" + _YEAR + "[-/]([0-9]{1,2})[-/]([0-9]{1,2})" + _TIME_OF_DAY: "$1-$2-$3",
 }
 
@@ -52,13 +52,17 @@ def repair_date(text: Column | str) -> Column:
     return iso_text.try_cast("date")
 
 
-def parse_mixed_date(text: Column | str) -> Column:
-    """Read a day-first or year-first date, or a spreadsheet serial; anything else is null."""
+def parse_mixed_date(text: Column | str, month_first: bool = False) -> Column:
+    """Read a day-first or year-first date, or a spreadsheet serial; anything else is null.
+
+    Day and month are never swapped to make a date valid; an American export needs ``month_first``.
+    """
+    day, month = ("$2", "$1") if month_first else ("$1", "$2")
 
     def parse(tidy: Column) -> Column:
         rewritten = [
-            F.regexp_replace(first_match(tidy, pattern), pattern, rewriting)
-            for pattern, rewriting in _NOTATIONS.items()
+            F.regexp_replace(first_match(tidy, pattern), pattern, iso.format(day=day, month=month))
+            for pattern, iso in _NOTATIONS.items()
         ]
         serial = first_match(tidy, r"^0*([0-9]{5})(?:\.[0-9]+)?\z", 1).cast("int")
         in_range = (serial >= _FIRST_SERIAL) & (serial <= _LAST_SERIAL)

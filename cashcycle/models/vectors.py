@@ -66,7 +66,7 @@ class FeatureEncoder:
     @cached_property
     def _vector(self) -> Column:
         values = [
-            F.expr(f"coalesce(double(`{name}`), double('{median!r}'))")
+            F.expr(f"coalesce({_as_number(name)}, double('{median!r}'))")
             for name, median in self.medians.items()
         ]
         nominal = []
@@ -118,11 +118,16 @@ def build_training_set(
     return TrainingSet.store(training, n_rows, encoder, ids, labels)
 
 
+def _as_number(column: str) -> str:
+    """SQL for the column as a double. A ratio that overflowed counts as unknown."""
+    return f"if(abs(double(`{column}`)) < 1e300, double(`{column}`), NULL)"
+
+
 def _medians(training: DataFrame, columns: Sequence[str]) -> dict[str, float]:
     value = F.col("value")
     step = F.pow(F.lit(2.0), F.floor(F.log2(F.abs(value))) - (_MEDIAN_DIGITS - 1))
     rounded = F.coalesce(F.rint(F.try_divide(value, step)) * step, value)
-    counted = _count_values(training, [F.expr(f"double(`{name}`)") for name in columns], rounded)
+    counted = _count_values(training, [F.expr(_as_number(name)) for name in columns], rounded)
     found = counted.groupBy("position").agg(F.percentile("value", 0.5, F.col("count"))).collect()
     return {columns[position]: median for position, median in sorted(found) if median is not None}
 

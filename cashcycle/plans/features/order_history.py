@@ -36,9 +36,20 @@ _PLACEMENT_DATES = (
     "bid_validity",
 )
 
-_DAY_METRICS = ("delay", "lateness", "term", "lead")
-_MONEY_METRICS = ("amount", "abs_amount", "cash", "abs_cash", "order_amount", "order_revenue")
-_METRICS = (*_DAY_METRICS, *_MONEY_METRICS, "cleared")
+# Each metric as the totals that it is kept in: (sum, count, units of the sum per whole one).
+_METRICS = {
+    "delay": ("delay", "n_delay", 1),
+    "lateness": ("lateness", "n_lateness", 1),
+    "term": ("term", "n_term", 1),
+    "lead": ("lead", "n_lead", 1),
+    "amount": ("amount", "n_rows", 100),
+    "abs_amount": ("abs_amount", "n_rows", 100),
+    "cash": ("cash", "n_cash", 100),
+    "abs_cash": ("abs_cash", "n_cash", 100),
+    "order_amount": ("order_amount", "n_order_amount", 100),
+    "order_revenue": ("order_revenue", "n_order_revenue", 100),
+    "cleared": ("n_delay", "n_rows", 1),
+}
 
 
 def with_order_history(book: Book, groupings: Mapping[str, Sequence[str]] = GROUPINGS) -> DataFrame:
@@ -135,32 +146,39 @@ def _invoice_events(book: Book, keys: Sequence[str], within: Sequence[str]) -> D
     )
     invoices = with_declared_columns(book.invoices, "invoices")
     dated = invoices.select(*within, *SCHEMAS["invoices"].names).dropna(subset="invoice_date")
-    amount, cash = in_cents(F.col("amount")), in_cents(F.col("company_signed"))
-    metrics = {
-        DAY: F.col("invoice_date"),
-        "delay": delay_days(),
-        "lateness": delay_days() - F.col("term"),
-        "lead": F.datediff("invoice_date", "ordered_on"),
-        "amount": amount,
-        "abs_amount": F.abs(amount),
-        "cash": cash,
-        "abs_cash": F.abs(cash),
-        "cleared": F.isnotnull("clearing_date").cast("int"),
-    }
-    events = join_orders(with_cash_semantics(dated), orders).withColumns(metrics)
-    return events.select(*within, *INVOICE_KEY, *keys, DAY, *_METRICS)
+    return join_orders(with_cash_semantics(dated), orders).select(
+        *within,
+        *INVOICE_KEY,
+        *keys,
+        F.col("invoice_date").alias(DAY),
+        delay_days().alias("delay"),
+        "term",
+        F.datediff("invoice_date", "ordered_on").alias("lead"),
+        in_cents(F.col("amount")).alias("amount"),
+        in_cents(F.col("company_signed")).alias("cash"),
+        "order_amount",
+        "order_revenue",
+    )
 
 
 def _history(events: DataFrame, keys: Sequence[str], prefix: str) -> History:
-    known = [F.isnotnull(metric).cast("int").alias(f"{metric}_count") for metric in _METRICS]
+    optional = ["delay", "lateness", "term", "lead", "cash", "order_amount", "order_revenue"]
+    sums = events.withColumn("lateness", F.col("delay") - F.col("term")).select(
+        *keys,
+        DAY,
+        F.lit(1).alias("n_rows"),
+        "amount",
+        *optional,
+        *[F.isnotnull(name).cast("int").alias(f"n_{name}") for name in optional],
+        *[F.abs(name).alias(f"abs_{name}") for name in ("amount", "cash")],
+    )
     increments = [
-        events.select(*keys, DAY, F.lit(1).alias("n_rows"), *_METRICS, *known),
+        sums,
         first_sightings(events, keys, ORDER_ID, "n_orders"),
         first_sightings(events, keys, "invoice_num", "n_invoices"),
     ]
     statistics = {count: total(count) for count in ("n_rows", "n_orders", "n_invoices")}
-    for metric in _METRICS:
-        count = f"{metric}_count"
-        statistics[count] = total(count)
-        statistics[f"{metric}_mean"] = mean(metric, count, 100 if metric in _MONEY_METRICS else 1)
+    for metric, (sum_name, count_name, unit) in _METRICS.items():
+        statistics[f"{metric}_count"] = total(count_name)
+        statistics[f"{metric}_mean"] = mean(sum_name, count_name, unit)
     return History(keys, increments, {prefix + name: value for name, value in statistics.items()})

@@ -62,13 +62,18 @@ def invoice_receipts() -> Column:
     return TABLES[PO_HISTORY].read(F.col("report_text"), list(columns), receipt)
 
 
-def first_clearing_date(kind: str) -> Column:
-    """The first payment date in a customer or vendor ledger, as text; subtotals do not count."""
+def first_clearing_date(kind: str, profit_centre: str | None = None) -> Column:
+    """The first payment date in a customer or vendor ledger, as text; subtotals do not count.
+
+    A vendor item needs a profit centre: the one given, or else any.
+    """
 
     def clearing_date(line: TableLine) -> Column:
         counts = line.under("Clearing").rlike(rf"^{DOTTED_DATE}\z") & ~line.cell(0).startswith("*")
         if kind == VENDOR_ITEMS:
-            counts &= ~line.cell(1).startswith("*") & (line.under("Profit Ctr") != "")
+            centre = line.under("Profit Ctr")
+            counts &= ~line.cell(1).startswith("*")
+            counts &= centre == profit_centre if profit_centre else centre != ""
         return F.when(counts, line.under("Clearing"))
 
     ledger = TABLES[kind]
@@ -94,12 +99,12 @@ def extract_invoice_receipts(reports: DataFrame) -> DataFrame:
     return histories.select("report_id", ORDER_ID, po_number, "item_no", receipts).distinct()
 
 
-def extract_clearing_dates(reports: DataFrame) -> DataFrame:
+def extract_clearing_dates(reports: DataFrame, profit_centre: str | None = None) -> DataFrame:
     """One row per ledger export, with its ``clearing_date`` or null."""
     kinds = (CUSTOMER_ITEMS, VENDOR_ITEMS)
-    found = _by_kind(kinds, first_clearing_date).alias("clearing_date")
-    ledgers = of_kind(reports, *kinds)
-    return ledgers.select("report_id", "report_kind", ORDER_ID, "lookup_key", found).distinct()
+    found = _by_kind(kinds, lambda kind: first_clearing_date(kind, profit_centre))
+    shown = ["report_id", "report_kind", ORDER_ID, "lookup_key", found.alias("clearing_date")]
+    return of_kind(reports, *kinds).select(*shown).distinct()
 
 
 def extract_purchase_orders(reports: DataFrame) -> DataFrame:

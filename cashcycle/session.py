@@ -23,6 +23,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.maxConcurrentOutputFileWriters": "8",
     # The JVM leaves longer methods interpreted, so wide stages are better compiled in pieces.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # The JVM maps case as ICU does, without building a table for seconds on every executor.
+    "spark.sql.icu.caseMappings.enabled": "false",
     # A job runs hundreds of distinct stages; the default of 100 would compile them over and over.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a call site for every column makes wide plans several times slower to build.

@@ -82,6 +82,12 @@ def test_text_is_read_as_expected(spark, function):
     assert evaluate(spark, function, TEXT_CASES[function]) == TEXT_CASES[function]
 
 
+def test_an_american_export_has_the_month_first(spark):
+    cases = {"3/5/24": MARCH_5, "2024-03-05": MARCH_5, "21/03/2025": None}
+    found = evaluate(spark, lambda text: dates.parse_mixed_date(text, month_first=True), cases)
+    assert found == cases
+
+
 def test_purchase_documents_have_their_own_phrases(spark):
     cases = {"Credit Memo 4": "credit_memo", "Subsequent debit": "subsequent_debit", "": "unknown"}
     found = evaluate(spark, lambda text: document_type(text, PURCHASE_DOCUMENT_PHRASES), cases)

@@ -10,7 +10,7 @@ from cashcycle.plans.ingest import erp_load
 from cashcycle.plans.ingest.crm_import import run_crm_import
 from cashcycle.plans.ingest.erp_load import run_erp_load
 from cashcycle.plans.ingest.folder_load import run_folder_load
-from cashcycle.plans.ingest.reports import run_report_extract
+from cashcycle.plans.ingest.reports import extract_clearing_dates, run_report_extract
 from cashcycle.plans.ingest.screens import find_pending_orders
 from cashcycle.sources.book import read_book
 from cashcycle.sources.crm_labels import CRM_LABELS
@@ -102,6 +102,13 @@ def test_exports_without_a_header_are_quarantined_once(spark, tmp_path, output_d
     assert output.read("lines").isEmpty()
 
 
+@pytest.mark.parametrize(("centre", "paid"), [(None, "02.01.2024"), ("B", "03.01.2024")])
+def test_a_vendor_payment_needs_a_profit_centre(spark, centre, paid):
+    ledger = "|St|Profit Ctr|Clearing|\n|x| |01.01.2024|\n|x|A|02.01.2024|\n|x|B|03.01.2024|"
+    reports = frame(spark, "erp_reports", [report(1, "1", "vendor_items", ledger)])
+    assert column(extract_clearing_dates(reports, centre), "clearing_date") == [paid]
+
+
 def test_a_minimum_id_only_removes_smaller_numbers(spark):
     wanted = frame(spark, "sap_so_num string", [("0099",), ("100",), ("K5",)])
     screens, loaded = frame(spark, "order_screens", []), frame(spark, "order_headers", [])

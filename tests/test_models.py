@@ -48,7 +48,7 @@ def test_the_encoder_fills_nulls_and_pools_unseen_categories(spark):
     rows = frame(spark, schema, training)
     encoder = FeatureEncoder.fit(rows, rows.columns)
     assert encoder.names == ["size", "flag", "kind"]
-    encoded = encoder.encode(frame(spark, schema, [(None, None, 1.0, "new"), training[0]]), [])
+    encoded = encoder.encode(frame(spark, schema, [(math.inf, None, 1.0, "new"), training[0]]), [])
     assert [list(row.features) for row in encoded.collect()] == [[3, 1, 0], [1, 1, 3]]
 
 
