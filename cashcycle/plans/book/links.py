@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cashcycle.operators.components import connected_components
-from cashcycle.operators.joins import lookup, union_all
+from cashcycle.operators.joins import salted_lookup, union_all
 from cashcycle.runtime import materialize
 from cashcycle.sources.book import read_invoices
-from cashcycle.sources.schemas import INVOICE_KEY, ORDER_ID
+from cashcycle.sources.schemas import ORDER_ID
 
 
 def group_linked_orders(invoices: DataFrame) -> DataFrame:
@@ -20,7 +20,7 @@ def group_linked_orders(invoices: DataFrame) -> DataFrame:
         F.min(ORDER_ID).alias("hub"), F.count("*").alias("n_uses")
     )
     shared = numbers.where(F.col("n_uses") > 1)
-    uses = lookup(invoices.select(*INVOICE_KEY), shared, ["invoice_num"], "inner")
+    uses = salted_lookup(invoices, shared, ["invoice_num"], [ORDER_ID], "inner")
     links = materialize(
         uses.where(F.col(ORDER_ID) != F.col("hub")).select(ORDER_ID, "hub").toDF("left", "right")
     )
@@ -44,7 +44,7 @@ def group_linked_orders(invoices: DataFrame) -> DataFrame:
         F.count("*").alias("n_orders"),
         F.sum("n_numbers").alias("n_invoice_numbers"),
     )
-    return lookup(orders, groups, ["component"]).drop("component", "n_numbers")
+    return salted_lookup(orders, groups, ["component"], [ORDER_ID]).drop("component", "n_numbers")
 
 
 def linked_order_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -30,8 +30,11 @@ def summarize_lines(lines: DataFrame) -> DataFrame:
 
     Read it through :func:`merged_invoices` and :func:`date_conflicts`. It also runs on a stream.
     """
-    numbered = lines.where(F.col("doc_no") != "").select(*_LINE_COLUMNS).distinct()
-    typed = with_repaired_dates(numbered).select(
+    numbered = lines.where(F.col("doc_no") != "").select(*_LINE_COLUMNS)
+    # Copies are equal in every column. A stream remembers less by key; a batch hashes whole rows
+    # faster than it would sort them by key.
+    once = numbered.dropDuplicates(LINE_KEY) if lines.isStreaming else numbered.distinct()
+    typed = with_repaired_dates(once).select(
         *LINE_KEY,
         F.col("doc_no").alias("invoice_num"),
         F.when(F.col("side") == "purchase", PURCHASE_INVOICE)

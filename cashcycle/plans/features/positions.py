@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cashcycle.functions.money import ratio
-from cashcycle.operators.joins import lookup
+from cashcycle.operators.joins import salted_lookup
 from cashcycle.operators.ranking import nulls_last, ranked
+from cashcycle.runtime import concurrently, materialize
 from cashcycle.sources.book import read_invoices
 from cashcycle.sources.schemas import INVOICE_KEY, ORDER_ID
 
@@ -38,10 +39,14 @@ def with_invoice_sequence(invoices: DataFrame) -> DataFrame:
 
 def with_invoice_positions(invoices: DataFrame) -> DataFrame:
     """Add all :data:`POSITION_COLUMNS`."""
-    # Few numbers are shared, so joining only those usually spares the invoices a shuffle.
-    shared = invoices.groupBy("invoice_num").agg(F.count("*").alias("n_same_number"))
-    shared = shared.where(F.col("n_same_number") > 1)
-    return lookup(with_invoice_sequence(invoices), shared, ["invoice_num"]).withColumns(
+    numbers = invoices.groupBy("invoice_num").agg(F.count("*").alias("n_same_number"))
+    # Few numbers are shared. Once stored, they are usually seen to be small enough to broadcast.
+    shared, sequenced = concurrently(
+        invoices.sparkSession,
+        lambda: materialize(numbers.where(F.col("n_same_number") > 1)),
+        lambda: with_invoice_sequence(invoices),
+    )
+    return salted_lookup(sequenced, shared, ["invoice_num"], [ORDER_ID]).withColumns(
         {
             "n_same_number": F.coalesce("n_same_number", F.lit(1)),
             "is_duplicate_number": F.isnotnull("n_same_number"),

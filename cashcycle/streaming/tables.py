@@ -63,7 +63,9 @@ class UpsertTable:
         """Store a batch's new and changed rows, unless that batch has been stored before."""
         number = batch_id + 1
         earlier = self._since_compaction()
-        if earlier and earlier[-1].number >= number:
+        if earlier and earlier[-1].number > number:
+            raise RuntimeError(f"{self.folder} holds later batches than its stream's checkpoint.")
+        if earlier and earlier[-1].number == number:
             # A stateful query only saves its state if the batch is computed.
             changes.write.format("noop").mode("append").save()
             return

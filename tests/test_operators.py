@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from cashcycle.operators import history
 from cashcycle.operators.components import connected_components
 from cashcycle.operators.encoding import OrdinalEncoding
-from cashcycle.operators.joins import first_per_key, lookup, union_all
+from cashcycle.operators.joins import first_per_key, lookup, salted_lookup, union_all
 from cashcycle.operators.medians import aggregate_with_medians
 from cashcycle.operators.profiling import (
     approximate_column_profile,
@@ -24,7 +24,7 @@ from cashcycle.operators.profiling import (
 from cashcycle.operators.ranking import nulls_last, ranked, top_per_group
 from cashcycle.operators.splits import temporal_split
 from cashcycle.session import temporary_setting
-from tests.support import frame, records
+from tests.support import assert_same_records, frame, records
 
 START = date(2024, 1, 1)
 SCHEMA = "id string, key string, day date, value int"
@@ -96,6 +96,21 @@ def test_a_hot_key_is_split_when_joined_to_its_own_aggregate(spark):
         assert largest_task_share(lookup(rows, rows.groupBy("key").count(), ["key"])) < 0.15
 
 
+@pytest.mark.parametrize("how", ["left", "inner"])
+def test_salting_spreads_a_hot_key_and_changes_no_row(spark, how):
+    key = F.when(F.col("id") % 4 == 0, F.col("id")).when(F.col("id") % 4 < 3, -1)
+    rows = spark.range(40_000).withColumn("key", key)
+    table = rows.groupBy("key").count().where(~F.col("key").eqNullSafe(8))
+    expected = records(lookup(rows, table, ["key"], how))
+    with (
+        temporary_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"),
+        temporary_setting(spark, "spark.sql.adaptive.enabled", "false"),
+    ):
+        salted = salted_lookup(rows, table, ["key"], ["id"], how)
+        assert largest_task_share(salted) < 0.3
+        assert_same_records(records(salted), expected)
+
+
 def test_the_top_of_a_group_is_cut_before_the_shuffle(spark, events):
     top = top_per_group(frame(spark, SCHEMA, events), ["key"], ["id"], 2)
     expected = [sorted(row["id"] for row in group)[:2] for group in by_key(events).values()]

@@ -120,3 +120,5 @@ def test_compaction_keeps_the_newest_rows_and_frees_older_snapshots(spark, outpu
     table.upsert(frame(spark, "key string, value int", [("b", 99)]), batch_id=3)
     assert sorted(table.read().collect()) == [("a", 2), ("b", 4), ("c", 3)]
     assert len({Path(path).parent for path in table.read().inputFiles()}) == 2
+    with pytest.raises(RuntimeError, match="later batches"):
+        table.upsert(frame(spark, "key string, value int", []), batch_id=0)
