@@ -15,7 +15,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from cashcycle.operators.joins import lookup, union_all
+from cashcycle.operators.joins import lookup
+from cashcycle.operators.reshaping import union_all
 
 DAY = "day"
 _WANTED = "_wanted"

@@ -1,6 +1,6 @@
 """Joins and per-key choices that tolerate hot keys."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 from operator import and_
 
@@ -65,38 +65,13 @@ def last_per_key(
     return _pick_per_key(rows, keys, F.max_by, order_by, aggregates)
 
 
-def union_all(tables: Sequence[DataFrame]) -> DataFrame:
-    """All rows of the tables, aligned by column name; absent columns are null."""
-    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tables)
-
-
-def combine_by_key(tables: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
-    """Put the columns of tables that have one row per key side by side. Null keys match."""
-    stacked = union_all(tables)
-    others = [name for name in stacked.columns if name not in keys]
-    return stacked.groupBy(*keys).agg(*[F.any_value(name, True).alias(name) for name in others])
-
-
-def stack(
-    rows: DataFrame, keep: Sequence[str], label: str, cases: Mapping[str, Mapping[str, Column]]
+def _pick_per_key(
+    rows: DataFrame,
+    keys: Sequence[str],
+    pick: Callable[..., Column],
+    order_by: Column | str,
+    aggregates: Sequence[Column],
 ) -> DataFrame:
-    """One row per row and case, in a single pass: ``keep``, the case's name and its columns."""
-    records = [{label: F.lit(case), **columns} for case, columns in cases.items()]
-    return rows.select(*keep, F.inline(_array_of(records)))
-
-
-def aggregate_to_rows(rows: DataFrame, records: Sequence[Mapping[str, Column]]) -> DataFrame:
-    """One row per record of aggregates, from a single pass; also when ``rows`` is empty."""
-    return rows.agg(_array_of(records).alias("records")).select(F.inline("records"))
-
-
-def _array_of(records: Sequence[Mapping[str, Column]]) -> Column:
-    return F.array(
-        *[F.struct(*[value.alias(name) for name, value in record.items()]) for record in records]
-    )
-
-
-def _pick_per_key(rows, keys, pick, order_by, aggregates) -> DataFrame:
     others = F.struct(*[column for column in rows.columns if column not in keys])
     picked = rows.groupBy(*keys).agg(pick(others, order_by).alias("_picked"), *aggregates)
     return picked.select(*["_picked.*" if name == "_picked" else name for name in picked.columns])

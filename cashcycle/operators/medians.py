@@ -10,8 +10,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cashcycle.operators.joins import combine_by_key
 from cashcycle.operators.ranking import ranked
+from cashcycle.operators.reshaping import combine_by_key
 from cashcycle.runtime import materialize
 
 IN_MEMORY_ROWS = 500_000

@@ -5,9 +5,10 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cashcycle.operators.joins import lookup, stack
+from cashcycle.operators.joins import lookup
 from cashcycle.operators.medians import aggregate_with_medians, holds_middle
 from cashcycle.operators.ranking import ranked
+from cashcycle.operators.reshaping import stack
 from cashcycle.runtime import materialize
 
 

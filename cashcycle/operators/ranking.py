@@ -10,7 +10,7 @@ import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -63,8 +63,8 @@ def top_per_group(
 ) -> DataFrame:
     """The first ``limit`` rows of each group with their ``rank``.
 
-    Spark applies a limit of up to 1,000 within every task before the shuffle, so no task sees more
-    than a few rows of each other task's share of a group.
+    For a limit of up to 1,000, Spark cuts each task's share of a group to the limit before the
+    shuffle, so a group never meets in one task.
     """
     rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order_by))
     return rows.withColumn("rank", rank).where(F.col("rank") <= limit)
@@ -84,7 +84,8 @@ def _window_columns(
     return columns
 
 
-def _frames(keys: Sequence[str], order_by: Sequence[Column | str]):
+def _frames(keys: Sequence[str], order_by: Sequence[Column | str]) -> tuple[WindowSpec, WindowSpec]:
+    """The rows of a group so far, and all of them. One ordering lets both share a sort."""
     ordered = Window.partitionBy(*keys).orderBy(*order_by)
     return (
         ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow),

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cashcycle.operators.components import connected_components
-from cashcycle.operators.joins import salted_lookup, union_all
+from cashcycle.operators.joins import salted_lookup
+from cashcycle.operators.reshaping import union_all
 from cashcycle.runtime import materialize
 from cashcycle.sources.book import read_invoices
 from cashcycle.sources.schemas import ORDER_ID

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cashcycle.operators.joins import aggregate_to_rows
+from cashcycle.operators.reshaping import aggregate_to_rows
 from cashcycle.plans.cleaning.headers import flag_empty_orders
 from cashcycle.plans.cleaning.invoices import merged_invoices, summarize_lines
 from cashcycle.sources.schemas import ORDER_ID

@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cashcycle.operators.joins import aggregate_to_rows
+from cashcycle.operators.reshaping import aggregate_to_rows
 from cashcycle.plans.cleaning.headers import repair_headers
 from cashcycle.plans.cleaning.invoices import with_repaired_dates
 from cashcycle.sources.schemas import ORDER_ID

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from cashcycle.functions.dates import repair_date
 from cashcycle.functions.money import net_value, net_value_retired
-from cashcycle.operators.joins import lookup, union_all
+from cashcycle.operators.joins import lookup
 from cashcycle.operators.metrics import share_of_rows
+from cashcycle.operators.reshaping import union_all
 from cashcycle.runtime import concurrently, materialize, scratch_folder
 from cashcycle.sources.schemas import ORDER_ID
 from cashcycle.sources.snapshots import Snapshot, publish

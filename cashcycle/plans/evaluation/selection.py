@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cashcycle.functions.blending import THREE_REGIME, TWO_STAGE
-from cashcycle.operators.joins import stack
 from cashcycle.operators.metrics import is_best, lowest_error_first, regression_metrics
+from cashcycle.operators.reshaping import stack
 from cashcycle.sources.tables import read_table
 
 ACTUAL_DAYS = "actual_days_to_clear"

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cashcycle.functions.text import (
@@ -141,5 +141,5 @@ def _with_place(orders: DataFrame, home_places: Sequence[str]) -> DataFrame:
     )
 
 
-def _unprefixed(name: str):
+def _unprefixed(name: str) -> Column:
     return F.col(name).alias(name.removeprefix("incoterm_"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cashcycle.functions.money import in_cents
 from cashcycle.operators.history import DAY, History, first_sightings, mean, total, with_history
-from cashcycle.operators.joins import stack
+from cashcycle.operators.reshaping import stack
 from cashcycle.plans.features.cash import with_cash_semantics
 from cashcycle.plans.features.terms import with_payment_terms
 from cashcycle.runtime import materialize

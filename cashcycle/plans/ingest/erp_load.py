@@ -9,7 +9,8 @@ later. The output can go straight into the cleaning job.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cashcycle.operators.joins import lookup, union_all
+from cashcycle.operators.joins import lookup
+from cashcycle.operators.reshaping import union_all
 from cashcycle.plans.ingest.document_flow import extract_documents
 from cashcycle.plans.ingest.lines import as_invoice_lines, build_purchase_lines, build_sales_lines
 from cashcycle.plans.ingest.reports import headerless_reports

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from cashcycle.functions.arrays import evaluated_once
 from cashcycle.functions.text import document_number, is_blank, trimmed
-from cashcycle.operators.joins import last_per_key, lookup, union_all
+from cashcycle.operators.joins import last_per_key, lookup
+from cashcycle.operators.reshaping import union_all
 from cashcycle.plans.ingest import reports as exports
 from cashcycle.plans.ingest.document_flow import (
     DOCUMENT_KEY,

@@ -4,7 +4,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cashcycle.functions.text import is_blank, null_if_empty, trimmed
-from cashcycle.operators.joins import last_per_key, union_all
+from cashcycle.operators.joins import last_per_key
+from cashcycle.operators.reshaping import union_all
 from cashcycle.sources.schemas import HEADER_FIELDS, ORDER_ID
 from cashcycle.sources.tables import read_table, read_tables
 

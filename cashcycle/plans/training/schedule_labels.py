@@ -10,7 +10,7 @@ from cashcycle.functions.documents import clean_invoice_type
 from cashcycle.functions.money import ratio
 from cashcycle.models.targets import Log, LogRatio, ShiftedLog, SignedLog
 from cashcycle.operators.encoding import OrdinalEncoding
-from cashcycle.operators.joins import stack
+from cashcycle.operators.reshaping import stack
 from cashcycle.operators.splits import is_train, temporal_split
 from cashcycle.plans.features.orders import CRM_ERP_SIZE, CRM_SIZE, order_size
 from cashcycle.plans.features.positions import with_invoice_sequence

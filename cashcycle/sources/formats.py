@@ -9,6 +9,8 @@ _CSV_DIALECT = {
     "header": "true",
     "encoding": "UTF-8",
     "escape": '"',
+    # Left unset this is NUL, and NUL characters vanish from quoted fields. U+FFFF is never text.
+    "charToEscapeQuoteEscaping": "\uffff",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "dateFormat": "yyyy-MM-dd",

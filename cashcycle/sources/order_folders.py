@@ -4,7 +4,7 @@ import pyarrow
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cashcycle.operators.joins import union_all
+from cashcycle.operators.reshaping import union_all
 from cashcycle.sources.filesystem import Location
 from cashcycle.sources.snapshots import MissingInputError
 

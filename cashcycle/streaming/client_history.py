@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cashcycle.functions.money import money_total
 from cashcycle.functions.text import or_missing
-from cashcycle.operators.joins import union_all
+from cashcycle.operators.reshaping import union_all
 from cashcycle.plans.features.invoice_history import CLIENT_KEY, delay_increments, delay_statistics
 from cashcycle.runtime import scratch_folder
 from cashcycle.sources.book import read_orders

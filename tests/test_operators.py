@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from cashcycle.operators import history
 from cashcycle.operators.components import connected_components
 from cashcycle.operators.encoding import OrdinalEncoding
-from cashcycle.operators.joins import first_per_key, lookup, salted_lookup, union_all
+from cashcycle.operators.joins import first_per_key, lookup, salted_lookup
 from cashcycle.operators.medians import aggregate_with_medians
 from cashcycle.operators.profiling import (
     approximate_column_profile,
@@ -22,6 +22,7 @@ from cashcycle.operators.profiling import (
     drop_constant_columns,
 )
 from cashcycle.operators.ranking import nulls_last, ranked, top_per_group
+from cashcycle.operators.reshaping import union_all
 from cashcycle.operators.splits import temporal_split
 from cashcycle.session import temporary_setting
 from tests.support import assert_same_records, frame, records

@@ -14,7 +14,7 @@ from cashcycle.sources.tables import SchemaMismatchError, read_table, read_valid
 from tests.support import assert_same_records, frame, records
 
 INVOICES = [
-    ("007", "1e5", ' "odd", \\ ñ€\r\nline ', date(1900, 1, 1), Decimal("-0.10"), None),
+    ("007", "1e5", ' "odd", \\ ñ€\0\r\nline ', date(1900, 1, 1), Decimal("-0.10"), None),
     ("K1", "NA", None, None, Decimal("9999999999999999.99"), date(2100, 12, 31)),
 ]
 
