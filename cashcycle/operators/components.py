@@ -8,7 +8,7 @@ the number of passes is logarithmic, and the edge table only ever shrinks.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cashcycle.operators.joins import lookup
+from cashcycle.operators.joins import salted_lookup
 from cashcycle.runtime import materialize
 
 
@@ -26,7 +26,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     components = merges.pop()
     while merges:
         later = components.toDF("component", "merged_into")
-        components = lookup(merges.pop(), later, ["component"]).select(
+        components = salted_lookup(merges.pop(), later, ["component"], ["node"]).select(
             "node", F.coalesce("merged_into", "component").alias("component")
         )
     return components
@@ -47,10 +47,11 @@ def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
 
 def _contract(edges: DataFrame, merges: DataFrame) -> DataFrame:
     """The edges between the merged nodes."""
-    for end in ("left", "right"):
-        edges = lookup(edges, merges.toDF(end, f"new_{end}"), [end])
+    ends, moved = ("left", "right"), edges
+    for end in ends:
+        moved = salted_lookup(moved, merges.toDF(end, f"new_{end}"), [end], ends, keys_from=edges)
     return (
-        edges.where(F.col("new_left") != F.col("new_right"))
+        moved.where(F.col("new_left") != F.col("new_right"))
         .select(
             F.least("new_left", "new_right").alias("left"),
             F.greatest("new_left", "new_right").alias("right"),

@@ -46,17 +46,18 @@ class OrdinalEncoding:
 
         The rows of a hot category are spread by their ``ids``.
         """
-        rows = rows.withColumns(
+        encoded = rows.withColumns(
             {name: F.coalesce(name, F.lit(median)) for name, median in self.medians.items()}
         )
         for name, codes in self.codes.items():
-            categorized = rows.withColumn("category", or_missing(name))
-            rows = (
-                salted_lookup(categorized, codes, ["category"], ids)
+            category = or_missing(name).alias("category")
+            encoded, keys = encoded.select("*", category), rows.select(category)
+            encoded = (
+                salted_lookup(encoded, codes, ["category"], ids, keys_from=keys)
                 .withColumn(f"{name}_code", F.coalesce("code", F.lit(UNSEEN_CODE)))
                 .drop("category", "code")
             )
-        return rows
+        return encoded
 
 
 def _category_codes(training: DataFrame, column: str) -> DataFrame:

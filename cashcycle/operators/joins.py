@@ -27,19 +27,26 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "lef
 
 
 def salted_lookup(
-    rows: DataFrame, table: DataFrame, on: Sequence[str], ids: Sequence[str], how: str = "left"
+    rows: DataFrame,
+    table: DataFrame,
+    on: Sequence[str],
+    ids: Sequence[str],
+    how: str = "left",
+    keys_from: DataFrame | None = None,
 ) -> DataFrame:
     """A :func:`lookup` that spreads the hottest keys over all tasks before the shuffle.
 
     Spark splits a partition only once it has grown very large, and only where that costs no further
     shuffle. Here the rows of a key with over 1% of the table are scattered by their ``ids``, and
     its row of ``table`` is repeated for each task. Finding those keys takes one more pass over the
-    key columns, which is skipped if either side is small enough to be broadcast.
+    key columns, which is skipped if either side is small enough to be broadcast. If ``rows`` is
+    costly to compute, ``keys_from`` names a cheaper table with the same keys for that pass.
     """
     if fits_broadcast(rows) or fits_broadcast(table):
         return lookup(rows, table, on, how)
     key = F.xxhash64(*on)
-    sample = rows.select(key.alias("key")).sample(_HOT_SAMPLE_SHARE, seed=0)
+    source = rows if keys_from is None else keys_from
+    sample = source.select(key.alias("key")).sample(_HOT_SAMPLE_SHARE, seed=0)
     is_hot = key.isin(sample.freqItems(["key"], _HOT_KEY_SHARE).first()[0])
     n_salts = _SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
     salt = F.when(is_hot, F.pmod(F.hash(*ids), F.lit(n_salts))).otherwise(0)

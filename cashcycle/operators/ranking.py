@@ -119,24 +119,30 @@ class _Cuts:
     def assign(self, rows: DataFrame) -> DataFrame:
         """Add each row's slice, the number of cuts up to it; null in a group that stays whole.
 
-        This is a binary search with one projection per step, so that Spark compiles it. Do not
-        filter on the slice: the filter would be pushed down and copy each step into the next.
+        This is a binary search with one projection per step, so that Spark compiles it. The
+        optimizer expands the steps into one expression when it traces a join key. Each step uses
+        the one before only twice, which keeps that expression proportional to the number of cuts.
         """
         passed, sort_key = F.col(_SLICE), F.col("_sort_key")
         rows = rows.withColumns({_SLICE: F.when(self.applies, 0), "_sort_key": self.sort_key})
         for power in reversed(range(self.count.bit_length())):
             is_beyond = F.get(self.ascending, passed + (2**power - 1)) <= sort_key
-            rows = rows.withColumn(_SLICE, F.when(is_beyond, passed + 2**power).otherwise(passed))
+            rows = rows.withColumn(_SLICE, passed + F.when(is_beyond, 2**power).otherwise(0))
         return rows.drop("_sort_key")
 
 
+def _slice_count(n_rows: int) -> int:
+    """Both the number of slices and their size grow with the root of the table's size."""
+    return min(math.isqrt(n_rows) // 4, MAX_SLICES)
+
+
 def _sample_cuts(
     rows: DataFrame, keys: Sequence[str], order_by: Sequence[Column | str], n_rows: int
 ) -> _Cuts | None:
     """Evenly spaced cuts through the groups that are larger than a slice; None if none is."""
     if n_rows <= _NOT_WORTH_CUTTING:
         return None
-    n_samples = min(math.isqrt(n_rows) // 4, MAX_SLICES) * _SAMPLES_PER_SLICE
+    n_samples = _slice_count(n_rows) * _SAMPLES_PER_SLICE
     parts = [F.col(part) if isinstance(part, str) else part for part in (*keys, *order_by)]
     sort_key = F.struct(*[part.alias(f"part_{index}") for index, part in enumerate(parts)])
     group = F.xxhash64(F.lit(0), *keys)

@@ -46,7 +46,8 @@ def with_invoice_positions(invoices: DataFrame) -> DataFrame:
         lambda: materialize(numbers.where(F.col("n_same_number") > 1)),
         lambda: with_invoice_sequence(invoices),
     )
-    return salted_lookup(sequenced, shared, ["invoice_num"], [ORDER_ID]).withColumns(
+    counted = salted_lookup(sequenced, shared, ["invoice_num"], [ORDER_ID], keys_from=invoices)
+    return counted.withColumns(
         {
             "n_same_number": F.coalesce("n_same_number", F.lit(1)),
             "is_duplicate_number": F.isnotnull("n_same_number"),

@@ -2,6 +2,7 @@
 
 import math
 import statistics
+import time
 from collections import Counter, defaultdict
 from contextlib import ExitStack
 from datetime import date, timedelta
@@ -11,7 +12,7 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from cashcycle.operators import history
+from cashcycle.operators import history, ranking
 from cashcycle.operators.components import connected_components
 from cashcycle.operators.encoding import OrdinalEncoding
 from cashcycle.operators.joins import first_per_key, lookup, salted_lookup
@@ -80,6 +81,13 @@ def test_one_huge_group_is_ranked_by_many_tasks(spark):
         assert largest_task_share(ranked(rows, ["key"], ["id"])) < 0.3
 
 
+def test_ranking_copes_with_as_many_slices_as_the_largest_table_gets(spark, monkeypatch):
+    monkeypatch.setattr(ranking, "_slice_count", lambda _: ranking.MAX_SLICES)
+    started = time.monotonic()
+    assert ranked(spark.range(200_000), [], ["id"]).where("rank != id + 1").isEmpty()
+    assert time.monotonic() - started < 90
+
+
 def test_a_hot_key_is_split_when_joined_to_its_own_aggregate(spark):
     key = F.when(F.col("id") % 2 == 0, "hot").otherwise(F.col("id").cast("string"))
     rows = spark.range(0, 200_000, numPartitions=16).select(key.alias("key"), F.rand(1).alias("x"))
