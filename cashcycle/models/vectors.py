@@ -22,7 +22,7 @@ FEATURES = "features"
 
 # Medians are taken over values rounded to this many binary digits, which is within 0.2%.
 _MEDIAN_DIGITS = 9
-_MIN_ROWS_PER_TASK = 20_000
+_MIN_ROWS_PER_TASK = 40_000
 
 
 @dataclass(frozen=True)

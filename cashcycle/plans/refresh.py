@@ -34,18 +34,19 @@ def run_refresh(
     """Bring all stages up to date, or run only the named ``stage`` afresh; returns the last one."""
     if stage not in (None, *STAGES):
         raise ValueError(f"The stage must be one of {', '.join(STAGES)}, not {stage}.")
+    folders = {name: f"{output_dir.rstrip('/')}/{name}" for name in STAGES}
     steps = {
         "clean": (run_cleaning, input_dirs, RAW_TABLES, {}),
-        "features": (run_feature_build, f"{output_dir}/clean", _BOOK_TABLES, {}),
-        "forecast": (run_clearing_forecast, f"{output_dir}/features", _BOOK_TABLES, {"size": size}),
+        "features": (run_feature_build, folders["clean"], _BOOK_TABLES, {}),
+        "forecast": (run_clearing_forecast, folders["features"], _BOOK_TABLES, {"size": size}),
     }
     for name in [stage] if stage else STAGES:
         job, source, tables, settings = steps[name]
         inputs = [locate_table(spark, source, table).fingerprint() for table in tables]
         origin = "\n".join([*inputs, repr(settings)])
-        result = latest_snapshot(spark, f"{output_dir}/{name}")
+        result = latest_snapshot(spark, folders[name])
         if stage or result is None or _origin_of(result) != origin:
-            result = job(spark, source, f"{output_dir}/{name}", **settings)
+            result = job(spark, source, folders[name], **settings)
             (result.location / _ORIGIN).write_text(origin)
     return result
 

@@ -87,6 +87,15 @@ def test_a_single_file_streams_to_the_batch_result(spark, small_dir):
     assert_same_records(records(lines.stream_invoice_merge(spark, small_dir)), expected)
 
 
+def test_a_stream_with_an_interval_keeps_watching(spark, small_dir, output_dir):
+    query = lines.start_clearing_coverage(spark, small_dir, output_dir, Pace(interval="1 second"))
+    try:
+        query.processAllAvailable()
+        assert query.isActive and not lines.coverage_table(spark, output_dir).read().isEmpty()
+    finally:
+        query.stop()
+
+
 def test_rejected_lines_are_quarantined_once(spark, awkward_dir, output_dir, stream_in):
     start = lines.start_line_quarantine
     stream_in("invoice_lines", lambda inbox: start(spark, inbox, output_dir, FILE_BY_FILE))
