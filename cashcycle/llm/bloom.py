@@ -69,7 +69,8 @@ def _cells(rows: DataFrame, key: Column | str, n_words: int) -> DataFrame:
     """The positions of each row's bits in a filter of this many words."""
     hashed = F.col("hash")
     cells = [64 * _word(hashed, n_words) + bit for bit in _bits(hashed)]
-    return rows.select(F.xxhash64(key).alias("hash")).select(F.explode(F.array(cells)).alias("cell"))
+    hashes = rows.select(F.xxhash64(key).alias("hash"))
+    return hashes.select(F.explode(F.array(cells)).alias("cell"))
 
 
 def _word(hashed: Column, n_words: int) -> Column:

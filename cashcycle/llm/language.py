@@ -1,12 +1,13 @@
 """Language identification by unigram models whose segmentation is summed out.
 
 All languages share the pieces of one public tokenizer, and each has its own probabilities for them,
-fitted by expectation maximisation. The forward algorithm gives a text's probability under a language
-as the sum over every way to cut it into pieces, and Bayes' rule picks the language.
+fitted by expectation maximisation. The forward algorithm gives a text's probability under a
+language as the sum over every way to cut it into pieces, and Bayes' rule picks the language.
 
-A text is read in lower case, as words with a leading space; ASCII digits, punctuation and white space
-only separate words. No piece spans two words, so a text's probability is the product of its words'.
-Fitting therefore needs only the corpus's word counts, and scoring handles each distinct word once.
+A text is read in lower case, as words with a leading space; ASCII digits, punctuation and white
+space only separate words. No piece spans two words, so a text's probability is the product of its
+words'. Fitting therefore needs only the corpus's word counts, and scoring handles each distinct
+word once.
 """
 
 import base64
@@ -78,7 +79,8 @@ class LanguageModel:
             posterior = 1 / np.exp(joint - joint.max(0)).sum(0)
             has_letter = pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False)
             best = names.take(np.where(has_letter, joint.argmax(0), len(self.languages)))
-            return pa.StructArray.from_arrays([best, posterior * has_letter], ["lang_pred", "score"])
+            fields = [best, posterior * has_letter]
+            return pa.StructArray.from_arrays(fields, ["lang_pred", "score"])
 
         return score
 
@@ -126,7 +128,7 @@ def keep_identified(
 
     All learned languages are wanted by default. Texts that are ``und`` always go.
     """
-    wanted = F.col("found.lang_pred").isin(list(model.languages if languages is None else languages))
+    wanted = F.col("found.lang_pred").isin(*(model.languages if languages is None else languages))
     is_sure = (F.col("found.score") >= min_score) & (F.col("found.score") > 0)
     return unwrapped(wrapped(documents, found=model.predict("text")).where(wanted & is_sure))
 

@@ -73,7 +73,8 @@ def with_copies(documents: DataFrame, rates: DataFrame, seed: int = 0) -> DataFr
     """Add each document's number of ``copies``, and its source's ``source_size`` and ``target``.
 
     They replace columns of the same names. A source that ``rates`` lacks gets no copies. Documents
-    stay where they are if the rates are small enough to broadcast; otherwise hot sources are salted.
+    stay where they are if the rates are small enough to broadcast; otherwise hot sources are
+    salted.
     """
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 11) / float(1 << 53)
     drawn = wrapped(documents, source=F.col("source"), draw=draw)

@@ -176,8 +176,9 @@ def _spanning_components(rows: DataFrame, key: str) -> DataFrame:
 def _possible_links(members: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
     """The pairs of a bucket that lie in different components and might be similar enough.
 
-    Of a node's shingles, ``shared`` also occur in another component and ``own`` do not. Two nodes of
-    different components have at most the smaller ``shared`` in common, and differ by both ``own``.
+    Of a node's shingles, ``shared`` also occur in another component and ``own`` do not. Two nodes
+    of different components have at most the smaller ``shared`` in common, and differ by both
+    ``own``.
     """
     sized = sets.join(members.select("node", "component").distinct(), "node").select(
         "node", "component", F.size("shingles").alias("size"), "shingles"

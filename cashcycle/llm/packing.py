@@ -1,9 +1,9 @@
 """Pack tokenized documents into training sequences without changing their order.
 
 A dynamic programme chooses where one sequence ends and the next begins. It minimises the padding of
-all sequences plus a penalty for every cut that truncates a document or a sentence. Padding is linear
-in a sequence's length, so the best previous cut is the minimum of a sliding window, which a monotone
-queue yields in constant time.
+all sequences plus a penalty for every cut that truncates a document or a sentence. Padding is
+linear in a sequence's length, so the best previous cut is the minimum of a sliding window, which a
+monotone queue yields in constant time.
 """
 
 from collections import deque
@@ -31,9 +31,9 @@ _ID_TYPE = np.dtype("<u4")
 class Packing:
     """The sequence length, and what a cut costs in tokens of padding.
 
-    A cut between documents is free, and one between sentences costs ``sentence_penalty``. A sentence
-    of more than ``long_sentence`` tokens may also be cut after each such stretch, at the cost of
-    ``mid_sentence_penalty``; without that, a run-on text would fit no sequence.
+    A cut between documents is free, and one between sentences costs ``sentence_penalty``. A
+    sentence of more than ``long_sentence`` tokens may also be cut after each such stretch, at the
+    cost of ``mid_sentence_penalty``; without that, a run-on text would fit no sequence.
     """
 
     window: int = 1024
@@ -82,7 +82,7 @@ def pack_documents(
 
 
 def padded_sequences(pieces: DataFrame, window: int = Packing.window) -> DataFrame:
-    """Per sequence: its ``ids`` padded with zeros to the window, and the ``lengths`` of its pieces."""
+    """Per sequence: its ``ids``, padded with zeros to the window, and its pieces' ``lengths``."""
     in_order = F.sort_array(F.collect_list(F.struct("offset", "length", "ids")))
     joined = F.aggregate("pieces.ids", F.lit(b""), lambda ids, more: F.concat(ids, more))
     return (

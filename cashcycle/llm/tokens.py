@@ -1,6 +1,7 @@
 """Tokenize blocks of texts with a public byte-level BPE, each distinct word only once."""
 
 import os
+import re
 import string
 
 import numpy as np
@@ -86,7 +87,7 @@ def _require_word_wise(tokenizer: Tokenizer) -> None:
     splitter = tokenizer.pre_tokenizer
     is_plain = isinstance(splitter, ByteLevel) and splitter.use_regex
     spans_words = any(
-        added.lstrip or added.rstrip or not added.content.isascii() or set(added.content) & set(" .,")
+        added.lstrip or added.rstrip or re.search("[^!-~]|[.,]", added.content)
         for added in tokenizer.get_added_tokens_decoder().values()
     )
     if not is_plain or splitter.add_prefix_space or tokenizer.normalizer or spans_words:
