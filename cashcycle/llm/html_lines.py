@@ -60,6 +60,7 @@ class Place(NamedTuple):
     """Where text stands. Regions are numbered in page order, and 0 is the page itself."""
 
     block: str = "body"
+    region: int = 0
     container: int = 0
     article: int = 0
     main: int = 0
@@ -128,6 +129,10 @@ class _LineParser(HTMLParser):
         if place.is_link:
             self._link_chars += len(" ".join(data.split()))
 
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """HTML reads ``<![...]>`` as a comment, where the base class may raise an error."""
+        return self.parse_bogus_comment(i, report)
+
     def end_line(self) -> None:
         if self._parts:
             text = _WHITE_SPACE.sub(" ", "".join(self._parts)).strip()
@@ -141,24 +146,27 @@ class _LineParser(HTMLParser):
             self._n_open[closed] -= 1
 
     def _place_inside(self, tag: str, attributes: dict[str, str | None]) -> Place:
-        block, container, article, main, furniture, is_link, is_unseen = self._open[-1][1]
+        block, region, container, article, main, furniture, is_link, is_unseen = self._open[-1][1]
         named = frozenset() if tag in ("html", "body") else _furniture_names(tag, attributes)
         if tag in _BLOCKS:
+            if block == "td":
+                # A cell that holds blocks is there for the layout.
+                container = region
             self._n_regions += 1
-            block, furniture = tag, furniture | named
+            block, region, furniture = tag, self._n_regions, furniture | named
             if tag in _CONTAINERS and tag not in ("html", "body"):
-                container = self._n_regions
+                container = region
             if tag == "main" or attributes.get("role") == "main":
-                main, furniture = self._n_regions, frozenset()
+                main, furniture = region, frozenset()
             if tag == "article":
                 # Some sites wrap the whole page in a form.
-                article, furniture = article or self._n_regions, furniture - {"form"}
+                article, furniture = article or region, furniture - {"form"}
         elif tag in _UNSEEN or named:
             block, is_unseen = tag, True
         is_unseen = is_unseen or "hidden" in attributes
         is_unseen = is_unseen or bool(_HIDING_STYLE.search(attributes.get("style") or ""))
         is_link = is_link or tag == "a" and "href" in attributes
-        return Place(block, container, article, main, furniture, is_link, is_unseen)
+        return Place(block, region, container, article, main, furniture, is_link, is_unseen)
 
 
 def _furniture_names(tag: str, attributes: dict[str, str | None]) -> frozenset[str]:

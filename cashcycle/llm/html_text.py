@@ -6,6 +6,8 @@ the high ones. The dense lines then select the regions that they stand in, so th
 its headings and its short paragraphs too.
 """
 
+from operator import attrgetter
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,11 +15,13 @@ from pyspark.sql import functions as F
 
 from cashcycle.llm.blocks import map_texts
 from cashcycle.llm.corpus import read_corpus
-from cashcycle.llm.html_lines import HEADINGS, Line, page_lines
+from cashcycle.llm.html_lines import HEADINGS, Line, Place, page_lines
 
 SMOOTHING_LINES = 1.0
 # A list item or cell with more link text than this is navigation, even within an article.
 _MAX_LINK_SHARE = 0.8
+# How many lines above the first dense one a headline may stand, in a region of its own.
+_HEADLINE_LEAD = 3
 
 
 def main_text(html: Column | str, sigma: float = SMOOTHING_LINES) -> Column:
@@ -53,22 +57,24 @@ def content_lines(lines: list[Line], sigma: float = SMOOTHING_LINES) -> list[Lin
     # Smoothing lowers a lone long line; it must not lift the short line beside an article.
     density = np.minimum(ratios, gaussian_smooth(ratios, sigma))
     dense = np.flatnonzero(density >= two_means_threshold(density))
-    candidates = [line for line in lines if _may_be_content(line)]
-
-    # Where the page declares its article, the dense lines and the headline choose among those.
-    headlines = [line for line in candidates if line.place.block == "h1"]
-    seeds = [line.place for line in (*(lines[index] for index in dense), *headlines[:1])]
-    if articles := {place.article for place in seeds} - {0}:
-        return [line for line in candidates if line.place.article in articles]
-    if mains := {place.main for place in seeds} - {0}:
-        return [line for line in candidates if line.place.main in mains]
+    candidates = {index: line for index, line in enumerate(lines) if _may_be_content(line)}
+    seeds = [lines[index].place for index in dense]
+
+    # Where the page declares its content, the dense lines and the headline choose among those.
+    headlines = [line.place for line in candidates.values() if line.place.block == "h1"]
+    for declared in (attrgetter("article"), attrgetter("main")):
+        chosen = {*map(declared, seeds), next(filter(None, map(declared, headlines)), 0)} - {0}
+        if chosen:
+            return [line for line in candidates.values() if declared(line.place) in chosen]
+
     containers = {place.container for place in seeds}
-    return [
-        line
-        for index, line in enumerate(lines)
-        if _may_be_content(line)
-        and (line.place.container in containers or dense[0] < index < dense[-1] and ratios[index])
-    ]
+
+    def belongs(index: int, place: Place) -> bool:
+        lead = _HEADLINE_LEAD if place.block == "h1" else 0
+        is_enclosed = dense[0] - lead <= index <= dense[-1] and ratios[index] > 0
+        return place.container in containers or is_enclosed
+
+    return [line for index, line in candidates.items() if belongs(index, line.place)]
 
 
 def gaussian_smooth(values: np.ndarray, sigma: float) -> np.ndarray:

@@ -27,7 +27,7 @@ _LICENSE_FILE = (
 )
 _CUE = (
     "(?:licen[cs]|copyright|rights reserved|permission|redistribut|warrant|liab[il]|disclaim"
-    "|public domain|released under|creative commons)"
+    "|public domain|unencumbered|free software|released under|creative commons)"
 )
 # A line with a legal word, alone and with its continuation, and a header of several such lines.
 _LINE = rf"(?im)^(?=.*{_CUE}).*"

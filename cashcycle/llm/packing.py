@@ -68,15 +68,15 @@ def pack_documents(
         tokenizer = next_id = None
         for block in text_blocks(batches):
             if tokenizer is None:
-                tokenizer, next_id = BlockTokenizer(definition), block["partition"][0].as_py() << 32
+                tokenizer, next_id = BlockTokenizer(definition), _first_sequence_id(block)
             pieces = _pack_block(block, tokenizer, packing, next_id)
             next_id = pieces["sequence_id"][-1].as_py() + 1
             yield pieces
 
     texts = documents.select(
-        F.col("doc_id").cast("long"),
+        F.col("doc_id").cast("long").alias("doc_id"),
         readable("text").alias("text"),
-        F.spark_partition_id().alias("partition"),
+        F.monotonically_increasing_id().alias("row_id"),
     )
     return texts.mapInArrow(pack_partition, PIECE_SCHEMA)
 
@@ -120,6 +120,15 @@ def cheapest_cuts(places: Sequence[int], penalties: Sequence[int], window: int)
     return [places[index] for index in reversed(chosen)]
 
 
+def _first_sequence_id(first_block: pa.RecordBatch) -> int:
+    """A range of ids for each partition, ascending with the id of its first row.
+
+    Spark puts the partition into a row id's upper 31 bits. Only the rows of a table made in memory
+    are numbered through, in the lower 33.
+    """
+    return sum(divmod(first_block["row_id"][0].as_py(), 1 << 33)) << 32
+
+
 def _allowed_cuts(
     doc_offsets: np.ndarray, sentence_ends: np.ndarray, packing: Packing
 ) -> tuple[list[int], list[int]]:
