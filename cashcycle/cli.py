@@ -24,7 +24,11 @@ from cashcycle.plans.evaluation.schedule_residuals import run_schedule_residuals
 from cashcycle.plans.features.datasets import run_feature_build
 from cashcycle.plans.forecast.ablation import run_history_ablation
 from cashcycle.plans.forecast.cash import run_order_cash_forecast
-from cashcycle.plans.forecast.clearing_dates import run_clearing_forecast, run_median_completion
+from cashcycle.plans.forecast.clearing_dates import (
+    NoPaymentsError,
+    run_clearing_forecast,
+    run_median_completion,
+)
 from cashcycle.plans.forecast.date_regimes import run_date_regime_experiment
 from cashcycle.plans.forecast.delay_trials import run_single_model_comparison
 from cashcycle.plans.forecast.schedules import run_schedule_forecast, run_stacked_forecast
@@ -33,6 +37,7 @@ from cashcycle.plans.ingest.erp_load import run_erp_load
 from cashcycle.plans.ingest.folder_load import run_folder_load
 from cashcycle.plans.ingest.reports import LINE_KINDS, run_report_extract
 from cashcycle.plans.refresh import STAGES, run_refresh
+from cashcycle.plans.schedule_refresh import run_schedule_refresh
 from cashcycle.plans.training.clearing_labels import run_clearing_split
 from cashcycle.plans.training.schedule_labels import FEATURE_SETS
 from cashcycle.session import build_session
@@ -76,6 +81,7 @@ JOBS: dict[str, Callable] = {
     "analyse-schedules": run_schedule_residuals,
     "compare-forecasters": run_forecaster_comparison,
     "refresh": run_refresh,
+    "refresh-schedules": run_schedule_refresh,
     "fit-scoring-model": run_scoring_model_fit,
     "stream-orders": start_order_intake,
     "stream-clearings": start_clearing_match,
@@ -94,7 +100,11 @@ _OPTIONS: dict[str, dict[str, Any]] = {
         "metavar": "QUERY",
         "help": "one of %(choices)s",
     },
-    "size": {"choices": MODEL_SIZES, "help": "size of the models (default: compact)"},
+    "size": {"choices": MODEL_SIZES, "help": "size of the models (default: declared)"},
+    "fall_back_to_terms": {
+        "action": "store_true",
+        "help": "expect payment on the due date if no invoice has a known delay",
+    },
     "strict": {"action": "store_true", "help": "fail on invoices cleared before their date"},
     "stage": {"choices": STAGES, "help": "run only this stage"},
     "kind": {"choices": LINE_KINDS, "required": True, "help": "the kind of export to read"},
@@ -140,7 +150,7 @@ def run_command(spark: SparkSession, arguments: argparse.Namespace) -> int:
         options["pace"] = Pace(arguments.files_per_batch, arguments.interval)
     try:
         result = JOBS[arguments.job](spark, arguments.input, arguments.output, **options)
-    except (MissingInputError, SchemaMismatchError, NegativeDelayError) as problem:
+    except (MissingInputError, SchemaMismatchError, NegativeDelayError, NoPaymentsError) as problem:
         print(f"cashcycle {arguments.job}: {problem}", file=sys.stderr)
         return 1
     if isinstance(result, StreamingQuery):

@@ -2,38 +2,41 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import partial
 from typing import Protocol
 
 from pyspark.ml import Estimator, Model
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cashcycle.functions.arrays import index_of, text_array
-from cashcycle.models.learners import MAX_BINS, Learner, ModelSize
+from cashcycle.models.learners import Learner, ModelSize
 from cashcycle.models.targets import Target
-from cashcycle.models.vectors import FEATURES
-from cashcycle.runtime import concurrently_by_name
+from cashcycle.models.vectors import features_for
+from cashcycle.operators.joins import lookup
+from cashcycle.operators.ranking import ranked
+from cashcycle.runtime import concurrently_by_name, materialize
 
-# Every node of a classification tree holds a counter per class.
-MAX_CLASSES = 1_000
+# Every node of a classification tree holds a counter per class, feature and range.
+_CLASSES_PER_MODEL = 64
+_WITH_PREFIX = "_features_and_prefix"
 
 
 class Scorer(Protocol):
     """A fitted model."""
 
     def score(self, rows: DataFrame, column: str) -> DataFrame:
-        """Add the prediction for each row's ``features`` as ``column``."""
+        """Add the prediction for each encoded row as ``column``."""
 
 
 class Recipe(Protocol):
     """A model that is yet to be fitted."""
 
     def fit(self, training: DataFrame, size: ModelSize) -> Scorer | None:
-        """Learn from encoded rows; None if none of them can be used."""
+        """Learn from one or more encoded rows with a label; None if that is impossible."""
 
 
 @dataclass(frozen=True)
@@ -45,11 +48,12 @@ class Regression:
 
     def fit(self, training: DataFrame, size: ModelSize) -> Regressor | None:
         target = self.target.fitted(training)
-        labelled = training.select(FEATURES, target.forward().alias("label")).dropna(subset="label")
-        at_least = len(labelled.select("label").head(MAX_BINS))
-        if at_least == 0:
+        if target is None:
             return None
-        return Regressor(_fit_trees(self.learner.regressor(size), labelled, at_least), target)
+        features = features_for(target.label)
+        labelled = training.select(features, target.forward().alias("label")).dropna(subset="label")
+        estimator = self.learner.regressor(size).setFeaturesCol(features)
+        return Regressor(estimator.fit(labelled), target)
 
 
 @dataclass(frozen=True)
@@ -66,55 +70,67 @@ class Regressor:
 
 @dataclass(frozen=True)
 class Classification:
-    """A learner of the text column ``label``. If ``balanced``, all classes weigh the same."""
+    """A learner of the text column ``label``. If ``balanced``, all classes weigh the same.
+
+    There may be any number of classes. They are numbered in a table, and the number is predicted
+    digit by digit, each model also seeing the digits before its own. Up to 64 classes take one
+    digit.
+    """
 
     learner: Learner
     label: str
     balanced: bool = True
 
     def fit(self, training: DataFrame, size: ModelSize) -> Classifier | None:
-        counts = class_counts(training, self.label)
-        if not counts:
+        counts = materialize(training.dropna(subset=self.label).groupBy(self.label).count())
+        n_classes, average = counts.agg(F.count("*"), F.avg("count")).first()
+        if not n_classes:
             return None
-        classes = sorted(counts)
-        average = sum(counts.values()) / len(classes)
-        weights = [average / counts[name] if self.balanced else 1.0 for name in classes]
-        index = index_of(text_array(classes), F.col(self.label))
-        metadata = {"ml_attr": {"type": "nominal", "num_vals": max(2, len(classes))}}
-        labelled = training.dropna(subset=self.label).select(
-            FEATURES,
-            index.cast("double").alias("label", metadata=metadata),
-            F.get(F.lit(weights), index).alias("weight"),
+        weight = average / F.col("count") if self.balanced else F.lit(1.0)
+        numbered = ranked(counts, [], [self.label], n_rows=n_classes)
+        classes = materialize(
+            numbered.select(self.label, F.expr("rank - 1 AS _number"), weight.alias("_weight"))
         )
-        estimator = self.learner.classifier(size).setWeightCol("weight")
-        return Classifier(_fit_trees(estimator, labelled, sum(counts.values())), classes)
+        n_digits = max(math.ceil(math.log(n_classes, _CLASSES_PER_MODEL)), 1)
+        base = math.ceil(n_classes ** (1 / n_digits))
+        labelled, models = lookup(training, classes, [self.label], "inner"), []
+        for unit in (base**place for place in reversed(range(n_digits))):
+            rows = _with_prefix(labelled, self.label, F.expr(f"_number div {unit * base}"))
+            estimator = self.learner.classifier(size).setFeaturesCol(_WITH_PREFIX)
+            digit = F.expr(f"_number div {unit}") % base
+            models.append(fit_numbered_classes(estimator, rows, digit, base, F.col("_weight")))
+        return Classifier(self.label, models, base, classes.drop("_weight"), n_classes)
 
 
 @dataclass(frozen=True)
 class Classifier:
     """A fitted :class:`Classification`. It only ever predicts a training class."""
 
-    model: Model
-    classes: list[str]
+    label: str
+    models: list[Model]
+    base: int
+    classes: DataFrame
+    n_classes: int
 
     def score(self, rows: DataFrame, column: str) -> DataFrame:
-        label = F.get(text_array(self.classes), F.col("prediction").cast("int"))
-        return self.model.transform(rows).select(*rows.columns, label.alias(column))
-
-    def score_probabilities(self, rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:
-        """Add each class's probability under its column name; 0 for a class never trained on."""
-        probabilities = vector_to_array(F.col("probability"))
-        learned = {name: probabilities[index] for index, name in enumerate(self.classes)}
-        added = [learned.get(name, F.lit(0.0)).alias(column) for name, column in columns.items()]
-        return self.model.transform(rows).select(*rows.columns, *added)
-
-
-def class_counts(rows: DataFrame, label: str) -> dict[str, int]:
-    """The number of rows of each class."""
-    counts = rows.dropna(subset=label).groupBy(label).count().limit(MAX_CLASSES + 1).collect()
-    if len(counts) > MAX_CLASSES:
-        raise ValueError(f"{label} has more than {MAX_CLASSES} values, too many for a class label.")
-    return dict(counts)
+        number = F.col("_number")
+        scored = rows.withColumn("_number", F.lit(0))
+        for model in self.models:
+            longer = (number * self.base + F.col("prediction").cast("long")).alias("_number")
+            scored = model.transform(_with_prefix(scored, self.label, number))
+            scored = scored.select(*rows.columns, longer)
+        scored = scored.withColumn("_number", F.least(number, F.lit(self.n_classes - 1)))
+        return lookup(scored, self.classes.toDF(column, "_number"), ["_number"])
+
+
+def fit_numbered_classes(
+    estimator: Estimator, rows: DataFrame, number: Column, n_classes: int, weight: Column
+) -> Model:
+    """Fit a classifier of the ``number`` from 0, with a weight for each row."""
+    metadata = {"ml_attr": {"type": "nominal", "num_vals": max(2, n_classes)}}
+    label = number.cast("double").alias("label", metadata=metadata)
+    labelled = rows.select(estimator.getFeaturesCol(), label, weight.alias("weight"))
+    return estimator.setWeightCol("weight").fit(labelled)
 
 
 def fit_all(
@@ -136,8 +152,6 @@ def score_all(models: Mapping[str, Scorer], rows: DataFrame) -> DataFrame:
     return rows
 
 
-def _fit_trees(estimator: Estimator, labelled: DataFrame, n_rows: int) -> Model:
-    if n_rows < MAX_BINS:
-        # Spark allows no more categories than rows, so their codes are taken as numbers.
-        labelled = labelled.withMetadata(FEATURES, {})
-    return estimator.fit(labelled)
+def _with_prefix(rows: DataFrame, label: str, prefix: Column) -> DataFrame:
+    extended = F.array_append(vector_to_array(F.col(features_for(label))), prefix.cast("double"))
+    return rows.withColumn(_WITH_PREFIX, array_to_vector(extended))

@@ -1,4 +1,7 @@
-"""Settings of the tree learners, and the Spark estimators that they stand for."""
+"""Settings of the tree learners, and the Spark estimators that they stand for.
+
+Every level of a forest, and of every boosted tree, is one pass over the training rows.
+"""
 
 from dataclasses import dataclass
 from typing import Any
@@ -9,27 +12,25 @@ from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressor, RandomFor
 
 SEED = 42
 
-# Spark's trees split a feature into at most this many ranges or categories.
-MAX_BINS = 32
-
 
 @dataclass(frozen=True)
 class ModelSize:
-    """How large the ensembles may grow.
+    """A caller's change to all learners of a job. By default each runs exactly as it is declared.
 
-    Every level of a forest, and of every boosted tree, is one pass over the training rows. Where
-    the size cuts boosting short, each step is longer and its tree ``extra_boosting_depth`` deeper.
+    ``scale`` multiplies the trees of a forest and the rounds of boosting. More rounds take shorter
+    steps in proportion. ``extra_depth`` is added to the depth of the forests.
     """
 
-    max_trees: int
-    forest_depth: int
-    max_iterations: int
-    extra_boosting_depth: int
+    scale: float = 1.0
+    extra_depth: int = 0
+
+    def times(self, count: int) -> int:
+        return max(round(self.scale * count), 1)
 
 
-COMPACT = ModelSize(max_trees=8, forest_depth=7, max_iterations=5, extra_boosting_depth=2)
-FULL = ModelSize(max_trees=300, forest_depth=12, max_iterations=220, extra_boosting_depth=0)
-MODEL_SIZES = {"compact": COMPACT, "full": FULL}
+DECLARED = ModelSize()
+FULL = ModelSize(scale=10, extra_depth=4)
+MODEL_SIZES = {"declared": DECLARED, "full": FULL}
 
 
 @dataclass(frozen=True)
@@ -39,6 +40,7 @@ class Forest:
     trees: int
     feature_share: float | str
     min_leaf: int
+    depth: int = 8
 
     def regressor(self, size: ModelSize) -> Estimator:
         return RandomForestRegressor(**self._settings(size))
@@ -48,8 +50,8 @@ class Forest:
 
     def _settings(self, size: ModelSize) -> dict[str, Any]:
         return {
-            **_tree_settings(size.forest_depth, self.min_leaf),
-            "numTrees": min(self.trees, size.max_trees),
+            **_tree_settings(self.depth + size.extra_depth, self.min_leaf),
+            "numTrees": size.times(self.trees),
             "featureSubsetStrategy": str(self.feature_share),
         }
 
@@ -71,36 +73,31 @@ class Boosting:
         return GBTClassifier(**self._settings(size))
 
     def _settings(self, size: ModelSize) -> dict[str, Any]:
-        iterations = min(self.iterations, size.max_iterations)
-        rate = min(self.rate * self.iterations / iterations, 0.5)
         return {
-            **_tree_settings(self.depth + size.extra_boosting_depth, self.min_leaf),
-            "maxIter": iterations,
+            **_tree_settings(self.depth, self.min_leaf),
+            "maxIter": size.times(self.iterations),
             # Spark's gradient is twice the residual.
-            "stepSize": rate / 2,
+            "stepSize": self.rate / max(size.scale, 1) / 2,
             "subsamplingRate": self.row_share,
         }
 
 
 @dataclass(frozen=True)
 class SingleTree:
-    """One decision tree."""
+    """One decision tree, which is the same at every size."""
 
     depth: int
     min_leaf: int
 
     def regressor(self, size: ModelSize) -> Estimator:
-        return DecisionTreeRegressor(**self._settings(size))
+        return DecisionTreeRegressor(**_tree_settings(self.depth, self.min_leaf))
 
     def classifier(self, size: ModelSize) -> Estimator:
-        return DecisionTreeClassifier(**self._settings(size))
-
-    def _settings(self, size: ModelSize) -> dict[str, Any]:
-        return _tree_settings(min(self.depth, size.forest_depth), self.min_leaf)
+        return DecisionTreeClassifier(**_tree_settings(self.depth, self.min_leaf))
 
 
 Learner = Forest | Boosting | SingleTree
 
 
 def _tree_settings(depth: int, min_leaf: int) -> dict[str, Any]:
-    return {"maxDepth": depth, "minInstancesPerNode": min_leaf, "maxBins": MAX_BINS, "seed": SEED}
+    return {"maxDepth": depth, "minInstancesPerNode": min_leaf, "seed": SEED}

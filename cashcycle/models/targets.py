@@ -20,8 +20,8 @@ class Target:
 
     label: str
 
-    def fitted(self, training: DataFrame) -> Target:
-        """The transform with its constants taken from the training rows."""
+    def fitted(self, training: DataFrame) -> Target | None:
+        """The transform with its constants taken from the training rows; None if they lack them."""
         return self
 
     def forward(self) -> Column:
@@ -90,8 +90,9 @@ class LogRatio(Target):
     size: str
     median_size: float | None = None
 
-    def fitted(self, training: DataFrame) -> LogRatio:
-        return replace(self, median_size=table_medians(training, [self.size])[self.size])
+    def fitted(self, training: DataFrame) -> LogRatio | None:
+        median = table_medians(training, [self.size])[self.size]
+        return None if median is None else replace(self, median_size=median)
 
     def forward(self) -> Column:
         return F.log1p(F.try_divide(self._value(), self.size))

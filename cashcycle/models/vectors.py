@@ -1,81 +1,111 @@
-"""Turn feature columns into the vectors that the tree models read."""
+"""Turn feature columns into the vectors that the tree models read, one vector per label."""
 
 from __future__ import annotations
 
+import json
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import cached_property
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cashcycle.functions.arrays import text_array
-from cashcycle.functions.text import MISSING, or_missing
-from cashcycle.models.learners import MAX_BINS
-from cashcycle.operators.ranking import top_per_group
-from cashcycle.runtime import concurrently, materialize
+from cashcycle.models.categories import CategoryCodes, fold_of
+from cashcycle.operators.medians import table_medians
+from cashcycle.runtime import concurrently, materialize, scratch_folder
 from cashcycle.session import shuffle_partitions
+from cashcycle.sources.filesystem import Location
 
-FEATURES = "features"
-
-# Medians are taken over values rounded to this many binary digits, which is within 0.2%.
-_MEDIAN_DIGITS = 9
 _MIN_ROWS_PER_TASK = 40_000
 
+# By label, the numbers whose mean per category tells a model of that label what it needs to know.
+Signals = Mapping[str, Sequence[Column]]
+
+
+def features_for(label: str) -> str:
+    """The name of the vector that the models of this label read."""
+    return f"features_for_{label}"
+
 
 @dataclass(frozen=True)
 class FeatureEncoder:
-    """What was learned about the feature columns from the training rows.
+    """What was learned about the feature columns from the ``n_rows`` training rows.
 
-    A numeric null becomes the column's median. A tree can only tell :data:`MAX_BINS` values of a
-    feature apart, so that median is rounded, and of a text column the most frequent values get a
-    category each while all rarer and unseen ones share one. The encoder therefore stays a few
-    kilobytes at any scale and applies without a join. Columns without any value are left out.
+    A numeric null becomes the column's exact median, and a text its :class:`CategoryCodes`. Columns
+    without any value are left out. ``signal_labels`` names the label that each signal serves.
     """
 
+    n_rows: int
     medians: dict[str, float]
-    categories: dict[str, list[str]]
+    categories: CategoryCodes
+    signal_labels: list[str]
 
     @classmethod
-    def fit(cls, training: DataFrame, columns: Sequence[str]) -> FeatureEncoder:
-        types = dict(training.dtypes)
+    def fit(
+        cls, training: DataFrame, columns: Sequence[str], signals: Signals, group: str
+    ) -> FeatureEncoder | None:
+        """Learn from rows that are dealt into folds by their ``group``; None without rows."""
+        spark, types = training.sparkSession, dict(training.dtypes)
         text = [name for name in columns if types[name] == "string"]
         numeric = [name for name in columns if types[name] != "string"]
-        medians, categories = concurrently(
-            training.sparkSession,
-            lambda: _medians(training, numeric) if numeric else {},
-            lambda: _frequent_values(training, text) if text else {},
+        labels, values = zip(*[(label, each) for label, own in signals.items() for each in own])
+        n_rows, n_filled, means = training.agg(
+            F.count("*"),
+            F.array(*map(F.count, text)),
+            F.array(*[F.zeroifnull(F.avg(value.cast("double"))) for value in values]),
+        ).first()
+        if not n_rows:
+            return None
+
+        text = [name for name, count in zip(text, n_filled) if count]
+        categories = CategoryCodes(Location(spark, scratch_folder(spark)) / "codes", text, means)
+        numbers = training.selectExpr(*[f"{_as_number(name)} AS `{name}`" for name in numeric])
+        medians, _ = concurrently(
+            spark,
+            lambda: table_medians(numbers, numeric, n_rows) if numeric else {},
+            lambda: categories.learn(training, n_rows, values, group) if text else None,
         )
-        return cls(medians, categories)
+        medians = {name: median for name, median in medians.items() if median is not None}
+        return cls(n_rows, medians, categories, list(labels))
+
+    @classmethod
+    def load(cls, folder: Location) -> FeatureEncoder:
+        saved = json.loads((folder / "encoder.json").read_text())
+        return cls(**saved | {"categories": CategoryCodes(folder / "codes", *saved["categories"])})
 
-    def __or__(self, other: FeatureEncoder) -> FeatureEncoder:
-        """An encoder of the columns of both."""
-        return FeatureEncoder(self.medians | other.medians, self.categories | other.categories)
+    def save(self, folder: Location) -> None:
+        self.categories.copy_to(folder / "codes")
+        categories = [self.categories.columns, self.categories.overall_means]
+        (folder / "encoder.json").write_text(json.dumps(vars(self) | {"categories": categories}))
 
     @property
     def names(self) -> list[str]:
-        """The features in vector order."""
-        return [*self.medians, *self.categories]
+        """The columns that reach the models."""
+        return [*self.medians, *self.categories.columns]
 
-    def encode(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
-        """The ``keep`` columns and the ``features`` vector."""
-        return rows.select(*keep, self._vector)
-
-    @cached_property
-    def _vector(self) -> Column:
-        values = [
-            F.expr(f"coalesce({_as_number(name)}, double('{median!r}'))")
+    @property
+    def vectors(self) -> list[str]:
+        """The columns that :meth:`encode` adds."""
+        return [features_for(label) for label in dict.fromkeys(self.signal_labels)]
+
+    def slots(self, label: str) -> list[tuple[str, str]]:
+        """Each element of the label's vector: the column that it comes from, and its SQL."""
+        wanted = [0, *[at for at, own in enumerate(self.signal_labels, 1) if own == label]]
+        return [
+            (name, f"coalesce({_as_number(name)}, {median!r}D)")
             for name, median in self.medians.items()
-        ]
-        nominal = []
-        for name, known in self.categories.items():
-            nominal.append({"idx": len(values), "name": name, "num_vals": len(known) + 1})
-            values.append(F.array_position(text_array(known), or_missing(name)).cast("double"))
-        # Nominal features are split into sets of values instead of ranges.
-        layout = {"num_attrs": len(values), **({"attrs": {"nominal": nominal}} if nominal else {})}
-        return array_to_vector(F.array(*values)).alias(FEATURES, metadata={"ml_attr": layout})
+        ] + [(name, f"`{name}_codes`[{at}]") for name in self.categories.columns for at in wanted]
+
+    def encode(
+        self, rows: DataFrame, ids: Sequence[str], keep: Sequence[str], fold: Column | None = None
+    ) -> DataFrame:
+        """The ``keep`` columns and the :attr:`vectors` of rows that ``ids`` tell apart."""
+        vectors = []
+        for label in dict.fromkeys(self.signal_labels):
+            values = F.expr(f"array({', '.join(value for _, value in self.slots(label))})")
+            vectors.append(array_to_vector(values).alias(features_for(label)))
+        return self.categories.apply(rows, ids, fold).select(*keep, *vectors)
 
 
 @dataclass(frozen=True)
@@ -84,61 +114,32 @@ class TrainingSet:
 
     encoder: FeatureEncoder
     rows: DataFrame
-    n_rows: int
-
-    @classmethod
-    def store(
-        cls,
-        training: DataFrame,
-        n_rows: int,
-        encoder: FeatureEncoder,
-        ids: Sequence[str],
-        labels: Sequence[str],
-    ) -> TrainingSet | None:
-        """Store the vectors of the ``n_rows`` rows beside their ``labels``; None without rows.
-
-        Rows are laid out by their ``ids``, because the learners' random draws follow the row order.
-        """
-        if n_rows == 0:
-            return None
-        # Every task sends a full set of histograms per tree level, so small tasks only add work.
-        wanted = max(2, math.ceil(n_rows / _MIN_ROWS_PER_TASK))
-        n_tasks = min(wanted, shuffle_partitions(training.sparkSession))
-        laid_out = training.repartition(n_tasks, *ids).sortWithinPartitions(*ids)
-        return cls(encoder, materialize(encoder.encode(laid_out, labels)), n_rows)
 
 
 def build_training_set(
-    training: DataFrame, features: Sequence[str], ids: Sequence[str], labels: Sequence[str]
+    training: DataFrame,
+    features: Sequence[str],
+    ids: Sequence[str],
+    signals: Signals,
+    keep: Sequence[str] = (),
 ) -> TrainingSet | None:
-    """Fit an encoder on the training rows and store their vectors; None without rows."""
-    n_rows, encoder = concurrently(
-        training.sparkSession, training.count, lambda: FeatureEncoder.fit(training, features)
-    )
-    return TrainingSet.store(training, n_rows, encoder, ids, labels)
+    """Fit an encoder and store the rows' vectors, labels and ``keep`` columns; None without rows.
+
+    Rows that share the first of their ``ids`` lie in the same fold.
+    """
+    encoder = FeatureEncoder.fit(training, features, signals, group=ids[0])
+    if encoder is None:
+        return None
+    kept = dict.fromkeys([*signals, *keep])
+    encoded = encoder.encode(training, ids, list(dict.fromkeys(ids) | kept), fold_of(ids[0]))
+    # Every task sends a full set of histograms per tree level, so small tasks only add work.
+    wanted = max(2, math.ceil(encoder.n_rows / _MIN_ROWS_PER_TASK))
+    n_tasks = min(wanted, shuffle_partitions(training.sparkSession))
+    # The learners' random draws follow the row order.
+    laid_out = encoded.repartition(n_tasks, *ids).sortWithinPartitions(*ids)
+    return TrainingSet(encoder, materialize(laid_out.select(*kept, *encoder.vectors)))
 
 
 def _as_number(column: str) -> str:
     """SQL for the column as a double. A ratio that overflowed counts as unknown."""
     return f"if(abs(double(`{column}`)) < 1e300, double(`{column}`), NULL)"
-
-
-def _medians(training: DataFrame, columns: Sequence[str]) -> dict[str, float]:
-    value = F.col("value")
-    step = F.pow(F.lit(2.0), F.floor(F.log2(F.abs(value))) - (_MEDIAN_DIGITS - 1))
-    rounded = F.coalesce(F.rint(F.try_divide(value, step)) * step, value)
-    counted = _count_values(training, [F.expr(_as_number(name)) for name in columns], rounded)
-    found = counted.groupBy("position").agg(F.percentile("value", 0.5, F.col("count"))).collect()
-    return {columns[position]: median for position, median in sorted(found) if median is not None}
-
-
-def _frequent_values(training: DataFrame, columns: Sequence[str]) -> dict[str, list[str]]:
-    counted = _count_values(training, columns, or_missing("value"))
-    frequent = top_per_group(counted, ["position"], [F.desc("count"), "value"], MAX_BINS - 1)
-    found = frequent.groupBy("position").agg(F.sort_array(F.collect_list("value"))).collect()
-    return {columns[position]: values for position, values in sorted(found) if values != [MISSING]}
-
-
-def _count_values(rows: DataFrame, columns: Sequence[Column | str], value: Column) -> DataFrame:
-    cells = rows.select(F.posexplode(F.array(*columns)).alias("position", "value"))
-    return cells.groupBy("position", value.alias("value")).count()

@@ -42,7 +42,7 @@ def salted_lookup(
     key columns, which is skipped if either side is small enough to be broadcast. If ``rows`` is
     costly to compute, ``keys_from`` names a cheaper table with the same keys for that pass.
     """
-    if fits_broadcast(rows) or fits_broadcast(table):
+    if fits_broadcast(table) or fits_broadcast(rows):
         return lookup(rows, table, on, how)
     key = F.xxhash64(*on)
     source = rows if keys_from is None else keys_from

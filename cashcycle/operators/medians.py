@@ -23,23 +23,28 @@ def aggregate_with_medians(
     medians: Mapping[str, Column],
     aggregates: Sequence[Column] = (),
     in_memory_rows: int = IN_MEMORY_ROWS,
+    n_rows: int | None = None,
 ) -> DataFrame:
     """One row per group with ``n_rows``, the ``aggregates`` and the named exact medians.
 
-    Nulls are left out of a median, and that of an even count is the mean of the middle two.
+    Nulls are left out of a median, and that of an even count is the mean of the middle two. Passing
+    the table's count as ``n_rows`` saves one scan.
     """
     aggregates = [F.count("*").alias("n_rows"), *aggregates]
-    if rows.count() <= in_memory_rows:
+    if (rows.count() if n_rows is None else n_rows) <= in_memory_rows:
         aggregates += [F.median(value).alias(name) for name, value in medians.items()]
         return rows.groupBy(*keys).agg(*aggregates)
     others = rows.groupBy(*keys).agg(*aggregates)
     return combine_by_key([others, _sorted_medians(rows, keys, medians)], keys)
 
 
-def table_medians(rows: DataFrame, columns: Sequence[str]) -> dict[str, float | None]:
+def table_medians(
+    rows: DataFrame, columns: Sequence[str], n_rows: int | None = None
+) -> dict[str, float | None]:
     """The exact median of each column over the whole table; None for one without values."""
     medians = {column: F.col(column) for column in columns}
-    found = aggregate_with_medians(rows.withColumn("_all", F.lit(0)), ["_all"], medians).first()
+    as_one_group = rows.withColumn("_all", F.lit(0))
+    found = aggregate_with_medians(as_one_group, ["_all"], medians, n_rows=n_rows).first()
     return {column: found[column] if found else None for column in columns}
 
 

@@ -77,8 +77,8 @@ def regression_metrics(
 
 
 def lowest_error_first() -> list[Column]:
-    """The order of merit among regressors."""
-    return [F.col("rmse"), F.col("mae"), F.col("model")]
+    """The order of merit among regressors. One without predictions comes last."""
+    return [F.asc_nulls_last("rmse"), F.asc_nulls_last("mae"), F.col("model")]
 
 
 def highest_score_first() -> list[Column]:
@@ -123,7 +123,7 @@ def per_class_metrics(
     return counts.withColumns({f"class_{name}": value for name, value in scores.items()})
 
 
-def overall_class_metrics(per_class: DataFrame, keys: Sequence[str]) -> DataFrame:
+def overall_class_metrics(per_class: DataFrame, keys: Sequence[str], *further: Column) -> DataFrame:
     """Per group of :func:`per_class_metrics`: accuracy, balanced accuracy and both mean F1s."""
     n_actual = F.col("n_actual")
     return per_class.groupBy(*keys).agg(
@@ -132,6 +132,7 @@ def overall_class_metrics(per_class: DataFrame, keys: Sequence[str]) -> DataFram
         F.avg(F.when(n_actual > 0, F.col("class_recall"))).alias("balanced_accuracy"),
         F.avg("class_f1").alias("macro_f1"),
         F.try_divide(F.sum(F.col("class_f1") * n_actual), F.sum(n_actual)).alias("weighted_f1"),
+        *further,
     )
 
 

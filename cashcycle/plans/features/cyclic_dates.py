@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cashcycle.functions.dates import cyclic_parts, rebuild_date
@@ -15,16 +15,14 @@ INVOICE_DATES = ["invoice_date", "clearing_date"]
 _CALENDAR_UNITS = ("day", "month", "year")
 
 
+def cyclic_features(dates: Sequence[str]) -> dict[str, Column]:
+    """The columns ``<date>_day``, ``<date>_month_sin`` and so on."""
+    return {f"{date}_{part}": value for date in dates for part, value in cyclic_parts(date).items()}
+
+
 def with_cyclic_dates(rows: DataFrame, dates: Sequence[str]) -> DataFrame:
-    """Add ``<date>_day``, ``<date>_month_sin`` and so on for those dates that the table has."""
-    return rows.withColumns(
-        {
-            f"{date}_{part}": value
-            for date in dates
-            if date in rows.columns
-            for part, value in cyclic_parts(date).items()
-        }
-    )
+    """Add the :func:`cyclic_features` of those dates that the table has."""
+    return rows.withColumns(cyclic_features([date for date in dates if date in rows.columns]))
 
 
 def with_rebuilt_dates(rows: DataFrame, dates: Sequence[str]) -> DataFrame:

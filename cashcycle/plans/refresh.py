@@ -9,52 +9,50 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cashcycle.models.learners import COMPACT, ModelSize
+from cashcycle.models.learners import DECLARED, ModelSize
 from cashcycle.plans.cleaning.datasets import RAW_TABLES, run_cleaning
 from cashcycle.plans.features.datasets import run_feature_build
 from cashcycle.plans.forecast.clearing_dates import run_clearing_forecast
-from cashcycle.runtime import scratch_folder
+from cashcycle.plans.provenance import BOOK_TABLES, current_output, describe_inputs, note_origin
+from cashcycle.runtime import scratch_folder, scratch_scope
 from cashcycle.sources.schemas import INVOICE_KEY
-from cashcycle.sources.snapshots import Snapshot, latest_snapshot
-from cashcycle.sources.tables import locate_table
+from cashcycle.sources.snapshots import Snapshot
 
 STAGES = ("clean", "features", "forecast")
 
-_BOOK_TABLES = ("sales_orders", "invoices")
-_ORIGIN = "_built_from.txt"
-
 
 def run_refresh(
     spark: SparkSession,
     input_dirs: str | Sequence[str],
     output_dir: str,
     stage: str | None = None,
-    size: ModelSize = COMPACT,
+    size: ModelSize = DECLARED,
+    fall_back_to_terms: bool = False,
 ) -> Snapshot:
     """Bring all stages up to date, or run only the named ``stage`` afresh; returns the last one."""
     if stage not in (None, *STAGES):
         raise ValueError(f"The stage must be one of {', '.join(STAGES)}, not {stage}.")
     folders = {name: f"{output_dir.rstrip('/')}/{name}" for name in STAGES}
+    forecasting = {"size": size, "fall_back_to_terms": fall_back_to_terms}
     steps = {
         "clean": (run_cleaning, input_dirs, RAW_TABLES, {}),
-        "features": (run_feature_build, folders["clean"], _BOOK_TABLES, {}),
-        "forecast": (run_clearing_forecast, folders["features"], _BOOK_TABLES, {"size": size}),
+        "features": (run_feature_build, folders["clean"], BOOK_TABLES, {}),
+        "forecast": (run_clearing_forecast, folders["features"], BOOK_TABLES, forecasting),
     }
     for name in [stage] if stage else STAGES:
         job, source, tables, settings = steps[name]
-        inputs = [locate_table(spark, source, table).fingerprint() for table in tables]
-        origin = "\n".join([*inputs, repr(settings)])
-        result = latest_snapshot(spark, folders[name])
-        if stage or result is None or _origin_of(result) != origin:
-            result = job(spark, source, folders[name], **settings)
-            (result.location / _ORIGIN).write_text(origin)
+        origin = f"{describe_inputs(spark, source, tables)}\n{settings!r}"
+        result = None if stage else current_output(spark, folders[name], origin)
+        if result is None:
+            with scratch_scope():
+                result = note_origin(job(spark, source, folders[name], **settings), origin)
     return result
 
 
 def order_to_cash_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every cleaned invoice with its due date, its cash amount and a given or forecast clearing."""
-    invoices = run_refresh(spark, data_dir, scratch_folder(spark)).read("invoices")
-    return invoices.select(
+    output = run_refresh(spark, data_dir, scratch_folder(spark), fall_back_to_terms=True)
+    return output.read("invoices").select(
         *INVOICE_KEY,
         "invoice_type",
         "invoice_date",
@@ -64,8 +62,3 @@ def order_to_cash_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
         "clearing_date",
         "was_forecast",
     )
-
-
-def _origin_of(snapshot: Snapshot) -> str | None:
-    note = snapshot.location / _ORIGIN
-    return note.read_text() if note.exists() else None

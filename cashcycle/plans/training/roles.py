@@ -4,7 +4,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from cashcycle.plans.features.cash import TYPE_FLAGS
 from cashcycle.plans.features.order_history import HISTORY_PREFIX
 from cashcycle.plans.features.orders import MILESTONES
 
@@ -37,10 +36,15 @@ FREE_TEXT = (
 # Columns that follow from an invoice's own clearing date without naming it.
 _PAYMENT_OUTCOMES = ("delay_days", "days_late", "is_late", "regime", "split", "was_forecast")
 
-# Features, each with those that only restate it. A tree splits a number by ranges and a category by
-# sets of values, so it gains nothing from a logarithm, a coarser range or a flag for some values.
+# The date parts that follow from a milestone's day number, month and day of the month.
+_DATE_PARTS = ("year", "month", "month_sin", "month_cos", "day_sin", "day_cos")
+
+# Features, each with those that only restate it. A tree splits a number by ranges, so it gains
+# nothing from a logarithm, a coarser range or a flag for some values of a closed list. Flags of
+# open texts, such as payment codes and invoice types, do tell it about the rare and unseen ones.
 _RESTATEMENTS = {
-    "type_clean": ("invoice_type", "direction", *TYPE_FLAGS),
+    "type_clean": ("invoice_type",),
+    "is_purchase": ("direction",),
     "amount": ("amount_log", "amount_sign", "is_credit", "company_signed", "company_abs"),
     "net_value": ("net_value_log",),
     "amount_converted": ("amount_converted_log",),
@@ -51,18 +55,7 @@ _RESTATEMENTS = {
     "invoice_sequence": ("sequence_log", "sequence_bucket", "is_first"),
     "n_same_number": ("is_duplicate_number",),
     "effective_days": ("terms_days", "is_short"),
-    "terms_code_compact": (
-        "terms_of_payment",
-        "terms_category",
-        "terms_code_clean",
-        "terms_suffix_letter",
-        "terms_bucket",
-        "terms_is_interpretable",
-        "terms_has_suffix_letter",
-        "terms_is_numeric_code",
-        "terms_has_alpha",
-        "terms_has_e_marker",
-    ),
+    "terms_of_payment": ("terms_category", "terms_code_clean"),
     "incoterm_code": (
         "incoterm_group",
         "incoterm_is_standard",
@@ -76,6 +69,10 @@ _RESTATEMENTS = {
         f"{date}_month": (f"{date}_quarter", f"{date}_quarter_end")
         for date in ("invoice", *MILESTONES)
     },
+    **{
+        f"{milestone}_epoch_day": tuple(f"{date}_{part}" for part in _DATE_PARTS)
+        for milestone, date in MILESTONES.items()
+    },
 }
 
 FEATURE = "feature"

@@ -1,9 +1,12 @@
 """Scratch space on shared storage, lineage cuts and concurrent Spark actions."""
 
+import re
 import tempfile
 import uuid
-from collections.abc import Callable, Hashable, Mapping
+from collections.abc import Callable, Hashable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
@@ -16,29 +19,49 @@ MAX_CONCURRENT_ACTIONS = 12
 Name = TypeVar("Name", bound=Hashable)
 Result = TypeVar("Result")
 
+_made_in_scope: ContextVar[list[Location]] = ContextVar("scratch folders of the innermost scope")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach, as named by ``spark.checkpoint.dir``.
 
-    Only a local session may leave it unset; it then gets a temporary folder.
+    Only a session that runs in a single process may leave it unset; it then gets a temporary
+    folder.
     """
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured
-    if not context.master.startswith("local"):
+    if not re.fullmatch(r"local(\[.*\])?", context.master):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach.")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="cashcycle-"))
     return context.getCheckpointDir()
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """Make a new folder on shared storage that is removed when the application ends."""
+    """Make a new folder on shared storage that lasts to the end of the scope or application."""
     folder = Location(spark, shared_folder(spark)) / f"cashcycle-{uuid.uuid4().hex}"
     folder.make_temporary_folder()
+    _made_in_scope.get([]).append(folder)
     return folder.path
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders that the block makes, so that they do not pile up.
+
+    Whatever is needed afterwards must have been written elsewhere by then.
+    """
+    made: list[Location] = []
+    token = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(token)
+        for folder in made:
+            folder.remove_temporary_folder()
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a scratch table and continue from that table.
 
@@ -54,7 +77,8 @@ def materialize(rows: DataFrame) -> DataFrame:
 def concurrently(spark: SparkSession, *tasks: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(task)) for task in tasks]
+        inherit = inheritable_thread_target(spark)
+        running = [pool.submit(copy_context().run, inherit(task)) for task in tasks]
         return [future.result() for future in running]
 
 

@@ -68,3 +68,8 @@ class Location:
             raise FileExistsError(self.path)
         self._filesystem.mkdirs(self._hadoop_path)
         self._filesystem.deleteOnExit(self._hadoop_path)
+
+    def remove_temporary_folder(self) -> None:
+        """Remove the folder now, if :meth:`make_temporary_folder` made it in this run."""
+        if self._filesystem.cancelDeleteOnExit(self._hadoop_path):
+            self._filesystem.delete(self._hadoop_path, True)

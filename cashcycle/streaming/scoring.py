@@ -4,15 +4,13 @@ The model sees only the invoice itself and its order's conditions, not the order
 so a prediction does not depend on what has arrived before it.
 """
 
-from dataclasses import asdict
-
 from pyspark.ml.regression import RandomForestRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from cashcycle.functions.dates import add_rounded_days
 from cashcycle.models.fitting import Regressor
-from cashcycle.models.learners import COMPACT, ModelSize
+from cashcycle.models.learners import DECLARED, ModelSize
 from cashcycle.models.vectors import FeatureEncoder
 from cashcycle.plans.forecast.delay_models import DEFAULT_MODEL, SINGLE_MODELS, DelayModel
 from cashcycle.plans.training.clearing_inputs import (
@@ -37,7 +35,7 @@ PREDICTIONS = schema_of(
 
 
 def run_scoring_model_fit(
-    spark: SparkSession, input_dir: str, output_dir: str, size: ModelSize = COMPACT
+    spark: SparkSession, input_dir: str, output_dir: str, size: ModelSize = DECLARED
 ) -> Snapshot | None:
     """Fit the model on all known delays and publish it; nothing if no delay is known."""
     orders, invoices = read_book(spark, input_dir)
@@ -47,7 +45,7 @@ def run_scoring_model_fit(
         return None
     with publish(spark, output_dir) as output:
         model.scorer.model.save((output.location / "forest").path)
-        output.write_report(asdict(model.encoder), "encoder")
+        model.encoder.save(output.location)
     return output
 
 
@@ -57,7 +55,7 @@ def load_scoring_model(spark: SparkSession, model_dir: str) -> DelayModel:
     if stored is None:
         raise MissingInputError(f"There is no scoring model in {model_dir}.")
     forest = RandomForestRegressionModel.load((stored.location / "forest").path)
-    encoder = FeatureEncoder(**stored.read_report("encoder"))
+    encoder = FeatureEncoder.load(stored.location)
     return DelayModel(encoder, Regressor(forest, SINGLE_MODELS[DEFAULT_MODEL].target))
 
 

@@ -14,7 +14,7 @@ from cashcycle.models.learners import ModelSize
 from cashcycle.sources.schemas import SCHEMAS
 
 # For tests of what a job publishes rather than of how well it predicts.
-TINY = ModelSize(max_trees=3, forest_depth=2, max_iterations=1, extra_boosting_depth=0)
+TINY = ModelSize(scale=0.1, extra_depth=-6)
 
 
 def arrow_table(schema, rows):

@@ -7,18 +7,20 @@ from pyspark.sql import functions as F
 
 from cashcycle.functions.blending import THREE_REGIME, TWO_STAGE
 from cashcycle.models.fitting import Classification, Regression
-from cashcycle.models.learners import COMPACT, FULL, Boosting, Forest, SingleTree
+from cashcycle.models.learners import DECLARED, Boosting, Forest, ModelSize, SingleTree
 from cashcycle.models.mixtures import MixtureOfExperts
 from cashcycle.models.targets import Log, LogRatio, ShiftedLog, SignedLog, Target
 from cashcycle.models.vectors import FeatureEncoder, build_training_set
+from cashcycle.session import temporary_setting
+from cashcycle.sources.filesystem import Location
 from tests.support import TINY, frame
 
 STUMP = SingleTree(depth=1, min_leaf=1)
 
 
-def training_rows(spark, schema, rows, features):
+def training_rows(spark, schema, rows, features, label):
     table = frame(spark, f"id int, {schema}", [(number, *row) for number, row in enumerate(rows)])
-    return build_training_set(table, features, ["id"], table.columns).rows
+    return build_training_set(table, features, ["id"], {label: [F.lit(0)]}, table.columns).rows
 
 
 @pytest.mark.parametrize(
@@ -42,31 +44,57 @@ def test_transforms_cope_with_rows_unlike_the_training_rows(spark):
     assert later.select(shifted, half_the_size).first() == pytest.approx((0, 10))
 
 
-def test_the_encoder_fills_nulls_and_pools_unseen_categories(spark):
-    schema = "size double, flag boolean, empty double, kind string, blank string"
-    training = [(1.0, True, None, "b"), (3.0, None, None, None), (80.0, True, None, "a")]
+def test_the_encoder_fills_nulls_codes_categories_and_can_be_stored(spark, output_dir):
+    schema = "y int, size double, flag boolean, empty double, kind string, blank string"
+    training = [(2, 19_001.0, True, None, "b"), (4, 19_002.5), (12, 80_000.0, True, None, "a")]
     rows = frame(spark, schema, training)
-    encoder = FeatureEncoder.fit(rows, rows.columns)
+    FeatureEncoder.fit(rows, rows.columns[1:], {"y": [F.col("y")]}, "y").save(
+        Location(spark, output_dir)
+    )
+    encoder = FeatureEncoder.load(Location(spark, output_dir))
     assert encoder.names == ["size", "flag", "kind"]
-    encoded = encoder.encode(frame(spark, schema, [(math.inf, None, 1.0, "new"), training[0]]), [])
-    assert [list(row.features) for row in encoded.collect()] == [[3, 1, 0], [1, 1, 3]]
+    later = frame(spark, schema, [(1, math.inf, None, 1.0, "new"), (999, 7.0, False), training[2]])
+    with temporary_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        encoded = sorted(encoder.encode(later, ["y"], ["y"]).collect())
+    assert [list(row.features_for_y) for row in encoded] == [
+        [19_002.5, 1, 0, 6],
+        [80_000, 1, 1 / 3, (12 + 3 * 6) / 4],
+        [7, 0, 1 / 3, (4 + 3 * 6) / 4],
+    ]
+
+
+def test_every_category_has_a_code_that_owes_nothing_to_a_rows_own_label(spark):
+    rows = spark.range(5_000).selectExpr("id", "string(id) AS client", "id AS y")
+    learned = build_training_set(rows, ["client"], ["id"], {"y": [F.col("y")]})
+    codes = learned.encoder.categories.table_of("client")
+    assert codes.count() == codes.select("codes").distinct().count() == 5_000
+    assert {tuple(row.features_for_y) for row in learned.rows.collect()} == {(1 / 5_000, 2_499.5)}
+
+
+def test_any_number_of_classes_can_be_learned(spark):
+    spellings = [(n // 39, n % 39, f"type {n:04d}") for n in range(1_500)]
+    rows = training_rows(spark, "x int, z int, kind string", spellings, ["x", "z"], "kind")
+    model = Classification(SingleTree(depth=30, min_leaf=1), "kind").fit(rows, DECLARED)
+    scored = model.score(rows, "found").collect()
+    assert len(scored) == 1_500 and {row.found for row in scored} <= {row.kind for row in scored}
+    assert sum(row.found == row.kind for row in scored) > 900
 
 
 def test_a_ratio_model_without_any_size_is_not_fitted(spark):
-    rows = training_rows(spark, "x int, cost double, size double", [(1, 5.0, None)], ["x"])
+    rows = training_rows(spark, "x int, cost double, size double", [(1, 5.0, None)], ["x"], "cost")
     assert Regression(STUMP, LogRatio("cost", "size")).fit(rows, TINY) is None
 
 
 @pytest.mark.parametrize(("balanced", "verdict"), [(True, "rare"), (False, "common")])
 def test_balancing_lets_a_rare_class_win(spark, balanced, verdict):
     labelled = [(0, "common")] * 80 + [(1, "common")] * 15 + [(1, "rare")] * 5
-    rows = training_rows(spark, "x int, kind string", labelled, ["x"])
+    rows = training_rows(spark, "x int, kind string", labelled, ["x"], "kind")
     model = Classification(STUMP, "kind", balanced).fit(rows, TINY)
     assert {row.found for row in model.score(rows.where("x = 1"), "found").collect()} == {verdict}
 
 
 def test_small_and_absent_regimes_use_an_expert_of_all_rows(spark):
-    rows = training_rows(spark, "x int, days int", [(0, 2)] * 35 + [(0, 82)] * 5, ["x"])
+    rows = training_rows(spark, "x int, days int", [(0, 2)] * 35 + [(0, 82)] * 5, ["x"], "days")
     three = MixtureOfExperts(THREE_REGIME, Target("days"), STUMP, (STUMP,) * 3).fit(rows, TINY)
     scores = three.score_parts(rows).first()
     assert (scores.expert_fast, scores.expert_medium, scores.expert_long) == (2, 12, 12)
@@ -77,8 +105,13 @@ def test_small_and_absent_regimes_use_an_expert_of_all_rows(spark):
     assert (scores.expert_fast, scores.expert_regular) == (12, 12)
 
 
-def test_the_full_size_keeps_a_learner_as_it_is_specified(spark):
-    forest, boosting = Forest(180, 0.55, 4), Boosting(220, 0.035, 3, 8)
-    assert forest.regressor(FULL).getNumTrees() == 180
-    assert boosting.regressor(FULL).getMaxIter() == 220
-    assert boosting.regressor(COMPACT).getStepSize() > boosting.regressor(FULL).getStepSize()
+@pytest.mark.parametrize(
+    ("size", "expected"),
+    [(DECLARED, (9, 3, 6, 2, 0.6)), (ModelSize(scale=2, extra_depth=1), (18, 4, 12, 2, 0.3))],
+)
+def test_a_fitted_model_has_the_size_that_was_asked_for(spark, size, expected):
+    rows = training_rows(spark, "x int, y int", [(n, n * n) for n in range(400)], ["x"], "y")
+    forest = Regression(Forest(9, 1.0, 1, depth=3), Target("y")).fit(rows, size).model
+    boosted = Regression(Boosting(6, 0.6, 2, 1), Target("y")).fit(rows, size).model
+    shapes = [(len(m.trees), max(tree.depth for tree in m.trees)) for m in (forest, boosted)]
+    assert (*shapes[0], *shapes[1], 2 * boosted.treeWeights[-1]) == expected
