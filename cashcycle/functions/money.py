@@ -53,16 +53,14 @@ def money_total(amount: Column | str) -> Column:
     return F.coalesce(F.sum(amount), F.lit(0)).cast(MONEY_TOTAL)
 
 
-def in_cents(amount: Column) -> Column:
-    """An amount in cents, as a double.
+def money_and_rest(amount: Column) -> tuple[Column, Column]:
+    """A floating-point amount as exact money, and what that leaves of it.
 
-    Whole cents become whole numbers, which add up exactly and in any order to 2**53 cents. Larger
-    totals and fractions of a cent keep floating-point precision instead of overflowing.
+    Whole cents leave nothing, so they add up exactly in any order. Fractions of a cent and amounts
+    beyond the money type go to the rest, which keeps floating-point precision.
     """
-    amount = amount.cast("double")
-    cents = amount * 100
-    whole = F.rint(cents)
-    return F.when(whole / 100 == amount, whole).otherwise(cents)
+    money = amount.try_cast(MONEY)
+    return money, amount - F.zeroifnull(money.cast("double"))
 
 
 def log_size(value: Column | str) -> Column:

@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from cashcycle.operators.joins import lookup
+from cashcycle.operators.joins import lookup, salted_lookup
 from cashcycle.operators.reshaping import union_all
 
 DAY = "day"
@@ -52,6 +52,7 @@ class History:
 def with_history(targets: DataFrame, date_column: str, *histories: History) -> DataFrame:
     """Add each history's statistics as they stood strictly before the target's date."""
     enriched = dated = targets.withColumn(DAY, F.col(date_column))
+    ids = _plain_columns(targets)
     for history in histories:
         keys = history.keys
         # The days that are asked for join the timeline. A null day comes first and so sees nothing.
@@ -62,8 +63,11 @@ def with_history(targets: DataFrame, date_column: str, *histories: History) -> D
         statistics = [value.alias(name) for name, value in history.statistics.items()]
         states = daily.select(*keys, DAY, _WANTED, *totals).where(F.col(_WANTED) > 0)
         states = states.select(*keys, DAY, *statistics)
-        # Without keys there is at most one state per calendar day.
-        enriched = lookup(enriched, states if keys else F.broadcast(states), [*keys, DAY])
+        if keys:
+            enriched = salted_lookup(enriched, states, [*keys, DAY], ids, keys_from=dated)
+        else:
+            # There is at most one state per calendar day.
+            enriched = lookup(enriched, F.broadcast(states), [DAY])
     return enriched.drop(DAY)
 
 
@@ -72,9 +76,9 @@ def total(name: str) -> Column:
     return F.zeroifnull(name)
 
 
-def mean(sum_name: str, count_name: str, unit: int = 1) -> Column:
-    """One total, counted in ``unit``, over another; null without earlier increments."""
-    return F.try_divide(F.col(sum_name) / unit, count_name)
+def mean(sum_name: str, count_name: str) -> Column:
+    """One total over another; null where that is 0 or there are no earlier increments."""
+    return F.try_divide(total(sum_name).cast("double"), count_name)
 
 
 def asof_join(
@@ -95,7 +99,8 @@ def asof_join(
     # A request sorts ahead of the state of its own day and so does not see it.
     so_far = Window.partitionBy(*keys).orderBy(DAY, F.desc(_WANTED))
     latest = timeline.withColumn("_state", F.last("_state", ignorenulls=True).over(so_far))
-    return lookup(dated, latest.where(_WANTED), [*keys, DAY]).select(*targets.columns, "_state.*")
+    matched = salted_lookup(dated, latest.where(_WANTED), [*keys, DAY], _plain_columns(targets))
+    return matched.select(*targets.columns, "_state.*")
 
 
 def squared_days(days: Column) -> Column:
@@ -110,6 +115,11 @@ def sample_deviation(count: Column, total_days: Column, total_squares: Column) -
     return F.when(count > 1, F.sqrt(spread / (count * (count - 1)).cast("double")))
 
 
+def _plain_columns(targets: DataFrame) -> list[str]:
+    """The columns by whose hash the targets of one hot key and day can be spread."""
+    return [name for name, data_type in targets.dtypes if "<" not in data_type]
+
+
 def _dated(increments: Sequence[DataFrame]) -> DataFrame:
     return union_all(increments).where(F.col(DAY).isNotNull())
 

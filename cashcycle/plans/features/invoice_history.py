@@ -3,7 +3,6 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cashcycle.functions.money import in_cents
 from cashcycle.functions.text import or_missing
 from cashcycle.operators.history import (
     DAY,
@@ -17,6 +16,7 @@ from cashcycle.operators.history import (
     total,
     with_history,
 )
+from cashcycle.runtime import materialize
 from cashcycle.sources.book import Book, delay_days, read_book
 from cashcycle.sources.schemas import INVOICE_KEY, MONEY_TOTAL, ORDER_ID
 
@@ -46,7 +46,7 @@ def delay_statistics() -> dict[str, Column]:
 
 def daily_client_states(book: Book) -> DataFrame:
     """Per client and ``day`` with an invoice: that day's invoices, and all of them up to then."""
-    invoices = book.invoices_with("client_number")
+    invoices = _stored_invoices(book, "client_number")
     events = invoices.withColumns(
         {CLIENT_KEY: or_missing("client_number"), DAY: F.col("invoice_date"), **delay_increments()}
     )
@@ -73,8 +73,8 @@ def invoice_histories(book: Book) -> DataFrame:
 
     The pair is the client and the payment code of the invoice's order.
     """
-    invoices = book.invoices_with(*_PAIR)
-    added = {**delay_increments(), "abs_amount": in_cents(F.abs("amount"))}
+    invoices = _stored_invoices(book, *_PAIR)
+    added = {**delay_increments(), "abs_amount": F.abs("amount")}
     del added["delay_squares"]
 
     def history(prefix: str, rows: DataFrame, keys: list[str]) -> History:
@@ -83,12 +83,12 @@ def invoice_histories(book: Book) -> DataFrame:
             f"{prefix}_n_rows": total("n_rows"),
             f"{prefix}_delay_count": total("delay_count"),
             f"{prefix}_delay_mean": mean("delay_sum", "delay_count"),
-            f"{prefix}_abs_amount_mean": mean("abs_amount", "n_rows", unit=100),
+            f"{prefix}_abs_amount_mean": mean("abs_amount", "n_rows"),
         }
         return History(keys, [increments.select(*keys, DAY, *added)], statistics)
 
     targets = invoices.select(*INVOICE_KEY, "invoice_date", *_PAIR)
-    histories = history("pair", invoices, _PAIR), history("all", book.invoices, [])
+    histories = history("pair", invoices, _PAIR), history("all", invoices, [])
     return with_history(targets, "invoice_date", *histories).drop("invoice_date", *_PAIR)
 
 
@@ -113,3 +113,8 @@ def client_state_at_order(spark: SparkSession, data_dir: str) -> DataFrame:
 def invoice_history_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each invoice, the earlier invoices of its client and payment code, and of the book."""
     return invoice_histories(read_book(spark, data_dir))
+
+
+def _stored_invoices(book: Book, *order_columns: str) -> DataFrame:
+    """The invoices joined to their orders once, for the several totals that are taken of them."""
+    return materialize(book.invoices_with(*order_columns).drop("invoice_type"))

@@ -1,11 +1,13 @@
 """What was known about an order's client and payment code when the order was placed."""
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import add
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cashcycle.functions.money import in_cents
+from cashcycle.functions.money import money_and_rest
 from cashcycle.operators.history import DAY, History, first_sightings, mean, total, with_history
 from cashcycle.operators.reshaping import stack
 from cashcycle.plans.features.cash import with_cash_semantics
@@ -36,19 +38,19 @@ _PLACEMENT_DATES = (
     "bid_validity",
 )
 
-# Each metric as the totals that it is kept in: (sum, count, units of the sum per whole one).
+# Each metric as the totals that it is kept in: its count, then the parts of its sum.
 _METRICS = {
-    "delay": ("delay", "n_delay", 1),
-    "lateness": ("lateness", "n_lateness", 1),
-    "term": ("term", "n_term", 1),
-    "lead": ("lead", "n_lead", 1),
-    "amount": ("amount", "n_rows", 100),
-    "abs_amount": ("abs_amount", "n_rows", 100),
-    "cash": ("cash", "n_cash", 100),
-    "abs_cash": ("abs_cash", "n_cash", 100),
-    "order_amount": ("order_amount", "n_order_amount", 100),
-    "order_revenue": ("order_revenue", "n_order_revenue", 100),
-    "cleared": ("n_delay", "n_rows", 1),
+    "delay": ("n_delay", "delay"),
+    "lateness": ("n_lateness", "lateness"),
+    "term": ("n_term", "term"),
+    "lead": ("n_lead", "lead"),
+    "amount": ("n_rows", "amount"),
+    "abs_amount": ("n_rows", "abs_amount"),
+    "cash": ("n_cash", "cash"),
+    "abs_cash": ("n_cash", "abs_cash"),
+    "order_amount": ("n_order_amount_rest", "order_amount", "order_amount_rest"),
+    "order_revenue": ("n_order_revenue_rest", "order_revenue", "order_revenue_rest"),
+    "cleared": ("n_rows", "n_delay"),
 }
 
 
@@ -134,15 +136,17 @@ def _placement_date(orders: DataFrame) -> Column:
 
 
 def _invoice_events(book: Book, keys: Sequence[str], within: Sequence[str]) -> DataFrame:
-    """Each dated invoice with its order's keys and its metrics, money being in cents."""
+    """Each dated invoice with its order's keys and its metrics."""
+    values = {}
+    for name, column in {"order_amount": "amount", "order_revenue": "expected_revenue"}.items():
+        values[name], values[f"{name}_rest"] = money_and_rest(F.col(column))
     orders = with_payment_terms(with_declared_columns(book.orders, "sales_orders")).select(
         *within,
         ORDER_ID,
         *keys,
         F.col("so_date").alias("ordered_on"),
         F.col("terms_days").alias("term"),
-        in_cents(F.col("amount")).alias("order_amount"),
-        in_cents(F.col("expected_revenue")).alias("order_revenue"),
+        *[value.alias(name) for name, value in values.items()],
     )
     invoices = with_declared_columns(book.invoices, "invoices")
     dated = invoices.select(*within, *SCHEMAS["invoices"].names).dropna(subset="invoice_date")
@@ -154,20 +158,21 @@ def _invoice_events(book: Book, keys: Sequence[str], within: Sequence[str]) -> D
         delay_days().alias("delay"),
         "term",
         F.datediff("invoice_date", "ordered_on").alias("lead"),
-        in_cents(F.col("amount")).alias("amount"),
-        in_cents(F.col("company_signed")).alias("cash"),
-        "order_amount",
-        "order_revenue",
+        "amount",
+        F.col("company_signed").alias("cash"),
+        *values,
     )
 
 
 def _history(events: DataFrame, keys: Sequence[str], prefix: str) -> History:
-    optional = ["delay", "lateness", "term", "lead", "cash", "order_amount", "order_revenue"]
+    order_values = ["order_amount", "order_revenue"]
+    optional = ["delay", "lateness", "term", "lead", "cash", *[f"{v}_rest" for v in order_values]]
     sums = events.withColumn("lateness", F.col("delay") - F.col("term")).select(
         *keys,
         DAY,
         F.lit(1).alias("n_rows"),
         "amount",
+        *order_values,
         *optional,
         *[F.isnotnull(name).cast("int").alias(f"n_{name}") for name in optional],
         *[F.abs(name).alias(f"abs_{name}") for name in ("amount", "cash")],
@@ -178,7 +183,7 @@ def _history(events: DataFrame, keys: Sequence[str], prefix: str) -> History:
         first_sightings(events, keys, "invoice_num", "n_invoices"),
     ]
     statistics = {count: total(count) for count in ("n_rows", "n_orders", "n_invoices")}
-    for metric, (sum_name, count_name, unit) in _METRICS.items():
+    for metric, (count_name, *sum_names) in _METRICS.items():
         statistics[f"{metric}_count"] = total(count_name)
-        statistics[f"{metric}_mean"] = mean(sum_name, count_name, unit)
+        statistics[f"{metric}_mean"] = reduce(add, [mean(name, count_name) for name in sum_names])
     return History(keys, increments, {prefix + name: value for name, value in statistics.items()})

@@ -111,7 +111,7 @@ def test_counts_round_half_to_even_within_the_longest_schedule(spark):
 
 def test_whole_cents_add_up_exactly(spark):
     amounts = frame(spark, "value double", [(0.1,), (0.2,), (-0.3,)])
-    assert amounts.agg(F.sum(money.in_cents(F.col("value")))).first()[0] == 0
+    assert amounts.agg(*map(F.sum, money.money_and_rest(F.col("value")))).first() == (0, 0)
 
 
 def test_capture_days_do_not_follow_the_session_time_zone(spark):
