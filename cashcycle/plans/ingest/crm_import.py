@@ -29,8 +29,8 @@ def run_crm_import(
 
     A report without a ``row_no`` column is numbered in the order of its files and rows.
     """
-    with all_charsets(spark), publish(spark, output_dir) as output:
-        report = rename_columns(read_crm_report(spark, report_path, encoding), labels)
+    with publish(spark, output_dir) as output:
+        report = rename_columns(read_crm_report(all_charsets(spark), report_path, encoding), labels)
         if "row_no" not in report.columns:
             report = _numbered(report)
         output.write("opportunities", report, file_format)

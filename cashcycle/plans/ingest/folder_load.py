@@ -88,9 +88,14 @@ def rejected_lines(files: DataFrame) -> DataFrame:
 
 
 def skipped_files(files: DataFrame) -> DataFrame:
-    """The files that are ``ignored`` for their path, or ``empty`` of anything but a header."""
+    """The files that gave no lines, with the ``reason``.
+
+    They are ``hidden`` from Spark by their name, ``ignored`` for their path, or ``empty`` of
+    anything but a header. Rename a hidden file to have it loaded.
+    """
     has_records = F.col("file_text").rlike(r"\n(?!\r?(?:\n|\z))")
-    reason = F.when(F.col("side").isNull(), "ignored").when(~has_records, "empty")
+    unread = F.when(F.isnull("file_text"), "hidden").when(F.isnull("side"), "ignored")
+    reason = unread.when(~has_records, "empty")
     return classify_files(files).select("file_path", reason.alias("reason")).dropna()
 
 

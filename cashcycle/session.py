@@ -14,10 +14,7 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Above 2,000 partitions Spark averages block sizes, which would hide a hot key.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
-    # The streams never expire a key, so their state belongs on disk.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
+    # A micro-batch saves its changes to the stream's state, not the whole state.
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # A table with a folder per variant is written without sorting it first.
     "spark.sql.maxConcurrentOutputFileWriters": "8",
@@ -50,17 +47,41 @@ def shuffle_partitions(spark: SparkSession) -> int:
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether all the files behind ``rows`` together are within the session's broadcast limit."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return _input_bytes(rows) <= limit
+
+
+def fits_one_task(rows: DataFrame) -> bool:
+    """Whether all the files behind ``rows`` together are no more than one task is meant to read."""
+    limit = rows.sparkSession._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    return _input_bytes(rows) <= limit
+
+
+def _input_bytes(rows: DataFrame) -> int:
     sources = rows._jdf.queryExecution().analyzed().collectLeaves()
     sizes = [sources.apply(index).stats().sizeInBytes() for index in range(sources.size())]
-    return sum(int(str(size)) for size in sizes) <= limit
+    return sum(int(str(size)) for size in sizes)
+
+
+def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A session like this one but for the ``settings``, which other jobs therefore never see."""
+    own = spark.newSession()
+    for key, value in spark.conf.getAll.items():
+        if own.conf.get(key, None) != value:
+            own.conf.set(key, value)
+    for key, value in settings.items():
+        own.conf.set(key, value)
+    return own
 
 
 @contextmanager
 def temporary_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
     """Hold a SQL setting for the actions inside the block and restore it afterwards."""
-    previous = spark.conf.get(key)
+    previous = spark.conf.get(key, None)
     spark.conf.set(key, value)
     try:
         yield
     finally:
-        spark.conf.set(key, previous)
+        if previous is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, previous)

@@ -1,10 +1,8 @@
 """The CRM system's opportunity report, a CSV export in Windows-1252."""
 
-from contextlib import AbstractContextManager
-
 from pyspark.sql import DataFrame, SparkSession
 
-from cashcycle.session import temporary_setting
+from cashcycle.session import session_with
 from cashcycle.sources.filesystem import Location
 from cashcycle.sources.formats import read_csv_by_label
 from cashcycle.sources.schemas import LONG, schema_of
@@ -13,17 +11,18 @@ from cashcycle.sources.snapshots import MissingInputError
 CRM_ENCODING = "windows-1252"
 
 
-def all_charsets(spark: SparkSession) -> AbstractContextManager[None]:
-    """Let the actions inside the block use Windows-1252, which Spark's CSV source hides."""
-    return temporary_setting(spark, "spark.sql.legacy.javaCharsets", "true")
+def all_charsets(spark: SparkSession) -> SparkSession:
+    """A session of its own that can use Windows-1252, which Spark's CSV source hides."""
+    return session_with(spark, {"spark.sql.legacy.javaCharsets": "true"})
 
 
 def read_crm_report(spark: SparkSession, path: str, encoding: str = CRM_ENCODING) -> DataFrame:
     """A report file, or a folder of files with one header, under the report's own labels.
 
     Every column but ``row_no`` is declared as text, so values such as ``007`` and ``NA`` survive.
-    Use it inside :func:`all_charsets`.
+    Each file is read in one piece, to keep its order. Pass a session from :func:`all_charsets`.
     """
     if not Location(spark, path).exists():
         raise MissingInputError(f"There is no CRM report at {path}.")
-    return read_csv_by_label(spark, path, schema_of(row_no=LONG), encoding=encoding)
+    declared = schema_of(row_no=LONG)
+    return read_csv_by_label(spark, path, declared, encoding=encoding, multiLine="true")

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 @dataclass(frozen=True)
@@ -38,8 +39,18 @@ class Location:
 
     def glob(self) -> list[str]:
         """The paths that match this one when it is read as a pattern."""
-        matches = self._filesystem.globStatus(self._hadoop_path) or []
-        return sorted(status.getPath().toString() for status in matches)
+        return sorted(self.glob_backwards())
+
+    def glob_backwards(self) -> Iterator[str]:
+        """The matches from the last down. They are listed at once, but handed over on demand."""
+        matches = self._matches() or []
+        return (matches[at].getPath().toString() for at in reversed(range(len(matches))))
+
+    def has_match(self) -> bool:
+        return bool(self._matches())
+
+    def _matches(self):
+        return self._filesystem.globStatus(self._hadoop_path)
 
     def fingerprint(self) -> str:
         """A text that changes when files here are added, removed or rewritten."""
@@ -73,3 +84,11 @@ class Location:
         """Remove the folder now, if :meth:`make_temporary_folder` made it in this run."""
         if self._filesystem.cancelDeleteOnExit(self._hadoop_path):
             self._filesystem.delete(self._hadoop_path, True)
+
+
+def input_files(rows: DataFrame) -> DataFrame:
+    """The ``uri`` of every file that Spark has listed for ``rows``, without a list in Python."""
+    spark, jvm = rows.sparkSession, rows.sparkSession._jvm
+    uris = jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(rows._jdf.inputFiles())
+    table = spark._jsparkSession.createDataset(uris, jvm.org.apache.spark.sql.Encoders.STRING())
+    return DataFrame(table.toDF(), spark).toDF("uri")

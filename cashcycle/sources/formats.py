@@ -3,8 +3,11 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from cashcycle.session import fits_one_task
+
 _CSV_DIALECT = {
     "header": "true",
     "encoding": "UTF-8",
@@ -43,6 +46,8 @@ def read_files(
     **options: str,
 ) -> DataFrame:
     """Read files with a declared schema, so that ids keep their letters and leading zeros."""
+    if file_format == "csv" and "multiLine" not in options and _worth_splitting(spark, paths):
+        options["multiLine"] = "false"
     reader = spark.read.format(file_format).options(**{**_READ_OPTIONS[file_format], **options})
     return reader.schema(schema).load(paths)
 
@@ -58,3 +63,13 @@ def read_csv_by_label(
     types = {field.name: field.dataType for field in declared}
     schema = StructType([StructField(label, types.get(label, StringType())) for label in labels])
     return read_files(spark, path, "csv", schema, enforceSchema="false", **options)
+
+
+def _worth_splitting(spark: SparkSession, paths: str | list[str]) -> bool:
+    """Whether CSV files are large, and have no line break within a field.
+
+    A file with such a break has to be read by one task. The search for one is itself split.
+    """
+    lines = spark.read.text(paths)
+    ends_within_quotes = F.regexp_count("value", F.lit('"')) % 2 == 1
+    return not fits_one_task(lines) and lines.where(ends_within_quotes).isEmpty()

@@ -1,35 +1,49 @@
 """A tree of per-order folders as a table of files."""
 
+from itertools import count, takewhile
+
 import pyarrow
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cashcycle.operators.reshaping import union_all
-from cashcycle.sources.filesystem import Location
+from cashcycle.runtime import materialize
+from cashcycle.sources.filesystem import Location, input_files
 from cashcycle.sources.snapshots import MissingInputError
 
 
 def read_folder_tree(spark: SparkSession, root: str) -> DataFrame:
     """Every file under ``root`` in the shape of ``order_files``, with paths relative to it.
 
-    Spark keeps the listing of a tree in one process. Beyond a few million files, pack them into an
-    ``order_files`` table instead.
+    The files are read once, into a table. Spark cannot open a file or folder whose name starts with
+    ``_`` or ``.``; such an entry is listed with a null text. Spark also keeps the listing of a tree
+    in one process, so beyond a few million files, pack them into an ``order_files`` table instead.
     """
     tree = Location(spark, root)
     if not tree.exists():
         raise MissingInputError(f"There is no folder tree at {root}.")
     found = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
+    decoded = F.url_decode(F.replace(F.col("uri"), F.lit("+"), F.lit("%2B")))
     filled = found.select(
         F.col("_metadata.file_path").alias("uri"),
         F.col("modificationTime").alias("modified_at"),
         F.make_valid_utf8(F.col("content").cast("string")).alias("file_text"),
     )
+    filled = materialize(_with_file_path(filled.withColumn("path", decoded), tree))
     # Spark lists files of no bytes, but gives no row for them.
-    listed = spark.createDataFrame(
-        pyarrow.table({"uri": pyarrow.array(found.inputFiles(), pyarrow.string())})
-    )
-    absolute = F.url_decode(F.replace(F.parse_url("uri", F.lit("PATH")), F.lit("+"), F.lit("%2B")))
-    relative = F.substr(absolute, F.lit(len(tree.absolute_path().rstrip("/")) + 2))
-    filled, listed = (rows.withColumn("file_path", relative) for rows in (filled, listed))
+    listed = _with_file_path(input_files(found).withColumn("path", decoded), tree)
     empty = listed.join(filled, "file_path", "left_anti").withColumn("file_text", F.lit(""))
-    return union_all([filled, empty]).select("file_path", "modified_at", "file_text")
+    hidden = _with_file_path(_hidden_entries(tree), tree)
+    return union_all([filled, empty, hidden]).select("file_path", "modified_at", "file_text")
+
+
+def _hidden_entries(tree: Location) -> DataFrame:
+    levels = takewhile(lambda level: (tree / f"{level}*").has_match(), ("*/" * n for n in count()))
+    paths = [path for level in levels for path in (tree / f"{level}[_.]*").glob()]
+    return tree.spark.createDataFrame(pyarrow.table({"path": pyarrow.array(paths, "string")}))
+
+
+def _with_file_path(rows: DataFrame, tree: Location) -> DataFrame:
+    from_top = F.regexp_replace("path", "^[^:]+:(?://[^/]*)?", "")
+    relative = F.substr(from_top, F.lit(len(tree.absolute_path().rstrip("/")) + 2))
+    return rows.withColumn("file_path", relative).drop("uri", "path")

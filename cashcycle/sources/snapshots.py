@@ -145,10 +145,16 @@ def committed_snapshots(spark: SparkSession, folder: str) -> list[Snapshot]:
     return [Snapshot(Location(spark, marker.removesuffix(f"/{_MARKER}"))) for marker in markers]
 
 
+def newest_snapshots(spark: SparkSession, folder: str) -> Iterator[Snapshot]:
+    """The finished runs from the newest back. Only those that are asked for are looked into."""
+    for path in (Location(spark, folder) / "snapshot-*").glob_backwards():
+        if (Location(spark, path) / _MARKER).exists():
+            yield Snapshot(Location(spark, path))
+
+
 def latest_snapshot(spark: SparkSession, folder: str) -> Snapshot | None:
     """The current output in ``folder``, if any run has finished."""
-    snapshots = committed_snapshots(spark, folder)
-    return snapshots[-1] if snapshots else None
+    return next(newest_snapshots(spark, folder), None)
 
 
 def read_published(snapshots: Sequence[Snapshot], name: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 The stored table is the only state: each micro-batch is summed per order, so that a framework order
 meets the order table as one row, and is then added to the totals of the clients that it touches.
+The batch's keys are stored first, so that Spark sees their size and, while they are small enough to
+broadcast, shuffles no other order or client.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,14 +14,14 @@ from cashcycle.functions.money import money_total
 from cashcycle.functions.text import or_missing
 from cashcycle.operators.reshaping import union_all
 from cashcycle.plans.features.invoice_history import CLIENT_KEY, delay_increments, delay_statistics
-from cashcycle.runtime import scratch_folder
+from cashcycle.runtime import materialize, scratch_folder
 from cashcycle.sources.book import read_orders
 from cashcycle.sources.schemas import ORDER_ID
 from cashcycle.sources.tables import stream_table
 from cashcycle.streaming.tables import CATCH_UP, Pace, UpsertTable
 
 
-def add_to_histories(invoices: DataFrame, orders: DataFrame, stored: DataFrame | None) -> DataFrame:
+def add_to_histories(invoices: DataFrame, orders: DataFrame, stored: UpsertTable) -> DataFrame:
     """The new history of every client that has a dated invoice among ``invoices``."""
     increments = {
         **delay_increments(),
@@ -27,15 +29,16 @@ def add_to_histories(invoices: DataFrame, orders: DataFrame, stored: DataFrame |
         "last_invoice_date": F.col("invoice_date"),
     }
     dated = invoices.dropna(subset="invoice_date").withColumns(increments)
-    added = (
-        dated.groupBy(ORDER_ID)
+    per_order = materialize(dated.groupBy(ORDER_ID).agg(*_totals()))
+    clients = orders.select(ORDER_ID, "client_number").join(per_order, ORDER_ID, "left_semi")
+    added = materialize(
+        per_order.join(clients, ORDER_ID, "left")
+        .groupBy(or_missing("client_number").alias(CLIENT_KEY))
         .agg(*_totals())
-        .join(orders.select(ORDER_ID, "client_number"), ORDER_ID, "left")
-        .withColumns({CLIENT_KEY: or_missing("client_number"), "is_new": F.lit(True)})
     )
-    clients = union_all([added] if stored is None else [added, stored]).groupBy(CLIENT_KEY)
-    touched = clients.agg(*_totals(), F.bool_or("is_new").alias("is_new")).where("is_new")
-    return touched.drop("is_new").withColumns(delay_statistics())
+    earlier = [stored.read(only=added)] if stored.exists() else []
+    totals = union_all([added, *earlier]).groupBy(CLIENT_KEY).agg(*_totals())
+    return totals.withColumns(delay_statistics())
 
 
 def client_history_table(spark: SparkSession, output_dir: str) -> UpsertTable:
@@ -50,8 +53,7 @@ def start_client_history(
     table = client_history_table(spark, output_dir)
 
     def changes_of(batch: DataFrame) -> DataFrame:
-        stored = table.read() if table.exists() else None
-        return add_to_histories(batch, read_orders(spark, input_dir), stored)
+        return add_to_histories(batch, read_orders(spark, input_dir), table)
 
     invoices = stream_table(spark, input_dir, "invoices", pace.files_per_batch)
     return table.follow(invoices, pace, changes_of)

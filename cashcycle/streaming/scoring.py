@@ -18,9 +18,9 @@ from cashcycle.plans.training.clearing_inputs import (
     order_conditions,
     store_inputs,
 )
-from cashcycle.runtime import scratch_folder
+from cashcycle.runtime import materialize, scratch_folder
 from cashcycle.sources.book import delay_days, read_book, read_orders
-from cashcycle.sources.schemas import DATE, DOUBLE, INVOICE_KEY, TEXT, schema_of
+from cashcycle.sources.schemas import DATE, DOUBLE, INVOICE_KEY, ORDER_ID, TEXT, schema_of
 from cashcycle.sources.snapshots import MissingInputError, Snapshot, latest_snapshot, publish
 from cashcycle.sources.tables import empty_table, stream_table
 from cashcycle.streaming.tables import CATCH_UP, Pace, UpsertTable
@@ -62,7 +62,10 @@ def load_scoring_model(spark: SparkSession, model_dir: str) -> DelayModel:
 def score_open_invoices(invoices: DataFrame, orders: DataFrame, model: DelayModel) -> DataFrame:
     """The predicted delay and clearing date of each dated invoice without a clearing date."""
     still_open = invoices.where("invoice_date IS NOT NULL AND clearing_date IS NULL")
-    inputs = describe_invoices(still_open, order_conditions(orders))
+    # Only the orders that are needed are interpreted and shuffled.
+    needed = materialize(still_open.select(ORDER_ID).distinct())
+    own_orders = orders.join(needed, ORDER_ID, "left_semi")
+    inputs = store_inputs(describe_invoices(still_open, order_conditions(own_orders)))
     return model.predict(inputs, [*INVOICE_KEY, "invoice_date"]).withColumn(
         "predicted_clearing_date", add_rounded_days("invoice_date", "predicted_days")
     )

@@ -2,22 +2,27 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cashcycle.operators.joins import last_per_key
+from cashcycle.runtime import scratch_scope
+from cashcycle.session import temporary_setting
 from cashcycle.sources.snapshots import (
     MissingInputError,
     Snapshot,
-    committed_snapshots,
+    newest_snapshots,
     publish,
     read_increments,
 )
 
 _ROWS = "rows"
 _VERSION = "_version"
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 @dataclass(frozen=True)
@@ -49,14 +54,16 @@ class UpsertTable:
     compact_every: int = 50
 
     def exists(self) -> bool:
-        return bool(committed_snapshots(self.spark, self.folder))
+        return any(newest_snapshots(self.spark, self.folder))
 
-    def read(self) -> DataFrame:
-        """The current rows."""
+    def read(self, only: DataFrame | None = None) -> DataFrame:
+        """The current rows, or those whose key is in ``only``, which are picked out first."""
         snapshots = self._since_compaction()
         if not snapshots:
             raise MissingInputError(f"No stream has written to {self.folder}.")
         rows = read_increments(snapshots, _ROWS)
+        if only is not None:
+            rows = rows.join(only, list(self.keys), "left_semi")
         return (self._newest(rows) if len(snapshots) > 1 else rows).drop(_VERSION)
 
     def upsert(self, changes: DataFrame, batch_id: int) -> None:
@@ -84,20 +91,33 @@ class UpsertTable:
         pace: Pace,
         changes_of: Callable[[DataFrame], DataFrame] = lambda batch: batch,
     ) -> StreamingQuery:
-        """Start upserting ``changes_of`` each of the stream's micro-batches."""
+        """Start upserting ``changes_of`` each of the stream's micro-batches.
+
+        No key ever expires, so the state is kept on disk unless the session has chosen a store.
+        """
+
+        def store(batch: DataFrame, batch_id: int) -> None:
+            with scratch_scope():
+                self.upsert(changes_of(batch), batch_id)
+
         trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
-        return (
+        writer = (
             stream.writeStream.outputMode("update")
-            .foreachBatch(lambda batch, batch_id: self.upsert(changes_of(batch), batch_id))
+            .foreachBatch(store)
             .option("checkpointLocation", f"{self.folder}/_checkpoint")
             .trigger(**trigger)
-            .start()
         )
+        spark = stream.sparkSession
+        with temporary_setting(spark, _STATE_STORE, spark.conf.get(_STATE_STORE, _ON_DISK)):
+            return writer.start()
 
     def _newest(self, versions: DataFrame) -> DataFrame:
         return last_per_key(versions, self.keys, _VERSION).select(*versions.columns)
 
     def _since_compaction(self) -> list[Snapshot]:
-        snapshots = committed_snapshots(self.spark, self.folder)
-        start = snapshots[-1].read_report()["starts_at"] if snapshots else 0
-        return [snapshot for snapshot in snapshots if snapshot.number >= start]
+        snapshots = newest_snapshots(self.spark, self.folder)
+        newest = next(snapshots, None)
+        if newest is None:
+            return []
+        start = newest.read_report()["starts_at"]
+        return [newest, *takewhile(lambda older: older.number >= start, snapshots)][::-1]
