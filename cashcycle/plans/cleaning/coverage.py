@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cashcycle.operators.reshaping import aggregate_to_rows
-from cashcycle.plans.cleaning.headers import flag_empty_orders
+from cashcycle.plans.cleaning.headers import find_empty_orders
 from cashcycle.plans.cleaning.invoices import merged_invoices, summarize_lines
 from cashcycle.sources.schemas import ORDER_ID
 from cashcycle.sources.tables import read_tables
@@ -14,12 +14,13 @@ def count_survivors(headers: DataFrame, lines: DataFrame) -> DataFrame:
     """Per ``stage``: the orders and invoices that are left, and their share of all."""
     billed = merged_invoices(summarize_lines(lines)).groupBy(ORDER_ID)
     counts = billed.agg(F.count("*").alias("n_all"), F.count("clearing_date").alias("n_cleared"))
-    orders = flag_empty_orders(headers, lines).join(counts, ORDER_ID, "left")
+    empty = find_empty_orders(headers, lines).withColumn("is_empty", F.lit(True))
+    orders = headers.join(empty, ORDER_ID, "left").join(counts, ORDER_ID, "left")
 
     n_all, n_cleared = F.col("n_all"), F.col("n_cleared")
     stages = {
         "read": (F.lit(True), n_all),
-        "with_lines": (~F.col("is_empty"), n_all),
+        "with_lines": (F.isnull("is_empty"), n_all),
         "full": (n_all > 0, n_all),
         "clearing": (n_cleared > 0, n_cleared),
         "complete": (n_cleared == n_all, n_all),

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from cashcycle.plans.cleaning.crm_columns import drop_list, profile_crm_columns
 from cashcycle.plans.cleaning.headers import (
     count_removed_orders,
-    flag_empty_orders,
+    find_empty_orders,
     repair_headers,
     without_empty_orders,
 )
@@ -21,7 +21,7 @@ from cashcycle.plans.cleaning.invoices import (
 )
 from cashcycle.plans.cleaning.opportunities import attach_first_opportunity, with_typed_crm_columns
 from cashcycle.plans.cleaning.variants import split_into_variants, variant_coverage, write_variants
-from cashcycle.runtime import concurrently, concurrently_by_name, materialize, scratch_folder
+from cashcycle.runtime import concurrently, materialize, scratch_folder
 from cashcycle.sources.book import VARIANT, Book, join_orders
 from cashcycle.sources.schemas import ORDER_ID, SCHEMAS
 from cashcycle.sources.snapshots import Draft, Snapshot, publish, report_rows
@@ -74,14 +74,14 @@ def clean_dataset_build(spark: SparkSession, data_dir: str) -> DataFrame:
 def _clean_orders(
     headers: DataFrame, lines: DataFrame, opportunities: DataFrame
 ) -> tuple[DataFrame, dict]:
-    flagged = materialize(flag_empty_orders(headers, lines))
-    headers, remaining = without_empty_orders(flagged, opportunities)
+    empty = materialize(find_empty_orders(headers, lines))
+    kept, remaining = without_empty_orders(headers, opportunities, empty)
     removed, dropped = concurrently(
-        flagged.sparkSession,
-        lambda: count_removed_orders(flagged),
+        empty.sparkSession,
+        lambda: count_removed_orders(headers, empty),
         lambda: drop_list(profile_crm_columns(remaining), NEVER_PRUNED),
     )
-    orders = attach_first_opportunity(repair_headers(headers), opportunities.drop(*dropped))
+    orders = attach_first_opportunity(repair_headers(kept), opportunities.drop(*dropped))
     typed = with_typed_crm_columns(orders.drop("crm_row_no", "n_matches"))
     return typed, {**removed, "dropped_crm_columns": dropped}
 
@@ -94,21 +94,20 @@ def _clean_invoices(lines: DataFrame, output: Draft) -> tuple[DataFrame, dict]:
         lambda: output.write("rejected_lines", unusable_lines(lines)),
     )
     invoices = merged_invoices(summary)
-    facts = concurrently_by_name(
+    sizes = invoices.agg(F.zeroifnull(F.sum("n_lines")), F.count("*"))
+    (n_accepted, n_invoices), n_rejected, n_conflicts = concurrently(
         spark,
-        {
-            "n_accepted": lambda: invoices.agg(F.sum("n_lines")).first()[0] or 0,
-            "n_rejected": rejected.count,
-            "n_invoices": invoices.count,
-            "n_date_conflicts": lambda: output.write(
-                "date_conflicts", date_conflicts(summary)
-            ).count(),
-        },
+        sizes.first,
+        rejected.count,
+        lambda: output.write("date_conflicts", date_conflicts(summary)).count(),
     )
-    if facts["n_date_conflicts"]:
-        logger.warning(
-            "%d invoices have lines that disagree on a date; see %s",
-            facts["n_date_conflicts"],
-            output.path_of("date_conflicts"),
-        )
+    if n_conflicts:
+        path = output.path_of("date_conflicts")
+        logger.warning("%d invoices have lines that disagree on a date; see %s", n_conflicts, path)
+    facts = {
+        "n_accepted": n_accepted,
+        "n_rejected": n_rejected,
+        "n_invoices": n_invoices,
+        "n_date_conflicts": n_conflicts,
+    }
     return invoices.drop("n_lines"), facts

@@ -5,10 +5,9 @@ from pyspark.sql import functions as F
 
 from cashcycle.functions.dates import repair_date
 from cashcycle.functions.money import net_value, net_value_retired
-from cashcycle.operators.joins import lookup
-from cashcycle.operators.metrics import share_of_rows
+from cashcycle.operators.joins import salted_lookup
 from cashcycle.operators.reshaping import union_all
-from cashcycle.runtime import concurrently, materialize, scratch_folder
+from cashcycle.runtime import concurrently, scratch_folder
 from cashcycle.sources.schemas import ORDER_ID
 from cashcycle.sources.snapshots import Snapshot, publish
 from cashcycle.sources.tables import read_table, read_tables
@@ -25,29 +24,30 @@ def repair_headers(headers: DataFrame) -> DataFrame:
     )
 
 
-def flag_empty_orders(headers: DataFrame, lines: DataFrame) -> DataFrame:
-    """Add ``is_empty``: whether no line at all, however damaged, carries the order's id."""
-    with_lines = lines.select(ORDER_ID).distinct().withColumn("is_empty", F.lit(False))
-    return headers.join(with_lines, ORDER_ID, "left").fillna({"is_empty": True})
+def find_empty_orders(headers: DataFrame, lines: DataFrame) -> DataFrame:
+    """The ids of the orders that no line at all, however damaged, belongs to."""
+    return headers.select(ORDER_ID).join(lines.select(ORDER_ID).distinct(), ORDER_ID, "left_anti")
 
 
 def without_empty_orders(
-    flagged_headers: DataFrame, opportunities: DataFrame
+    headers: DataFrame, opportunities: DataFrame, empty: DataFrame
 ) -> tuple[DataFrame, DataFrame]:
     """The headers and opportunities that remain. Opportunities without a header stay."""
-    empty = flagged_headers.where("is_empty").select(F.col(ORDER_ID).alias("sap_so_num"))
+    links = empty.toDF("sap_so_num")
     return (
-        flagged_headers.where(~F.col("is_empty")).drop("is_empty"),
-        lookup(opportunities, empty, ["sap_so_num"], "left_anti"),
+        headers.join(empty, ORDER_ID, "left_anti"),
+        salted_lookup(opportunities, links, ["sap_so_num"], ["row_no"], "left_anti"),
     )
 
 
-def count_removed_orders(flagged_headers: DataFrame) -> dict[str, float | None]:
-    """How many orders there were, and the number and share of the empty ones."""
-    counts = flagged_headers.agg(
-        F.count("*").alias("n_orders"),
-        F.count_if("is_empty").alias("n_removed"),
-        share_of_rows(F.col("is_empty")).alias("removed_share"),
+def count_removed_orders(headers: DataFrame, empty: DataFrame) -> dict[str, float | None]:
+    """How many orders there were, and the number and share of the empty ones. No column is read."""
+    rows = headers.select(F.lit(False).alias("is_removed")).union(empty.select(F.lit(True)))
+    n_orders, n_removed = F.count_if(~F.col("is_removed")), F.count_if("is_removed")
+    counts = rows.agg(
+        n_orders.alias("n_orders"),
+        n_removed.alias("n_removed"),
+        F.try_divide(n_removed, n_orders).alias("removed_share"),
     )
     return counts.first().asDict()
 
@@ -57,13 +57,13 @@ def run_empty_order_removal(spark: SparkSession, input_dir: str, output_dir: str
     headers, lines, opportunities = read_tables(
         spark, input_dir, "order_headers", "invoice_lines", "opportunities"
     )
-    flagged = materialize(flag_empty_orders(headers, lines))
-    headers, opportunities = without_empty_orders(flagged, opportunities)
     with publish(spark, output_dir) as output:
+        empty = output.write("removed_orders", find_empty_orders(headers, lines))
+        kept = without_empty_orders(headers, opportunities, empty)
         concurrently(
             spark,
-            lambda: output.write_all({"order_headers": headers, "opportunities": opportunities}),
-            lambda: output.write_report(count_removed_orders(flagged)),
+            lambda: output.write_all(dict(zip(["order_headers", "opportunities"], kept))),
+            lambda: output.write_report(count_removed_orders(headers, empty)),
         )
     return output
 

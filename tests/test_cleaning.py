@@ -112,3 +112,14 @@ def test_a_strict_audit_fails_with_the_count_and_ten_examples(spark):
 
     same_day = frame(spark, "invoices", [("1", "1", None, issued, Decimal(1), issued)])
     assert audit_delays(same_day, strict=True).isEmpty()
+
+
+def test_a_variant_without_rows_is_exported_as_a_header(spark, tmp_path, output_dir):
+    unpaid = ("1", "a", None, date(2024, 1, 1), Decimal(5))
+    folder = write_tables(tmp_path, sales_orders=[("1",)], invoices=[unpaid])
+    output = run_variant_export(spark, folder, output_dir)
+    for table in ("sales_orders", "invoices"):
+        for variant, n_rows in {"full": 1, "clearing": 0, "complete": 0}.items():
+            (part,) = Path(output.path_of(table), f"variant={variant}").glob("*.csv")
+            header, *rows = part.read_text().splitlines()
+            assert (header.split(","), len(rows)) == (SCHEMAS[table].names, n_rows)
