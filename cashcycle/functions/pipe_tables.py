@@ -19,7 +19,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from cashcycle.functions.arrays import evaluated_once, index_of
-from cashcycle.functions.text import snake_case, trimmed
+from cashcycle.functions.text import null_if_empty, snake_case, trimmed
 
 _SPACE = r"[ \t\r\n]*+"
 _TABLE_LINE = rf"^{_SPACE}\|"
@@ -32,7 +32,7 @@ class TableLine:
     line_no: Column
     fits_header: Column
     _cells: Column
-    _positions: Column
+    _header: Column
 
     def cell(self, position: Column | int) -> Column:
         """The trimmed cell at a position from 0; null if the line is shorter."""
@@ -40,7 +40,17 @@ class TableLine:
 
     def under(self, label: str) -> Column:
         """The trimmed cell under the header's first such label; null if there is none."""
-        return self.cell(self._positions[label])
+        return self.cell(self._header["positions"][label])
+
+    def fields(self) -> Column:
+        """Every cell as its ``column_name`` and its ``field_value``, which is null if empty."""
+        return F.zip_with(
+            _numbered(self._header["labels"]),
+            self._cells,
+            lambda name, cell: F.struct(
+                name.alias("column_name"), null_if_empty(trimmed(cell)).alias("field_value")
+            ),
+        )
 
 
 @dataclass(frozen=True)
@@ -74,7 +84,7 @@ class PipeTable:
             return evaluated_once(
                 F.transform(cells(header_line), lambda label: normalize(label)),
                 lambda names: F.struct(
-                    F.size(names).alias("width"),
+                    names.alias("labels"),
                     F.struct(*[index_of(names, label).alias(label) for label in labels]).alias(
                         "positions"
                     ),
@@ -85,7 +95,7 @@ class PipeTable:
             result = evaluated_once(
                 cells(line),
                 lambda row: read_line(
-                    TableLine(line_no, F.size(row) == header["width"], row, header["positions"])
+                    TableLine(line_no, F.size(row) == F.size(header["labels"]), row, header)
                 ),
             )
             return F.when(line.rlike(_TABLE_LINE), result)
@@ -126,12 +136,13 @@ def cells(line: Column) -> Column:
 
 def column_names(header_line: Column) -> Column:
     """A header's labels in snake case; repeats are numbered, as in ``on``, ``on_2``."""
+    labels = F.transform(cells(header_line), lambda label: snake_case(label))
+    return evaluated_once(labels, _numbered)
+
 
-    def numbered(labels: Column, label: Column, position: Column) -> Column:
+def _numbered(labels: Column) -> Column:
+    def numbered(label: Column, position: Column) -> Column:
         seen = F.size(F.filter(F.slice(labels, 1, position + 1), lambda other: other == label))
         return F.when(seen > 1, F.concat(label, F.lit("_"), seen)).otherwise(label)
 
-    return evaluated_once(
-        F.transform(cells(header_line), lambda label: snake_case(label)),
-        lambda labels: F.transform(labels, lambda label, at: numbered(labels, label, at)),
-    )
+    return F.transform(labels, numbered)

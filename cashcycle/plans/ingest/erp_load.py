@@ -9,7 +9,7 @@ later. The output can go straight into the cleaning job.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cashcycle.operators.joins import lookup
+from cashcycle.operators.joins import salted_lookup
 from cashcycle.operators.reshaping import union_all
 from cashcycle.plans.ingest.document_flow import extract_documents
 from cashcycle.plans.ingest.lines import as_invoice_lines, build_purchase_lines, build_sales_lines
@@ -36,6 +36,7 @@ def run_erp_load(spark: SparkSession, input_dir: str, output_dir: str) -> Snapsh
     Appends to ``order_headers``, ``documents``, ``sales_lines``, ``purchase_lines``, both kinds as
     ``invoice_lines``, ``missing_orders``, ``rejected_reports`` and ``settled_orders``. The
     ``rejected_headers`` and ``load_status`` cover all captured orders and replace the earlier ones.
+    The sales and purchase lines keep every cell of their export in ``report_fields``.
     """
     screens, captions, reports = read_tables(
         spark, input_dir, "order_screens", "document_flow", "erp_reports"
@@ -49,21 +50,22 @@ def run_erp_load(spark: SparkSession, input_dir: str, output_dir: str) -> Snapsh
     status = F.col("status")
     accepted = unsettled.where(status == ACCEPTED)
 
-    def of_accepted_orders(rows: DataFrame) -> DataFrame:
-        return lookup(rows, accepted.select(ORDER_ID), [ORDER_ID], "left_semi")
+    def of_accepted_orders(rows: DataFrame, source: DataFrame) -> DataFrame:
+        orders = accepted.select(ORDER_ID)
+        return salted_lookup(rows, orders, [ORDER_ID], rows.columns, "left_semi", keys_from=source)
 
     rejected = unsettled.where(~status.isin(ACCEPTED, NOT_FOUND, ALREADY_LOADED))
     with publish(spark, output_dir) as output:
         findings = {
-            "documents": of_accepted_orders(extract_documents(captions)),
+            "documents": of_accepted_orders(extract_documents(captions), captions),
             "order_headers": tidy_headers(accepted).drop("status"),
             "missing_orders": unsettled.where(status == NOT_FOUND).select(ORDER_ID),
-            "rejected_reports": of_accepted_orders(headerless_reports(reports)),
+            "rejected_reports": of_accepted_orders(headerless_reports(reports), reports),
         }
         documents = output.append_all(findings)["documents"]
         lines = {
-            "sales_lines": build_sales_lines(reports, documents),
-            "purchase_lines": build_purchase_lines(reports, documents),
+            "sales_lines": build_sales_lines(reports, documents, with_fields=True),
+            "purchase_lines": build_purchase_lines(reports, documents, with_fields=True),
         }
         sales, purchases = output.append_all(lines).values()
         decided = unsettled.where(status.isin(ACCEPTED, NOT_FOUND)).select(ORDER_ID, "status")

@@ -6,10 +6,11 @@ unreadable. Lines stay packed in their export's row for as many joins as possibl
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from cashcycle.functions.arrays import evaluated_once
+from cashcycle.functions.arrays import evaluated_once, index_of
 from cashcycle.functions.text import document_number, is_blank, trimmed
-from cashcycle.operators.joins import last_per_key, lookup
+from cashcycle.operators.joins import last_per_key, salted_lookup
 from cashcycle.operators.reshaping import union_all
 from cashcycle.plans.ingest import reports as exports
 from cashcycle.plans.ingest.document_flow import (
@@ -18,26 +19,30 @@ from cashcycle.plans.ingest.document_flow import (
     SALES_ROUTE,
     extract_documents,
 )
+from cashcycle.runtime import materialize
 from cashcycle.sources.schemas import ORDER_ID, SCHEMAS
 from cashcycle.sources.tables import read_tables
 
 
-def build_sales_lines(reports: DataFrame, documents: DataFrame) -> DataFrame:
+def build_sales_lines(
+    reports: DataFrame, documents: DataFrame, with_fields: bool = False
+) -> DataFrame:
     """The billed lines of every sales document, with its type and its payment date."""
-    billed = _latest(reports, exports.BILLING, lines=exports.billing_lines())
+    billed = _latest(reports, exports.BILLING, lines=exports.billing_lines(with_fields))
     paid = _payment_dates(reports, exports.CUSTOMER_ITEMS)
     invoices = documents.where(F.col("route") == SALES_ROUTE).select(*DOCUMENT_KEY, "doc_type")
+    shown = ["line_no", "doc_type", "doc_no", "amount", "doc_date", "clearing_date"]
     return (
         billed.join(invoices, DOCUMENT_KEY)
         .join(paid, DOCUMENT_KEY, "left")
         .select(*DOCUMENT_KEY, "doc_type", "clearing_date", F.inline("lines"))
-        .select(
-            *DOCUMENT_KEY, "line_no", "doc_type", "doc_no", "amount", "doc_date", "clearing_date"
-        )
+        .select(*DOCUMENT_KEY, *shown, *[exports.FIELDS] * with_fields)
     )
 
 
-def build_purchase_lines(reports: DataFrame, documents: DataFrame) -> DataFrame:
+def build_purchase_lines(
+    reports: DataFrame, documents: DataFrame, with_fields: bool = False
+) -> DataFrame:
     """The invoice receipts that have a vendor reference, with supplier and payment date."""
     suppliers = _latest(reports, exports.PO_ITEMS, supplier_num=document_number("supplier_text"))
     purchase_orders = (
@@ -45,8 +50,9 @@ def build_purchase_lines(reports: DataFrame, documents: DataFrame) -> DataFrame:
         .join(suppliers, DOCUMENT_KEY, "left")
         .select(*DOCUMENT_KEY, "supplier_num")
     )
-    items = _latest(reports, exports.PO_HISTORY, "item_no", receipts=_referenced_receipts())
-    receipts = lookup(items, purchase_orders, DOCUMENT_KEY, "inner").select(
+    referenced = _referenced_receipts(exports.invoice_receipts(with_fields))
+    items = materialize(_latest(reports, exports.PO_HISTORY, "item_no", receipts=referenced))
+    receipts = salted_lookup(items, purchase_orders, DOCUMENT_KEY, ["item_no"], "inner").select(
         "report_id",
         ORDER_ID,
         F.col("doc_number").alias("po_number"),
@@ -56,7 +62,9 @@ def build_purchase_lines(reports: DataFrame, documents: DataFrame) -> DataFrame:
     )
     paid = _payment_dates(reports, exports.VENDOR_ITEMS)
     paid = paid.withColumnRenamed("doc_number", "reference")
-    return lookup(receipts, paid, [ORDER_ID, "reference"]).select(
+    key, references = [ORDER_ID, "reference"], items.select(ORDER_ID, F.inline("receipts"))
+    cleared = salted_lookup(receipts, paid, key, ["report_id", "line_no"], keys_from=references)
+    return cleared.select(
         "report_id",
         "line_no",
         ORDER_ID,
@@ -68,13 +76,19 @@ def build_purchase_lines(reports: DataFrame, documents: DataFrame) -> DataFrame:
         "reference",
         "supplier_num",
         "clearing_date",
+        *[exports.FIELDS] * with_fields,
     )
 
 
 def as_invoice_lines(sales: DataFrame, purchases: DataFrame) -> DataFrame:
-    """Both kinds of lines as the cleaning job reads them, named as in an order's folder."""
+    """Both kinds of lines as the cleaning job reads them, named as in an order's folder.
+
+    The cells that have no column there go into the map ``other_fields``.
+    """
     sales_file = F.format_string("sales_invoices/%s-raw.csv", "doc_number")
     purchase_file = F.format_string("purchase_orders/%s/%s-raw.csv", "po_number", "item_no")
+    sales = sales.withColumn("other_fields", _other_fields(exports.BILLING))
+    purchases = purchases.withColumn("other_fields", _other_fields(exports.PO_HISTORY))
     purchases = purchases.withColumnsRenamed(
         {"material_document": "doc_no", "document_date": "doc_date"}
     )
@@ -84,7 +98,7 @@ def as_invoice_lines(sales: DataFrame, purchases: DataFrame) -> DataFrame:
             purchases.withColumns({"file_name": purchase_file, "side": F.lit("purchase")}),
         ]
     )
-    return lines.to(SCHEMAS["invoice_lines"])
+    return lines.to(StructType([*SCHEMAS["invoice_lines"], lines.schema["other_fields"]]))
 
 
 def sales_lines_with_clearing(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,7 +129,18 @@ def _payment_dates(reports: DataFrame, kind: str) -> DataFrame:
     return _latest(reports, kind, clearing_date=exports.first_clearing_date(kind)).drop("report_id")
 
 
-def _referenced_receipts() -> Column:
+def _other_fields(kind: str) -> Column:
+    """Of cells whose names coincide even after numbering, the map can hold only the first."""
+    names = F.col(exports.FIELDS)["column_name"]
+
+    def is_further(field: Column, position: Column) -> Column:
+        name = field["column_name"]
+        return ~name.isin(*exports.NAMED_COLUMNS[kind]) & (index_of(names, name) == position)
+
+    return F.map_from_entries(F.filter(exports.FIELDS, is_further))
+
+
+def _referenced_receipts(receipts: Column) -> Column:
     """An export's receipts with the first vendor reference that was read for their document."""
     reads = F.transform(
         F.filter("receipt_reads", lambda read: ~is_blank(read["reference"])),
@@ -129,8 +154,7 @@ def _referenced_receipts() -> Column:
         position = F.array_position(known["document"], receipt["material_document"]).cast("int")
         return receipt.withField("reference", F.get(known, position - 1)["reference"])
 
-    receipts = evaluated_once(
-        reads,
-        lambda known: F.transform(exports.invoice_receipts(), lambda r: with_reference(r, known)),
+    looked_up = evaluated_once(
+        reads, lambda known: F.transform(receipts, lambda receipt: with_reference(receipt, known))
     )
-    return F.filter(receipts, lambda receipt: receipt["reference"].isNotNull())
+    return F.filter(looked_up, lambda receipt: receipt["reference"].isNotNull())

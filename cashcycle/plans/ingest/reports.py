@@ -35,29 +35,39 @@ TABLES = {
 # The kinds that carry invoice lines. A ledger without a table only means that nothing was found.
 LINE_KINDS = (BILLING, PO_HISTORY)
 
+# The cells of such a line that get a column of their own, by their label.
+NAMED_COLUMNS = {
+    BILLING: {"doc_no": "doc_no", "ref_value": "amount", "on": "doc_date"},
+    PO_HISTORY: {label: label for label in ("material_document", "document_date", "amount")},
+}
+FIELDS = "report_fields"
+
 
 def of_kind(reports: DataFrame, *kinds: str) -> DataFrame:
     """The reports of the given kinds."""
     return reports.where(F.col("report_kind").isin(*kinds))
 
 
-def billing_lines() -> Column:
-    """A billing export's array of (``line_no``, ``doc_no``, ``amount``, ``doc_date``), unparsed."""
-    columns = {"doc_no": "doc_no", "ref_value": "amount", "on": "doc_date"}
+def billing_lines(with_fields: bool = False) -> Column:
+    """A billing export's array of (``line_no``, ``doc_no``, ``amount``, ``doc_date``), unparsed.
+
+    ``with_fields`` adds all of a line's cells, by name, as ``report_fields``.
+    """
+    columns = NAMED_COLUMNS[BILLING]
     return TABLES[BILLING].read(
         F.col("report_text"),
         list(columns),
-        lambda line: F.when(line.fits_header, _record(line, columns)),
+        lambda line: F.when(line.fits_header, _record(line, columns, with_fields)),
     )
 
 
-def invoice_receipts() -> Column:
+def invoice_receipts(with_fields: bool = False) -> Column:
     """A purchase history's invoice receipts, without its goods receipts and subtotals."""
-    columns = {label: label for label in ("material_document", "document_date", "amount")}
+    columns = NAMED_COLUMNS[PO_HISTORY]
 
     def receipt(line: TableLine) -> Column:
         is_invoice = F.upper(line.cell(0)).startswith("IR")
-        return F.when(line.fits_header & is_invoice, _record(line, columns))
+        return F.when(line.fits_header & is_invoice, _record(line, columns, with_fields))
 
     return TABLES[PO_HISTORY].read(F.col("report_text"), list(columns), receipt)
 
@@ -99,6 +109,21 @@ def extract_invoice_receipts(reports: DataFrame) -> DataFrame:
     return histories.select("report_id", ORDER_ID, po_number, "item_no", receipts).distinct()
 
 
+def extract_line_fields(reports: DataFrame) -> DataFrame:
+    """One row per cell of every billing line and invoice receipt, whatever the export's layout."""
+    readers = {BILLING: billing_lines, PO_HISTORY: invoice_receipts}
+
+    def lines_of(kind: str) -> Column:
+        named = NAMED_COLUMNS[kind].values()
+        return F.transform(readers[kind](with_fields=True), lambda line: line.dropFields(*named))
+
+    about = ["report_id", "report_kind", ORDER_ID]
+    lines = of_kind(reports, *LINE_KINDS).select(*about, F.inline(_by_kind(LINE_KINDS, lines_of)))
+    cells = lines.distinct().select("*", F.posexplode(FIELDS).alias("position", "field"))
+    position = (F.col("position") + 1).alias("column_position")
+    return cells.select("report_id", "line_no", position, "report_kind", ORDER_ID, "field.*")
+
+
 def extract_clearing_dates(reports: DataFrame, profit_centre: str | None = None) -> DataFrame:
     """One row per ledger export, with its ``clearing_date`` or null."""
     kinds = (CUSTOMER_ITEMS, VENDOR_ITEMS)
@@ -190,6 +215,11 @@ def po_history_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def report_line_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every column of the billing and purchase history exports, under a unique name."""
+    return extract_line_fields(read_table(spark, data_dir, "erp_reports"))
+
+
 def clearing_report_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """The payment date found in each customer and vendor ledger export."""
     return extract_clearing_dates(read_table(spark, data_dir, "erp_reports"))
@@ -205,8 +235,10 @@ def report_header_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return count_header_columns(read_table(spark, data_dir, "erp_reports"))
 
 
-def _record(line: TableLine, columns: dict[str, str]) -> Column:
+def _record(line: TableLine, columns: dict[str, str], with_fields: bool) -> Column:
     values = [null_if_empty(line.under(label)).alias(name) for label, name in columns.items()]
+    if with_fields:
+        values.append(line.fields().alias(FIELDS))
     return F.struct(line.line_no.alias("line_no"), *values)
 
 
