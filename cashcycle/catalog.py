@@ -25,15 +25,24 @@ def all_queries() -> dict[str, Query]:
 
 
 def run_query(
-    spark: SparkSession, input_dir: str, output_dir: str, name: str, file_format: str = "csv"
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str,
+    name: str,
+    file_format: str = "csv",
+    model: str | None = None,
 ) -> Snapshot:
-    """Publish the result of any one query as a table of its name."""
+    """Publish the result of any one query as a table of its name.
+
+    The queries that analyse one payment-delay model can be told which ``model``.
+    """
+    options = {"model": model} if model else {}
     with publish(spark, output_dir) as output:
-        output.write(name, all_queries()[name](spark, input_dir), file_format)
+        output.write(name, all_queries()[name](spark, input_dir, **options), file_format)
     return output
 
 
 def _is_query(member: object) -> bool:
     if not inspect.isfunction(member) or member.__name__.startswith("_"):
         return False
-    return list(inspect.signature(member).parameters) == ["spark", "data_dir"]
+    return list(inspect.signature(member).parameters)[:2] == ["spark", "data_dir"]

@@ -105,6 +105,7 @@ _OPTIONS: dict[str, dict[str, Any]] = {
         "action": "store_true",
         "help": "expect payment on the due date if no invoice has a known delay",
     },
+    "model": {"help": "the saved payment-delay model to analyse"},
     "strict": {"action": "store_true", "help": "fail on invoices cleared before their date"},
     "stage": {"choices": STAGES, "help": "run only this stage"},
     "kind": {"choices": LINE_KINDS, "required": True, "help": "the kind of export to read"},

@@ -83,11 +83,28 @@ def cyclic_parts(day: Column | str) -> dict[str, Column]:
     return parts
 
 
+def dotted_date_text(text: Column | str) -> Column:
+    """An OCR date as text: the first ``dd.mm.yyyy``, or else its six or more digits, dotted."""
+    digits = first_match(F.regexp_replace(text, "[^0-9]+", ""), "[0-9]{6,}")
+    dotted = F.regexp_replace(digits, "^(..)(..)", "$1.$2.")
+    return F.coalesce(first_match(text, DOTTED_DATE), dotted)
+
+
+def written_parts(text: Column | str) -> list[Column]:
+    """The day, month and year of the first day-first date, as written, even if impossible."""
+    pattern = "([0-9]{1,2})[./]([0-9]{1,2})[./]([0-9]{2,4})"
+    return [first_match(text, pattern, group).cast("int") for group in (1, 2, 3)]
+
+
+def date_of_parts(day: Column, month: Column, year: Column) -> Column:
+    """The date; null if there is no such day or the year is out of range."""
+    iso_text = F.format_string("%s-%s-%s", year.cast("int"), month.cast("int"), day.cast("int"))
+    return F.when(year.between(FIRST_YEAR, LAST_YEAR), iso_text.try_cast("date"))
+
+
 def rebuild_date(day: Column, month: Column, year: Column, raw: Column) -> Column:
     """The inverse of :func:`cyclic_parts`; where the parts give no date, ``raw`` is read."""
-    iso_text = F.format_string("%s-%s-%s", year.cast("int"), month.cast("int"), day.cast("int"))
-    from_parts = F.when(year.between(FIRST_YEAR, LAST_YEAR), iso_text.try_cast("date"))
-    return F.coalesce(from_parts, parse_mixed_date(raw.cast("string")))
+    return F.coalesce(date_of_parts(day, month, year), parse_mixed_date(raw.cast("string")))
 
 
 def _is_month_end(day: Column) -> Column:

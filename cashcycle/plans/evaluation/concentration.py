@@ -7,13 +7,16 @@ from cashcycle.plans.evaluation import clearing_residuals as clearing
 from cashcycle.plans.evaluation import schedule_residuals as schedule
 from cashcycle.plans.evaluation.residuals import top_error_shares
 from cashcycle.sources.schemas import FEATURE_SET, INVOICE_KEY, SLOT_KEY
-from cashcycle.sources.tables import read_tables
+from cashcycle.sources.tables import read_table
 
 
-def top_error_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_error_concentration(
+    spark: SparkSession, data_dir: str, model: str = clearing.MAIN_MODEL
+) -> DataFrame:
     """The regime mix and error share of the worst rows of the payment and schedule forecasts."""
-    payments, schedules = read_tables(spark, data_dir, "clearing_holdout", "schedule_holdout")
-    payments = clearing.clearing_residuals(payments).withColumn("forecast", F.lit("clearing"))
+    payments = clearing.saved_residuals(spark, data_dir, model)
+    payments = payments.withColumn("forecast", F.lit("clearing"))
+    schedules = read_table(spark, data_dir, "schedule_holdout")
     schedules = schedule.schedule_residuals(schedules).withColumn(
         "forecast", F.concat(F.lit("schedule_"), FEATURE_SET)
     )

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from cashcycle.functions.blending import THREE_REGIME, TWO_STAGE
 from cashcycle.operators.metrics import is_best, lowest_error_first, regression_metrics
 from cashcycle.operators.reshaping import stack
-from cashcycle.sources.tables import read_table
+from cashcycle.sources.schemas import INVOICE_KEY
+from cashcycle.sources.tables import SchemaMismatchError, read_validated
 
 ACTUAL_DAYS = "actual_days_to_clear"
 BASELINE, SINGLE, MIXTURE = "baseline", "single", "mixture"
@@ -26,6 +27,18 @@ def single_predictions(holdout: DataFrame) -> dict[str, Column]:
     return {name.removeprefix("pred_"): F.col(name) for name in saved}
 
 
+def read_holdout(spark: SparkSession, folder: str, *models: str) -> DataFrame:
+    """A saved ``clearing_holdout``, which must hold these models and at least one single model."""
+    holdout = read_validated(spark, folder, "clearing_holdout", [*INVOICE_KEY, ACTUAL_DAYS])
+    saved = ", ".join(single_predictions(holdout))
+    if not saved:
+        raise SchemaMismatchError(f"clearing_holdout in {folder} has no saved predictions.")
+    if absent := [model for model in models if f"pred_{model}" not in holdout.columns]:
+        problem = f"has no predictions of {', '.join(absent)}; its single models are {saved}"
+        raise SchemaMismatchError(f"clearing_holdout in {folder} {problem}.")
+    return holdout
+
+
 def compare_candidates(
     holdout: DataFrame, candidates: Mapping[str, Mapping[str, Column]]
 ) -> DataFrame:
@@ -54,7 +67,7 @@ def compare_candidates(
 
 def clearing_model_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     """The baseline, single models and tempered mixtures of the saved holdout, with the winner."""
-    holdout = read_table(spark, data_dir, "clearing_holdout")
+    holdout = read_holdout(spark, data_dir, "baseline")
     candidates = {
         BASELINE: {"baseline": F.col("pred_baseline")},
         SINGLE: single_predictions(holdout),

@@ -5,13 +5,22 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cashcycle.functions.dates import cyclic_parts, rebuild_date
+from cashcycle.functions.dates import (
+    cyclic_parts,
+    date_of_parts,
+    dotted_date_text,
+    rebuild_date,
+    written_parts,
+)
 from cashcycle.sources.book import read_book
-from cashcycle.sources.schemas import INVOICE_KEY
+from cashcycle.sources.schemas import INVOICE_KEY, ORDER_ID
+from cashcycle.sources.tables import read_tables
 
 ORDER_DATES = ["so_date", "req_deliv_date", "close_date", "created_date"]
 INVOICE_DATES = ["invoice_date", "clearing_date"]
 
+_HEADER_DATES = ["so_date", "req_deliv_date"]
+_BID_DATES = ["bid_submission_date", "bid_validity"]
 _CALENDAR_UNITS = ("day", "month", "year")
 
 
@@ -47,3 +56,29 @@ def cyclic_date_features(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     expanded = dates.withColumns(cyclic_parts("date")).drop("date")
     return expanded.withColumnsRenamed({unit: f"date_{unit}" for unit in _CALENDAR_UNITS})
+
+
+def rebuild_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each header's and opportunity's dates, rebuilt from their written parts or else their text.
+
+    ``origin`` says which it was: ``parts``, ``text`` or ``none``. The bid dates have no parts.
+    """
+    headers, opportunities = read_tables(spark, data_dir, "order_headers", "opportunities")
+    headers = headers.withColumns({name: dotted_date_text(name) for name in _HEADER_DATES})
+    opportunities = opportunities.withColumn("row_no", F.col("row_no").cast("string"))
+    texts = headers.unpivot(ORDER_ID, _HEADER_DATES, "date_field", "date").union(
+        opportunities.unpivot(
+            "row_no", ["created_date", "close_date", *_BID_DATES], "date_field", "date"
+        )
+    )
+    names = [f"date_{unit}" for unit in _CALENDAR_UNITS]
+    parts = written_parts(F.when(~F.col("date_field").isin(_BID_DATES), F.col("date")))
+    has_real_parts = date_of_parts(*map(F.col, names)).isNotNull()
+    origin = F.when(has_real_parts, "parts").when(F.isnotnull("date"), "text").otherwise("none")
+    return with_rebuilt_dates(texts.withColumns(dict(zip(names, parts))), ["date"]).select(
+        F.col(ORDER_ID).alias("record_id"),
+        "date_field",
+        *names,
+        F.col("date").alias("rebuilt_date"),
+        origin.alias("origin"),
+    )
