@@ -4,11 +4,12 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark.sql.classic.dataframe import DataFrame
 
 from cashcycle.session import build_session
 from cashcycle.sources.schemas import SCHEMAS
 from tests.awkward import awkward_tables
-from tests.support import write_tables
+from tests.support import plan_of, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -48,3 +49,16 @@ def empty_dir(tmp_path_factory):
 @pytest.fixture
 def output_dir(tmp_path):
     return str(tmp_path / "output")
+
+
+@pytest.fixture
+def written_plans(monkeypatch):
+    """The plan of every table that is written during the test, scratch tables included."""
+    plans, writer_of = [], DataFrame.write.fget
+
+    def recording(rows):
+        plans.append(plan_of(rows))
+        return writer_of(rows)
+
+    monkeypatch.setattr(DataFrame, "write", property(recording))
+    return plans

@@ -44,6 +44,18 @@ def records(rows):
     return rows.toArrow().to_pylist()
 
 
+def plan_of(rows):
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def assert_shape(rows, columns, key):
+    """The columns are these, given as DDL, and no two rows share the key. Returns the rows."""
+    assert rows.schema.simpleString() == StructType.fromDDL(columns).simpleString()
+    found = rows.toPandas()
+    assert not found.duplicated(key).any()
+    return found
+
+
 def evaluate(spark, function, values, data_type="string"):
     """What a column function makes of each value."""
     rows = frame(spark, f"value {data_type}", [(value,) for value in values])

@@ -13,18 +13,24 @@ from cashcycle.plans.book.estimates import (
     approx_running_distinct,
 )
 from cashcycle.plans.cleaning.crm_columns import approx_dominant_columns
-from cashcycle.plans.features.cyclic_dates import with_cyclic_dates, with_rebuilt_dates
+from cashcycle.plans.features.cash import with_cash_semantics
+from cashcycle.plans.features.cyclic_dates import (
+    rebuild_dates,
+    with_cyclic_dates,
+    with_rebuilt_dates,
+)
 from cashcycle.plans.features.datasets import run_feature_build
 from cashcycle.plans.features.incoterms import INCOTERM_COLUMNS, with_incoterms
+from cashcycle.plans.features.invoice_history import daily_client_states, invoice_histories
 from cashcycle.plans.features.order_history import (
     history_columns,
     with_known_payments,
     with_order_history,
 )
-from cashcycle.plans.features.terms import TERMS_COLUMNS, with_payment_terms
+from cashcycle.plans.features.terms import TERMS_COLUMNS, payment_due_dates, with_payment_terms
 from cashcycle.sources.book import Book, read_book
 from cashcycle.sql import load_sql
-from tests.support import frame, records, sql_records
+from tests.support import frame, plan_of, records, sql_records, write_tables
 
 
 def test_payment_codes(spark):
@@ -165,3 +171,62 @@ def test_estimated_top_shares_are_within_a_hundredth(spark, medium_dir):
     assert {row["column_name"]: row["approx_top_share"] for row in estimates} == pytest.approx(
         {row["column_name"]: row["top_share"] for row in profile}, abs=0.01
     )
+
+
+def test_an_invoice_is_late_only_after_its_due_date(spark, tmp_path):
+    issued, due = date(2024, 1, 31), date(2024, 3, 1)
+    paid = {"a": due, "b": date(2024, 3, 2), "c": None}
+    invoices = [("1", number, None, issued, Decimal(1), day) for number, day in paid.items()]
+    invoices.append(("no order", "d", None, issued, Decimal(1), due))
+    order = ("1", "7", date(2024, 2, 1), None, "4E30")
+    folder = write_tables(tmp_path, sales_orders=[order], invoices=invoices)
+    shown = ["invoice_num", "due_date", "is_late", "so_to_invoice"]
+    assert sorted(payment_due_dates(spark, folder).select(shown).collect()) == [
+        ("a", due, False, -1),
+        ("b", due, True, -1),
+        ("c", due, None, -1),
+        ("d", None, None, None),
+    ]
+
+
+def test_a_purchase_turns_the_sign_of_its_amount(spark):
+    cases = [("po_invoice", 100, -100), ("PO invoice", -40, 40), ("final_invoice", -25, -25)]
+    cases += [("cancelled_downpayment_invoice", 5, None), (None, 5, None)]
+    invoices = frame(spark, "invoice_type string, amount int, expected int", cases)
+    for row in with_cash_semantics(invoices).collect():
+        assert row.company_signed == row.expected
+
+
+def test_history_means_are_exact_however_large_the_amounts(spark):
+    amounts = [Decimal("1000000000000000.01"), Decimal("-1000000000000000.00"), Decimal(1)]
+    invoices = [
+        ("1", str(month), "final_invoice", date(2024, month, 1), amount)
+        for month, amount in enumerate(amounts, 1)
+    ]
+    order = {"sales_order_id": "1", "so_date": date(2024, 2, 9), "amount": 1e200}
+    book = Book(frame(spark, "sales_orders", [order]), frame(spark, "invoices", invoices))
+    found = with_order_history(book).first()
+    assert found.hist_client_amount_mean == found.hist_terms_cash_mean == 0.005
+    assert (found.hist_client_order_amount_mean, found.hist_client_order_amount_count) == (1e200, 2)
+
+
+@pytest.mark.parametrize("history", [daily_client_states, invoice_histories])
+def test_a_history_joins_invoices_to_orders_once(spark, small_dir, written_plans, history):
+    plans = plan_of(history(read_book(spark, small_dir))) + "".join(written_plans)
+    assert plans.count("sales_orders.parquet") == plans.count("invoices.parquet") == 1
+
+
+def test_a_date_is_rebuilt_from_its_parts_or_else_from_its_text(spark, tmp_path):
+    headers = [("a", None, "21.03.25", None, None, None, "x31.02.20241"), ("b", None, "2103 2025")]
+    crm = dict(row_no=1, created_date="5/3/2024", close_date="45000", bid_validity="5/3/2024")
+    folder = write_tables(tmp_path, order_headers=headers, opportunities=[crm])
+    assert sorted(map(tuple, rebuild_dates(spark, folder).collect())) == [
+        ("1", "bid_submission_date", None, None, None, None, "none"),
+        ("1", "bid_validity", None, None, None, date(2024, 3, 5), "text"),
+        ("1", "close_date", None, None, None, date(2023, 3, 15), "text"),
+        ("1", "created_date", 5, 3, 2024, date(2024, 3, 5), "parts"),
+        ("a", "req_deliv_date", 31, 2, 2024, None, "none"),
+        ("a", "so_date", 21, 3, 25, date(2025, 3, 21), "text"),
+        ("b", "req_deliv_date", None, None, None, None, "none"),
+        ("b", "so_date", 21, 3, 2025, date(2025, 3, 21), "parts"),
+    ]

@@ -10,7 +10,14 @@ from cashcycle.plans.ingest import erp_load
 from cashcycle.plans.ingest.crm_import import run_crm_import
 from cashcycle.plans.ingest.erp_load import run_erp_load
 from cashcycle.plans.ingest.folder_load import run_folder_load
-from cashcycle.plans.ingest.reports import extract_clearing_dates, run_report_extract
+from cashcycle.plans.ingest.lines import build_purchase_lines
+from cashcycle.plans.ingest.reports import (
+    extract_clearing_dates,
+    extract_invoice_receipts,
+    extract_line_fields,
+    extract_purchase_orders,
+    run_report_extract,
+)
 from cashcycle.plans.ingest.screens import find_pending_orders
 from cashcycle.sources.book import read_book
 from cashcycle.sources.crm_labels import CRM_LABELS
@@ -19,6 +26,14 @@ from cashcycle.sources.tables import read_table
 from tests.support import frame, records, write_tables
 
 BILLED = "|Doc.no.|Ref. value|On|\n|900001|5.00|01.02.2024|\n|900001|7.00|01.02.2024|"
+PURCHASE_HISTORY = """Purchase order history
+|Sh. Text|MvT|Material Document|Document Date|Amount   |Trans./event type|
+|-----------------------------------------------------------------------|
+|GR      |101|1000001          |02.01.2024   |1,500.00 |1                |
+|IR-L    |   |2000001          |05.01.2024   |1,500.00 |2                |
+|IR-L    |   |2000001          |05.01.2024   |  200.00-|2                |
+|IR-L    |   |2000002          |06.01.2024   |    1.00 |2                |
+|*Tr./Ev. Invoice receipt| | | |1,301.00| |"""
 
 
 def screen(capture_id, order, **changes):
@@ -181,3 +196,51 @@ def test_the_ingest_outputs_feed_the_cleaning_job(spark, tmp_path, output_dir):
     assert invoices.collect() == [
         ("new", "900001", "final_invoice", date(2024, 2, 1), 12, date(2024, 2, 9))
     ]
+
+
+def test_receipts_get_the_first_reference_read_for_their_document(spark):
+    reads = [("12000001", "other"), ("2000001", " "), ("Doc 2000001", " R-1 "), ("2000001", "R-2")]
+    rows = [
+        report(1, "1", "po_history", PURCHASE_HISTORY, "450001") | {"receipt_reads": reads},
+        report(2, "1", "po_items", "Order 450001\n|450001|\n|450001|", "450001")
+        | {"supplier_text": "No. 12, supplier 7000123"},
+        report(3, "1", "vendor_items", "|Clearing|Profit Ctr|\n|09.02.2024|P1|", "R-1"),
+    ]
+    reports = frame(spark, "erp_reports", rows * 2)
+    receipts = extract_invoice_receipts(reports).select("line_no", "amount", "n_receipts")
+    assert sorted(receipts.collect()) == [(5, "1,500.00", 3), (6, "200.00-", 3), (7, "1.00", 3)]
+    assert extract_purchase_orders(reports).first()[-2:] == (2, "7000123")
+
+    schema = "sales_order_id string, doc_number string, route string"
+    lines = build_purchase_lines(reports, frame(spark, schema, [("1", "450001", "purchasing")]))
+    found = lines.select("line_no", "reference", "supplier_num", "clearing_date").collect()
+    assert sorted(found) == [(line_no, "R-1", "7000123", "09.02.2024") for line_no in (5, 6)]
+
+
+def test_every_cell_of_an_export_reaches_the_line_tables(spark, tmp_path, output_dir):
+    text = "|Doc.no.|On|On|On 2|%|\n|900001|01.02.2024| Ñ 007 ||x|\n|Qty|Doc.no.|\n|3|900001|"
+    first = [("doc_no", "900001"), ("on", "01.02.2024"), ("on_2", "Ñ 007"), ("on_2", None)]
+    first, second = [*first, ("", "x")], [("qty", "3"), ("doc_no", "900001")]
+    folder = write_tables(captures(tmp_path), erp_reports=[report(1, "new", "billing", text)] * 2)
+    fields = extract_line_fields(read_table(spark, folder, "erp_reports"))
+    assert [row[-2:] for row in sorted(fields.collect())] == first + second
+
+    output = run_erp_load(spark, folder, output_dir)
+    sales = sorted(output.read("sales_lines").collect())
+    lines = sorted(output.read("invoice_lines").collect())
+    assert [row.report_fields for row in sales] == [first, second]
+    assert [row.other_fields for row in lines] == [{"on_2": "Ñ 007", "": "x"}, {"qty": "3"}]
+    assert "report_fields" in output.read("purchase_lines").columns
+
+
+def test_a_tree_is_read_once_and_its_hidden_files_are_reported(
+    spark, tmp_path, output_dir, written_plans
+):
+    hidden = ["so-1/sales_invoices/_8-raw.csv", "so-1/sales_invoices/.7 %41+-raw.csv", "so-2/_old"]
+    for name in [*hidden[:2], "so-2/_old/so_info.csv", "so-1/sales_invoices/9-raw.csv"]:
+        (tmp_path / "tree" / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "tree" / name).write_text("doc_no\n9\n")
+    output = run_folder_load(spark, str(tmp_path / "tree"), output_dir)
+    assert dict(output.read("skipped_files").collect()) == dict.fromkeys(hidden, "hidden")
+    assert output.read("invoice_lines").count() == 1
+    assert "".join(written_plans).count("FileScan binaryFile") == 1

@@ -1,21 +1,21 @@
-"""Every query with an exact result agrees with its plain-SQL statement, and has a scalable plan."""
+"""Every query with an exact result agrees with its plain-SQL statement, and has scalable plans."""
 
 import pytest
 
 from cashcycle.catalog import all_queries
 from cashcycle.runtime import concurrently
 from cashcycle.sql import load_sql, statement_files
-from tests.support import assert_same_records, records, sql_records
+from tests.support import assert_same_records, plan_of, records, sql_records
 
 UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython")
 
 
 @pytest.mark.parametrize("name", [name for name in all_queries() if name in statement_files()])
-def test_query_matches_its_statement(spark, small_dir, awkward_dir, name):
+def test_query_matches_its_statement(spark, small_dir, awkward_dir, written_plans, name):
     def check(folder):
         result = all_queries()[name](spark, folder)
         assert_same_records(records(result), sql_records(folder, load_sql(name)))
-        plan = result._jdf.queryExecution().executedPlan().toString()
-        assert not [step for step in UNSCALABLE_STEPS if step in plan]
+        return plan_of(result)
 
-    concurrently(spark, lambda: check(small_dir), lambda: check(awkward_dir))
+    plans = concurrently(spark, lambda: check(small_dir), lambda: check(awkward_dir))
+    assert not [step for step in UNSCALABLE_STEPS if step in "".join(plans + written_plans)]

@@ -3,9 +3,10 @@
 import pytest
 
 from cashcycle.plans import refresh
+from cashcycle.sources.schemas import INVOICE_KEY
 from cashcycle.sources.snapshots import MissingInputError, committed_snapshots, publish
 from cashcycle.sql import load_sql
-from tests.support import TINY, sql_records, write_tables
+from tests.support import TINY, assert_shape, sql_records, write_tables
 
 
 def runs_per_stage(spark, output_dir):
@@ -57,3 +58,12 @@ def test_a_stage_is_redone_when_its_input_changes(spark, tmp_path, output_dir, m
 def test_a_stage_without_its_input_fails_clearly(spark, small_dir, output_dir):
     with pytest.raises(MissingInputError, match="sales_orders in .*features"):
         refresh.run_refresh(spark, small_dir, output_dir, stage="forecast")
+
+
+def test_the_query_leaves_no_dated_invoice_without_a_clearing_date(spark, small_dir):
+    columns = """sales_order_id string, invoice_num string, invoice_type string, invoice_date date,
+        amount decimal(18,2), due_date date, company_signed decimal(18,2), clearing_date date,
+        was_forecast boolean"""
+    invoices = assert_shape(refresh.order_to_cash_refresh(spark, small_dir), columns, INVOICE_KEY)
+    assert invoices.was_forecast.any()
+    assert invoices.clearing_date[invoices.invoice_date.notna()].notna().all()

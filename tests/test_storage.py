@@ -8,7 +8,16 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from cashcycle.runtime import concurrently, materialize, shared_folder
+from cashcycle.runtime import (
+    concurrently,
+    materialize,
+    scratch_folder,
+    scratch_scope,
+    shared_folder,
+)
+from cashcycle.session import session_with, temporary_setting
+from cashcycle.sources.filesystem import Location
+from cashcycle.sources.formats import read_files, write_files
 from cashcycle.sources.snapshots import MissingInputError, latest_snapshot, publish
 from cashcycle.sources.tables import SchemaMismatchError, read_table, read_validated
 from tests.support import assert_same_records, frame, records
@@ -81,3 +90,30 @@ def test_a_csv_table_is_read_by_its_labels_with_declared_types(spark, tmp_path):
     assert records(read_table(spark, str(tmp_path), "invoices")) == [
         {"amount": Decimal("1.50"), "note": "3E60", "sales_order_id": "007"}
     ]
+
+
+@pytest.mark.parametrize(("note", "is_split"), [('a "b", c', True), ("a\nb", False)])
+def test_a_large_csv_file_is_split_unless_a_field_spans_lines(spark, output_dir, note, is_split):
+    rows = frame(spark, "id int, note string", [(n, note) for n in range(2_000)])
+    write_files(rows.coalesce(1), output_dir, "csv")
+    with temporary_setting(spark, "spark.sql.files.maxPartitionBytes", "4096"):
+        read = read_files(spark, output_dir, "csv", rows.schema)
+        assert (read.select(F.spark_partition_id()).distinct().count() > 1) == is_split
+        assert_same_records(records(read), records(rows))
+
+
+def test_a_scope_removes_the_scratch_folders_made_in_it_and_nothing_else(spark, tmp_path):
+    earlier = scratch_folder(spark)
+    with scratch_scope():
+        inner = [scratch_folder(spark), *concurrently(spark, lambda: scratch_folder(spark))]
+    Location(spark, str(tmp_path)).remove_temporary_folder()
+    assert Location(spark, earlier).exists() and tmp_path.exists()
+    assert not any(Location(spark, folder).exists() for folder in inner)
+
+
+def test_a_setting_for_one_job_stays_out_of_the_callers_session(spark):
+    key = "spark.sql.legacy.javaCharsets"
+    with temporary_setting(spark, "spark.sql.shuffle.partitions", "3"):
+        own = session_with(spark, {key: "true"})
+    assert (own.conf.get(key), spark.conf.get(key)) == ("true", "false")
+    assert own.conf.get("spark.sql.shuffle.partitions") == "3"

@@ -9,12 +9,21 @@ from pyspark.errors import StreamingQueryException
 
 from cashcycle.plans.cleaning.invoices import unusable_lines
 from cashcycle.sources.book import read_book
+from cashcycle.sources.schemas import INVOICE_KEY
 from cashcycle.sources.snapshots import MissingInputError
 from cashcycle.sources.tables import read_table
 from cashcycle.sql import load_sql
 from cashcycle.streaming import captures, client_history, lines, scoring
 from cashcycle.streaming.tables import Pace, UpsertTable
-from tests.support import TINY, assert_same_records, frame, records, sql_records
+from tests.support import (
+    TINY,
+    assert_same_records,
+    assert_shape,
+    frame,
+    plan_of,
+    records,
+    sql_records,
+)
 
 FILE_BY_FILE = Pace(files_per_batch=1)
 
@@ -131,3 +140,28 @@ def test_compaction_keeps_the_newest_rows_and_frees_older_snapshots(spark, outpu
     assert len({Path(path).parent for path in table.read().inputFiles()}) == 2
     with pytest.raises(RuntimeError, match="later batches"):
         table.upsert(frame(spark, "key string, value int", []), batch_id=0)
+
+
+def test_state_is_kept_on_disk_in_any_session(spark, small_dir, output_dir):
+    query = lines.start_clearing_coverage(spark, small_dir, output_dir)
+    query.awaitTermination()
+    assert "rocksdb" in str(query.lastProgress["stateOperators"])
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+
+
+def test_picking_out_a_few_keys_shuffles_no_other_rows(spark, output_dir):
+    table = UpsertTable(spark, output_dir, ["key"])
+    for batch_id in range(2):
+        table.upsert(frame(spark, "key string, value int", [("a", batch_id), ("b", 9)]), batch_id)
+    picked = table.read(only=frame(spark, "key string", [("a",)]))
+    assert plan_of(picked).index("Exchange hashpartitioning") < plan_of(picked).index("LeftSemi")
+    assert picked.collect() == [("a", 1)]
+
+
+def test_the_scoring_query_dates_every_open_invoice(spark, small_dir):
+    columns = """sales_order_id string, invoice_num string, invoice_date date,
+        predicted_days double, predicted_clearing_date date"""
+    scores = assert_shape(scoring.stream_clearing_scoring(spark, small_dir), columns, INVOICE_KEY)
+    still_open = "FROM invoices WHERE invoice_date IS NOT NULL AND clearing_date IS NULL"
+    assert len(scores) == len(sql_records(small_dir, still_open))
+    assert (scores.predicted_clearing_date >= scores.invoice_date).all()
