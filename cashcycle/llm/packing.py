@@ -62,14 +62,16 @@ def pack_documents(
     later is taken. Other columns are ignored, and an empty table gives no pieces.
     """
     path = Path(tokenizer_file or vocabulary_file("byte_bpe_50k.json"))
-    definition = path.read_text(encoding="utf-8")
+    # A Python worker keeps its copy of a broadcast between tasks, and so the words it has encoded.
+    per_worker = documents.sparkSession.sparkContext.broadcast({"file": path.read_bytes()})
 
     def pack_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = next_id = None
+        kept, next_id = per_worker.value, None
+        if "tokenizer" not in kept:
+            kept["tokenizer"] = BlockTokenizer(kept["file"].decode())
         for block in text_blocks(batches):
-            if tokenizer is None:
-                tokenizer, next_id = BlockTokenizer(definition), _first_sequence_id(block)
-            pieces = _pack_block(block, tokenizer, packing, next_id)
+            first_id = next_id or _first_sequence_id(block)
+            pieces = _pack_block(block, kept["tokenizer"], packing, first_id)
             next_id = pieces["sequence_id"][-1].as_py() + 1
             yield pieces
 

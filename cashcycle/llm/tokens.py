@@ -2,7 +2,6 @@
 
 import os
 import re
-import string
 
 import numpy as np
 import pyarrow as pa
@@ -14,20 +13,9 @@ from cashcycle.llm.blocks import WordMemo, cut_bytes, flat_bytes, offsets_of
 # How a byte-level vocabulary spells a space and a line feed.
 _SPACE, _NEWLINE = "Ġ", "Ċ"
 _WORDS_PER_CALL = 256
-
-
-def _safe_cuts() -> np.ndarray:
-    """Whether the byte-level pre-tokenizer always cuts between two bytes, whatever surrounds them.
-
-    It does before a space that follows anything but white space, and between a letter and a full
-    stop or comma.
-    """
-    may_end_white_space = [chr(code).encode()[-1] for code in range(0x3001) if chr(code).isspace()]
-    safe = np.zeros((256, 256), bool)
-    safe[:, ord(" ")] = True
-    safe[may_end_white_space, ord(" ")] = False
-    safe[np.ix_(list(string.ascii_letters.encode()), list(b".,"))] = True
-    return safe
+# What two bytes reveal about the character that ends with them.
+_UNKNOWN, _VISIBLE, _LETTER = range(3)
+_END_OF_CYRILLIC = 0x500
 
 
 class BlockTokenizer:
@@ -47,15 +35,14 @@ class BlockTokenizer:
         self._is_stop = np.array([token.rstrip("\"')").endswith(tuple(".!?")) for token in tokens])
         self._starts_word = np.array([token.startswith(_SPACE) for token in tokens])
         self._ends_line = np.array([token.endswith(_NEWLINE) for token in tokens])
-        self._safe_cuts = _safe_cuts().ravel()
+        self._endings = _character_endings()
         self._memo = WordMemo(self._encode_words)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and the offset of each text's ids and of the end."""
         data, text_offsets = flat_bytes(texts)
         is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[1:-1] = self._safe_cuts[data[:-1].astype(np.uint16) << 8 | data[1:]]
-        is_cut[text_offsets] = True
+        is_cut[self._certain_cuts(data)] = is_cut[text_offsets] = True
         word_offsets = np.flatnonzero(is_cut)
         words = cut_bytes(data, word_offsets).dictionary_encode()
         ids = self._memo.values_of(words.dictionary).take(words.indices)
@@ -68,6 +55,17 @@ class BlockTokenizer:
         ends = self._ends_line[before] | self._is_stop[before] & self._starts_word[after]
         return np.flatnonzero(ends) + 1
 
+    def _certain_cuts(self, data: np.ndarray) -> np.ndarray:
+        """Offsets at which the byte-level pre-tokenizer cuts, whatever surrounds them.
+
+        It does before a space that follows anything but white space, and between a letter and a
+        full stop or comma.
+        """
+        marks = data[2:]
+        at = np.flatnonzero((marks == ord(" ")) | (marks == ord(".")) | (marks == ord(",")))
+        needed = np.where(marks[at] == ord(" "), _VISIBLE, _LETTER)
+        return at[self._endings[data[at], data[at + 1]] >= needed] + 2
+
     def _encode_words(self, words: pa.Array) -> pa.Array:
         texts, ids = words.cast(pa.large_string()).to_pylist(), []
         for start in range(0, len(texts), _WORDS_PER_CALL):
@@ -83,6 +81,15 @@ class BlockTokenizer:
         return pa.LargeListArray.from_arrays(offsets, ids)
 
 
+def _character_endings() -> np.ndarray:
+    endings = np.full((256, 256), _UNKNOWN, np.uint8)
+    for character in map(chr, range(_END_OF_CYRILLIC)):
+        if not character.isspace():
+            *lead, last = character.encode()
+            endings[lead or slice(None), last] = _LETTER if character.isalpha() else _VISIBLE
+    return endings
+
+
 def _require_word_wise(tokenizer: Tokenizer) -> None:
     splitter = tokenizer.pre_tokenizer
     is_plain = isinstance(splitter, ByteLevel) and splitter.use_regex
