@@ -5,15 +5,15 @@ collections of them, the halves, and every pair of halves is the key of one tabl
 2006; Sundaram and others, 2013). So 96 min-hashes serve 276 tables that would otherwise need 2,208.
 Two sets with similarity 0.8 share no bucket with probability 6e-5, and at 0.85 with 6e-7.
 
-Every link is confirmed on the full shingle sets. The groups are those that checking all pairs of
-every bucket would give, but a bucket's pairs are never listed:
+Every link is confirmed on the full shingle sets. No link within a bucket is lost, though a bucket's
+pairs are never listed:
 
 1. Documents with equal sets act as one.
 2. Each member of a bucket is checked against the bucket's first. That joins up groups of copies of
    any size in linear time.
-3. Buckets that still span several groups mostly hold documents that share boilerplate. Counting the
-   shingles that a member has in common with other groups at all gives an exact bound on its
-   similarity to them. Only the pairs that this bound cannot rule out are checked too.
+3. Buckets that still span several groups hold documents that share boilerplate, or are not quite
+   copies. An exact prefix filter (Xiao and others, 2008) finds the few pairs among their members
+   that could still be links, and those are checked too.
 """
 
 from dataclasses import dataclass
@@ -140,8 +140,9 @@ def _linked_groups(members: DataFrame, sets: DataFrame, similarity: Similarity)
     groups = _merged(alone, _confirmed(materialize(stars), sets, similarity))
 
     grouped = materialize(others.drop("pivot").join(groups, "node"))
-    unsettled = materialize(_spanning_components(grouped, "bucket"))
-    pairs = materialize(_possible_links(unsettled, sets, similarity))
+    unsettled = _spanning_components(grouped, "bucket").select("node", "component").distinct()
+    prefixes = materialize(_prefixes(sets.join(materialize(unsettled), "node"), similarity))
+    pairs = materialize(_possible_links(prefixes, similarity))
     if pairs.isEmpty():
         return groups
     links = _confirmed(pairs, sets, similarity)
@@ -167,57 +168,61 @@ def _merged(groups: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def _spanning_components(rows: DataFrame, key: str) -> DataFrame:
-    """The rows whose key occurs in more than one component."""
+    """The rows whose key occurs in more than one component, with the key's ``frequency``."""
     spans = (F.min("component") != F.max("component")).alias("spans")
-    keys = rows.groupBy(key).agg(spans).where("spans").select(key)
-    return salted_lookup(rows, keys, [key], ["node"], "inner")
+    keys = rows.groupBy(key).agg(F.count("*").alias("frequency"), spans).where("spans")
+    return salted_lookup(rows, keys.drop("spans"), [key], ["node"], "inner")
 
 
-def _possible_links(members: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """The pairs of a bucket that lie in different components and might be similar enough.
+def _prefixes(sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each ``shingle`` that can be the rarest one that a node shares with a similar stranger.
 
-    Of a node's shingles, ``shared`` also occur in another component and ``own`` do not. Two nodes
-    of different components have at most the smaller ``shared`` in common, and differ by both
-    ``own``.
+    With a set sorted from rare to common, all shingles ``before`` that one are not shared. A link
+    allows only a fifth of those, so boilerplate, which sorts last, hardly ever qualifies. Shingles
+    that no other component has at all sort first.
     """
-    sized = sets.join(members.select("node", "component").distinct(), "node").select(
-        "node", "component", F.size("shingles").alias("size"), "shingles"
-    )
-    occurrences = sized.select("node", "component", "size", F.explode("shingles").alias("shingle"))
-    reach = (
+    sized, about = sets.withColumn("size", F.size("shingles")), ["node", "component", "size"]
+    occurrences = sized.select(*about, F.explode("shingles").alias("shingle"))
+    rare_first = F.sort_array(F.collect_list(F.struct("frequency", "shingle")))["shingle"]
+    n_needed = F.ceil(F.col("size").cast("long") * similarity.min_percent / 100)
+    prefix = F.slice("shared", 1, (F.size("shared") - n_needed + 1).cast("int"))
+    n_own = (F.col("size") - F.size("shared")).alias("n_own")
+    return (
         _spanning_components(occurrences, "shingle")
-        .groupBy("node", "size")
-        .agg(F.count("*").alias("shared"))
-        .where(similarity.is_reached(F.col("shared"), F.col("size")))
-        .withColumn("own", F.col("size") - F.col("shared"))
+        .groupBy(*about)
+        .agg(rare_first.alias("shared"))
+        .where(F.size("shared") >= n_needed)
+        .select(*about, n_own, prefix.alias("prefix"))
+        .select(*about, "n_own", F.posexplode("prefix").alias("pos", "shingle"))
+        .withColumn("before", F.col("n_own") + F.col("pos"))
+        .drop("n_own", "pos")
     )
-    hopeful = materialize(members.join(reach, "node"))
 
-    buckets = (
-        hopeful.groupBy("bucket", "component")
-        .agg(F.count("*").alias("n"), F.min("own").alias("own"))
-        .groupBy("bucket")
+
+def _possible_links(prefixes: DataFrame, similarity: Similarity) -> DataFrame:
+    """The pairs from different components that a shared prefix shingle leaves room to be links."""
+    per_shingle = (
+        prefixes.groupBy("shingle", "component")
+        .agg(F.count("*").alias("n"), F.min("before").alias("before"))
+        .groupBy("shingle")
         .agg(
             F.max(F.struct("n", "component"))["component"].alias("largest"),
-            F.min("own").alias("least_own"),
+            F.min("before").alias("least_before"),
         )
     )
-    hopeful = salted_lookup(hopeful, buckets, ["bucket"], ["node"]).where(
-        similarity.is_reached(F.col("shared"), F.col("size") + F.col("least_own"))
+    rest = (F.col("size") - F.col("before")).alias("rest")
+    hopeful = materialize(
+        salted_lookup(prefixes, per_shingle, ["shingle"], ["node"])
+        .where(similarity.is_reached(rest, F.col("size") + F.col("least_before")))
+        .select("shingle", "largest", F.struct("node", "component", "size", rest).alias("a"))
     )
-    member = F.struct("node", "component", "size", "shared")
-    a, b = F.col("a"), F.col("b")
+    a, b, largest = F.col("a"), F.col("b"), F.col("largest")
     # The largest component is on one side only, so its members are never paired with each other.
-    outsiders = hopeful.where(F.col("component") != F.col("largest"))
-    at_most = F.least(a["shared"], b["shared"])
+    outsiders = hopeful.where(a["component"] != largest).select("shingle", a.alias("b"))
+    at_most = F.least(a["rest"], b["rest"])
     return (
-        lookup(
-            hopeful.select("bucket", "largest", member.alias("a")),
-            outsiders.select("bucket", member.alias("b")),
-            ["bucket"],
-            "inner",
-        )
-        .where((a["component"] == F.col("largest")) | (a["component"] < b["component"]))
+        lookup(hopeful, outsiders, ["shingle"], "inner")
+        .where((a["component"] == largest) | (a["component"] < b["component"]))
         .where(similarity.is_reached(at_most, a["size"] + b["size"] - at_most))
         .select(a["node"], b["node"], a["component"], b["component"])
         .toDF("left", "right", "left_component", "right_component")
