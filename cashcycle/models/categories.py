@@ -47,9 +47,12 @@ class CategoryCodes:
         cells = F.posexplode(F.array(*self.columns)).alias("position", "_category")
 
         def codes_without(fold: int) -> str:
+            # All folds together are pulled as far as the folds that the models learned from.
+            prior = _PRIOR_ROWS * (N_FOLDS / (N_FOLDS - 1) if fold == N_FOLDS else 1)
+            others = f"FILTER (WHERE fold != {fold})"
             means = [
-                f"(zeroifnull(sum(y{index}) FILTER (WHERE fold != {fold})) + {_PRIOR_ROWS * mean}D)"
-                f" / (count(y{index}) FILTER (WHERE fold != {fold}) + {_PRIOR_ROWS})"
+                f"(zeroifnull(sum(y{index}) {others}) + {prior * mean}D)"
+                f" / (count(y{index}) {others} + {prior}D)"
                 for index, mean in enumerate(self.overall_means)
             ]
             # Single precision hides the order in which the sums were added up.

@@ -120,7 +120,7 @@ class Classifier:
             scored = model.transform(_with_prefix(scored, self.label, number))
             scored = scored.select(*rows.columns, longer)
         scored = scored.withColumn("_number", F.least(number, F.lit(self.n_classes - 1)))
-        return lookup(scored, self.classes.toDF(column, "_number"), ["_number"])
+        return lookup(scored, self.classes.toDF(column, "_number"), ["_number"]).drop("_number")
 
 
 def fit_numbered_classes(

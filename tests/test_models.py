@@ -58,8 +58,8 @@ def test_the_encoder_fills_nulls_codes_categories_and_can_be_stored(spark, outpu
         encoded = sorted(encoder.encode(later, ["y"], ["y"]).collect())
     assert [list(row.features_for_y) for row in encoded] == [
         [19_002.5, 1, 0, 6],
-        [80_000, 1, 1 / 3, (12 + 3 * 6) / 4],
-        [7, 0, 1 / 3, (4 + 3 * 6) / 4],
+        [80_000, 1, 1 / 3, pytest.approx((12 + 3.75 * 6) / 4.75)],
+        [7, 0, 1 / 3, pytest.approx((4 + 3.75 * 6) / 4.75)],
     ]
 
 
