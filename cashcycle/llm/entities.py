@@ -33,7 +33,13 @@ PATTERNS = {
         rf"|(?:{SECRET_PREFIX})(?=[A-Za-z_-]{{0,255}}+\d|[A-Z]{{16}}\b)[\w-]{{16,256}}+"
     ),
 }
-_STRUCTURED = rf"(?<![A-Za-z\d])(?:{'|'.join(PATTERNS.values())})(?![A-Za-z\d])"
+# Whatever is assigned to one of these words is a secret. After a colon in prose it needs a digit.
+_CREDENTIAL = "(?i:password|passwd|pwd|secret|token|api[_-]?key|access[_-]?key)"
+_ASSIGNED = (
+    rf"""(?<=[=:] ?["']?)(?<={_CREDENTIAL}["']? ?[=:] ?["']?)(?:(?<!: )|(?=\S{{0,255}}\d))"""
+    r"""[^\s"'<>]{5,1023}[A-Za-z\d]"""
+)
+_STRUCTURED = rf"(?<![A-Za-z\d])(?:{'|'.join([_ASSIGNED, *PATTERNS.values()])})(?![A-Za-z\d])"
 
 _NAME = r"\p{Lu}\p{Ll}{1,30}(?:[-'’]?\p{Lu}\p{Ll}{1,30})?"
 _GIVEN = "|".join(name.capitalize() for name in GIVEN_NAMES)
@@ -62,7 +68,8 @@ def kind_of(mention: Column) -> Column:
     """A key of ``PATTERNS``, ``given_name`` or ``surname``."""
     matches = [F.when(mention.rlike(f"^(?:{shape})$"), kind) for kind, shape in PATTERNS.items()]
     given = F.when(F.lower(mention).isin(GIVEN_NAMES), "given_name")
-    return F.coalesce(*matches, given, F.lit("surname"))
+    surname = F.when(mention.rlike(r"^\p{Lu}[\p{L}'’-]+$"), "surname")
+    return F.coalesce(*matches, given, surname, F.lit("secret"))
 
 
 def value_of(mention: Column, kind: Column) -> Column:
