@@ -53,6 +53,7 @@ _DESCRIBING_WORDS = frozenset("category has no tag with without".split())
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _WHITE_SPACE = re.compile(r"[ \t-\r]{2,}|[\t-\r]")
+_MARKUP_START = re.compile("<[A-Za-z/!?]")
 _OVERLONG_REFERENCE = re.compile(r"&#(?=\d{9})0*(\d{1,8})\d*")
 
 
@@ -83,7 +84,9 @@ def page_lines(html: str) -> list[Line]:
     parser = _LineParser()
     # Python refuses to read a number of thousands of digits; any of eight is out of range as well.
     parser.feed(_OVERLONG_REFERENCE.sub(r"&#\1", html))
-    parser.close()
+    # Closing would turn a tag or comment that is cut off into text.
+    if not _MARKUP_START.match(parser.rawdata):
+        parser.close()
     parser.end_line()
     return parser.lines
 
