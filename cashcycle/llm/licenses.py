@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cashcycle.llm.corpus import read_corpus
 from cashcycle.llm.license_templates import PROPRIETARY, TEMPLATES
 from cashcycle.operators.joins import salted_lookup
 from cashcycle.runtime import materialize
@@ -211,3 +212,8 @@ def _inherited_licenses(files: DataFrame, license_files: DataFrame) -> DataFrame
     lineage = folders.select(folder, F.explode(ancestors).alias("ancestor"))
     above = salted_lookup(lineage, declared, ["ancestor"], ["folder"], "inner")
     return above.groupBy(folder).agg(F.max_by("nearest", F.length("ancestor")).alias("nearest"))
+
+
+def file_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stated or inherited licence of every row of ``files``."""
+    return scan_licenses(read_corpus(spark, data_dir, "files"))

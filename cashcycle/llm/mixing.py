@@ -78,6 +78,7 @@ def with_copies(documents: DataFrame, rates: DataFrame, seed: int = 0) -> DataFr
     """
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 11) / float(1 << 53)
     drawn = wrapped(documents, source=F.col("source"), draw=draw)
+    rates = rates.select("source", "source_size", "target", "rate")
     rate = F.coalesce("rate", F.lit(0.0))
     return unwrapped(
         salted_lookup(drawn, rates, ["source"], ["draw"]),

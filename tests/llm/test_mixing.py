@@ -6,8 +6,8 @@ from collections import Counter
 import pytest
 
 from cashcycle.llm import mixing
-from tests.llm.support import DOCUMENTS, PYTHON_STEP, by_id, plan_of
-from tests.support import evaluate, frame, stored_rows
+from tests.llm.support import DOCUMENTS, PYTHON_STEP, by_id
+from tests.support import evaluate, frame, plan_of, stored_rows
 
 SOURCES = "source string, source_size long, weight double"
 RATES = "source string, source_size long, target double, rate double"

@@ -19,8 +19,8 @@ from cashcycle.llm.packing import (
     padded_sequences,
 )
 from cashcycle.llm.tokens import BlockTokenizer
-from tests.llm.support import documents, plan_of, prose
-from tests.support import frame, stored_rows
+from tests.llm.support import documents, prose
+from tests.support import frame, plan_of, stored_rows
 
 DEFINITION = vocabulary_file("byte_bpe_50k.json").read_text(encoding="utf-8")
 PLAIN, BY_WORD = Tokenizer.from_str(DEFINITION), BlockTokenizer(DEFINITION)
