@@ -8,8 +8,10 @@ import pytest
 
 from cashcycle.plans.book.audit import NegativeDelayError, audit_delays
 from cashcycle.plans.book.upsert import run_book_upsert
+from cashcycle.plans.cleaning.coverage import coverage_summary
 from cashcycle.plans.cleaning.crm_columns import run_crm_pruning
 from cashcycle.plans.cleaning.datasets import run_cleaning
+from cashcycle.plans.cleaning.date_quality import date_quality_rates
 from cashcycle.plans.cleaning.headers import run_empty_order_removal
 from cashcycle.plans.cleaning.variants import run_variant_export
 from cashcycle.sources.book import read_invoices
@@ -123,3 +125,20 @@ def test_a_variant_without_rows_is_exported_as_a_header(spark, tmp_path, output_
             (part,) = Path(output.path_of(table), f"variant={variant}").glob("*.csv")
             header, *rows = part.read_text().splitlines()
             assert (header.split(","), len(rows)) == (SCHEMAS[table].names, n_rows)
+
+
+def test_survivors_and_date_problems_are_counted(spark, tmp_path):
+    headers = [("paid", None, "01.01.2024"), ("open", None, "31.12.9999"), ("empty",)]
+    folder = write_tables(tmp_path, order_headers=headers, invoice_lines=LINES * 2)
+    left = coverage_summary(spark, folder).select("stage", "n_orders").collect()
+    assert dict(left) == {"read": 3, "with_lines": 2, "full": 2, "clearing": 1, "complete": 1}
+    problems = date_quality_rates(spark, folder).where("n_affected > 0").collect()
+    assert sorted(row[:4] for row in problems) == [
+        ("header", "no_delivery_date", 3, 3),
+        ("header", "no_order_date", 3, 2),
+        ("purchase", "early_clearing", 1, 1),
+        ("purchase", "either", 1, 1),
+        ("purchase", "no_clearing", 1, 1),
+        ("sales", "either", 1, 1),
+        ("sales", "no_clearing", 1, 1),
+    ]
