@@ -6,6 +6,7 @@ import json
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from itertools import product
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
@@ -89,23 +90,29 @@ class FeatureEncoder:
         """The columns that :meth:`encode` adds."""
         return [features_for(label) for label in dict.fromkeys(self.signal_labels)]
 
-    def slots(self, label: str) -> list[tuple[str, str]]:
-        """Each element of the label's vector: the column that it comes from, and its SQL."""
-        wanted = [0, *[at for at, own in enumerate(self.signal_labels, 1) if own == label]]
-        return [
-            (name, f"coalesce({_as_number(name)}, {median!r}D)")
-            for name, median in self.medians.items()
-        ] + [(name, f"`{name}_codes`[{at}]") for name in self.categories.columns for at in wanted]
+    def slots(self, label: str) -> list[str]:
+        """The column that each element of the label's vector comes from."""
+        return [*self.medians, *[name for name, _ in self._codes_for(label)]]
 
     def encode(
         self, rows: DataFrame, ids: Sequence[str], keep: Sequence[str], fold: Column | None = None
     ) -> DataFrame:
         """The ``keep`` columns and the :attr:`vectors` of rows that ``ids`` tell apart."""
+        filled = [f"coalesce({_as_number(name)}, {m!r}D)" for name, m in self.medians.items()]
+        # The numbers pass through the joins as one column.
+        numbers = F.expr(f"array({', '.join(filled)})").alias("_numbers")
+        narrow = rows.select(*dict.fromkeys([*keep, *ids, *self.categories.columns]), numbers)
         vectors = []
         for label in dict.fromkeys(self.signal_labels):
-            values = F.expr(f"array({', '.join(value for _, value in self.slots(label))})")
+            codes = ", ".join(f"`{name}_codes`[{at}]" for name, at in self._codes_for(label))
+            values = F.expr(f"concat(_numbers, array({codes}))")
             vectors.append(array_to_vector(values).alias(features_for(label)))
-        return self.categories.apply(rows, ids, fold).select(*keep, *vectors)
+        return self.categories.apply(narrow, ids, fold).select(*keep, *vectors)
+
+    def _codes_for(self, label: str) -> list[tuple[str, int]]:
+        """Of each text column's codes: the share, and the means of the label's own signals."""
+        wanted = [0, *[at for at, own in enumerate(self.signal_labels, 1) if own == label]]
+        return list(product(self.categories.columns, wanted))
 
 
 @dataclass(frozen=True)

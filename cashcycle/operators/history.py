@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from cashcycle.operators.joins import lookup, salted_lookup
 from cashcycle.operators.reshaping import union_all
+from cashcycle.session import fits_broadcast
 
 DAY = "day"
 _WANTED = "_wanted"
@@ -63,11 +64,13 @@ def with_history(targets: DataFrame, date_column: str, *histories: History) -> D
         statistics = [value.alias(name) for name, value in history.statistics.items()]
         states = daily.select(*keys, DAY, _WANTED, *totals).where(F.col(_WANTED) > 0)
         states = states.select(*keys, DAY, *statistics)
-        if keys:
-            enriched = salted_lookup(enriched, states, [*keys, DAY], ids, keys_from=dated)
-        else:
+        if not keys:
             # There is at most one state per calendar day.
             enriched = lookup(enriched, F.broadcast(states), [DAY])
+        elif fits_broadcast(targets):
+            enriched = lookup(enriched, states, [*keys, DAY])
+        else:
+            enriched = salted_lookup(enriched, states, [*keys, DAY], ids, keys_from=dated)
     return enriched.drop(DAY)
 
 
