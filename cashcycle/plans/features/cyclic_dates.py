@@ -12,6 +12,7 @@ from cashcycle.functions.dates import (
     rebuild_date,
     written_parts,
 )
+from cashcycle.operators.reshaping import stack
 from cashcycle.sources.book import read_book
 from cashcycle.sources.schemas import INVOICE_KEY, ORDER_ID
 from cashcycle.sources.tables import read_tables
@@ -64,12 +65,11 @@ def rebuild_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     ``origin`` says which it was: ``parts``, ``text`` or ``none``. The bid dates have no parts.
     """
     headers, opportunities = read_tables(spark, data_dir, "order_headers", "opportunities")
-    headers = headers.withColumns({name: dotted_date_text(name) for name in _HEADER_DATES})
+    of_headers = {name: {"date": dotted_date_text(name)} for name in _HEADER_DATES}
+    of_crm = {name: {"date": F.col(name)} for name in ["created_date", "close_date", *_BID_DATES]}
     opportunities = opportunities.withColumn("row_no", F.col("row_no").cast("string"))
-    texts = headers.unpivot(ORDER_ID, _HEADER_DATES, "date_field", "date").union(
-        opportunities.unpivot(
-            "row_no", ["created_date", "close_date", *_BID_DATES], "date_field", "date"
-        )
+    texts = stack(headers, [ORDER_ID], "date_field", of_headers).union(
+        stack(opportunities, ["row_no"], "date_field", of_crm)
     )
     names = [f"date_{unit}" for unit in _CALENDAR_UNITS]
     parts = written_parts(F.when(~F.col("date_field").isin(_BID_DATES), F.col("date")))
