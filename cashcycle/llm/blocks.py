@@ -6,18 +6,26 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # A block's working arrays take about twenty times its size.
-BLOCK_BYTES = 4 << 20
-MEMO_BYTES = 48 << 20
+BLOCK_BYTES = 2 << 20
+MEMO_BYTES = 16 << 20
+_BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 BlockFunction = Callable[[pa.Array], pa.Array]
 
 
-def readable(text: Column | str) -> Column:
-    """The text as Arrow needs it: null is empty, and bytes that are not UTF-8 become U+FFFD."""
+def for_python(text: Column | str) -> Column:
+    """The text as Arrow needs it: null is empty, and bytes that are not UTF-8 become U+FFFD.
+
+    Spark would send long texts in batches of many blocks, and hold each several times over outside
+    its heap. So a session that has no limit of its own on a batch's bytes is given one block.
+    """
+    settings = SparkSession.active().conf
+    if settings.get(_BATCH_LIMIT, None) is None:
+        settings.set(_BATCH_LIMIT, str(BLOCK_BYTES))
     return F.coalesce(F.make_valid_utf8(text), F.lit(""))
 
 
@@ -36,8 +44,10 @@ def text_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if room <= 0:
                 yield pa.concat_batches(held)
                 held, room = [], BLOCK_BYTES
+                _release_free_memory()
     if held:
         yield pa.concat_batches(held)
+    _release_free_memory()
 
 
 def map_texts(text: Column | str, start: Callable[[], BlockFunction], data_type: str) -> Column:
@@ -48,7 +58,7 @@ def map_texts(text: Column | str, start: Callable[[], BlockFunction], data_type:
         for block in text_blocks(pa.record_batch({"text": chunk}) for chunk in chunks):
             yield function(block["text"])
 
-    return F.arrow_udf(per_block, data_type)(readable(text))
+    return F.arrow_udf(per_block, data_type)(for_python(text))
 
 
 def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -105,21 +115,35 @@ class Words:
 
 
 class WordMemo:
-    """Compute a value once per distinct word and task, within ``MEMO_BYTES`` of memory."""
+    """Compute a value once per distinct word. At ``MEMO_BYTES`` the less used half is forgotten."""
 
     def __init__(self, compute: BlockFunction):
         self._compute = compute
-        self._words = pa.array([], pa.large_binary())
-        self._values = compute(self._words)
+        self._words = pa.array([], pa.binary())
+        self._values, self._uses = compute(self._words), np.zeros(0, np.int32)
 
     def values_of(self, distinct: pa.Array) -> pa.Array:
-        distinct = distinct.cast(pa.large_binary())
-        if self._words.nbytes + self._values.nbytes > MEMO_BYTES:
-            self._words, self._values = self._words[:0], self._values[:0]
-        places = pc.index_in(distinct, self._words).fill_null(-1).to_numpy().copy()
-        is_new = places < 0
-        new = distinct.filter(is_new)
-        places[is_new] = len(self._words) + np.arange(len(new))
-        self._values = pa.concat_arrays([self._values, self._compute(new)])
-        self._words = pa.concat_arrays([self._words, new])
+        words, values, uses = self._words, self._values, self._uses
+        if words.nbytes + values.nbytes > MEMO_BYTES:
+            kept = np.argsort(-uses, kind="stable")[: len(uses) // 2]
+            words, values, uses = words.take(kept), values.take(kept), uses[kept] // 2
+
+        # Hashing the block's words and probing with the known ones takes the smaller table.
+        distinct = distinct.cast(pa.binary())
+        in_block = pc.index_in(words, distinct).fill_null(-1).to_numpy()
+        known = np.flatnonzero(in_block >= 0)
+        places = np.full(len(distinct), -1)
+        places[in_block[known]] = known
+        uses[known] += 1
+
+        new = distinct.filter(places < 0)
+        places[places < 0] = len(words) + np.arange(len(new))
+        self._values = pa.concat_arrays([values, self._compute(new)])
+        self._words, self._uses = pa.concat_arrays([words, new]), np.pad(uses, (0, len(new)))
         return self._values.take(places)
+
+
+def _release_free_memory() -> None:
+    """Arrow and the C library each keep what is freed, though only the other may need it next."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()

@@ -27,8 +27,8 @@ from cashcycle.llm.blocks import (
     Words,
     cut_bytes,
     flat_bytes,
+    for_python,
     map_texts,
-    readable,
     text_blocks,
 )
 from cashcycle.llm.corpus import fold_of, read_corpus, unwrapped, vocabulary_file, wrapped
@@ -100,7 +100,7 @@ def fit_language_model(
     vocabulary = Vocabulary(pieces or read_pieces(vocabulary_file("byte_bpe_multi_50k.tiktoken")))
     labelled = documents.where(F.col("lang").isNotNull())
     word_counts = materialize(
-        labelled.select("lang", readable("text").alias("text"))
+        labelled.select("lang", for_python("text").alias("text"))
         .mapInArrow(_count_words, "lang STRING, word STRING, n BIGINT")
         .groupBy("lang", "word")
         .agg(F.sum("n").alias("n"))

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cashcycle.llm.blocks import cut_bytes, expand, readable, text_blocks
+from cashcycle.llm.blocks import cut_bytes, expand, for_python, text_blocks
 from cashcycle.llm.corpus import read_corpus, vocabulary_file
 from cashcycle.llm.tokens import BlockTokenizer
 
@@ -54,7 +54,7 @@ def pack_documents(
 
     Nothing is shuffled. Reading the pieces by ``sequence_id`` and ``offset`` gives the documents in
     the order of the input, so sort the input first for a particular curriculum, or if it comes out
-    of a shuffle. The cuts are optimal within each block of about 4 MB of text; a block, like a
+    of a shuffle. The cuts are optimal within each block of about 2 MB of text; a block, like a
     partition, starts a new sequence.
 
     A null or empty text is the separator alone, and a long text runs over many sequences. Repeated
@@ -77,7 +77,7 @@ def pack_documents(
 
     texts = documents.select(
         F.col("doc_id").cast("long").alias("doc_id"),
-        readable("text").alias("text"),
+        for_python("text").alias("text"),
         F.monotonically_increasing_id().alias("row_id"),
     )
     return texts.mapInArrow(pack_partition, PIECE_SCHEMA)
@@ -150,7 +150,7 @@ def _pack_block(
     block: pa.RecordBatch, tokenizer: BlockTokenizer, packing: Packing, first_sequence_id: int
 ) -> pa.RecordBatch:
     ids, doc_offsets = tokenizer.encode(block["text"])
-    ids = np.insert(ids, doc_offsets[1:], packing.separator_id).astype(_ID_TYPE, copy=False)
+    ids = np.insert(ids.astype(_ID_TYPE), doc_offsets[1:], packing.separator_id)
     doc_offsets = doc_offsets + np.arange(len(doc_offsets))
     allowed = _allowed_cuts(doc_offsets, tokenizer.sentence_ends(ids), packing)
     cuts = np.array(cheapest_cuts(*allowed, packing.window))

@@ -21,7 +21,7 @@ def test_only_ascii_white_space_separates_words():
     assert words.per_text().tolist() == [3, 0, 2]
 
 
-def test_the_memo_computes_a_word_once_and_forgets_when_it_is_full(monkeypatch):
+def test_the_memo_computes_a_word_once_and_forgets_the_rare_ones(monkeypatch):
     asked = []
 
     def length(words):
@@ -32,5 +32,5 @@ def test_the_memo_computes_a_word_once_and_forgets_when_it_is_full(monkeypatch):
     assert memo.values_of(pa.array(["a", "bb"])).to_pylist() == [1, 2]
     assert memo.values_of(pa.array(["ccc", "a"])).to_pylist() == [3, 1]
     monkeypatch.setattr(blocks, "MEMO_BYTES", 0)
-    assert memo.values_of(pa.array(["bb"])).to_pylist() == [2]
+    assert memo.values_of(pa.array(["bb", "a"])).to_pylist() == [2, 1]
     assert asked == [b"a", b"bb", b"ccc", b"bb"]
