@@ -9,8 +9,8 @@ Every link is confirmed on the full shingle sets. No link within a bucket is los
 pairs are never listed:
 
 1. Documents with equal sets act as one.
-2. Each member of a bucket is checked against the bucket's first. That joins up groups of copies of
-   any size in linear time.
+2. Each member of a bucket is checked against the bucket's hub, its most typical member. That joins
+   up groups of copies of any size in linear time.
 3. Buckets that still span several groups hold documents that share boilerplate, or are not quite
    copies. An exact prefix filter (Xiao and others, 2008) finds the few pairs among their members
    that could still be links, and those are checked too.
@@ -64,9 +64,9 @@ def find_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
         .groupBy("fingerprint")
         .agg(F.min("doc_id").alias("node"), F.first("halves").alias("halves"))
     )
-    members = materialize(_bucket_members(nodes))
-    sets = materialize(_sets_of(members, documents, width))
-    firsts = _first_of_groups(_linked_groups(members, sets, similarity))
+    stars = materialize(_bucket_stars(nodes))
+    sets = materialize(_sets_of(stars, documents, width))
+    firsts = _first_of_groups(_linked_groups(stars, sets, similarity))
 
     classes = nodes.join(firsts, "node", "left").select(
         "fingerprint", F.coalesce("first", "node").alias("first")
@@ -91,61 +91,61 @@ def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
     return others.unionByName(suspects.join(dropped, "doc_id", "left_anti"))
 
 
-def _bucket_members(nodes: DataFrame) -> DataFrame:
-    """Each ``node`` of every ``bucket`` that has several, with the bucket's first as ``pivot``."""
+def _bucket_stars(nodes: DataFrame) -> DataFrame:
+    """The distinct pairs of a node, ``left``, and the hub of one of its buckets, ``right``.
+
+    The hub is the member whose halves are the commonest. Among edited copies that is the one
+    closest to the original, so it links to the most and is the hub of nearly all their buckets.
+    """
     # A key can be shared only if both its halves are, so most nodes never form a key at all.
     halves = nodes.select("node", F.explode("halves").alias("half"))
-    shared = halves.groupBy("half").count().where(F.col("count") > 1).select("half")
+    shared = halves.groupBy("half").count().where(F.col("count") > 1)
+    tie_break = F.shiftrightunsigned(F.xxhash64("node"), 32)
+    typical = F.shiftleft(F.sum(F.floor(100 * F.log("count"))), 32) + tie_break
     shared_halves = materialize(
         salted_lookup(halves, shared, ["half"], ["node"], "inner")
         .groupBy("node")
-        .agg(F.sort_array(F.collect_list("half")).alias("halves"))
+        .agg(F.sort_array(F.collect_list("half")).alias("halves"), typical.alias("typical"))
         .where(F.size("halves") > 1)
     )
     earlier = F.explode(F.slice("halves", 1, F.col("pos"))).alias("earlier")
     keys = (
-        shared_halves.select("node", "halves", F.posexplode("halves").alias("pos", "half"))
-        .select("node", "half", earlier)
-        .select("node", F.xxhash64("earlier", "half").alias("bucket"))
+        shared_halves.select("*", F.posexplode("halves").alias("pos", "half"))
+        .select("node", "typical", "half", earlier)
+        .select("node", "typical", F.xxhash64("earlier", "half").alias("bucket"))
     )
-    # Similar documents meet in many tables; one bucket of those with the same members is enough.
-    buckets = (
-        keys.groupBy("bucket")
-        .agg(
-            F.min("node").alias("pivot"),
-            F.count("*").alias("size"),
-            F.bit_xor(F.xxhash64("node")).alias("roster"),
-        )
-        .where(F.col("size") > 1)
-        .groupBy("pivot", "size", "roster")
-        .agg(F.min("bucket").alias("bucket"))
+    hub, size = F.max_by("node", "typical").alias("hub"), F.count("*").alias("size")
+    hubs = keys.groupBy("bucket").agg(hub, size).where(F.col("size") > 1)
+    return (
+        salted_lookup(keys, hubs, ["bucket"], ["node"], "inner")
+        .where(F.col("node") != F.col("hub"))
+        .select(F.col("node").alias("left"), F.col("hub").alias("right"))
+        .distinct()
     )
-    return salted_lookup(keys, buckets.select("bucket", "pivot"), ["bucket"], ["node"], "inner")
 
 
-def _sets_of(members: DataFrame, documents: DataFrame, width: int) -> DataFrame:
-    """The ``shingles`` of each ``node`` in a bucket. The other texts stay where they are."""
-    wanted = members.select("node").distinct()
-    texts = documents.select(F.col("doc_id").alias("node"), "text")
-    suspects, _ = BloomFilter.of_keys(members, "node").split(texts, "node")
-    once_each = suspects.join(wanted, "node").distinct()
+def _sets_of(stars: DataFrame, documents: DataFrame, width: int) -> DataFrame:
+    """The ``shingles`` of each ``node`` that shares a bucket. Other texts stay where they are."""
+    wanted, texts = _nodes_of(stars), documents.select(F.col("doc_id").alias("node"), "text")
+    suspects, _ = BloomFilter.of_keys(wanted, "node").split(texts, "node")
+    once_each = suspects.join(wanted.distinct(), "node").distinct()
     return once_each.select("node", shingle_set("text", width).alias("shingles"))
 
 
-def _linked_groups(members: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """The ``component`` of every ``node`` that is in a bucket."""
-    others = members.where(F.col("node") != F.col("pivot"))
-    stars = others.select(F.col("node").alias("left"), F.col("pivot").alias("right")).distinct()
-    alone = members.select("node", F.col("node").alias("component")).distinct()
-    groups = _merged(alone, _confirmed(materialize(stars), sets, similarity))
+def _linked_groups(stars: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """The ``component`` of every ``node`` that shares a bucket."""
+    alone = sets.select("node", F.col("node").alias("component")).distinct()
+    groups = _merged(alone, _confirmed(stars, sets, similarity))
 
-    grouped = materialize(others.drop("pivot").join(groups, "node"))
-    unsettled = _spanning_components(grouped, "bucket").select("node", "component").distinct()
+    # Two nodes of one bucket have the same hub, so buckets that do can be taken together.
+    members = materialize(stars.toDF("node", "hub").join(groups, "node"))
+    unsettled = _spanning_components(members, "hub").select("node", "component").distinct()
     prefixes = materialize(_prefixes(sets.join(materialize(unsettled), "node"), similarity))
     pairs = materialize(_possible_links(prefixes, similarity))
     if pairs.isEmpty():
         return groups
-    links = _confirmed(pairs, sets, similarity)
+    needed, _ = BloomFilter.of_keys(_nodes_of(pairs), "node").split(sets, "node")
+    links = _confirmed(pairs, needed, similarity)
     return _merged(groups, links.select("left_component", "right_component").distinct())
 
 
@@ -153,8 +153,8 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> Dat
     """The pairs of ``left`` and ``right`` whose full sets are similar enough."""
     ends, compared = ("left", "right"), pairs
     for end in ends:
-        needed, _ = BloomFilter.of_keys(pairs, end).split(sets.toDF(end, f"{end}_set"), end)
-        compared = salted_lookup(compared, needed, [end], ends, "inner", keys_from=pairs)
+        of_end = sets.toDF(end, f"{end}_set")
+        compared = salted_lookup(compared, of_end, [end], ends, "inner", keys_from=pairs)
     common = F.size(F.array_intersect("left_set", "right_set"))
     union = F.size("left_set") + F.size("right_set") - common
     return compared.where(similarity.is_reached(common, union)).select(pairs.columns)
@@ -230,6 +230,10 @@ def _possible_links(prefixes: DataFrame, similarity: Similarity) -> DataFrame:
     )
 
 
+def _nodes_of(pairs: DataFrame) -> DataFrame:
+    return pairs.select(F.explode(F.array("left", "right")).alias("node"))
+
+
 def _first_of_groups(groups: DataFrame) -> DataFrame:
     """Each ``node`` with the smallest of its component as ``first``."""
     firsts = groups.groupBy("component").agg(F.min("node").alias("first"))

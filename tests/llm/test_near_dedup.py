@@ -51,16 +51,16 @@ def test_the_threshold_is_exact_and_links_chain(spark):
     assert components == [0, 0, 2, 3, 4, 5] + [6] * 10
 
 
-def test_links_that_avoid_the_first_of_their_buckets_are_found(spark, nothing_is_small):
+def test_links_that_avoid_the_hub_of_their_buckets_are_found(spark, nothing_is_small):
     # With one table of two min-hashes, the two copies share their only bucket with a stranger.
     coarse = Similarity(shingle_words=1, n_halves=2, hashes_per_half=1)
-    bases = [words(seed, 40) for seed in range(40)]
+    bases = [words(seed, 40) for seed in range(120)]
     texts = [" ".join(t) for base in bases for t in (base[:30], base, base + ["more"])]
     sketched = documents(spark, texts).select(sketch("text", 1, 2, 1)["halves"]).collect()
     found = sorted(find_near_duplicates(documents(spark, texts), coarse).collect())
     triples = range(0, len(texts), 3)
     crowded = [n for n in triples if sketched[n] == sketched[n + 1] == sketched[n + 2]]
-    assert len(crowded) > 5
+    assert len(crowded) > 30
     assert all([row.component_id for row in found[n : n + 3]] == [n, n + 1, n + 1] for n in crowded)
 
 
