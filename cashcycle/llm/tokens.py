@@ -67,18 +67,19 @@ class BlockTokenizer:
         return at[self._endings[data[at], data[at + 1]] >= needed] + 2
 
     def _encode_words(self, words: pa.Array) -> pa.Array:
-        texts, ids = words.cast(pa.large_string()).to_pylist(), []
-        for start in range(0, len(texts), _WORDS_PER_CALL):
-            (encoded,) = self._tokenizer.encode_batch_fast(
-                [texts[start : start + _WORDS_PER_CALL]],
-                is_pretokenized=True,
-                add_special_tokens=False,
-            )
-            ids += encoded.ids
-        ids = np.array(ids, np.uint32)
+        data, word_offsets = flat_bytes(words)
+        # The tokenizer is quickest on a few hundred words in a row, whose ends it finds itself.
+        is_end = np.zeros(len(data) + 1, bool)
+        is_end[word_offsets] = True
+        is_end[self._certain_cuts(data)] = False
+        is_end[word_offsets[::_WORDS_PER_CALL]] = True
+        ids = []
+        for run in cut_bytes(data, np.flatnonzero(is_end)).cast(pa.large_string()).to_pylist():
+            ids += self._tokenizer.encode_batch_fast([run], add_special_tokens=False)[0].ids
+        ids = np.array(ids, np.min_scalar_type(len(self._n_bytes)))
         # Every byte is in exactly one token, so a word's ids end where its bytes do.
-        offsets = np.searchsorted(offsets_of(self._n_bytes[ids]), flat_bytes(words)[1])
-        return pa.LargeListArray.from_arrays(offsets, ids)
+        offsets = np.searchsorted(offsets_of(self._n_bytes[ids]), word_offsets)
+        return pa.ListArray.from_arrays(offsets.astype(np.int32), ids)
 
 
 def _character_endings() -> np.ndarray:
