@@ -1,11 +1,13 @@
 """Bloom filters made of DataFrame functions, which spare most rows a shuffle.
 
-A filter is a table of its non-zero 64-bit words. A key sets one bit in each half of a single word,
-so testing a key takes one lookup. A filter has at most ``max_words`` rows whatever the input, which
-makes it safe to broadcast. One that holds too many keys lets more rows through to the exact step
-behind it; it never holds back a row that it should not.
+A key sets one bit in each half of a single 64-bit word, so testing it takes one lookup. A filter is
+a table of pages of such words. It is sized to its keys, but never beyond ``max_words``, which makes
+it safe to broadcast. One that holds too many keys lets more rows through to the exact step behind
+it; it never holds back a row that it should not.
 """
 
+from __future__ import annotations
+
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -14,8 +16,9 @@ from pyspark.sql import functions as F
 from cashcycle.llm.corpus import unwrapped, wrapped
 from cashcycle.runtime import materialize
 
-# 32 MB of bits: about 2% false positives at 16 million keys, and 16% at 64 million.
-MAX_WORDS = 1 << 22
+# 128 MB. False positives are 0.2% at one key per word, 2% at four and 16% at sixteen.
+MAX_WORDS = 1 << 24
+_PAGE_WORDS = 64
 # Only counters that are hit take space, so the counting filter can afford to be sparse.
 _COUNTING_WORDS_PER_ROW = 4
 
@@ -24,43 +27,52 @@ _COUNTING_WORDS_PER_ROW = 4
 class BloomFilter:
     """A set of keys that may claim a key it does not hold, but never denies one that it does."""
 
-    words: DataFrame
+    pages: DataFrame
     n_words: int
 
     @classmethod
-    def of_keys(
-        cls, rows: DataFrame, key: Column | str, max_words: int = MAX_WORDS
-    ) -> "BloomFilter":
-        """The filter of the keys of ``rows``."""
-        return cls._of_cells(_cells(rows, key, max_words), max_words)
+    def of_keys(cls, rows: DataFrame, key: Column | str, max_words: int = MAX_WORDS) -> BloomFilter:
+        """The filter of the keys of ``rows``, which are scanned twice."""
+        n_words = min(rows.agg(F.approx_count_distinct(key)).first()[0] + 1, max_words)
+        return cls._of_cells(_cells(rows, key, n_words), n_words)
 
     @classmethod
     def of_repeated_keys(
         cls, rows: DataFrame, key: Column | str, max_words: int = MAX_WORDS
-    ) -> "BloomFilter":
+    ) -> BloomFilter:
         """The filter of the keys that occur more than once.
 
         All keys go into a counting Bloom filter that is sized to the input and stays spread over
         the cluster. Each task adds up its own counters first, so a hot key sends two numbers per
-        task. The counters that reach two are then folded into a filter of bounded size.
+        task. The counters that reach two are then folded in halves into a filter of bounded size.
         """
-        folds = 1 + _COUNTING_WORDS_PER_ROW * rows.count() // max_words
-        counters = _cells(rows, key, folds * max_words).groupBy("cell").count()
-        return cls._of_cells(counters.where(F.col("count") > 1), max_words)
+        n_words = 1 << (_COUNTING_WORDS_PER_ROW * rows.count()).bit_length()
+        counters = _cells(rows, key, n_words).groupBy("cell").count()
+        repeated = materialize(counters.where(F.col("count") > 1).select("cell"))
+        wanted = min(repeated.count() + 1, max_words)
+        while n_words > wanted:
+            n_words //= 2
+        return cls._of_cells(repeated, n_words)
 
     @classmethod
-    def _of_cells(cls, cells: DataFrame, n_words: int) -> "BloomFilter":
-        word = (F.shiftright("cell", 6) % n_words).alias("word")
-        words = cells.groupBy(word).agg(F.bit_or(F.expr("shiftleft(1L, cell % 64)")).alias("bits"))
-        return cls(materialize(words), n_words)
+    def _of_cells(cls, cells: DataFrame, n_words: int) -> BloomFilter:
+        bits = F.bit_or(F.expr("shiftleft(1L, cell % 64)")).alias("bits")
+        words = cells.groupBy((F.shiftright("cell", 6) % n_words).alias("word")).agg(bits)
+        filled = F.map_from_entries(F.collect_list(F.struct(F.col("word") % _PAGE_WORDS, "bits")))
+        in_order = F.transform(
+            F.sequence(F.lit(0), F.lit(_PAGE_WORDS - 1)), lambda at: F.zeroifnull(filled[at])
+        )
+        pages = words.groupBy(_page(F.col("word")).alias("page")).agg(in_order.alias("words"))
+        return cls(materialize(pages), n_words)
 
     def split(self, rows: DataFrame, key: Column | str) -> tuple[DataFrame, DataFrame]:
         """The rows whose key may be in the filter, and those whose key is not. Nothing shuffles."""
-        hashed = F.col("hash")
+        word = _word(F.col("hash"), self.n_words)
         probed = wrapped(rows, hash=F.xxhash64(key)).join(
-            F.broadcast(self.words), _word(hashed, self.n_words) == F.col("word"), "left"
+            F.broadcast(self.pages), _page(word) == F.col("page"), "left"
         )
-        low, high = (F.bit_get("bits", bit) for bit in _bits(hashed))
+        bits = F.col("words")[(word % _PAGE_WORDS).cast("int")]
+        low, high = (F.bit_get(bits, bit) for bit in _bits(F.col("hash")))
         found = (low + high).eqNullSafe(2)
         return unwrapped(probed.where(found)), unwrapped(probed.where(~found))
 
@@ -77,6 +89,10 @@ def _word(hashed: Column, n_words: int) -> Column:
     return F.shiftrightunsigned(hashed, 10) % n_words
 
 
+def _page(word: Column) -> Column:
+    return F.floor(word / _PAGE_WORDS)
+
+
 def _bits(hashed: Column) -> tuple[Column, Column]:
     low, high = hashed.bitwiseAND(31), 32 + F.shiftright(hashed, 5).bitwiseAND(31)
     return low.cast("int"), high.cast("int")

@@ -30,7 +30,3 @@ def prose(seed, n_sentences):
 
 def by_id(rows, key="doc_id"):
     return {row[key]: row for row in rows.collect()}
-
-
-def plan_of(rows):
-    return rows._jdf.queryExecution().executedPlan().toString()

@@ -12,8 +12,8 @@ from cashcycle.llm.exact_dedup import (
     find_exact_duplicates,
 )
 from cashcycle.sql import load_sql
-from tests.llm.support import PYTHON_STEP, documents, plan_of
-from tests.support import assert_same_records, frame, records, sql_records
+from tests.llm.support import PYTHON_STEP, documents
+from tests.support import assert_same_records, frame, plan_of, records, sql_records
 
 LONG = "word " * 300_000
 ODD_SCHEMA = "doc_id long, text string, digest int, hash int, row int, word int, `a.b` int"
@@ -71,7 +71,7 @@ def test_the_filter_finds_every_repeat_and_lets_unique_rows_pass_unshuffled(spar
     rows = spark.range(30_000).withColumn("key", key)
     repeats = BloomFilter.of_repeated_keys(rows, "key", max_words=1024)
     suspects, unique = repeats.split(rows, "key")
-    assert repeats.words.count() <= 1024
+    assert repeats.pages.select(F.explode("words")).count() <= 1024
     assert suspects.where("key <= 0").count() == 10_000
     assert unique.count() == 30_000 - suspects.count() > 19_800
     assert "Exchange hashpartitioning" not in plan_of(unique)
