@@ -116,8 +116,9 @@ def _bucket_stars(nodes: DataFrame) -> DataFrame:
     )
     hub, size = F.max_by("node", "typical").alias("hub"), F.count("*").alias("size")
     hubs = keys.groupBy("bucket").agg(hub, size).where(F.col("size") > 1)
+    # Spark takes both sides for as small as the halves they come from, and might broadcast them.
     return (
-        salted_lookup(keys, hubs, ["bucket"], ["node"], "inner")
+        salted_lookup(keys, hubs.hint("merge"), ["bucket"], ["node"], "inner")
         .where(F.col("node") != F.col("hub"))
         .select(F.col("node").alias("left"), F.col("hub").alias("right"))
         .distinct()
