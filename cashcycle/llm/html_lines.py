@@ -58,7 +58,11 @@ _OVERLONG_REFERENCE = re.compile(r"&#(?=\d{9})0*(\d{1,8})\d*")
 
 
 class Place(NamedTuple):
-    """Where text stands. Regions are numbered in page order, and 0 is the page itself."""
+    """Where text stands. Regions are numbered in page order, and 0 is the page itself.
+
+    ``depth`` counts the open blocks, and ``furniture_depth`` those up to the innermost one that is
+    named as furniture. ``look`` is what the container shares with others of its kind, if anything.
+    """
 
     block: str = "body"
     region: int = 0
@@ -68,14 +72,21 @@ class Place(NamedTuple):
     furniture: frozenset[str] = frozenset()
     is_link: bool = False
     is_unseen: bool = False
+    depth: int = 0
+    furniture_depth: int = 0
+    look: str = ""
 
 
 class Line(NamedTuple):
-    """A block's text, how much of it is link text, and the tags since the line before."""
+    """A block's text, how much of it is link text, and the tags since the line before.
+
+    ``shared_depth`` is the number of blocks that enclose both this line and the one before.
+    """
 
     text: str
     link_chars: int
     n_tags: int
+    shared_depth: int
     place: Place
 
 
@@ -99,7 +110,7 @@ class _LineParser(HTMLParser):
         self._n_open = Counter()
         self._parts: list[str] = []
         self._place = Place()
-        self._link_chars = self._n_tags = self._n_regions = 0
+        self._link_chars = self._n_tags = self._n_regions = self._shared_depth = 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in _BLOCKS and not self._open[-1][1].is_unseen:
@@ -139,17 +150,22 @@ class _LineParser(HTMLParser):
     def end_line(self) -> None:
         if self._parts:
             text = _WHITE_SPACE.sub(" ", "".join(self._parts)).strip()
-            self.lines.append(Line(text, self._link_chars, self._n_tags, self._place))
+            line = Line(text, self._link_chars, self._n_tags, self._shared_depth, self._place)
+            self.lines.append(line)
             self._parts, self._link_chars, self._n_tags = [], 0, 0
+            self._shared_depth = self._place.depth
 
     def _close(self, tag: str) -> None:
         closed = None
         while closed != tag:
             closed, _ = self._open.pop()
             self._n_open[closed] -= 1
+        self._shared_depth = min(self._shared_depth, self._open[-1][1].depth)
 
     def _place_inside(self, tag: str, attributes: dict[str, str | None]) -> Place:
-        block, region, container, article, main, furniture, is_link, is_unseen = self._open[-1][1]
+        outer = self._open[-1][1]
+        block, region, container, article, main, furniture, is_link, is_unseen, *_ = outer
+        depth, furniture_depth, look = outer.depth, outer.furniture_depth, outer.look
         named = frozenset() if tag in ("html", "body") else _furniture_names(tag, attributes)
         if tag in _BLOCKS:
             if block == "td":
@@ -157,8 +173,12 @@ class _LineParser(HTMLParser):
                 container = region
             self._n_regions += 1
             block, region, furniture = tag, self._n_regions, furniture | named
+            depth += 1
+            if named:
+                furniture_depth = depth
             if tag in _CONTAINERS and tag not in ("html", "body"):
                 container = region
+                look = attributes.get("class") or (tag if tag == "section" else "")
             if tag == "main" or attributes.get("role") == "main":
                 main, furniture = region, frozenset()
             if tag == "article":
@@ -169,7 +189,8 @@ class _LineParser(HTMLParser):
         is_unseen = is_unseen or "hidden" in attributes
         is_unseen = is_unseen or bool(_HIDING_STYLE.search(attributes.get("style") or ""))
         is_link = is_link or tag == "a" and "href" in attributes
-        return Place(block, region, container, article, main, furniture, is_link, is_unseen)
+        regions = region, container, article, main
+        return Place(block, *regions, furniture, is_link, is_unseen, depth, furniture_depth, look)
 
 
 def _furniture_names(tag: str, attributes: dict[str, str | None]) -> frozenset[str]:

@@ -3,7 +3,8 @@
 Content has much text per tag, and menus have little. Each line of a page gets its ratio, a Gaussian
 smooths the ratios along the page, and two-means clustering finds the threshold between the low and
 the high ones. The dense lines then select the regions that they stand in, so that an article keeps
-its headings and its short paragraphs too.
+its headings and its short paragraphs too. Dense regions outside the headline's element, such as a
+long notice, are left out.
 """
 
 from operator import attrgetter
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 
 from cashcycle.llm.blocks import map_texts
 from cashcycle.llm.corpus import read_corpus
+from cashcycle.llm.html_furniture import shared_depths, with_threads_named, without_wrappers
 from cashcycle.llm.html_lines import HEADINGS, Line, Place, page_lines
 
 SMOOTHING_LINES = 1.0
@@ -22,6 +24,8 @@ SMOOTHING_LINES = 1.0
 _MAX_LINK_SHARE = 0.8
 # How many lines above the first dense one a headline may stand, in a region of its own.
 _HEADLINE_LEAD = 3
+# An article's head may hold this many dense lines, and leave the body to another element.
+_LEAD_LINES = 2
 
 
 def main_text(html: Column | str, sigma: float = SMOOTHING_LINES) -> Column:
@@ -51,6 +55,7 @@ def extract_pages(pages: DataFrame, sigma: float = SMOOTHING_LINES) -> DataFrame
 
 def content_lines(lines: list[Line], sigma: float = SMOOTHING_LINES) -> list[Line]:
     """The lines of the regions that hold dense text. Equally dense regions all stay."""
+    lines = with_threads_named(without_wrappers(lines))
     ratios = np.array([_ratio(line) for line in lines])
     if not ratios.any():
         return []
@@ -67,7 +72,8 @@ def content_lines(lines: list[Line], sigma: float = SMOOTHING_LINES) -> list[Lin
         if chosen:
             return [line for line in candidates.values() if declared(line.place) in chosen]
 
-    containers = {place.container for place in seeds}
+    dense = _near_headline(lines, ratios, dense)
+    containers = {lines[index].place.container for index in dense}
 
     def belongs(index: int, place: Place) -> bool:
         lead = _HEADLINE_LEAD if place.block == "h1" else 0
@@ -93,6 +99,25 @@ def two_means_threshold(values: np.ndarray) -> float:
     return threshold
 
 
+def _near_headline(lines: list[Line], ratios: np.ndarray, dense: np.ndarray) -> np.ndarray:
+    """The dense lines of the smallest element with the headline and a body, and of its look-alikes.
+
+    A body has more dense lines than a lead, or has several and most of the dense text. All stay if
+    the page has no headline, or more than one.
+    """
+    headlines = [index for index in np.flatnonzero(ratios) if lines[index].place.block == "h1"]
+    prose = np.setdiff1d(dense, headlines)
+    if len(headlines) != 1 or len(prose) <= _LEAD_LINES:
+        return dense
+    shared = shared_depths(lines, headlines[0])
+    nearest_first = prose[np.argsort(-shared[prose], kind="stable")]
+    chars = np.cumsum([len(lines[index].text) for index in nearest_first])
+    n_body = _LEAD_LINES if 2 * chars[_LEAD_LINES - 1] > chars[-1] else _LEAD_LINES + 1
+    is_inside = shared[dense] >= shared[nearest_first[n_body - 1]]
+    looks = {lines[index].place.look for index in dense[is_inside]} - {""}
+    return dense[is_inside | [lines[index].place.look in looks for index in dense]]
+
+
 def _ratio(line: Line) -> float:
     """Characters per tag. Link text and what the page itself calls furniture count for nothing."""
     if not _may_be_content(line):
@@ -104,7 +129,8 @@ def _may_be_content(line: Line) -> bool:
     place = line.place
     if place.furniture:
         # An article's own header holds its headline.
-        return place.furniture == {"header"} and place.block in HEADINGS and place.article > 0
+        is_declared = bool(place.article or place.main)
+        return place.furniture == {"header"} and place.block in HEADINGS and is_declared
     is_prose = place.block == "p" or place.block in HEADINGS
     return is_prose or line.link_chars <= _MAX_LINK_SHARE * len(line.text)
 

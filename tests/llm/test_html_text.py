@@ -1,6 +1,7 @@
 """The main text of pages. All pages here are made up."""
 
 import html
+import random
 import re
 
 import numpy as np
@@ -40,6 +41,24 @@ LAYOUTS = {
     "page in a form": f"<form>{LINKS}<article>{STORY}</article><button>Send</button></form>",
     "layout table": f"<table><tr><td>{LINKS}Our partners<td>{STORY}<tr><td>Imprint</table>",
     "unclosed": f"<title>Site</title><nav>{LINKS}</nav><article>" + STORY.replace("</p>", "<b>"),
+    "page in a form without an article": f"""<form><div id="header"><h1>Site</h1></div>
+        <div>{STORY}</div><div id="footer">{SECOND}</div></form>""",
+    "wrapper named after its sidebar": f"""<div class="content-sidebar-wrap"><div>{STORY}</div>
+        <div class="sidebar"><p>{SECOND}</p></div></div><div>Imprint</div>""",
+    "wrapped article with a header": '<div class="sidebar-right"><article>'
+    + STORY.replace("<h1>A title</h1>", "<header><h1>A title</h1><p>By someone</p></header>"),
+    "main with a header": "<main>"
+    + STORY.replace("<h1>A title</h1>", "<header><h1>A title</h1></header>"),
+    "long furniture without names": f"""<div class="a"><p>{SECOND}</p></div>{LINKS}
+        <div><div class="b">{STORY}</div><div class="c"><p>{SECOND}</p></div></div>""",
+    "comments without names": f"""<article>{STORY}
+        <div><h3>2 Comments</h3><div><h4>Ann</h4><p>{OTHER}</p></div><p>{OTHER}</p></div>""",
+    "lead apart from the body": "<div><div>"
+    + STORY.replace("<p>Short.", "</div><div><p>Short.")
+    + f"</div></div>{LINKS}<div>Imprint</div>",
+    "parts of one class": '<div class="text">'
+    + STORY.replace("<h2>", f'</div><div>{LINKS}</div><div class="text"><h2>'),
+    "sections": "<section>" + STORY.replace("<h2>", "</section><section><h2>"),
 }
 
 
@@ -52,6 +71,27 @@ def test_the_article_is_found_whole_and_alone(layout):
     assert blocks(LAYOUTS[layout]) == STORY_BLOCKS
 
 
+def test_a_long_thread_does_not_outweigh_the_article_above_it():
+    thread = f"<div><p>{OTHER}</p></div>" * 20
+    page = f"<div><h1>A title</h1>{f'<p>{OTHER}</p>' * 3}</div><div>{thread}</div>"
+    assert blocks(page) == ["A title", OTHER, OTHER, OTHER]
+
+
+def test_a_long_headline_and_lead_do_not_displace_the_body():
+    page = f"<div><h1>{FIRST}</h1><p>{FIRST}</p></div><div>{f'<p>{OTHER}</p>' * 2}</div>"
+    assert blocks(page) == [FIRST, FIRST, OTHER, OTHER]
+
+
+def test_a_chapter_about_comments_stays():
+    page = "<article>" + STORY.replace("More", "Comments")
+    assert blocks(page) == [block.replace("More", "Comments") for block in STORY_BLOCKS]
+
+
+def test_a_site_name_does_not_turn_furniture_into_content():
+    assert blocks(f'<div id="masthead"><h1>Site</h1><p>{FIRST}</p></div>') == []
+    assert blocks(f"<aside><h1>About us</h1><p>{OTHER}</p></aside><p>{SECOND}") == [SECOND]
+
+
 def test_text_within_a_block_is_decoded_and_collapsed():
     page = """<article><header><h1> Fish &amp;\n chips </h1></header>
         <p>un<b>bro</b>ken <a href="/x">link</a><br>&lt;p&gt; &#233;&#x41;<!-- no --> &amp;lt;
@@ -60,6 +100,16 @@ def test_text_within_a_block_is_decoded_and_collapsed():
     assert blocks(page) == expected
 
 
+def test_any_jumble_of_tags_gives_some_of_its_blocks_in_order():
+    tags = "div p h1 h2 li td form article main header section a b script".split()
+    pieces = [f"<{slash}{tag}>" for tag in tags for slash in ("", "/")]
+    pieces += ['<div class="sidebar">', "Comments", "x", FIRST, OTHER]
+    for seed in range(2_000):
+        page = "".join(random.Random(seed).choices(pieces, k=40))
+        visible = iter(line.text for line in page_lines(page))
+        assert all(block in visible for block in blocks(page))
+
+
 def test_smoothing_and_clustering():
     assert gaussian_smooth(np.full(5, 7.0), 1.0) == pytest.approx(7)
     spike = gaussian_smooth(np.eye(15)[7], 1.0)
