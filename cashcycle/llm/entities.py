@@ -7,7 +7,7 @@ a person, each of those names is a mention wherever else it stands in that text.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from cashcycle.llm.names import GIVEN_NAMES, TITLES
+from cashcycle.llm.names import GENDERED_TITLES, GIVEN_NAMES, TITLES
 
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 _HEXTET = "[0-9A-Fa-f]{1,4}"
@@ -50,12 +50,31 @@ _PERSON = (
 )
 
 
-def person_names(text: Column) -> Column:
-    """The distinct given names and surnames of the persons that the text introduces."""
-    persons = F.array_join(F.regexp_extract_all(text, F.lit(_PERSON), 0), " ")
+def persons_in(text: Column) -> Column:
+    """The distinct ways in which the text introduces persons, titles included, with commas."""
+    return F.array_join(F.array_distinct(F.regexp_extract_all(text, F.lit(_PERSON), 0)), ",")
+
+
+def person_names(persons: Column) -> Column:
+    """The distinct given names and surnames of the :func:`persons_in` a text."""
     return F.array_except(F.regexp_extract_all(persons, F.lit(_NAME), 0), F.lit(TITLES))
 
 
+def titled_names(persons: Column) -> Column:
+    """By gender, the names that stand between a title of that gender and a surname."""
+    entries = []
+    for gender, titles in GENDERED_TITLES.items():
+        pattern = rf"(?:{'|'.join(titles)})\.? (?:{_TITLE})*+({_NAME}) "
+        entries += [F.lit(gender), F.array_distinct(F.regexp_extract_all(persons, F.lit(pattern)))]
+    return F.create_map(*entries)
+
+
+def gender_of(mention: Column, titled: Column) -> Column:
+    """The gender that a text's :func:`titled_names` give a mention; 0 if none or both."""
+    votes = [F.array_contains(titled[gender], mention) for gender in GENDERED_TITLES]
+    return sum(gender * vote.cast("int") for gender, vote in zip(GENDERED_TITLES, votes))
+
+
 def mention_pattern(names: Column) -> Column:
     """The pattern of all mentions in a text that has these :func:`person_names`."""
     # In descending order a double name comes before its first half.
@@ -65,11 +84,11 @@ def mention_pattern(names: Column) -> Column:
 
 
 def kind_of(mention: Column) -> Column:
-    """A key of ``PATTERNS``, ``given_name`` or ``surname``."""
+    """A key of ``PATTERNS``, ``given_name`` for a listed one, or ``other_name``."""
     matches = [F.when(mention.rlike(f"^(?:{shape})$"), kind) for kind, shape in PATTERNS.items()]
     given = F.when(F.lower(mention).isin(GIVEN_NAMES), "given_name")
-    surname = F.when(mention.rlike(r"^\p{Lu}[\p{L}'’-]+$"), "surname")
-    return F.coalesce(*matches, given, surname, F.lit("secret"))
+    other = F.when(mention.rlike(r"^\p{Lu}[\p{L}'’-]+$"), "other_name")
+    return F.coalesce(*matches, given, other, F.lit("secret"))
 
 
 def value_of(mention: Column, kind: Column) -> Column:

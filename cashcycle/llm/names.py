@@ -1,11 +1,17 @@
-"""Given names by script and gender, and the letters and endings that surnames are made up from."""
+"""Given names by script and gender, and the letters and endings that names are made up from."""
 
 from dataclasses import dataclass
 
+# Opposite votes, so that their mean tells how a name is mostly used.
+FEMALE, MALE = 1, -1
+
 
 @dataclass(frozen=True)
 class Script:
-    """A writing system. ``endings`` maps a pattern of gendered surname endings to stand-ins."""
+    """A writing system. ``endings`` maps a pattern of gendered surname endings to stand-ins.
+
+    ``given_endings`` has those of made-up given names, by gender.
+    """
 
     name: str
     female: str
@@ -13,6 +19,7 @@ class Script:
     vowels: str
     consonants: str
     endings: dict[str, str]
+    given_endings: dict[int, str]
 
 
 SCRIPTS = (
@@ -29,6 +36,7 @@ SCRIPTS = (
         vowels="aeiou",
         consonants="bcdfghjklmnprstvwz",
         endings={"ska$": "ska", "ski$": "ski", "ov[aá]$": "ova", "": "son ley ton man ez ier ini"},
+        given_endings={FEMALE: "ella etta ina", MALE: "aldo bert ius"},
     ),
     Script(
         name="Cyrillic",
@@ -37,6 +45,7 @@ SCRIPTS = (
         vowels="аеиоу",
         consonants="бвгдзклмнпрстш",
         endings={"[ая]$": "ова ина ская", "": "ов ин ский"},
+        given_endings={FEMALE: "иана елла", MALE: "ислав имир"},
     ),
     Script(
         name="Greek",
@@ -45,8 +54,13 @@ SCRIPTS = (
         vowels="αειο",
         consonants="βγδζκλμνπρτφ",
         endings={"[σς]$": "όπουλος άκης ίδης", "": "οπούλου άκη ίδου"},
+        given_endings={FEMALE: "ούλα ίνα", MALE: "ίνος έας"},
     ),
 )
 GIVEN_NAME_POOLS = [names.split() for script in SCRIPTS for names in (script.female, script.male)]
 GIVEN_NAMES = [name for pool in GIVEN_NAME_POOLS for name in pool]
-TITLES = "Mr Mrs Ms Miss Dr Prof Herr Frau Mme Mlle Madame Monsieur Sr Sra Señor Señora".split()
+GENDERED_TITLES = {
+    FEMALE: "Mrs Ms Miss Frau Mme Mlle Madame Sra Señora".split(),
+    MALE: "Mr Herr Monsieur Sr Señor".split(),
+}
+TITLES = [*GENDERED_TITLES[FEMALE], *GENDERED_TITLES[MALE], "Dr", "Prof"]

@@ -1,7 +1,7 @@
 """Replace personal data and secrets by keyed surrogates of the same type.
 
 Across the whole corpus, all mentions of one entity get the same surrogate, however they are spaced
-or capitalised, and different entities get different ones. Given names are permuted among
+or capitalised, and different entities get different ones. Listed given names are permuted among
 themselves; any other surrogate is never an entity that the corpus really holds.
 
 Only mentions and the documents that have some are shuffled. Whoever has the key can test guesses
@@ -16,7 +16,15 @@ from pyspark.sql import functions as F
 
 from cashcycle.llm.bloom import BloomFilter
 from cashcycle.llm.corpus import read_corpus, unwrapped, wrapped
-from cashcycle.llm.entities import kind_of, mention_pattern, person_names, value_of
+from cashcycle.llm.entities import (
+    gender_of,
+    kind_of,
+    mention_pattern,
+    person_names,
+    persons_in,
+    titled_names,
+    value_of,
+)
 from cashcycle.llm.surrogates import draw, draw_seed, written_like
 from cashcycle.operators.joins import salted_lookup
 from cashcycle.runtime import materialize
@@ -63,14 +71,18 @@ def replace_personal_data(documents: DataFrame, key: str) -> DataFrame:
 def find_mentions(documents: DataFrame) -> DataFrame:
     """Each ``mention`` with its ``document``, its ``position`` there, ``kind`` and ``value``.
 
-    A document's first mention also carries the ``names`` of the persons that it introduces.
+    A given name that the document puts after a title such as Mrs has that ``gender``. A document's
+    first mention also carries the ``names`` of the persons that it introduces.
     """
+    persons = F.col("persons")
     named = documents.select(
-        _document_key().alias("document"), "text", person_names(F.col("text")).alias("names")
-    )
-    found = F.regexp_extract_all("text", mention_pattern(F.col("names")), 0)
+        _document_key().alias("document"), "text", persons_in(F.col("text")).alias("persons")
+    ).withColumns({"names": person_names(persons), "titled": titled_names(persons)})
+    found = F.posexplode(F.regexp_extract_all("text", mention_pattern(F.col("names")), 0))
     return (
-        named.select("document", "names", F.posexplode(found).alias("position", "mention"))
+        named.select("document", "names", "titled", found.alias("position", "mention"))
+        .withColumn("gender", gender_of(F.col("mention"), F.col("titled")))
+        .drop("titled")
         .withColumn("names", F.when(F.col("position") == 0, F.col("names")))
         .withColumn("kind", kind_of(F.col("mention")))
         .withColumn("value", value_of(F.col("mention"), F.col("kind")))
@@ -82,15 +94,17 @@ def assign_surrogates(mentions: DataFrame, key: str) -> DataFrame:
 
     Every entity draws one. A draw that is a real value or already taken is void, and of entities
     that draw the same the smallest value wins; the others draw again. A format with too few free
-    values to go round is an error, as the alternative is to merge entities silently.
+    values to go round is an error, as the alternative is to merge entities silently. Names,
+    addresses and secrets grow longer instead. A name has the ``gender`` of most of its mentions.
     """
     kind, value, attempt = F.col("kind"), F.col("value"), F.col("attempt")
-    waiting = materialize(mentions.select(kind, value, F.lit(0).alias("attempt")).distinct())
+    entities = mentions.groupBy(kind, value).agg(F.round(F.avg("gender")).alias("gender"))
+    waiting = materialize(entities.withColumn("attempt", F.lit(0)))
     real = waiting.where(kind != "given_name").select(kind, value, value.alias("surrogate"))
     assigned = []
     for _ in range(MAX_ATTEMPTS):
         seeded = waiting.withColumn("seed", draw_seed(key, kind, value, attempt))
-        drawn = draw(key, kind, value, F.col("seed"), attempt).alias("surrogate")
+        drawn = draw(key, kind, value, F.col("gender"), F.col("seed"), attempt).alias("surrogate")
         claims = materialize(seeded.select(kind, value, drawn))
         taken = reduce(DataFrame.unionByName, assigned, real)
         winners = claims.groupBy("kind", "surrogate").agg(F.min("value").alias("value"))

@@ -14,7 +14,7 @@ _DIGITS = [string.digits]
 _HEX = [string.digits, "abcdef"]
 _ALPHANUMERIC = [*_HEX, string.ascii_lowercase]
 _PRONOUNCEABLE = [string.digits, *[each for s in SCRIPTS for each in (s.vowels, s.consonants)]]
-# Names and addresses get longer after this many collisions, so they cannot run out.
+# Names, addresses and secrets get longer after this many collisions, so they cannot run out.
 _ATTEMPTS_PER_LENGTH = 3
 
 
@@ -25,13 +25,18 @@ def draw_seed(key: str, kind: Column, value: Column, attempt: Column) -> Column:
     return F.sha2(F.concat(F.lit(outer), once), 256)
 
 
-def draw(key: str, kind: Column, value: Column, seed: Column, attempt: Column) -> Column:
+def draw(
+    key: str, kind: Column, value: Column, gender: Column, seed: Column, attempt: Column
+) -> Column:
     """A stand-in for the value, in lower case and without formatting as the value is.
 
     A phone number keeps its country, a card its first digit, an IBAN its country and a key its
     vendor prefix; cards and IBANs get valid check digits. An address moves under ``example.com``,
-    where nobody receives mail. A name keeps its script and gender.
+    where nobody receives mail. A name keeps its script and gender. An unlisted name counts as a
+    given name if it has a ``gender``, and otherwise as a surname.
     """
+    secret = F.concat(value, _extra_digits(attempt))
+    made_up_names = [_made_up_name(script, value, gender, seed, attempt) for script in SCRIPTS]
     by_kind = {
         "email": _email(value, seed, attempt),
         "ipv4": _ipv4(seed),
@@ -40,9 +45,9 @@ def draw(key: str, kind: Column, value: Column, seed: Column, attempt: Column) -
         "card": _with_luhn_digit(_redraw_after("^.", _without_last(value), seed, _DIGITS)),
         "phone": _redraw_after("^(?:[17]|..)", value, seed, _DIGITS),
         "iban": _iban(F.left(value, F.lit(2)), _redraw(_from(value, 5), seed, _ALPHANUMERIC)),
-        "secret": _redraw_after(f"(?i)^(?:{SECRET_PREFIX})", value, seed, _ALPHANUMERIC),
+        "secret": _redraw_after(f"(?i)^(?:{SECRET_PREFIX})", secret, seed, _ALPHANUMERIC),
         "given_name": _other_given_name(key, value),
-        "surname": _by_script(value, [_surname(s, value, seed, attempt) for s in SCRIPTS]),
+        "other_name": _by_script(value, made_up_names),
     }
     return F.coalesce(*[F.when(kind == name, drawn) for name, drawn in by_kind.items()])
 
@@ -101,10 +106,13 @@ def _redraw_after(kept: str, value: Column, seed: Column, alphabets: Sequence[st
     return F.concat(F.regexp_extract(value, kept, 0), rest)
 
 
+def _extra_digits(attempt: Column) -> Column:
+    return F.repeat(F.lit("0"), (attempt / _ATTEMPTS_PER_LENGTH).cast("int"))
+
+
 def _email(value: Column, seed: Column, attempt: Column) -> Column:
-    extra_digits = F.repeat(F.lit("0"), (attempt / _ATTEMPTS_PER_LENGTH).cast("int"))
     user, host = F.substring_index(value, "@", 1), F.regexp_extract(value, "@[^.]*", 0)
-    redrawn = _redraw(F.concat(user, extra_digits, host), seed, _PRONOUNCEABLE)
+    redrawn = _redraw(F.concat(user, _extra_digits(attempt), host), seed, _PRONOUNCEABLE)
     return F.concat(redrawn, F.lit(".example.com"))
 
 
@@ -141,17 +149,18 @@ def _other_given_name(key: str, name: Column) -> Column:
     return F.map_from_arrays(*as_arrays)[name]
 
 
-def _surname(script: Script, value: Column, seed: Column, attempt: Column) -> Column:
+def _made_up_name(
+    script: Script, value: Column, gender: Column, seed: Column, attempt: Column
+) -> Column:
     def letter(index: Column) -> Column:
         vowel, consonant = (_pick(kind, seed, index) for kind in (script.vowels, script.consonants))
         return F.when(index % 2 == 0, vowel).otherwise(consonant)
 
     n_letters = 5 + 2 * (attempt / _ATTEMPTS_PER_LENGTH).cast("int")
     stem = F.array_join(F.transform(F.sequence(F.lit(1), n_letters), letter), "")
-    endings = [
-        F.when(value.rlike(pattern), _pick(options.split(), seed, "ending"))
-        for pattern, options in script.endings.items()
-    ]
+    cases = [(gender == own, options) for own, options in script.given_endings.items()]
+    cases += [(value.rlike(pattern), options) for pattern, options in script.endings.items()]
+    endings = [F.when(fits, _pick(options.split(), seed, "ending")) for fits, options in cases]
     return F.concat(stem, F.coalesce(*endings))
 
 
