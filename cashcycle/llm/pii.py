@@ -101,11 +101,11 @@ def assign_surrogates(mentions: DataFrame, key: str) -> DataFrame:
     entities = mentions.groupBy(kind, value).agg(F.round(F.avg("gender")).alias("gender"))
     waiting = materialize(entities.withColumn("attempt", F.lit(0)))
     real = waiting.where(kind != "given_name").select(kind, value, value.alias("surrogate"))
+    seed = draw_seed(key, kind, value, attempt)
+    drawn = draw(key, kind, value, F.col("gender"), F.col("seed"), attempt).alias("surrogate")
     assigned = []
     for _ in range(MAX_ATTEMPTS):
-        seeded = waiting.withColumn("seed", draw_seed(key, kind, value, attempt))
-        drawn = draw(key, kind, value, F.col("gender"), F.col("seed"), attempt).alias("surrogate")
-        claims = materialize(seeded.select(kind, value, drawn))
+        claims = materialize(waiting.withColumn("seed", seed).select(kind, value, drawn))
         taken = reduce(DataFrame.unionByName, assigned, real)
         winners = claims.groupBy("kind", "surrogate").agg(F.min("value").alias("value"))
         assigned.append(materialize(winners.join(taken, ["kind", "surrogate"], "left_anti")))
