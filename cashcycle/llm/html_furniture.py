@@ -4,9 +4,8 @@ import re
 
 import numpy as np
 
-from cashcycle.llm.html_lines import HEADINGS, Line
+from cashcycle.llm.html_lines import SUBHEADINGS, Line
 
-_SUBHEADINGS = HEADINGS - {"h1"}
 # Furniture of these names often has an h1 of its own, and never wraps the article.
 _NEVER_WRAPPERS = frozenset("aside banner dialog header masthead modal popup topbar widget".split())
 # How a thread of reader comments is headed in English, German, French and Spanish.
@@ -64,7 +63,7 @@ def with_threads_named(lines: list[Line]) -> list[Line]:
 
 def _opens_thread(line: Line) -> bool:
     place = line.place
-    if place.block not in _SUBHEADINGS or place.container in (place.article, place.main):
+    if place.block not in SUBHEADINGS or place.container in (place.article, place.main):
         return False
     return line.shared_depth < place.depth - 1 and bool(_THREAD_HEADING.fullmatch(line.text))
 

@@ -10,6 +10,7 @@ from html.parser import HTMLParser
 from typing import NamedTuple
 
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+SUBHEADINGS = HEADINGS - {"h1"}
 # Elements that hold the running text of a region, and those that lay regions out.
 _TEXT_BLOCKS = HEADINGS | frozenset(
     """address blockquote caption dd details dl dt figcaption figure hgroup hr legend li ol p pre
@@ -166,7 +167,9 @@ class _LineParser(HTMLParser):
         outer = self._open[-1][1]
         block, region, container, article, main, furniture, is_link, is_unseen, *_ = outer
         depth, furniture_depth, look = outer.depth, outer.furniture_depth, outer.look
-        named = frozenset() if tag in ("html", "body") else _furniture_names(tag, attributes)
+        named = _furniture_names(tag, attributes)
+        if named:
+            named -= self._harmless_names(tag, outer)
         if tag in _BLOCKS:
             if block == "td":
                 # A cell that holds blocks is there for the layout.
@@ -192,6 +195,15 @@ class _LineParser(HTMLParser):
         regions = region, container, article, main
         return Place(block, *regions, furniture, is_link, is_unseen, depth, furniture_depth, look)
 
+    def _harmless_names(self, tag: str, outer: Place) -> frozenset[str]:
+        """The words that mean no furniture here: code has comments, and a table has a header."""
+        is_in_code = tag not in _BLOCKS and (self._n_open["pre"] or self._n_open["code"])
+        if is_in_code or tag in ("html", "body"):
+            return _FURNITURE_WORDS | _FURNITURE_ROLES
+        heads_table = tag in ("thead", "tr", "th") and (outer.article or outer.main)
+        heads_section = SUBHEADINGS & {tag, outer.block}
+        return frozenset({"header"} if heads_table or heads_section else ())
+
 
 def _furniture_names(tag: str, attributes: dict[str, str | None]) -> frozenset[str]:
     found = _FURNITURE_TAGS & {tag} | _FURNITURE_ROLES & {attributes.get("role")}

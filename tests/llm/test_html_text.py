@@ -87,6 +87,14 @@ def test_a_chapter_about_comments_stays():
     assert blocks(page) == [block.replace("More", "Comments") for block in STORY_BLOCKS]
 
 
+def test_parts_of_an_article_stay_though_their_class_sounds_like_furniture():
+    page = """<article><h2><a class="header" href="#use">Use</a></h2>
+        <pre>run() <span class="hljs-comment"># once</span></pre>
+        <table><tr class="header"><th>Size<tr><td>3</table><span class="share">Share</span>"""
+    assert blocks(page) == ["Use", "run() # once", "Size", "3"]
+    assert blocks("<div>" + STORY.replace("<h2>", '<h2 class="section-header">')) == STORY_BLOCKS
+
+
 def test_a_site_name_does_not_turn_furniture_into_content():
     assert blocks(f'<div id="masthead"><h1>Site</h1><p>{FIRST}</p></div>') == []
     assert blocks(f"<aside><h1>About us</h1><p>{OTHER}</p></aside><p>{SECOND}") == [SECOND]
