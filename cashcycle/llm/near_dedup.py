@@ -52,8 +52,9 @@ def find_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
 
     ``component_id`` is the smallest id that a chain of links reaches, and that document is kept. A
     text that is null or has no words is linked with nothing. So is a row without ``doc_id``, which
-    is kept with a null component. Repeated rows get the same answer. Other columns are ignored, and
-    an empty table gives an empty result.
+    is kept with a null component. Repeated rows get the same answer. Rows that share an id but not
+    their text are each answered, and their groups may merge through that id. Other columns are
+    ignored, and an empty table gives an empty result.
     """
     width = similarity.shingle_words
     sketched = sketch("text", width, similarity.n_halves, similarity.hashes_per_half)
@@ -83,7 +84,8 @@ def find_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
 def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """The rows that :func:`find_near_duplicates` keeps, with all their columns as they were.
 
-    Only rows that a Bloom filter of the dropped ids lets through are shuffled.
+    An id names one document, so all its rows go if any of them is not kept. Only rows that a Bloom
+    filter of the dropped ids lets through are shuffled.
     """
     found = find_near_duplicates(documents, similarity)
     dropped = materialize(found.where(~F.col("kept")).select("doc_id"))

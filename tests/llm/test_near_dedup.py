@@ -91,6 +91,13 @@ def test_odd_rows(spark, nothing_is_small):
     assert sorted(map(tuple, drop_near_duplicates(rows).collect()), key=str) == given[:3]
 
 
+def test_rows_that_share_an_id_stay_or_go_together(spark):
+    first, second, third = (" ".join(words(seed, 50)) for seed in range(3))
+    given = [(1, first), (1, second), (2, first + " x"), (2, third), (3, second + " x")]
+    kept = drop_near_duplicates(frame(spark, "doc_id long, text string", given))
+    assert sorted(map(tuple, kept.collect())) == sorted(given[:2])
+
+
 def test_an_empty_table_stays_empty(spark):
     assert drop_near_duplicates(documents(spark, [])).isEmpty()
 
