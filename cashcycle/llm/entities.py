@@ -29,15 +29,15 @@ PATTERNS = {
     ),
     "iban": r"[A-Z]{2}\d\d ?[A-Z\d]{4}(?: ?\d{4}){2,6}(?: ?\d{1,3})?",
     "secret": (
-        r"(?=\d{0,255}+[A-Fa-f])(?=[A-Fa-f]{0,255}+\d)[0-9A-Fa-f]{32,256}+"
-        rf"|(?:{SECRET_PREFIX})(?=[A-Za-z_-]{{0,255}}+\d|[A-Z]{{16}}\b)[\w-]{{16,256}}+"
+        r"(?=\d*+[A-Fa-f])(?=[A-Fa-f]*+\d)[0-9A-Fa-f]{32,}+"
+        rf"|(?:{SECRET_PREFIX})(?=[A-Za-z_-]*+\d|[A-Z]{{16}}\b)[\w-]{{16,}}+"
     ),
 }
 # Whatever is assigned to one of these words is a secret. After a colon in prose it needs a digit.
 _CREDENTIAL = "(?i:password|passwd|pwd|secret|token|api[_-]?key|access[_-]?key)"
 _ASSIGNED = (
-    rf"""(?<=[=:] ?["']?)(?<={_CREDENTIAL}["']? ?[=:] ?["']?)(?:(?<!: )|(?=\S{{0,255}}\d))"""
-    r"""[^\s"'<>]{5,1023}[A-Za-z\d]"""
+    rf"""(?<=[=:] ?["']?)(?<={_CREDENTIAL}["']? ?[=:] ?["']?)(?:(?<!: )|(?=[^\s\d]*+\d))"""
+    r"""[^\s"'<>]{5,}[A-Za-z\d]"""
 )
 _STRUCTURED = rf"(?<![A-Za-z\d])(?:{'|'.join([_ASSIGNED, *PATTERNS.values()])})(?![A-Za-z\d])"
 

@@ -176,8 +176,8 @@ def _poured_into(mention: Column, characters: Column) -> Column:
 
 
 def _with_capitals_of(mention: Column, text: Column) -> Column:
-    def change(character: Column, index: Column) -> Column:
-        is_capital = F.substr(mention, index + 1, F.lit(1)).rlike(r"\p{Lu}")
-        return F.when(is_capital, F.upper(character)).otherwise(character)
+    def change(character: Column, model: Column) -> Column:
+        return F.when(model.rlike(r"\p{Lu}"), F.upper(character)).otherwise(character)
 
-    return _per_character(text, change)
+    # Looking each character up by position would take quadratic time on a long secret.
+    return F.array_join(F.zip_with(F.split(text, ""), F.split(mention, ""), change), "")
