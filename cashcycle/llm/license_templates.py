@@ -1,5 +1,8 @@
 """The wording by which common licences are recognised, by SPDX identifier."""
 
+import re
+from importlib.resources import files
+
 PROPRIETARY = "LicenseRef-Proprietary"
 
 # The names that one-line notices give a licence.
@@ -36,7 +39,7 @@ _NAMES |= {
 }
 _NOTICES = ("{}", "Licensed under {}.", "Released under {}.", "This work is licensed under {}.")
 
-# Standard file headers, and the whole text of the short licences.
+# Standard file headers, and the whole text of the MIT, ISC and BSD licences.
 _GNU_HEADER = """This program is free software: you can redistribute it and/or modify it under the
 terms of the {name} as published by the Free Software Foundation, either version {version} of the
 License, or (at your option) any later version. This program is distributed in the hope that it will
@@ -77,7 +80,10 @@ _TEXTS = {
         or without fee is hereby granted, provided that the above copyright notice and this
         permission notice appear in all copies. THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR
         DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS SOFTWARE INCLUDING ALL IMPLIED WARRANTIES OF
-        MERCHANTABILITY AND FITNESS.""",
+        MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL THE AUTHOR BE LIABLE FOR ANY SPECIAL, DIRECT,
+        INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE,
+        DATA OR PROFITS, WHETHER IN AN ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION,
+        ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF THIS SOFTWARE.""",
     "BSD-2-Clause": _BSD.format(""),
     "BSD-3-Clause": _BSD.format(_BSD_THIRD_CLAUSE),
     "Apache-2.0": """Licensed under the Apache License, Version 2.0 (the "License"); you may not use
@@ -98,6 +104,64 @@ _TEXTS = {
     PROPRIETARY: "All rights reserved.",
 }
 
+# Whole licences as they are distributed.
+LICENSE_TEXTS = {
+    file.name.removesuffix(".txt"): file.read_text(encoding="utf-8")
+    for file in sorted((files(__package__) / "license_texts").iterdir(), key=lambda file: file.name)
+}
+
+# The other licences share nearly all their text with one of those. Their templates are that text
+# with their own name and clauses: close enough to tell relatives apart, but not the legal text.
+_AFFERO_SECTION = """13. Remote Network Interaction; Use with the GNU General Public License.
+Notwithstanding any other provision of this License, if you modify the Program, your modified
+version must prominently offer all users interacting with it remotely through a computer network (if
+your version supports such interaction) an opportunity to receive the Corresponding Source of your
+version by providing access to the Corresponding Source from a network server at no charge, through
+some standard or customary means of facilitating copying of software."""
+_AFFERO_PURPOSE = """The GNU Affero General Public License is designed specifically to ensure that,
+in such cases, the modified source code becomes available to the community. It requires the operator
+of a network server to provide the source code of the modified version running there to the users of
+that server. """
+_CC_CLAUSES = {
+    "NC": """NonCommercial means not primarily intended for or directed towards commercial advantage
+        or monetary compensation. For purposes of this Public License, the exchange of the Licensed
+        Material for other material subject to Copyright and Similar Rights by digital file-sharing
+        or similar means is NonCommercial provided there is no payment of monetary compensation in
+        connection with the exchange. Reproduce and Share the Licensed Material, in whole or in
+        part, for NonCommercial purposes only.""",
+    "ND": """Produce and reproduce, but not Share, Adapted Material. For the avoidance of doubt, You
+        do not have permission under this Public License to Share Adapted Material.""",
+}
+_CC_FREE_ADAPTATION = """If You Share Adapted Material You produce, the Adapter's License You apply
+must not prevent recipients of the Adapted Material from complying with this Public License."""
+_SHARE_ALIKE_CLAUSES = (
+    r"c\. BY-SA Compatible.*?(?=d\. Copyright)|g\. License Elements.*?(?=h\. Licensed)"
+    r"|b\. Additional offer.*?(?=c\. No downstream)|b\. ShareAlike\..*?(?=Section 4)"
+    r"|including for purposes of Section 3\(b\)"
+)
+
+
+def _affero_text() -> str:
+    text = " ".join(LICENSE_TEXTS["GPL-3.0"].split())
+    text = re.sub("(?i)GNU (?=General)", "GNU Affero ", text)
+    text = re.sub("To protect your rights.*?(?=The precise terms)", _AFFERO_PURPOSE, text)
+    text = text.replace("13. Use with the GNU Affero General Public License.", _AFFERO_SECTION)
+    return text.partition("If the program does terminal interaction")[0]
+
+
+def _creative_commons_text(conditions: list[str]) -> str:
+    text = " ".join(LICENSE_TEXTS["CC-BY-SA-4.0"].split())
+    name = "-".join(["Attribution", *map(_CONDITIONS.get, conditions)])
+    clauses = [_CC_CLAUSES[condition] for condition in conditions if condition != "SA"]
+    if "SA" not in conditions:
+        text = re.sub(_SHARE_ALIKE_CLAUSES, "", text)
+        if "ND" in conditions:
+            text = re.sub(r"b\. Adapter's License means.*?\.", "", text)
+        else:
+            clauses.append(_CC_FREE_ADAPTATION)
+    return " ".join([text.replace("Attribution-ShareAlike", name), *clauses])
+
+
 TEMPLATES = [
     *_TEXTS.items(),
     *[(spdx, f"SPDX-License-Identifier: {spdx}") for spdx in _NAMES],
@@ -107,4 +171,8 @@ TEMPLATES = [
         for name in names
         for notice in _NOTICES
     ],
+    *LICENSE_TEXTS.items(),
+    ("AGPL-3.0", _affero_text()),
+    ("CC-BY-4.0", _creative_commons_text([])),
+    *[(f"CC-BY-{short}-4.0", _creative_commons_text(short.split("-"))) for short in _CONDITIONS],
 ]

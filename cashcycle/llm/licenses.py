@@ -17,6 +17,7 @@ from cashcycle.llm.corpus import read_corpus
 from cashcycle.llm.license_templates import PROPRIETARY, TEMPLATES
 from cashcycle.operators.joins import salted_lookup
 from cashcycle.runtime import materialize
+from cashcycle.session import shuffle_partitions
 
 MIN_SIMILARITY = 0.7
 UNRECOGNISED = "NOASSERTION"
@@ -96,37 +97,44 @@ def match_templates(passages: DataFrame, templates: Sequence[tuple[str, str]]) -
     """The closest template's ``license``, ``similarity`` and ``evidence`` for each distinct ``id``.
 
     The evidence is the similarity times the length of the template's vector, so a long text that
-    matches outweighs a short one.
+    matches outweighs a short one. ``template`` is its position in ``templates``, and ``within``
+    lists the templates that hold every term of the passage.
     """
     known = _template_table(passages.sparkSession, templates)
     texts = passages.select("id", "text").unionByName(known, allowMissingColumns=True)
     vectors = materialize(_tf_idf(texts, ["id", "license"]))
-    norms = vectors.groupBy("id", "license").agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("norm"))
+    norms = vectors.groupBy("id", "license").agg(
+        F.sqrt(F.sum(F.col("weight") ** 2)).alias("norm"), F.count("*").alias("n_terms")
+    )
 
     is_template = F.col("license").isNotNull()
     # The templates came from the caller's memory, so their terms fit in a broadcast.
     template_terms = (
         vectors.where(is_template)
         .join(norms, ["id", "license"])
+        .drop("n_terms")
         .toDF("template", "license", "term", "template_weight", "template_norm")
     )
     projection = F.sum(F.col("weight") * F.col("template_weight")) / F.col("template_norm")
-    closest = F.max(F.struct("projection", "license", "template_norm")).alias("closest")
+    closest = F.max(F.struct("projection", "license", "template_norm", "template")).alias("closest")
     similarity = F.round(F.col("closest.projection") / F.col("norm"), 6)
+    holders = F.filter("overlaps", lambda overlap: overlap["n_shared"] == F.col("n_terms"))
     return (
         vectors.where(~is_template)
         .drop("license")
         .join(F.broadcast(template_terms), "term")
         .groupBy("id", "template", "license", "template_norm")
-        .agg(F.round(projection, 9).alias("projection"))
+        .agg(F.round(projection, 9).alias("projection"), F.count("*").alias("n_shared"))
         .groupBy("id")
-        .agg(closest)
+        .agg(closest, F.collect_list(F.struct("template", "n_shared")).alias("overlaps"))
         .join(norms.where(~is_template).drop("license"), "id")
         .select(
             "id",
             "closest.license",
             similarity.alias("similarity"),
             F.round(similarity * F.col("closest.template_norm"), 6).alias("evidence"),
+            "closest.template",
+            holders["template"].alias("within"),
         )
     )
 
@@ -137,8 +145,10 @@ def _tf_idf(texts: DataFrame, key: Sequence[str]) -> DataFrame:
     words = F.regexp_extract_all(one_spelling, F.lit(_TERM), 0)
     followers = F.slice("words", 2, F.size("words"))
     pairs = F.zip_with("words", followers, lambda word, then: F.concat(word, F.lit(" "), then))
+    # A whole licence has thousands of terms, so the texts are shuffled and their terms are not.
     counts = materialize(
-        texts.select(*key, words.alias("words"))
+        texts.repartition(shuffle_partitions(texts.sparkSession), *key)
+        .select(*key, words.alias("words"))
         .select(*key, F.explode(F.concat("words", F.array_compact(pairs))).alias("term"))
         .groupBy(*key, "term")
         .count()
@@ -185,10 +195,15 @@ def _stated_licenses(
     matches = materialize(matches.where(F.col("similarity") >= min_similarity))
     uses = uses.select("wording", "id").distinct()
     matched = salted_lookup(uses, matches, ["id"], ["wording"], "inner")
-    return matched.groupBy("wording").agg(
-        F.max(_match(F.col("evidence"), F.col("license"), F.col("similarity"))).alias("own"),
-        F.sort_array(F.collect_set("license")).alias("stated"),
+    match = _match(F.col("evidence"), F.col("license"), F.col("similarity"))
+    found = matched.groupBy("wording").agg(
+        F.max(F.struct(match.alias("own"), "template")).alias("best"),
+        F.collect_set(F.struct("license", "within")).alias("all"),
     )
+    # A licence's own lines, such as its title or the relatives it cites, state no further licence.
+    others = F.filter("all", lambda each: ~F.array_contains(each["within"], F.col("best.template")))
+    stated = F.array_union(F.array("best.own.license"), others["license"])
+    return found.select("wording", "best.own", F.sort_array(stated).alias("stated"))
 
 
 def _folder() -> Column:

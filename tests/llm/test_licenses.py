@@ -7,7 +7,7 @@ from itertools import pairwise
 
 import pytest
 
-from cashcycle.llm.license_templates import PROPRIETARY, TEMPLATES
+from cashcycle.llm.license_templates import LICENSE_TEXTS, PROPRIETARY, TEMPLATES
 from cashcycle.llm.licenses import UNRECOGNISED, match_templates, scan_licenses
 from tests.llm.support import by_id, prose
 from tests.support import frame
@@ -41,6 +41,8 @@ TREE = {
     "b/reserved.txt": "Copyright 2020 Someone. All rights reserved.",
     "b/bsd.c": "All rights reserved.\n" + FULL_TEXT["BSD-3-Clause"],
     **{f"headers/{name}.c": commented(text) for name, text in FULL_TEXT.items()},
+    **{f"{name}/COPYING": f"Copyright Someone\n\n{text}" for name, text in LICENSE_TEXTS.items()},
+    **{f"{name}/src/main.c": "int main() {}" for name in LICENSE_TEXTS},
 }
 
 
@@ -79,6 +81,13 @@ def test_a_rewrapped_header_is_told_from_its_relatives(scanned, name):
     assert row.license == name and name in row.stated
 
 
+@pytest.mark.parametrize("name", LICENSE_TEXTS)
+def test_a_whole_licence_file_is_recognised_and_inherited(scanned, name):
+    row = scanned[f"{name}/COPYING"]
+    assert (row.license, row.stated) == (name, [name]) and row.similarity > 0.95
+    assert scanned[f"{name}/src/main.c"].license == name
+
+
 def test_the_similarity_is_the_cosine_of_tf_idf_vectors(spark, nothing_is_small):
     templates = [("X", "free to use use"), ("Y", "not to use")]
     passages = [(10, "free to copy"), (11, "not not to use it")]
