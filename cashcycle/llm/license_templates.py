@@ -38,6 +38,30 @@ _NAMES |= {
     for short, long in _CONDITIONS.items()
 }
 _NOTICES = ("{}", "Licensed under {}.", "Released under {}.", "This work is licensed under {}.")
+# Further spellings. Words that could also name a program need "under" or "license" beside them.
+_SHORT_NAMES = {
+    **{spdx: [spdx] for spdx in ("MIT", "ISC", "Apache-2.0", "MPL-2.0")},
+    **{f"BSD-{n}-Clause": [f"BSD {n}-Clause", f"{n}-Clause BSD"] for n in (2, 3)},
+    "CC0-1.0": ["CC0"],
+}
+_SHORT_NOTICES = ("{} License", "{} licensed", "License: {}", "licensed under {}")
+_ALIASES = [
+    *[(spdx, spdx) for spdx in _NAMES if "GPL" in spdx],
+    *[(spdx, f"under {spdx}") for spdx in ("Apache-2.0", "MPL-2.0")],
+    *[
+        (spdx, notice.format(name))
+        for spdx, names in _SHORT_NAMES.items()
+        for name in names
+        for notice in _SHORT_NOTICES
+    ],
+    *[
+        (spdx, re.sub(pattern, replacement, name))
+        for spdx, names in _NAMES.items()
+        for name in names
+        for pattern, replacement in [("^(?:the|a) ", ""), ("(.+), (.+)", r"\2 of \1")]
+        if re.match(pattern, name)
+    ],
+]
 
 # Standard file headers, and the whole text of the MIT, ISC and BSD licences.
 _GNU_HEADER = """This program is free software: you can redistribute it and/or modify it under the
@@ -171,6 +195,7 @@ TEMPLATES = [
         for name in names
         for notice in _NOTICES
     ],
+    *_ALIASES,
     *LICENSE_TEXTS.items(),
     ("AGPL-3.0", _affero_text()),
     ("CC-BY-4.0", _creative_commons_text([])),

@@ -5,6 +5,9 @@ TF-IDF vectors over words and word pairs. The vectors are tables of their non-ze
 cosine is a join and a sum, and a notice that a million files share is scored once. A licence file
 passes its licence down to its directory; each directory finds the nearest by joining its ancestors'
 paths.
+
+A word that no template has weighs more the larger the corpus is. A licence's name is therefore also
+cut out of its sentence and scored alone, which gives 1 whatever the other words and the corpus are.
 """
 
 from collections.abc import Sequence
@@ -29,7 +32,8 @@ _LICENSE_FILE = (
 )
 _CUE = (
     "(?:licen[cs]|copyright|rights reserved|permission|redistribut|warrant|liab[il]|disclaim"
-    "|public domain|unencumbered|free software|released under|creative commons)"
+    "|public domain|unencumbered|free software|released under|creative commons"
+    "|under (?:the )?(?:terms of the )?(?:apache|gnu|[al]?gpl|mpl|cc[0 -]))"
 )
 # A line with a legal word, alone and with its continuation, and a header of several such lines.
 _LINE = rf"(?im)^(?=.*{_CUE}).*"
@@ -37,6 +41,17 @@ _WRAPPED_LINE = rf"{_LINE}\R.+"
 _HEADER = rf"{_LINE}(?:(?:\R.*){{0,6}}?\R(?=.*{_CUE}).*){{1,50}}(?:\R.+)?"
 _SENTENCE_END = r"(?<=[.!?])\s+(?=\p{Lu})"
 _TERM = r"\p{L}+|\d+(?:\.\d+)?"
+# "Version 3", "v3" and "3.0" are one number.
+_VERSION_MARK = r"(?:\bv(?:ersion)?|(?<=pl)v)[\s.]*+(?=\d)|(?<=\d)\.0(?!\.?\d)"
+# A name may be wrapped into the line before or after the one with the legal word.
+_LINE_IN_CONTEXT = rf"(?im)^(?=(?:.*+\R)?.*{_CUE}).*(?:\R(?!.*{_CUE}).+)?"
+# A clause that names a licence without granting it.
+_DENIAL = (
+    r"(?is)\b(?:(?:not|never|no longer)\s+(?:\w+\s+)?under|unlike|(?:in)?compatible\s+with)\b"
+    r".*?(?=[,;.]|\bbut\b|$)"
+)
+# A template of up to so many words is a name or a notice, which a sentence may quote.
+_NOTICE_WORDS = 16
 
 
 def scan_licenses(
@@ -59,7 +74,8 @@ def scan_licenses(
     empty.
     """
     is_license_file = F.coalesce(F.col("path").rlike(_LICENSE_FILE), F.lit(False))
-    passages = _legal_passages(F.coalesce("text", F.lit("")), is_license_file)
+    notices = _notice_pattern(files.sparkSession, templates)
+    passages = _legal_passages(F.coalesce("text", F.lit("")), is_license_file, notices)
     scanned = files.select(
         "doc_id", "path", is_license_file.alias("is_license_file"), passages.alias("passages")
     )
@@ -141,8 +157,7 @@ def match_templates(passages: DataFrame, templates: Sequence[tuple[str, str]]) -
 
 def _tf_idf(texts: DataFrame, key: Sequence[str]) -> DataFrame:
     """Each text's terms with their ``weight``: ``(1 + ln count) * (1 + ln(N / texts with it))``."""
-    one_spelling = F.replace(F.lower("text"), F.lit("licenc"), F.lit("licens"))
-    words = F.regexp_extract_all(one_spelling, F.lit(_TERM), 0)
+    words = _words(F.col("text"))
     followers = F.slice("words", 2, F.size("words"))
     pairs = F.zip_with("words", followers, lambda word, then: F.concat(word, F.lit(" "), then))
     # A whole licence has thousands of terms, so the texts are shuffled and their terms are not.
@@ -159,21 +174,37 @@ def _tf_idf(texts: DataFrame, key: Sequence[str]) -> DataFrame:
     return salted_lookup(counts, rarities, ["term"], key).select(*key, "term", weight)
 
 
+def _words(text: Column) -> Column:
+    one_spelling = F.replace(F.lower(text), F.lit("licenc"), F.lit("licens"))
+    return F.regexp_extract_all(F.regexp_replace(one_spelling, _VERSION_MARK, " "), F.lit(_TERM), 0)
+
+
+def _notice_pattern(spark: SparkSession, templates: Sequence[tuple[str, str]]) -> str:
+    """What finds the short templates, the longest first, among :func:`_words` joined by spaces."""
+    known = _template_table(spark, templates).select(_words(F.col("text")).alias("words"))
+    short = known.where(F.size("words").between(1, _NOTICE_WORDS)).collect()
+    spellings = sorted({" ".join(row.words).replace(".", r"\.") for row in short}, reverse=True)
+    return rf"(?<!\S)(?=\S)(?:{'|'.join(spellings)})(?!\S)"
+
+
 def _template_table(spark: SparkSession, templates: Sequence[tuple[str, str]]) -> DataFrame:
     licenses, texts = zip(*templates)
     table = pa.table({"id": range(len(texts)), "text": texts, "license": licenses})
     return spark.createDataFrame(table)
 
 
-def _legal_passages(text: Column, is_license_file: Column) -> Column:
-    """The sentences, lines and headers that speak of licensing, and all of a licence file."""
+def _legal_passages(text: Column, is_license_file: Column, notices: str) -> Column:
+    """The notices, sentences, lines and headers on licensing, and all of a licence file."""
     lines, wrapped_lines, headers = (
         F.regexp_extract_all(text, F.lit(pattern), 0) for pattern in (_LINE, _WRAPPED_LINE, _HEADER)
     )
     sentences = F.flatten(F.transform(lines, lambda line: F.split(line, _SENTENCE_END)))
     legal_sentences = F.filter(sentences, lambda sentence: sentence.rlike(f"(?i){_CUE}"))
     whole = F.array(F.when(is_license_file, text))
-    found = F.array_distinct(F.concat(legal_sentences, lines, wrapped_lines, headers, whole))
+    context = F.array_join(F.regexp_extract_all(text, F.lit(_LINE_IN_CONTEXT), 0), "\n")
+    affirmed = F.array_join(_words(F.regexp_replace(context, _DENIAL, " ")), " ")
+    quoted = F.regexp_extract_all(affirmed, F.lit(notices), 0)
+    found = F.array_distinct(F.concat(quoted, legal_sentences, lines, wrapped_lines, headers, whole))
     is_legal = is_license_file | text.rlike(f"(?i){_CUE}")
     return F.when(is_legal, F.array_compact(found)).otherwise(F.array().cast("array<string>"))
 

@@ -88,6 +88,26 @@ def test_a_whole_licence_file_is_recognised_and_inherited(scanned, name):
     assert scanned[f"{name}/src/main.c"].license == name
 
 
+@pytest.mark.parametrize("n_others", [0, 3_000])
+def test_a_reworded_notice_is_found_in_a_corpus_of_any_size(spark, n_others):
+    notices = {
+        "This file is licensed under the Apache License, Version 2.0.": "Apache-2.0",
+        "This project is licensed under the MIT License.": "MIT",
+        "# Our small tool comes to you under the terms of the MIT\n# licence, as ever.": "MIT",
+        "Everything here is distributed under the GPLv3.": "GPL-3.0",
+        "We publish the game under GNU General Public License v2.0 only.": "GPL-2.0",
+        "The library is covered by the GNU Lesser General Public License v2.1.": "LGPL-2.1",
+        "All photographs are available under CC BY-NC-SA 4.0 from us.": "CC-BY-NC-SA-4.0",
+        "Sadly our old parser was never offered under the MIT License by anyone.": None,
+        "She got her driving licence while at MIT.": None,
+    }
+    rows = [(doc_id, f"{doc_id}.txt", text) for doc_id, text in enumerate(notices)]
+    other = FULL_TEXT["MPL-2.0"]
+    rows += [(-1, f"{n}/LICENSE", f"Copyright {n}\n\n{other}") for n in range(n_others)]
+    found = by_id(scan_licenses(frame(spark, FILES, rows)).where("doc_id >= 0"))
+    assert {text: found[doc_id].license for doc_id, text in enumerate(notices)} == notices
+
+
 def test_the_similarity_is_the_cosine_of_tf_idf_vectors(spark, nothing_is_small):
     templates = [("X", "free to use use"), ("Y", "not to use")]
     passages = [(10, "free to copy"), (11, "not not to use it")]
