@@ -63,22 +63,23 @@ def content_lines(lines: list[Line], sigma: float = SMOOTHING_LINES) -> list[Lin
     density = np.minimum(ratios, gaussian_smooth(ratios, sigma))
     dense = np.flatnonzero(density >= two_means_threshold(density))
     candidates = {index: line for index, line in enumerate(lines) if _may_be_content(line)}
-    seeds = [lines[index].place for index in dense]
-
-    # Where the page declares its content, the dense lines and the headline choose among those.
     headlines = [line.place for line in candidates.values() if line.place.block == "h1"]
-    for declared in (attrgetter("article"), attrgetter("main")):
-        chosen = {*map(declared, seeds), next(filter(None, map(declared, headlines)), 0)} - {0}
-        if chosen:
-            return [line for line in candidates.values() if declared(line.place) in chosen]
 
-    dense = _near_headline(lines, ratios, dense)
-    containers = {lines[index].place.container for index in dense}
+    declared = _within_declared(lines, dense, headlines)
+    dense = declared if len(declared) else _near_headline(lines, ratios, dense)
+    seeds = [lines[index].place for index in dense]
+    regions = {place.article or place.main or place.container for place in seeds}
+    # A headline adds its declared element, however short, but never displaces dense text.
+    headed = [place.article for place in headlines if place.article]
+    if not len(declared):
+        headed += [place.main for place in headlines if place.main]
+    regions.update(headed[:1])
 
     def belongs(index: int, place: Place) -> bool:
         lead = _HEADLINE_LEAD if place.block == "h1" else 0
         is_enclosed = dense[0] - lead <= index <= dense[-1] and ratios[index] > 0
-        return place.container in containers or is_enclosed
+        around = [place.container, *filter(None, (place.article, place.main))]
+        return not regions.isdisjoint(around) or is_enclosed and not len(declared)
 
     return [line for index, line in candidates.items() if belongs(index, line.place)]
 
@@ -99,6 +100,20 @@ def two_means_threshold(values: np.ndarray) -> float:
     return threshold
 
 
+def _within_declared(lines: list[Line], dense: np.ndarray, headlines: list[Place]) -> np.ndarray:
+    """The dense lines within ``<article>``, or else ``<main>``; none unless the page bears it out.
+
+    Such elements are believed if they hold most of the dense text and, if there is any, a headline.
+    """
+    chars = np.array([len(lines[index].text) for index in dense])
+    for declared in (attrgetter("article"), attrgetter("main")):
+        is_inside = np.array([declared(lines[index].place) > 0 for index in dense])
+        is_headed = not headlines or any(map(declared, headlines))
+        if is_headed and 2 * chars[is_inside].sum() > chars.sum():
+            return dense[is_inside]
+    return dense[:0]
+
+
 def _near_headline(lines: list[Line], ratios: np.ndarray, dense: np.ndarray) -> np.ndarray:
     """The dense lines of the smallest element with the headline and a body, and of its look-alikes.
 

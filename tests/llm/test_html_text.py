@@ -82,6 +82,13 @@ def test_a_long_headline_and_lead_do_not_displace_the_body():
     assert blocks(page) == [FIRST, FIRST, OTHER, OTHER]
 
 
+@pytest.mark.parametrize("tag", ["article", "main"])
+def test_a_dense_teaser_does_not_displace_an_undeclared_story(tag):
+    assert blocks(f"<div>{STORY}</div><{tag}><p>{SECOND}</p></{tag}>") == STORY_BLOCKS
+    page = f"<{tag}><h1>Next</h1><p>{FIRST}</p></{tag}><div>{f'<p>{OTHER}</p>' * 3}</div>"
+    assert blocks(page)[-3:] == [OTHER] * 3
+
+
 def test_a_chapter_about_comments_stays():
     page = "<article>" + STORY.replace("More", "Comments")
     assert blocks(page) == [block.replace("More", "Comments") for block in STORY_BLOCKS]
