@@ -1,5 +1,6 @@
 """Spark session settings that suit these jobs."""
 
+import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
@@ -73,6 +74,24 @@ def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSessi
     return own
 
 
+def with_defaults(rows: DataFrame, settings: Mapping[str, str]) -> DataFrame:
+    """The same rows, computed with those of the ``settings`` that their session leaves unset.
+
+    That session is not changed: if it lacks any of them, the rows move to one of their own.
+    """
+    spark = rows.sparkSession
+    unset = {key: value for key, value in settings.items() if spark.conf.get(key, None) is None}
+    if not unset:
+        return rows
+    view = f"cashcycle_{uuid.uuid4().hex}"
+    rows.createGlobalTempView(view)
+    try:
+        database = spark.conf.get("spark.sql.globalTempDatabase")
+        return session_with(spark, unset).table(f"{database}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)
+
+
 @contextmanager
 def temporary_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
     """Hold a SQL setting for the actions inside the block and restore it afterwards."""

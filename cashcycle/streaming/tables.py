@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cashcycle.operators.joins import last_per_key
 from cashcycle.runtime import scratch_scope
-from cashcycle.session import temporary_setting
+from cashcycle.session import with_defaults
 from cashcycle.sources.snapshots import (
     MissingInputError,
     Snapshot,
@@ -101,15 +101,14 @@ class UpsertTable:
                 self.upsert(changes_of(batch), batch_id)
 
         trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
-        writer = (
-            stream.writeStream.outputMode("update")
+        return (
+            with_defaults(stream, {_STATE_STORE: _ON_DISK})
+            .writeStream.outputMode("update")
             .foreachBatch(store)
             .option("checkpointLocation", f"{self.folder}/_checkpoint")
             .trigger(**trigger)
+            .start()
         )
-        spark = stream.sparkSession
-        with temporary_setting(spark, _STATE_STORE, spark.conf.get(_STATE_STORE, _ON_DISK)):
-            return writer.start()
 
     def _newest(self, versions: DataFrame) -> DataFrame:
         return last_per_key(versions, self.keys, _VERSION).select(*versions.columns)

@@ -8,6 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from cashcycle.plans.cleaning.invoices import unusable_lines
+from cashcycle.session import session_with
 from cashcycle.sources.book import read_book
 from cashcycle.sources.schemas import INVOICE_KEY
 from cashcycle.sources.snapshots import MissingInputError
@@ -26,6 +27,8 @@ from tests.support import (
 )
 
 FILE_BY_FILE = Pace(files_per_batch=1)
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+IN_MEMORY_STORE = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
 
 # By the statement that it must agree with: a stream's input, its start and its table.
 STREAMS = {
@@ -142,11 +145,15 @@ def test_compaction_keeps_the_newest_rows_and_frees_older_snapshots(spark, outpu
         table.upsert(frame(spark, "key string, value int", []), batch_id=0)
 
 
-def test_state_is_kept_on_disk_in_any_session(spark, small_dir, output_dir):
-    query = lines.start_clearing_coverage(spark, small_dir, output_dir)
+@pytest.mark.parametrize("chosen", [None, IN_MEMORY_STORE])
+def test_state_is_kept_on_disk_unless_the_session_has_chosen(spark, small_dir, output_dir, chosen):
+    session = session_with(spark, {STATE_STORE: IN_MEMORY_STORE})
+    if not chosen:
+        session.conf.unset(STATE_STORE)
+    query = lines.start_clearing_coverage(session, small_dir, output_dir)
     query.awaitTermination()
-    assert "rocksdb" in str(query.lastProgress["stateOperators"])
-    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+    assert ("rocksdb" in str(query.lastProgress["stateOperators"])) == (chosen is None)
+    assert session.conf.get(STATE_STORE, None) == chosen
 
 
 def test_picking_out_a_few_keys_shuffles_no_other_rows(spark, output_dir):
