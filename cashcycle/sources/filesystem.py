@@ -5,9 +5,14 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
+from urllib.parse import quote
 
+from pyarrow.fs import FileSystem, SubTreeFileSystem
 from pyspark.sql import DataFrame, SparkSession
 
+# The schemes that Hadoop and Arrow name differently.
+_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+
 
 @dataclass(frozen=True)
 class Location:
@@ -31,6 +36,18 @@ class Location:
         """The path from the root of its file system, without scheme or host."""
         return self._filesystem.makeQualified(self._hadoop_path).toUri().getPath()
 
+    def for_tasks(self) -> FileSystem:
+        """This folder as a file system that Python tasks on the executors can use.
+
+        Arrow reaches local and mounted folders, HDFS, S3, GCS and Azure, with the credentials of the
+        environment. For other storage it raises ``ArrowInvalid``.
+        """
+        uri = self._filesystem.makeQualified(self._hadoop_path).toUri()
+        scheme = _ARROW_SCHEMES.get(uri.getScheme(), uri.getScheme())
+        address = f"{scheme}://{uri.getRawAuthority() or ''}{quote(uri.getPath())}"
+        storage, path = FileSystem.from_uri(address)
+        return SubTreeFileSystem(path, storage)
+
     def exists(self) -> bool:
         return self._filesystem.exists(self._hadoop_path)
 
