@@ -6,14 +6,30 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cashcycle.session import with_defaults
+
 SCHEMAS = {
     "documents": "doc_id BIGINT, text STRING, lang STRING, source STRING, n_chars BIGINT",
     "labels": "doc_id BIGINT, quality INT, toxic INT",
+    "benchmark": "item_id BIGINT, text STRING",
     "pages": "page_id BIGINT, url STRING, html STRING",
     "files": "doc_id BIGINT, path STRING, text STRING",
     "embeddings": "vec_id BIGINT, embedding ARRAY<FLOAT>, label INT",
 }
 
+# No result depends on these settings; they only affect memory and disk.
+SETTINGS = {
+    # Spark holds a batch for Python several times over outside its heap, and texts can be long.
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(2 << 20),
+    # A step's shuffle files go once its table is written, not at some later garbage collection.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+}
+
+
+def tuned(rows: DataFrame) -> DataFrame:
+    """The rows under the ``SETTINGS``, unless their session has its own. It is left unchanged."""
+    return with_defaults(rows, SETTINGS)
+
 
 def read_corpus(spark: SparkSession, folder: str, name: str = "documents") -> DataFrame:
     """The Parquet table of this name, with its declared columns."""
