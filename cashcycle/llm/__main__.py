@@ -13,8 +13,11 @@ from cashcycle.llm.licenses import file_licenses
 from cashcycle.llm.mixing import source_mix
 from cashcycle.llm.near_dedup import near_duplicate_groups
 from cashcycle.llm.packing import packed_pieces
+from cashcycle.llm.passage_dedup import documents_without_repeats, repeated_passages
+from cashcycle.llm.periodic_runs import documents_without_loops
 from cashcycle.llm.pii import pseudonymised_documents
 from cashcycle.llm.quality import document_quality
+from cashcycle.llm.resampling import importance_sample
 from cashcycle.llm.search import nearest_embeddings
 from cashcycle.session import build_session
 
@@ -26,6 +29,10 @@ JOBS = {
     "pseudonymise": pseudonymised_documents,
     "find-copies": exact_duplicate_groups,
     "find-near-copies": near_duplicate_groups,
+    "find-repeated-passages": repeated_passages,
+    "drop-repeated-passages": documents_without_repeats,
+    "collapse-loops": documents_without_loops,
+    "resample": importance_sample,
     "mix-sources": source_mix,
     "pack": packed_pieces,
     "search": nearest_embeddings,
