@@ -87,27 +87,36 @@ def rejected_lines(files: DataFrame) -> DataFrame:
     return records.select(*LINE_KEY, "line", "reason")
 
 
+def count_lines(files: DataFrame) -> DataFrame:
+    """For each file that has any: the ``n_lines`` that can be read, and the ``n_rejected``."""
+    per_file = _records(files, HEADER, SALES, PURCHASE).groupBy("file_path")
+    n_lines = F.count_if(F.isnull("reason")).alias("n_lines")
+    return per_file.agg(n_lines, F.count("reason").alias("n_rejected"))
+
+
 def skipped_files(files: DataFrame) -> DataFrame:
     """The files that gave no lines, with the ``reason``.
 
-    They are ``hidden`` from Spark by their name, ``ignored`` for their path, or ``empty`` of
-    anything but a header. Rename a hidden file to have it loaded.
+    They are ``ignored`` for their path, or ``empty`` of anything but a header.
     """
     has_records = F.col("file_text").rlike(r"\n(?!\r?(?:\n|\z))")
-    unread = F.when(F.isnull("file_text"), "hidden").when(F.isnull("side"), "ignored")
-    reason = unread.when(~has_records, "empty")
+    reason = F.when(F.isnull("side"), "ignored").when(~has_records, "empty")
     return classify_files(files).select("file_path", reason.alias("reason")).dropna()
 
 
+def read_order_files(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The folder's ``order_files`` table or, if it has none, the files of the tree below it."""
+    if (Location(spark, input_dir) / "order_files.parquet").exists():
+        return read_table(spark, input_dir, "order_files")
+    return read_folder_tree(spark, input_dir)
+
+
 def run_folder_load(spark: SparkSession, input_dir: str, output_dir: str) -> Snapshot:
     """Publish ``order_headers``, ``invoice_lines``, ``rejected_lines`` and ``skipped_files``.
 
     ``input_dir`` either holds an ``order_files`` table or is itself the root of the folder tree.
     """
-    if (Location(spark, input_dir) / "order_files.parquet").exists():
-        files = read_table(spark, input_dir, "order_files")
-    else:
-        files = read_folder_tree(spark, input_dir)
+    files = read_order_files(spark, input_dir)
     with publish(spark, output_dir) as output:
         output.write_all(
             {

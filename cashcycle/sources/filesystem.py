@@ -8,7 +8,7 @@ from functools import cached_property
 from urllib.parse import quote
 
 from pyarrow.fs import FileSystem, SubTreeFileSystem
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 # The schemes that Hadoop and Arrow name differently.
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
@@ -32,15 +32,11 @@ class Location:
     def _filesystem(self):
         return self._hadoop_path.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
-    def absolute_path(self) -> str:
-        """The path from the root of its file system, without scheme or host."""
-        return self._filesystem.makeQualified(self._hadoop_path).toUri().getPath()
-
     def for_tasks(self) -> FileSystem:
         """This folder as a file system that Python tasks on the executors can use.
 
-        Arrow reaches local and mounted folders, HDFS, S3, GCS and Azure, with the credentials of the
-        environment. For other storage it raises ``ArrowInvalid``.
+        Arrow reaches local and mounted folders, HDFS, S3, GCS and Azure, with the credentials of
+        the environment. For other storage it raises ``ArrowInvalid``.
         """
         uri = self._filesystem.makeQualified(self._hadoop_path).toUri()
         scheme = _ARROW_SCHEMES.get(uri.getScheme(), uri.getScheme())
@@ -60,15 +56,9 @@ class Location:
 
     def glob_backwards(self) -> Iterator[str]:
         """The matches from the last down. They are listed at once, but handed over on demand."""
-        matches = self._matches() or []
+        matches = self._filesystem.globStatus(self._hadoop_path) or []
         return (matches[at].getPath().toString() for at in reversed(range(len(matches))))
 
-    def has_match(self) -> bool:
-        return bool(self._matches())
-
-    def _matches(self):
-        return self._filesystem.globStatus(self._hadoop_path)
-
     def fingerprint(self) -> str:
         """A text that changes when files here are added, removed or rewritten."""
         content = self._filesystem.getContentSummary(self._hadoop_path)
@@ -101,11 +91,3 @@ class Location:
         """Remove the folder now, if :meth:`make_temporary_folder` made it in this run."""
         if self._filesystem.cancelDeleteOnExit(self._hadoop_path):
             self._filesystem.delete(self._hadoop_path, True)
-
-
-def input_files(rows: DataFrame) -> DataFrame:
-    """The ``uri`` of every file that Spark has listed for ``rows``, without a list in Python."""
-    spark, jvm = rows.sparkSession, rows.sparkSession._jvm
-    uris = jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(rows._jdf.inputFiles())
-    table = spark._jsparkSession.createDataset(uris, jvm.org.apache.spark.sql.Encoders.STRING())
-    return DataFrame(table.toDF(), spark).toDF("uri")

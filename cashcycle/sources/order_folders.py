@@ -1,49 +1,81 @@
-"""A tree of per-order folders as a table of files."""
+"""A tree of per-order folders as a table of files.
 
-from itertools import count, takewhile
+Spark's own file sources keep the whole listing in one process, and pass over empty files and every
+name that starts with ``_`` or ``.``. Here the executors list the tree, a level at a time, and read
+it. The listing is a table from the start.
+"""
+
+from collections.abc import Iterator
 
 import pyarrow
+from pyarrow.fs import FileSelector, FileSystem, FileType
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cashcycle.operators.reshaping import union_all
 from cashcycle.runtime import materialize
-from cashcycle.sources.filesystem import Location, input_files
+from cashcycle.session import shuffle_partitions
+from cashcycle.sources.filesystem import Location
 from cashcycle.sources.snapshots import MissingInputError
 
+_ENTRY = "file_path string, modified_ns long, is_folder boolean"
+_CONTENT = "file_path string, modified_at timestamp, content binary"
+_BATCH_BYTES = 8 << 20
+
+
+def list_tree(spark: SparkSession, root: str) -> DataFrame:
+    """The ``file_path``, relative to ``root``, and ``modified_at`` of every file at any depth."""
+    storage = _open_tree(spark, root)
+
+    def list_folders(batches: Iterator[pyarrow.RecordBatch]) -> Iterator[pyarrow.RecordBatch]:
+        for folder in (path for batch in batches for path in batch["file_path"].to_pylist()):
+            # A broken link is neither a file nor a folder.
+            listed = storage.get_file_info(FileSelector(folder))
+            entries = [entry for entry in listed if entry.type in (FileType.File, FileType.Directory)]
+            yield pyarrow.record_batch(
+                {
+                    "file_path": pyarrow.array([entry.path for entry in entries], "string"),
+                    "modified_ns": pyarrow.array([entry.mtime_ns for entry in entries], "int64"),
+                    "is_folder": pyarrow.array([not entry.is_file for entry in entries], "bool"),
+                }
+            )
+
+    folders, levels = spark.range(1, numPartitions=1).select(F.lit("").alias("file_path")), []
+    while not levels or not levels[-1].where("is_folder").isEmpty():
+        levels.append(materialize(folders.mapInArrow(list_folders, _ENTRY)))
+        folders = _spread(levels[-1].where("is_folder").select("file_path"))
+    files = union_all(levels).where("NOT is_folder")
+    return files.selectExpr("file_path", "timestamp_micros(modified_ns div 1000) AS modified_at")
+
 
 def read_folder_tree(spark: SparkSession, root: str) -> DataFrame:
-    """Every file under ``root`` in the shape of ``order_files``, with paths relative to it.
+    """Every file of :func:`list_tree`, read once into a table in the shape of ``order_files``."""
+    storage = _open_tree(spark, root)
 
-    The files are read once, into a table. Spark cannot open a file or folder whose name starts with
-    ``_`` or ``.``; such an entry is listed with a null text. Spark also keeps the listing of a tree
-    in one process, so beyond a few million files, pack them into an ``order_files`` table instead.
-    """
+    def read_files(batches: Iterator[pyarrow.RecordBatch]) -> Iterator[pyarrow.RecordBatch]:
+        for batch in batches:
+            contents, n_bytes = [], 0
+            for done, path in enumerate(batch["file_path"].to_pylist(), 1):
+                with storage.open_input_stream(path, compression=None) as stream:
+                    contents.append(stream.read())
+                n_bytes += len(contents[-1])
+                if n_bytes >= _BATCH_BYTES or done == len(batch):
+                    read = batch[done - len(contents) : done]
+                    yield read.append_column("content", pyarrow.array(contents, "binary"))
+                    contents, n_bytes = [], 0
+
+    files = _spread(list_tree(spark, root)).mapInArrow(read_files, _CONTENT)
+    text = F.make_valid_utf8(F.col("content").cast("string")).alias("file_text")
+    return materialize(files.select("file_path", "modified_at", text))
+
+
+def _open_tree(spark: SparkSession, root: str) -> FileSystem:
     tree = Location(spark, root)
     if not tree.exists():
         raise MissingInputError(f"There is no folder tree at {root}.")
-    found = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
-    decoded = F.url_decode(F.replace(F.col("uri"), F.lit("+"), F.lit("%2B")))
-    filled = found.select(
-        F.col("_metadata.file_path").alias("uri"),
-        F.col("modificationTime").alias("modified_at"),
-        F.make_valid_utf8(F.col("content").cast("string")).alias("file_text"),
-    )
-    filled = materialize(_with_file_path(filled.withColumn("path", decoded), tree))
-    # Spark lists files of no bytes, but gives no row for them.
-    listed = _with_file_path(input_files(found).withColumn("path", decoded), tree)
-    empty = listed.join(filled, "file_path", "left_anti").withColumn("file_text", F.lit(""))
-    hidden = _with_file_path(_hidden_entries(tree), tree)
-    return union_all([filled, empty, hidden]).select("file_path", "modified_at", "file_text")
-
-
-def _hidden_entries(tree: Location) -> DataFrame:
-    levels = takewhile(lambda level: (tree / f"{level}*").has_match(), ("*/" * n for n in count()))
-    paths = [path for level in levels for path in (tree / f"{level}[_.]*").glob()]
-    return tree.spark.createDataFrame(pyarrow.table({"path": pyarrow.array(paths, "string")}))
-
-
-def _with_file_path(rows: DataFrame, tree: Location) -> DataFrame:
-    from_top = F.regexp_replace("path", "^[^:]+:(?://[^/]*)?", "")
-    relative = F.substr(from_top, F.lit(len(tree.absolute_path().rstrip("/")) + 2))
-    return rows.withColumn("file_path", relative).drop("uri", "path")
+    return tree.for_tasks()
+
+
+def _spread(paths: DataFrame) -> DataFrame:
+    """Paths are few bytes but much waiting, so Spark must not merge their tasks."""
+    return paths.repartition(shuffle_partitions(paths.sparkSession), "file_path")

@@ -19,6 +19,7 @@ from cashcycle.plans.ingest.reports import (
     run_report_extract,
 )
 from cashcycle.plans.ingest.screens import find_pending_orders
+from cashcycle.plans.ingest.tree_manifest import run_tree_manifest
 from cashcycle.sources.book import read_book
 from cashcycle.sources.crm_labels import CRM_LABELS
 from cashcycle.sources.snapshots import MissingInputError
@@ -233,14 +234,33 @@ def test_every_cell_of_an_export_reaches_the_line_tables(spark, tmp_path, output
     assert "report_fields" in output.read("purchase_lines").columns
 
 
-def test_a_tree_is_read_once_and_its_hidden_files_are_reported(
-    spark, tmp_path, output_dir, written_plans
-):
-    hidden = ["so-1/sales_invoices/_8-raw.csv", "so-1/sales_invoices/.7 %41+-raw.csv", "so-2/_old"]
-    for name in [*hidden[:2], "so-2/_old/so_info.csv", "so-1/sales_invoices/9-raw.csv"]:
-        (tmp_path / "tree" / name).parent.mkdir(parents=True, exist_ok=True)
-        (tmp_path / "tree" / name).write_text("doc_no\n9\n")
-    output = run_folder_load(spark, str(tmp_path / "tree"), output_dir)
-    assert dict(output.read("skipped_files").collect()) == dict.fromkeys(hidden, "hidden")
-    assert output.read("invoice_lines").count() == 1
-    assert "".join(written_plans).count("FileScan binaryFile") == 1
+def test_hidden_files_of_a_tree_are_listed_and_loaded(spark, tmp_path, output_dir, written_plans):
+    files = {
+        "so-1/sales_invoices/_8-raw.csv": ("doc_no\n8\n", "loaded"),
+        "so-1/sales_invoices/.7 %41+-raw.csv": ("doc_no\n7\n7,é\n", "partial"),
+        "so-1/purchase_orders/_4/.x/1-raw.csv": ("material_document\n4", "loaded"),
+        "so-1/so_info.csv": ('client_number\n"cut', "rejected"),
+        "so-2/_old/so_info.csv": ("client_number\n9\n", "ignored"),
+        "so-3/sales_invoices/9-raw.csv": ("", "empty"),
+        "so-4/purchase_orders/scan.gz": ("not packed", "ignored"),
+        "_notes.txt": ("", "ignored"),
+    }
+    tree = tmp_path / "a 100% tree"
+    for name, (text, _) in files.items():
+        (tree / name).parent.mkdir(parents=True, exist_ok=True)
+        (tree / name).write_text(text)
+    loaded = run_folder_load(spark, str(tree), output_dir).read("invoice_lines")
+    assert sorted(row.doc_no for row in loaded.collect()) == ["4", "7", "8"]
+    plans = "".join(written_plans)
+    assert plans.count("MapInArrow read_files") == 1 and "LocalTableScan" not in plans
+
+    output = run_tree_manifest(spark, str(tree), str(tmp_path / "manifest"))
+    manifest = output.read("manifest").collect()
+    assert {row.file_path: (row.n_bytes, row.status) for row in manifest} == {
+        name: (len(text.encode()), status) for name, (text, status) in files.items()
+    }
+    emptiness = {row.sales_order_id: row.order_is_empty for row in manifest}
+    assert emptiness == {"1": False, "2": True, "3": False, "4": False, None: None}
+    report = output.read_report()
+    assert (report["n_empty_orders"], report["empty_share"]) == (1, 0.25)
+    assert sum(own["n_lines"] for own in report["files"].values()) == loaded.count()
