@@ -1,13 +1,13 @@
 """Give order headers their types, and remove the orders that have no invoice lines."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from cashcycle.functions.dates import repair_date
 from cashcycle.functions.money import net_value, net_value_retired
 from cashcycle.operators.joins import salted_lookup
 from cashcycle.operators.reshaping import union_all
-from cashcycle.runtime import concurrently, scratch_folder
+from cashcycle.runtime import scratch_folder
 from cashcycle.sources.schemas import ORDER_ID
 from cashcycle.sources.snapshots import Snapshot, publish
 from cashcycle.sources.tables import read_table, read_tables
@@ -40,16 +40,18 @@ def without_empty_orders(
     )
 
 
+def describe_removal(n_kept: int, n_removed: int) -> dict[str, float | None]:
+    """How many orders there were, and the number and share of the empty ones."""
+    n_orders = n_kept + n_removed
+    share = n_removed / n_orders if n_orders else None
+    return {"n_orders": n_orders, "n_removed": n_removed, "removed_share": share}
+
+
 def count_removed_orders(headers: DataFrame, empty: DataFrame) -> dict[str, float | None]:
-    """How many orders there were, and the number and share of the empty ones. No column is read."""
+    """:func:`describe_removal` for a job that does not write the headers. No column is read."""
     rows = headers.select(F.lit(False).alias("is_removed")).union(empty.select(F.lit(True)))
-    n_orders, n_removed = F.count_if(~F.col("is_removed")), F.count_if("is_removed")
-    counts = rows.agg(
-        n_orders.alias("n_orders"),
-        n_removed.alias("n_removed"),
-        F.try_divide(n_removed, n_orders).alias("removed_share"),
-    )
-    return counts.first().asDict()
+    n_rows, n_removed = rows.agg(F.count("*"), F.count_if("is_removed")).first()
+    return describe_removal(n_rows - 2 * n_removed, n_removed)
 
 
 def run_empty_order_removal(spark: SparkSession, input_dir: str, output_dir: str) -> Snapshot:
@@ -57,14 +59,16 @@ def run_empty_order_removal(spark: SparkSession, input_dir: str, output_dir: str
     headers, lines, opportunities = read_tables(
         spark, input_dir, "order_headers", "invoice_lines", "opportunities"
     )
+    # The orders are counted while they are written.
+    kept, removed, n_rows = Observation(), Observation(), F.count("*").alias("n_rows")
     with publish(spark, output_dir) as output:
-        empty = output.write("removed_orders", find_empty_orders(headers, lines))
-        kept = without_empty_orders(headers, opportunities, empty)
-        concurrently(
-            spark,
-            lambda: output.write_all(dict(zip(["order_headers", "opportunities"], kept))),
-            lambda: output.write_report(count_removed_orders(headers, empty)),
+        found = find_empty_orders(headers, lines).observe(removed, n_rows)
+        empty = output.write("removed_orders", found)
+        headers, opportunities = without_empty_orders(headers, opportunities, empty)
+        output.write_all(
+            {"order_headers": headers.observe(kept, n_rows), "opportunities": opportunities}
         )
+        output.write_report(describe_removal(kept.get["n_rows"], removed.get["n_rows"]))
     return output
 
 

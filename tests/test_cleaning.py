@@ -78,6 +78,11 @@ def test_empty_orders_leave_with_their_crm_rows(spark, raw_dir, output_dir):
         assert output.read(name).count() == 2
 
 
+def test_removing_from_no_orders_reports_no_share(spark, empty_dir, output_dir):
+    report = run_empty_order_removal(spark, empty_dir, output_dir).read_report()
+    assert report == {"n_orders": 0, "n_removed": 0, "removed_share": None}
+
+
 def test_pruning_writes_the_drop_list_and_the_rest(spark, raw_dir, output_dir):
     output = run_crm_pruning(spark, raw_dir, output_dir)
     kept = output.read("opportunities").columns
