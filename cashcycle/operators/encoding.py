@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cashcycle.functions.text import or_missing
-from cashcycle.operators.joins import salted_lookup
+from cashcycle.operators.code_tables import CodeTable
 from cashcycle.operators.medians import table_medians
 from cashcycle.operators.ranking import ranked
 from cashcycle.runtime import concurrently, materialize
@@ -22,45 +22,44 @@ UNSEEN_CODE = -1
 class OrdinalEncoding:
     """Medians and category codes learned from training rows.
 
-    The codes of a column are a table of ``category`` and ``code`` that is applied by a join, since
-    categories such as clients grow with the data.
+    The codes stay in a table that is applied by joins, since categories such as clients grow with
+    the data.
     """
 
     medians: dict[str, float | None]
-    codes: dict[str, DataFrame]
+    codes: CodeTable
 
     @classmethod
     def fit(
         cls, training: DataFrame, numeric: Sequence[str], categorical: Sequence[str]
     ) -> OrdinalEncoding:
         """A category's code is its position from 0 in sorted order; null is ``__MISSING__``."""
-        medians, *codes = concurrently(
+        medians, codes = concurrently(
             training.sparkSession,
             partial(table_medians, training, numeric),
-            *[partial(_category_codes, training, name) for name in categorical],
+            partial(_category_codes, training, categorical),
         )
-        return cls(medians, dict(zip(categorical, codes)))
+        return cls(medians, codes)
 
     def transform(self, rows: DataFrame, ids: Sequence[str]) -> DataFrame:
         """Fill the numeric nulls and add ``<column>_code``, which is -1 for an unseen category.
 
         The rows of a hot category are spread by their ``ids``.
         """
-        encoded = rows.withColumns(
-            {name: F.coalesce(name, F.lit(median)) for name, median in self.medians.items()}
-        )
-        for name, codes in self.codes.items():
-            category = or_missing(name).alias("category")
-            encoded, keys = encoded.select("*", category), rows.select(category)
-            encoded = (
-                salted_lookup(encoded, codes, ["category"], ids, keys_from=keys)
-                .withColumn(f"{name}_code", F.coalesce("code", F.lit(UNSEEN_CODE)))
-                .drop("category", "code")
-            )
-        return encoded
+        fills = self.medians | {f"{name}_code": UNSEEN_CODE for name in self.codes.columns}
+        filled = {name: F.coalesce(name, F.lit(value)) for name, value in fills.items()}
+        return self.codes.attach(rows, ids).withColumns(filled)
 
 
-def _category_codes(training: DataFrame, column: str) -> DataFrame:
-    categories = training.select(or_missing(column).alias("category")).distinct()
-    code = (F.col("rank") - 1).cast("int").alias("code")
-    return materialize(ranked(categories, [], ["category"]).select("category", code))
+def _category_codes(training: DataFrame, columns: Sequence[str]) -> CodeTable:
+    cells = F.posexplode(F.array(*map(or_missing, columns)).cast("array<string>"))
+    categories = materialize(training.select(cells.alias("position", "category")).distinct())
+    # Null shares the code of the text that stands for it.
+    category, null = F.col("category"), F.lit(None).cast("string")
+    spellings = F.when(category == or_missing(null), F.array(category, null))
+    entries = ranked(categories, ["position"], ["category"]).select(
+        "position",
+        F.explode(spellings.otherwise(F.array(category))).alias("category"),
+        (F.col("rank") - 1).cast("int").alias("code"),
+    )
+    return CodeTable.store(entries, columns)

@@ -13,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cashcycle.operators import history, ranking
+from cashcycle.operators.code_tables import CodeTable
 from cashcycle.operators.components import connected_components
 from cashcycle.operators.encoding import OrdinalEncoding
 from cashcycle.operators.joins import first_per_key, lookup, salted_lookup
@@ -26,7 +27,7 @@ from cashcycle.operators.ranking import nulls_last, ranked, top_per_group
 from cashcycle.operators.reshaping import union_all
 from cashcycle.operators.splits import temporal_split
 from cashcycle.session import temporary_setting
-from tests.support import assert_same_records, frame, records
+from tests.support import assert_same_records, frame, plan_of, records
 
 START = date(2024, 1, 1)
 SCHEMA = "id string, key string, day date, value int"
@@ -120,6 +121,30 @@ def test_salting_spreads_a_hot_key_and_changes_no_row(spark, how):
         assert_same_records(records(salted), expected)
 
 
+def test_codes_take_the_same_shuffles_for_any_number_of_large_columns(spark):
+    def attach(n_columns):
+        columns = [f"c{position}" for position in range(n_columns)]
+        codes = {None: 1, "": 2, "a": 3}
+        entries = [(at, name, 10 * at + codes[name]) for at in range(n_columns) for name in codes]
+        entries = frame(spark, "position int, category string, code int", entries)
+        draw = Random(n_columns)
+        given = [(n // 2 or None, *draw.choices([*codes, "new"], k=n_columns)) for n in range(60)]
+        rows = frame(spark, ", ".join(["id int", *[f"{name} string" for name in columns]]), given)
+        table = CodeTable.store(entries, columns)
+        expected = Counter(
+            (*row, *[codes.get(name) and 10 * at + codes[name] for at, name in enumerate(row[1:])])
+            for row in given
+        )
+        assert Counter(table.attach(rows, ["id"]).collect()) == expected
+        with temporary_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+            coded = table.attach(rows, ["id"])
+            plan = plan_of(coded)
+            assert Counter(coded.collect()) == expected
+        return plan.count("Exchange hashpartitioning"), plan.count("Join")
+
+    assert attach(2) == attach(9) == (5, 2)
+
+
 def test_the_top_of_a_group_is_cut_before_the_shuffle(spark, events):
     top = top_per_group(frame(spark, SCHEMA, events), ["key"], ["id"], 2)
     expected = [sorted(row["id"] for row in group)[:2] for group in by_key(events).values()]
