@@ -1,11 +1,12 @@
 """Numeric codes by which a tree can tell any number of categories apart.
 
 A category is coded by its share of the training rows and by its mean of each *signal*, a number
-that follows from the label. The means are pulled towards the overall mean, the more the rarer the
+that follows from the label. Where the label is a class, the signals are learned: they are the
+column's :class:`ClassAxes`. The means are pulled towards the overall mean, the more the rarer the
 category is. A training row gets the means of the other folds only, so its own label never enters
 its features.
 
-Clients and accounts grow with the data, so the codes stay in tables and are applied by joins.
+Clients and accounts grow with the data, so the codes stay in a table and are applied by joins.
 """
 
 from __future__ import annotations
@@ -16,14 +17,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cashcycle.operators.joins import salted_lookup
-from cashcycle.sources.filesystem import Location
+from cashcycle.models.class_axes import ClassAxes, class_sketch
+from cashcycle.operators.code_tables import CodeTable
+from cashcycle.runtime import materialize
 
 N_FOLDS = 5
 # The overall mean counts as this many rows of every category.
 _PRIOR_ROWS = 3
-# ``codes`` has one array per fold that is left out, and a last one of all folds.
-_SCHEMA = "_category STRING, codes ARRAY<ARRAY<DOUBLE>>"
 
 
 def fold_of(group: str) -> Column:
@@ -33,59 +33,108 @@ def fold_of(group: str) -> Column:
 
 @dataclass(frozen=True)
 class CategoryCodes:
-    """One table in ``folder`` per text column, with a row for each of its values, null included."""
+    """For each value of the text columns: its share, its means, and its place on ``n_axes`` axes.
 
-    folder: Location
-    columns: list[str]
+    The ``table`` has one such array per fold that is left out, and a last one of all folds.
+    """
+
+    table: CodeTable
     overall_means: list[float]
+    n_axes: list[int]
 
+    @classmethod
     def learn(
-        self, training: DataFrame, n_rows: int, signals: Sequence[Column], group: str
-    ) -> None:
-        """Write the tables of all columns, from one pass over the training rows."""
-        values = [signal.cast("double").alias(f"y{index}") for index, signal in enumerate(signals)]
-        cells = F.posexplode(F.array(*self.columns)).alias("position", "_category")
-
-        def codes_without(fold: int) -> str:
-            # All folds together are pulled as far as the folds that the models learned from.
-            prior = _PRIOR_ROWS * (N_FOLDS / (N_FOLDS - 1) if fold == N_FOLDS else 1)
-            others = f"FILTER (WHERE fold != {fold})"
-            means = [
-                f"(zeroifnull(sum(y{index}) {others}) + {prior * mean}D)"
-                f" / (count(y{index}) {others} + {prior}D)"
-                for index, mean in enumerate(self.overall_means)
-            ]
-            # Single precision hides the order in which the sums were added up.
-            return f"array(count(*) / {n_rows}, {', '.join(f'float({mean})' for mean in means)})"
-
-        codes = F.expr(f"array({', '.join(map(codes_without, range(N_FOLDS + 1)))})")
-        (
-            training.select(fold_of(group).alias("fold"), *values, cells)
-            .groupBy("position", "_category")
-            .agg(codes.alias("codes"))
-            .write.parquet(self.folder.path, partitionBy="position")
+        cls,
+        training: DataFrame,
+        columns: Sequence[str],
+        group: str,
+        n_rows: int,
+        signals: Sequence[Column],
+        overall_means: list[float],
+        class_label: str | None = None,
+    ) -> CategoryCodes:
+        """Code all columns from one pass over the training rows."""
+        class_label = class_label if columns else None
+        tallies, n_axes = _tally(training, columns, group, signals, class_label), [0] * len(columns)
+        if class_label:
+            tallies = materialize(tallies)
+            axes = ClassAxes.fit(tallies, len(columns))
+            n_axes = [len(own) for own in axes.weights]
+            tallies = tallies.where(F.col("position") < len(columns)).withColumns(
+                {
+                    "sums": F.concat("sums", axes.project(F.col("position"), F.col("sketch"))),
+                    "counts": F.concat("counts", F.array_repeat(F.get("sketch", 0), max(n_axes))),
+                }
+            )
+        entries = (
+            tallies.groupBy("position", "category")
+            .agg(
+                (F.sum("n_rows") / n_rows).alias("share"),
+                F.collect_list(F.struct("fold", "sums", "counts")).alias("folds"),
+            )
+            .select("position", "category", _codes_per_fold(overall_means).alias("code"))
         )
+        return cls(CodeTable.store(entries, columns), overall_means, n_axes)
 
-    def table_of(self, column: str) -> DataFrame:
-        path = (self.folder / f"position={self.columns.index(column)}").path
-        return self.folder.spark.read.schema(_SCHEMA).parquet(path)
-
-    def copy_to(self, folder: Location) -> None:
-        if self.columns:
-            tables = folder.spark.read.parquet(self.folder.path)
-            tables.write.parquet(folder.path, partitionBy="position")
+    @property
+    def columns(self) -> list[str]:
+        return self.table.columns
 
     def apply(self, rows: DataFrame, ids: Sequence[str], fold: Column | None = None) -> DataFrame:
-        """Add ``<column>_codes``: the category's share, then its mean of each signal.
+        """Add the array ``<column>_code`` for each column.
 
-        Training rows name their ``fold``. An unseen category has share 0 and the overall means. The
-        rows of a hot category are spread by their ``ids``.
+        Training rows name their ``fold``, which follows from their ``ids``. An unseen category has
+        share 0 and the overall means.
         """
-        own = F.get("codes", N_FOLDS if fold is None else fold)
-        codes = F.coalesce(own, F.lit([0.0, *self.overall_means]))
-        coded = rows
-        for column in self.columns:
-            table = self.table_of(column).withColumnRenamed("_category", column)
-            coded = salted_lookup(coded, table, [column], ids, keys_from=rows)
-            coded = coded.withColumn(f"{column}_codes", codes).drop("codes")
-        return coded
+        left_out = N_FOLDS if fold is None else fold
+        coded = self.table.attach(rows, ids, lambda codes: F.get(codes, left_out))
+        unseen = _doubles([0.0, *self.overall_means, *[0.0] * max(self.n_axes, default=0)])
+        codes = [f"coalesce(`{name}_code`, {unseen}) AS `{name}_code`" for name in self.columns]
+        return coded.selectExpr(*[f"`{name}`" for name in rows.columns], *codes)
+
+
+def _tally(
+    training: DataFrame,
+    columns: Sequence[str],
+    group: str,
+    signals: Sequence[Column],
+    class_label: str | None,
+) -> DataFrame:
+    """Per column, category and fold: the rows, each signal's sum and count, and the sketches."""
+    sketch = class_sketch(class_label) if class_label else []
+    values = {f"y{index}": signal.cast("double") for index, signal in enumerate(signals)}
+    elements = {f"s{index}": element for index, element in enumerate(sketch)}
+    categories = F.array(*columns, *filter(None, [class_label])).cast("array<string>")
+    wanted = {"fold": fold_of(group), "categories": categories, **values, **elements}
+
+    def each(aggregate: str, names: Sequence[str], data_type: str) -> Column:
+        return F.expr(f"array({', '.join(map(aggregate.format, names))})::array<{data_type}>")
+
+    return (
+        training.select(*[column.alias(name) for name, column in wanted.items()])
+        .select("*", F.posexplode("categories").alias("position", "category"))
+        .groupBy("position", "category", "fold")
+        .agg(
+            F.count("*").alias("n_rows"),
+            each("zeroifnull(sum({}))", values, "double").alias("sums"),
+            each("count({})", values, "long").alias("counts"),
+            each("zeroifnull(sum({}))", elements, "long").alias("sketch"),
+        )
+    )
+
+
+def _codes_per_fold(overall_means: Sequence[float]) -> Column:
+    def of_other_folds(field: str) -> str:
+        return f"reduce(folds, 0D, (sum, own) -> sum + if(own.fold = left_out, 0, own.{field}[i]))"
+
+    # All folds together are pulled as far as the folds that the models learned from.
+    prior = f"{_PRIOR_ROWS} * if(left_out = {N_FOLDS}, {N_FOLDS / (N_FOLDS - 1)}D, 1D)"
+    overall = f"coalesce(get({_doubles(overall_means)}, i), 0D)"
+    mean = f"({of_other_folds('sums')} + {prior} * {overall}) / ({of_other_folds('counts')} + {prior})"
+    # Single precision hides the order in which the sums were added up.
+    means = f"transform(folds[0].sums, (unused, i) -> double(float({mean})))"
+    return F.expr(f"transform(sequence(0, {N_FOLDS}), left_out -> concat(array(share), {means}))")
+
+
+def _doubles(values: Sequence[float]) -> str:
+    return f"array({', '.join(f'{value!r}D' for value in values)})::array<double>"

@@ -2,27 +2,23 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from typing import Protocol
 
 from pyspark.ml import Estimator, Model
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cashcycle.models.learners import Learner, ModelSize
+from cashcycle.functions.arrays import index_of, text_array
+from cashcycle.models.learners import Boosting, Learner, ModelSize, settled
 from cashcycle.models.targets import Target
-from cashcycle.models.vectors import features_for
-from cashcycle.operators.joins import lookup
-from cashcycle.operators.ranking import ranked
-from cashcycle.runtime import concurrently_by_name, materialize
+from cashcycle.models.vectors import VALIDATION, features_for
+from cashcycle.runtime import concurrently_by_name, enable_checkpoints, scheduler_pool
 
-# Every node of a classification tree holds a counter per class, feature and range.
-_CLASSES_PER_MODEL = 64
-_WITH_PREFIX = "_features_and_prefix"
+# Fewer rows than this can neither end a fit nor calibrate one.
+MIN_VALIDATION_ROWS = 100
 
 
 class Scorer(Protocol):
@@ -51,9 +47,13 @@ class Regression:
         if target is None:
             return None
         features = features_for(target.label)
-        labelled = training.select(features, target.forward().alias("label")).dropna(subset="label")
+        labelled = training.select(features, VALIDATION, target.forward().alias("label"))
         estimator = self.learner.regressor(size).setFeaturesCol(features)
-        return Regressor(estimator.fit(labelled), target)
+        return Regressor(_fit(self.learner, estimator, labelled.dropna(subset="label"), size), target)
+
+    def settled(self, fitted: Regressor) -> Regression:
+        """The recipe for a refit that keeps no rows back, of the size that ``fitted`` reached."""
+        return replace(self, learner=settled(self.learner, fitted.model))
 
 
 @dataclass(frozen=True)
@@ -72,9 +72,8 @@ class Regressor:
 class Classification:
     """A learner of the text column ``label``. If ``balanced``, all classes weigh the same.
 
-    There may be any number of classes. They are numbered in a table, and the number is predicted
-    digit by digit, each model also seeing the digits before its own. Up to 64 classes take one
-    digit.
+    All classes are learned by one model, each of whose nodes holds a counter per class. Its splits
+    minimise entropy, which halves a set of many classes instead of peeling them off one by one.
     """
 
     learner: Learner
@@ -82,55 +81,59 @@ class Classification:
     balanced: bool = True
 
     def fit(self, training: DataFrame, size: ModelSize) -> Classifier | None:
-        counts = materialize(training.dropna(subset=self.label).groupBy(self.label).count())
-        n_classes, average = counts.agg(F.count("*"), F.avg("count")).first()
-        if not n_classes:
+        counts = count_classes(training, self.label)
+        if not counts:
             return None
-        weight = average / F.col("count") if self.balanced else F.lit(1.0)
-        numbered = ranked(counts, [], [self.label], n_rows=n_classes)
-        classes = materialize(
-            numbered.select(self.label, F.expr("rank - 1 AS _number"), weight.alias("_weight"))
-        )
-        n_digits = max(math.ceil(math.log(n_classes, _CLASSES_PER_MODEL)), 1)
-        base = math.ceil(n_classes ** (1 / n_digits))
-        labelled, models = lookup(training, classes, [self.label], "inner"), []
-        for unit in (base**place for place in reversed(range(n_digits))):
-            rows = _with_prefix(labelled, self.label, F.expr(f"_number div {unit * base}"))
-            estimator = self.learner.classifier(size).setFeaturesCol(_WITH_PREFIX)
-            digit = F.expr(f"_number div {unit}") % base
-            models.append(fit_numbered_classes(estimator, rows, digit, base, F.col("_weight")))
-        return Classifier(self.label, models, base, classes.drop("_weight"), n_classes)
+        settings = {"featuresCol": features_for(self.label), "impurity": "entropy"}
+        model = fit_classes(self.learner, size, training, self.label, counts, self.balanced, settings)
+        return Classifier(model.setProbabilityCol("").setRawPredictionCol(""), list(counts))
 
 
 @dataclass(frozen=True)
 class Classifier:
-    """A fitted :class:`Classification`. It only ever predicts a training class."""
+    """A fitted :class:`Classification`. It only ever predicts one of its training ``classes``."""
 
-    label: str
-    models: list[Model]
-    base: int
-    classes: DataFrame
-    n_classes: int
+    model: Model
+    classes: list[str]
 
     def score(self, rows: DataFrame, column: str) -> DataFrame:
-        number = F.col("_number")
-        scored = rows.withColumn("_number", F.lit(0))
-        for model in self.models:
-            longer = (number * self.base + F.col("prediction").cast("long")).alias("_number")
-            scored = model.transform(_with_prefix(scored, self.label, number))
-            scored = scored.select(*rows.columns, longer)
-        scored = scored.withColumn("_number", F.least(number, F.lit(self.n_classes - 1)))
-        return lookup(scored, self.classes.toDF(column, "_number"), ["_number"]).drop("_number")
-
-
-def fit_numbered_classes(
-    estimator: Estimator, rows: DataFrame, number: Column, n_classes: int, weight: Column
+        name = F.get(text_array(self.classes), F.col("prediction").cast("int"))
+        return self.model.transform(rows).withColumn(column, name).drop("prediction")
+
+
+def count_classes(rows: DataFrame, label: str) -> dict[str, int]:
+    """The rows of each class, by class in sorted order."""
+    return dict(sorted(rows.dropna(subset=label).groupBy(label).count().collect()))
+
+
+def fit_classes(
+    learner: Learner,
+    size: ModelSize,
+    rows: DataFrame,
+    label: str,
+    counts: Mapping[str, int],
+    balanced: bool,
+    settings: Mapping[str, str],
 ) -> Model:
-    """Fit a classifier of the ``number`` from 0, with a weight for each row."""
-    metadata = {"ml_attr": {"type": "nominal", "num_vals": max(2, n_classes)}}
-    label = number.cast("double").alias("label", metadata=metadata)
-    labelled = rows.select(estimator.getFeaturesCol(), label, weight.alias("weight"))
-    return estimator.setWeightCol("weight").fit(labelled)
+    """Fit a classifier whose classes are numbered in the order of their ``counts``."""
+    average = sum(counts.values()) / len(counts)
+    weights = ", ".join(f"{average / count if balanced else 1.0}D" for count in counts.values())
+    number = index_of(text_array(counts), F.col(label))
+    metadata = {"ml_attr": {"type": "nominal", "num_vals": max(2, len(counts))}}
+    labelled = rows.dropna(subset=label).select(
+        settings["featuresCol"],
+        VALIDATION,
+        number.cast("double").alias("label", metadata=metadata),
+        F.get(F.expr(f"array({weights})"), number).alias("weight"),
+    )
+    estimator = learner.classifier(size).setParams(weightCol="weight", **settings)
+    return _fit(learner, estimator, labelled, size)
+
+
+def can_validate(training: DataFrame) -> bool:
+    """Whether the validation slice, and the rest of the rows too, are large enough to use."""
+    sizes = training.agg(F.count_if(VALIDATION), F.count_if(~F.col(VALIDATION))).first()
+    return min(sizes) >= MIN_VALIDATION_ROWS
 
 
 def fit_all(
@@ -152,6 +155,12 @@ def score_all(models: Mapping[str, Scorer], rows: DataFrame) -> DataFrame:
     return rows
 
 
-def _with_prefix(rows: DataFrame, label: str, prefix: Column) -> DataFrame:
-    extended = F.array_append(vector_to_array(F.col(features_for(label))), prefix.cast("double"))
-    return rows.withColumn(_WITH_PREFIX, array_to_vector(extended))
+def _fit(learner: Learner, estimator: Estimator, labelled: DataFrame, size: ModelSize) -> Model:
+    if not isinstance(learner, Boosting):
+        return estimator.fit(labelled)
+    if (stopping := learner.stopping(size, VALIDATION)) and can_validate(labelled):
+        estimator.setParams(**stopping)
+    enable_checkpoints(labelled.sparkSession)
+    # A chain of short jobs would otherwise wait, link by link, behind the long ones of forests.
+    with scheduler_pool(labelled.sparkSession, "boosting"):
+        return estimator.fit(labelled)

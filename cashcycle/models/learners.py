@@ -3,15 +3,18 @@
 Every level of a forest, and of every boosted tree, is one pass over the training rows.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Any
 
-from pyspark.ml import Estimator
+from pyspark.ml import Estimator, Model
 from pyspark.ml.classification import DecisionTreeClassifier, GBTClassifier, RandomForestClassifier
 from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressor, RandomForestRegressor
 
 SEED = 42
 
+# Boosting that stops by itself may take this many times its usual rounds.
+_ROUNDS_ALLOWANCE = 3
+
 
 @dataclass(frozen=True)
 class ModelSize:
@@ -19,18 +22,24 @@ class ModelSize:
 
     ``scale`` multiplies the trees of a forest and the rounds of boosting. More rounds take shorter
     steps in proportion. ``extra_depth`` is added to the depth of the forests.
+
+    With a ``min_gain``, the data sets the rounds instead: boosting keeps some training rows back,
+    and ends with the last round that lowers their loss by at least this share.
     """
 
     scale: float = 1.0
     extra_depth: int = 0
+    min_gain: float | None = None
 
     def times(self, count: int) -> int:
         return max(round(self.scale * count), 1)
 
 
 DECLARED = ModelSize()
+ADAPTIVE = ModelSize(min_gain=0.01)
+LARGE = ModelSize(scale=10)
 FULL = ModelSize(scale=10, extra_depth=4)
-MODEL_SIZES = {"declared": DECLARED, "full": FULL}
+MODEL_SIZES = {"declared": DECLARED, "adaptive": ADAPTIVE, "large": LARGE, "full": FULL}
 
 
 @dataclass(frozen=True)
@@ -58,13 +67,27 @@ class Forest:
 
 @dataclass(frozen=True)
 class Boosting:
-    """Gradient-boosted trees, each learned on ``row_share`` of the rows."""
+    """Gradient-boosted trees, each learned on ``row_share`` of the rows.
+
+    With ``fixed_rounds``, there are that many at every size.
+    """
 
     iterations: int
     rate: float
     depth: int
     min_leaf: int
     row_share: float = 1.0
+    fixed_rounds: int | None = None
+
+    def stopping(self, size: ModelSize, validation: str) -> dict[str, Any]:
+        """The settings by which the rows marked as ``validation`` end the fit; none if they don't."""
+        if size.min_gain is None or self.fixed_rounds:
+            return {}
+        return {
+            "validationIndicatorCol": validation,
+            "validationTol": size.min_gain,
+            "maxIter": _ROUNDS_ALLOWANCE * size.times(self.iterations),
+        }
 
     def regressor(self, size: ModelSize) -> Estimator:
         return GBTRegressor(**self._settings(size))
@@ -75,7 +98,7 @@ class Boosting:
     def _settings(self, size: ModelSize) -> dict[str, Any]:
         return {
             **_tree_settings(self.depth, self.min_leaf),
-            "maxIter": size.times(self.iterations),
+            "maxIter": self.fixed_rounds or size.times(self.iterations),
             # Spark's gradient is twice the residual.
             "stepSize": self.rate / max(size.scale, 1) / 2,
             "subsamplingRate": self.row_share,
@@ -99,5 +122,12 @@ class SingleTree:
 Learner = Forest | Boosting | SingleTree
 
 
+def settled(learner: Learner, model: Model) -> Learner:
+    """The learner for a refit on all rows, with as many rounds as its earlier ``model`` took."""
+    if isinstance(learner, Boosting):
+        return replace(learner, fixed_rounds=model.getNumTrees)
+    return learner
+
+
 def _tree_settings(depth: int, min_leaf: int) -> dict[str, Any]:
     return {"maxDepth": depth, "minInstancesPerNode": min_leaf, "seed": SEED}

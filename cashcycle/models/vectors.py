@@ -6,23 +6,29 @@ import json
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from itertools import product
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cashcycle.models.categories import CategoryCodes, fold_of
+from cashcycle.models.categories import N_FOLDS, CategoryCodes, fold_of
+from cashcycle.operators.code_tables import CodeTable
 from cashcycle.operators.medians import table_medians
-from cashcycle.runtime import concurrently, materialize, scratch_folder
+from cashcycle.runtime import concurrently, materialize
 from cashcycle.session import shuffle_partitions
 from cashcycle.sources.filesystem import Location
 
+# Marks the training rows, half of one fold, that a learner may keep back to check itself on.
+VALIDATION = "is_validation"
+
 _MIN_ROWS_PER_TASK = 40_000
 
 # By label, the numbers whose mean per category tells a model of that label what it needs to know.
 Signals = Mapping[str, Sequence[Column]]
 
+# Stands for the signals of the one label that may be a class. They are learned from the data.
+BY_CLASS: Sequence[Column] = ()
+
 
 def features_for(label: str) -> str:
     """The name of the vector that the models of this label read."""
@@ -34,13 +40,15 @@ class FeatureEncoder:
     """What was learned about the feature columns from the ``n_rows`` training rows.
 
     A numeric null becomes the column's exact median, and a text its :class:`CategoryCodes`. Columns
-    without any value are left out. ``signal_labels`` names the label that each signal serves.
+    without any value are left out. ``signal_labels`` names the label that each signal serves, and
+    ``class_label`` the one that the class axes serve.
     """
 
     n_rows: int
     medians: dict[str, float]
     categories: CategoryCodes
     signal_labels: list[str]
+    class_label: str | None
 
     @classmethod
     def fit(
@@ -50,7 +58,9 @@ class FeatureEncoder:
         spark, types = training.sparkSession, dict(training.dtypes)
         text = [name for name in columns if types[name] == "string"]
         numeric = [name for name in columns if types[name] != "string"]
-        labels, values = zip(*[(label, each) for label, own in signals.items() for each in own])
+        labels = [label for label, own in signals.items() for _ in own]
+        values = [value for own in signals.values() for value in own]
+        (class_label,) = [label for label, own in signals.items() if own is BY_CLASS] or [None]
         n_rows, n_filled, means = training.agg(
             F.count("*"),
             F.array(*map(F.count, text)),
@@ -60,26 +70,32 @@ class FeatureEncoder:
             return None
 
         text = [name for name, count in zip(text, n_filled) if count]
-        categories = CategoryCodes(Location(spark, scratch_folder(spark)) / "codes", text, means)
         numbers = training.selectExpr(*[f"{_as_number(name)} AS `{name}`" for name in numeric])
-        medians, _ = concurrently(
+        medians, categories = concurrently(
             spark,
             lambda: table_medians(numbers, numeric, n_rows) if numeric else {},
-            lambda: categories.learn(training, n_rows, values, group) if text else None,
+            lambda: CategoryCodes.learn(training, text, group, n_rows, values, means, class_label),
         )
         medians = {name: median for name, median in medians.items() if median is not None}
-        return cls(n_rows, medians, categories, list(labels))
+        return cls(n_rows, medians, categories, labels, class_label)
 
     @classmethod
     def load(cls, folder: Location) -> FeatureEncoder:
         saved = json.loads((folder / "encoder.json").read_text())
-        return cls(**saved | {"categories": CategoryCodes(folder / "codes", *saved["categories"])})
+        table = CodeTable(folder / "codes", **saved["categories"].pop("table"))
+        return cls(**saved | {"categories": CategoryCodes(table, **saved["categories"])})
 
     def save(self, folder: Location) -> None:
-        self.categories.copy_to(folder / "codes")
-        categories = [self.categories.columns, self.categories.overall_means]
+        table = self.categories.table.copy_to(folder / "codes")
+        layout = {"columns": table.columns, "code_type": table.code_type}
+        categories = vars(self.categories) | {"table": layout}
         (folder / "encoder.json").write_text(json.dumps(vars(self) | {"categories": categories}))
 
+    @property
+    def labels(self) -> list[str]:
+        """The labels that get a vector."""
+        return list(dict.fromkeys([*self.signal_labels, *filter(None, [self.class_label])]))
+
     @property
     def names(self) -> list[str]:
         """The columns that reach the models."""
@@ -88,7 +104,7 @@ class FeatureEncoder:
     @property
     def vectors(self) -> list[str]:
         """The columns that :meth:`encode` adds."""
-        return [features_for(label) for label in dict.fromkeys(self.signal_labels)]
+        return [features_for(label) for label in self.labels]
 
     def slots(self, label: str) -> list[str]:
         """The column that each element of the label's vector comes from."""
@@ -103,16 +119,19 @@ class FeatureEncoder:
         numbers = F.expr(f"array({', '.join(filled)})").alias("_numbers")
         narrow = rows.select(*dict.fromkeys([*keep, *ids, *self.categories.columns]), numbers)
         vectors = []
-        for label in dict.fromkeys(self.signal_labels):
-            codes = ", ".join(f"`{name}_codes`[{at}]" for name, at in self._codes_for(label))
+        for label in self.labels:
+            codes = ", ".join(f"`{name}_code`[{at}]" for name, at in self._codes_for(label))
             values = F.expr(f"concat(_numbers, array({codes}))")
             vectors.append(array_to_vector(values).alias(features_for(label)))
         return self.categories.apply(narrow, ids, fold).select(*keep, *vectors)
 
     def _codes_for(self, label: str) -> list[tuple[str, int]]:
-        """Of each text column's codes: the share, and the means of the label's own signals."""
-        wanted = [0, *[at for at, own in enumerate(self.signal_labels, 1) if own == label]]
-        return list(product(self.categories.columns, wanted))
+        """Of each text column's codes: the share, and the label's own means or class axes."""
+        wanted = []
+        for name, n_axes in zip(self.categories.columns, self.categories.n_axes):
+            serves = [label, *self.signal_labels, *[self.class_label] * n_axes]
+            wanted += [(name, at) for at, own in enumerate(serves) if own == label]
+        return wanted
 
 
 @dataclass(frozen=True)
@@ -132,7 +151,8 @@ def build_training_set(
 ) -> TrainingSet | None:
     """Fit an encoder and store the rows' vectors, labels and ``keep`` columns; None without rows.
 
-    Rows that share the first of their ``ids`` lie in the same fold.
+    Rows that share the first of their ``ids`` lie in the same fold, and in or out of the
+    ``VALIDATION`` slice together.
     """
     encoder = FeatureEncoder.fit(training, features, signals, group=ids[0])
     if encoder is None:
@@ -144,7 +164,8 @@ def build_training_set(
     n_tasks = min(wanted, shuffle_partitions(training.sparkSession))
     # The learners' random draws follow the row order.
     laid_out = encoded.repartition(n_tasks, *ids).sortWithinPartitions(*ids)
-    return TrainingSet(encoder, materialize(laid_out.select(*kept, *encoder.vectors)))
+    validates = (F.pmod(F.xxhash64(ids[0]), F.lit(2 * N_FOLDS)) == 0).alias(VALIDATION)
+    return TrainingSet(encoder, materialize(laid_out.select(*kept, validates, *encoder.vectors)))
 
 
 def _as_number(column: str) -> str:

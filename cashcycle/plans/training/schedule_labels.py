@@ -1,6 +1,9 @@
 """Labels and splits of the schedule models: how many invoices an order has, and what each is."""
 
-from dataclasses import dataclass
+from __future__ import annotations
+
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -25,8 +28,23 @@ class FeatureSet:
 
     name: str
     uses_erp: bool
-    reference_dates: tuple[str, ...]
-    size_values: tuple[str, ...]
+    reference_dates: Sequence[str]
+    size_values: Sequence[str]
+
+    def settled(self, orders: DataFrame) -> FeatureSet:
+        """The set with a single reference date: the first that any of the orders has.
+
+        One column serves the whole table, so that all date offsets mean the same.
+        """
+        if len(self.reference_dates) == 1:
+            return self
+        filled = (name for name in self.reference_dates if _has_values(orders, name))
+        return replace(self, reference_dates=(next(filled, self.reference_dates[0]),))
+
+    def yardsticks(self) -> dict[str, Column]:
+        """Of a settled set: the date that offsets count from, and what amounts are a ratio of."""
+        (reference,) = self.reference_dates
+        return {"reference_date": F.col(reference), "order_size": order_size(self.size_values)}
 
 
 CRM_ONLY = FeatureSet("crm_only", False, ("created_date", "close_date", "so_date"), CRM_SIZE)
@@ -35,18 +53,10 @@ FEATURE_SETS = {feature_set.name: feature_set for feature_set in (CRM_ONLY, CRM_
 
 
 def order_anchors(orders: DataFrame, feature_set: FeatureSet) -> dict[str, Column]:
-    """The columns that an order's labels are measured against, and its ``split``.
-
-    ``reference_date`` is one column for the whole table, the first that has any value, so that all
-    date offsets mean the same. ``order_size`` is what amounts are a ratio of.
-    """
-    filled = (name for name in feature_set.reference_dates if _has_values(orders, name))
-    reference = next(filled, feature_set.reference_dates[0])
-    return {
-        "reference_date": F.col(reference),
-        "order_size": order_size(feature_set.size_values),
-        "split": temporal_split(orders, reference, [ORDER_ID]),
-    }
+    """The columns that an order's labels are measured against, and its ``split``."""
+    settled = feature_set.settled(orders)
+    split = temporal_split(orders, settled.reference_dates[0], [ORDER_ID])
+    return settled.yardsticks() | {"split": split}
 
 
 def with_invoice_counts(orders: DataFrame, invoices: DataFrame) -> DataFrame:

@@ -38,6 +38,13 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def enable_checkpoints(spark: SparkSession) -> None:
+    """Let Spark's iterative learners cut their lineage, in the :func:`shared_folder`."""
+    folder = shared_folder(spark)
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(folder)
+
+
 def scratch_folder(spark: SparkSession) -> str:
     """Make a new folder on shared storage that lasts to the end of the scope or application."""
     folder = Location(spark, shared_folder(spark)) / f"cashcycle-{uuid.uuid4().hex}"
@@ -74,6 +81,18 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def scheduler_pool(spark: SparkSession, name: str) -> Iterator[None]:
+    """Run this thread's jobs in the named pool. That matters only to a fair scheduler."""
+    context, key = spark.sparkContext, "spark.scheduler.pool"
+    previous = context.getLocalProperty(key)
+    context.setLocalProperty(key, name)
+    try:
+        yield
+    finally:
+        context.setLocalProperty(key, previous)
+
+
 def concurrently(spark: SparkSession, *tasks: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:

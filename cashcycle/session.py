@@ -11,6 +11,8 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.serializer": "org.apache.spark.serializer.KryoSerializer",
+    # The many short jobs of boosting get their turn between the long ones of the forests.
+    "spark.scheduler.mode": "FAIR",
     # Split a skewed join even where that costs another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Above 2,000 partitions Spark averages block sizes, which would hide a hot key.

@@ -48,6 +48,15 @@ def schema_of(**columns: DataType) -> StructType:
     return StructType([StructField(name, data_type) for name, data_type in columns.items()])
 
 
+# The invoices that a schedule forecast predicts.
+SCHEDULE = schema_of(
+    sales_order_id=TEXT,
+    invoice_sequence=INT,
+    predicted_type=TEXT,
+    predicted_date=DATE,
+    predicted_amount=MONEY,
+)
+
 SCHEMAS = {
     "order_screens": schema_of(
         capture_id=LONG,
@@ -159,13 +168,5 @@ SCHEMAS = {
         predicted_days_to_invoice=DOUBLE,
         predicted_amount_abs=DOUBLE,
     ),
+    "saved_schedule": SCHEDULE,
 }
-
-# The invoices that a schedule forecast predicts.
-SCHEDULE = schema_of(
-    sales_order_id=TEXT,
-    invoice_sequence=INT,
-    predicted_type=TEXT,
-    predicted_date=DATE,
-    predicted_amount=MONEY,
-)

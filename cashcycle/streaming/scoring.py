@@ -4,15 +4,13 @@ The model sees only the invoice itself and its order's conditions, not the order
 so a prediction does not depend on what has arrived before it.
 """
 
-from pyspark.ml.regression import RandomForestRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from cashcycle.functions.dates import add_rounded_days
-from cashcycle.models.fitting import Regressor
+from cashcycle.models.bundles import Bundle
 from cashcycle.models.learners import DECLARED, ModelSize
-from cashcycle.models.vectors import FeatureEncoder
-from cashcycle.plans.forecast.delay_models import DEFAULT_MODEL, SINGLE_MODELS, DelayModel
+from cashcycle.plans.forecast.delay_models import DEFAULT_MODEL, DelayModel
 from cashcycle.plans.training.clearing_inputs import (
     describe_invoices,
     order_conditions,
@@ -44,8 +42,7 @@ def run_scoring_model_fit(
     if model is None:
         return None
     with publish(spark, output_dir) as output:
-        model.scorer.model.save((output.location / "forest").path)
-        model.encoder.save(output.location)
+        Bundle(model.encoder, {"predicted_days": model.scorer}).save(output.location)
     return output
 
 
@@ -54,9 +51,8 @@ def load_scoring_model(spark: SparkSession, model_dir: str) -> DelayModel:
     stored = latest_snapshot(spark, model_dir)
     if stored is None:
         raise MissingInputError(f"There is no scoring model in {model_dir}.")
-    forest = RandomForestRegressionModel.load((stored.location / "forest").path)
-    encoder = FeatureEncoder.load(stored.location)
-    return DelayModel(encoder, Regressor(forest, SINGLE_MODELS[DEFAULT_MODEL].target))
+    bundle = Bundle.load(stored.location)
+    return DelayModel(bundle.encoder, bundle.models["predicted_days"])
 
 
 def score_open_invoices(invoices: DataFrame, orders: DataFrame, model: DelayModel) -> DataFrame:

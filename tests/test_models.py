@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from cashcycle.functions.blending import THREE_REGIME, TWO_STAGE
 from cashcycle.models.fitting import Classification, Regression
-from cashcycle.models.learners import DECLARED, Boosting, Forest, ModelSize, SingleTree
+from cashcycle.models.learners import ADAPTIVE, DECLARED, Boosting, Forest, ModelSize, SingleTree
 from cashcycle.models.mixtures import MixtureOfExperts
 from cashcycle.models.targets import Log, LogRatio, ShiftedLog, SignedLog, Target
-from cashcycle.models.vectors import FeatureEncoder, build_training_set
+from cashcycle.models.vectors import BY_CLASS, FeatureEncoder, build_training_set
 from cashcycle.session import temporary_setting
 from cashcycle.sources.filesystem import Location
 from tests.support import TINY, frame
@@ -66,11 +66,62 @@ def test_the_encoder_fills_nulls_codes_categories_and_can_be_stored(spark, outpu
 def test_every_category_has_a_code_that_owes_nothing_to_a_rows_own_label(spark):
     rows = spark.range(5_000).selectExpr("id", "string(id) AS client", "id AS y")
     learned = build_training_set(rows, ["client"], ["id"], {"y": [F.col("y")]})
-    codes = learned.encoder.categories.table_of("client")
-    assert codes.count() == codes.select("codes").distinct().count() == 5_000
+    codes = learned.encoder.categories.table.entries(["client"])
+    assert codes.count() == codes.select("code").distinct().count() == 5_000
     assert {tuple(row.features_for_y) for row in learned.rows.collect()} == {(1 / 5_000, 2_499.5)}
 
 
+@pytest.mark.parametrize(("n_classes", "n_axes"), [(3, 2), (8, 7), (40, 16)])
+def test_equally_frequent_clients_are_told_apart_by_their_classes(spark, n_classes, n_axes):
+    rows = spark.range(12_000).selectExpr(
+        "id",
+        "string(id % 400) AS client",
+        "string(pmod(hash(id), 300)) AS noise",
+        f"md5(string(id % 400 % {n_classes})) AS kind",
+    )
+    training, later = rows.where("id < 9600"), rows.where("id >= 9600")
+    learned = build_training_set(training, ["client", "noise"], ["id"], {"kind": BY_CLASS})
+    assert learned.encoder.categories.n_axes == [n_axes, 1]
+    model = Classification(SingleTree(depth=8, min_leaf=8), "kind").fit(learned.rows, DECLARED)
+    scored = model.score(learned.encoder.encode(later, ["id"], ["kind"]), "found")
+    assert scored.where("found = kind").count() >= 0.99 * 2_400
+
+
+def test_a_rows_own_class_does_not_enter_its_codes(spark):
+    rows = spark.range(600).selectExpr("id", "string(id) AS client", "string(id % 3) AS kind")
+    learned = build_training_set(rows, ["client"], ["id"], {"kind": BY_CLASS})
+    assert {tuple(row.features_for_kind) for row in learned.rows.collect()} == {(1 / 600, 0)}
+
+
+def test_the_data_sets_the_rounds_of_boosting_and_a_refit_keeps_them(spark):
+    rows = spark.range(3_000).selectExpr("id", "id % 30 AS x", "pmod(hash(id), 9) AS noise")
+    labels = {"noise": [F.lit(0)], "slope": [F.lit(0)]}
+    table = rows.withColumn("slope", F.expr("x + noise"))
+    training = build_training_set(table, ["x"], ["id"], labels).rows
+    of_noise, of_slope = (Regression(Boosting(4, 0.5, 1, 1), Target(label)) for label in labels)
+    fitted = of_slope.fit(training, ADAPTIVE)
+    assert of_noise.fit(training, ADAPTIVE).model.getNumTrees < 4 < fitted.model.getNumTrees
+    refitted = of_noise.settled(fitted).fit(training, ADAPTIVE).model
+    assert refitted.getNumTrees == fitted.model.getNumTrees
+    assert of_noise.fit(training.limit(200), ADAPTIVE).model.getNumTrees == 4
+
+
+def test_calibration_gives_a_balanced_gate_the_true_rates_back(spark):
+    days = "CASE WHEN pmod(hash(id), 10) < 9 - 3 * (id % 2) THEN 2 ELSE 82 END AS days"
+    table = spark.range(20_000).selectExpr("id", "id % 2 AS x", days)
+    rows = build_training_set(table, ["x"], ["id"], {"days": [F.lit(0)]}, ["x"]).rows
+
+    def chances_of_long(calibrated):
+        experts = (STUMP,) * 3
+        recipe = MixtureOfExperts(THREE_REGIME, Target("days"), STUMP, experts, calibrated=calibrated)
+        scored = recipe.fit(rows, TINY).gate.score(rows).dropDuplicates(["x"]).orderBy("x").collect()
+        assert [row.p_fast + row.p_medium + row.p_long for row in scored] == pytest.approx([1, 1])
+        return [row.p_long for row in scored]
+
+    assert chances_of_long(False) == pytest.approx([0.25, 0.67], abs=0.04)
+    assert chances_of_long(True) == pytest.approx([0.1, 0.4], abs=0.04)
+
+
 def test_any_number_of_classes_can_be_learned(spark):
     spellings = [(n // 39, n % 39, f"type {n:04d}") for n in range(1_500)]
     rows = training_rows(spark, "x int, z int, kind string", spellings, ["x", "z"], "kind")
