@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cashcycle.catalog import all_queries, run_query
 from cashcycle.models.learners import MODEL_SIZES
+from cashcycle.operators.splits import TEST, TRAIN
 from cashcycle.plans.book.audit import NegativeDelayError, run_delay_audit
 from cashcycle.plans.book.upsert import run_book_upsert
 from cashcycle.plans.cleaning.crm_columns import run_crm_pruning
@@ -18,6 +19,7 @@ from cashcycle.plans.cleaning.datasets import run_cleaning
 from cashcycle.plans.cleaning.headers import run_empty_order_removal
 from cashcycle.plans.cleaning.invoices import run_line_merge
 from cashcycle.plans.cleaning.variants import run_variant_export
+from cashcycle.plans.clearing_refresh import run_clearing_refresh
 from cashcycle.plans.evaluation.clearing_residuals import run_clearing_residuals
 from cashcycle.plans.evaluation.forecasters import run_forecaster_comparison
 from cashcycle.plans.evaluation.schedule_residuals import run_schedule_residuals
@@ -29,13 +31,16 @@ from cashcycle.plans.forecast.clearing_dates import (
     run_clearing_forecast,
     run_median_completion,
 )
+from cashcycle.plans.forecast.cross_fitting import run_cross_fitted_forecast
 from cashcycle.plans.forecast.date_regimes import run_date_regime_experiment
 from cashcycle.plans.forecast.delay_trials import run_single_model_comparison
 from cashcycle.plans.forecast.schedules import run_schedule_forecast, run_stacked_forecast
+from cashcycle.plans.forecast.stored_forecaster import run_forecaster_fit, run_schedule_scoring
 from cashcycle.plans.ingest.crm_import import run_crm_import
 from cashcycle.plans.ingest.erp_load import run_erp_load
 from cashcycle.plans.ingest.folder_load import run_folder_load
 from cashcycle.plans.ingest.reports import LINE_KINDS, run_report_extract
+from cashcycle.plans.ingest.tree_manifest import run_tree_manifest
 from cashcycle.plans.refresh import STAGES, run_refresh
 from cashcycle.plans.schedule_refresh import run_schedule_refresh
 from cashcycle.plans.training.clearing_labels import run_clearing_split
@@ -59,6 +64,7 @@ JOBS: dict[str, Callable] = {
     "load-erp": run_erp_load,
     "extract-reports": run_report_extract,
     "import-crm": run_crm_import,
+    "list-folders": run_tree_manifest,
     "load-folders": run_folder_load,
     "remove-empty-orders": run_empty_order_removal,
     "prune-crm": run_crm_pruning,
@@ -74,13 +80,17 @@ JOBS: dict[str, Callable] = {
     "forecast-clearing": run_clearing_forecast,
     "ablate-history": run_history_ablation,
     "forecast-schedule": run_schedule_forecast,
+    "cross-fit-schedule": run_cross_fitted_forecast,
     "forecast-stacked": run_stacked_forecast,
+    "fit-forecaster": run_forecaster_fit,
+    "score-orders": run_schedule_scoring,
     "try-date-regimes": run_date_regime_experiment,
     "forecast-cash": run_order_cash_forecast,
     "analyse-clearing": run_clearing_residuals,
     "analyse-schedules": run_schedule_residuals,
     "compare-forecasters": run_forecaster_comparison,
     "refresh": run_refresh,
+    "refresh-clearing": run_clearing_refresh,
     "refresh-schedules": run_schedule_refresh,
     "fit-scoring-model": run_scoring_model_fit,
     "stream-orders": start_order_intake,
@@ -100,7 +110,9 @@ _OPTIONS: dict[str, dict[str, Any]] = {
         "metavar": "QUERY",
         "help": "one of %(choices)s",
     },
-    "size": {"choices": MODEL_SIZES, "help": "size of the models (default: declared)"},
+    "size": {"choices": MODEL_SIZES, "help": "size of the models"},
+    "mixture_size": {"choices": MODEL_SIZES, "help": "size of the gates and experts"},
+    "calibrate": {"action": "store_true", "help": "calibrate the gates on a validation slice"},
     "fall_back_to_terms": {
         "action": "store_true",
         "help": "expect payment on the due date if no invoice has a known delay",
@@ -113,7 +125,11 @@ _OPTIONS: dict[str, dict[str, Any]] = {
     "file_format": {"choices": ("csv", "parquet"), "help": "format to store in (default: csv)"},
     "feature_sets": {"choices": FEATURE_SETS, "nargs": "+", "help": "default: both"},
     "first_stage_dir": {"help": "output folder of the CRM-only forecast"},
-    "model_dir": {"required": True, "help": "output folder of fit-scoring-model"},
+    "model_dir": {"required": True, "help": "output folder of the job that fitted the model"},
+    "single_models_dir": {"help": "output folder of compare-delay-models, to reuse"},
+    "feature_set": {"choices": FEATURE_SETS, "help": "default: crm_erp"},
+    "split": {"choices": (TRAIN, TEST), "help": "only the earlier orders, or the latest fifth"},
+    "cross_fit_folds": {"type": int, "help": "cross-fit the CRM-only forecast in so many folds"},
     "refit_counts": {
         "action": argparse.BooleanOptionalAction,
         "help": "refit the count model on all orders (default: yes)",
@@ -145,8 +161,7 @@ def build_parser() -> argparse.ArgumentParser:
 def run_command(spark: SparkSession, arguments: argparse.Namespace) -> int:
     """Run the parsed command and return its exit code."""
     options = {name: value for name, value in vars(arguments).items() if name in _OPTIONS}
-    if "size" in options:
-        options["size"] = MODEL_SIZES[options["size"]]
+    options |= {name: MODEL_SIZES[options[name]] for name in {"size", "mixture_size"} & set(options)}
     if "interval" in arguments:
         options["pace"] = Pace(arguments.files_per_batch, arguments.interval)
     try:
