@@ -161,7 +161,8 @@ def build_parser() -> argparse.ArgumentParser:
 def run_command(spark: SparkSession, arguments: argparse.Namespace) -> int:
     """Run the parsed command and return its exit code."""
     options = {name: value for name, value in vars(arguments).items() if name in _OPTIONS}
-    options |= {name: MODEL_SIZES[options[name]] for name in {"size", "mixture_size"} & set(options)}
+    for name in {"size", "mixture_size"} & set(options):
+        options[name] = MODEL_SIZES[options[name]]
     if "interval" in arguments:
         options["pace"] = Pace(arguments.files_per_batch, arguments.interval)
     try:

@@ -130,7 +130,8 @@ def _codes_per_fold(overall_means: Sequence[float]) -> Column:
     # All folds together are pulled as far as the folds that the models learned from.
     prior = f"{_PRIOR_ROWS} * if(left_out = {N_FOLDS}, {N_FOLDS / (N_FOLDS - 1)}D, 1D)"
     overall = f"coalesce(get({_doubles(overall_means)}, i), 0D)"
-    mean = f"({of_other_folds('sums')} + {prior} * {overall}) / ({of_other_folds('counts')} + {prior})"
+    sums, counts = of_other_folds("sums"), of_other_folds("counts")
+    mean = f"({sums} + {prior} * {overall}) / ({counts} + {prior})"
     # Single precision hides the order in which the sums were added up.
     means = f"transform(folds[0].sums, (unused, i) -> double(float({mean})))"
     return F.expr(f"transform(sequence(0, {N_FOLDS}), left_out -> concat(array(share), {means}))")

@@ -49,7 +49,8 @@ class Regression:
         features = features_for(target.label)
         labelled = training.select(features, VALIDATION, target.forward().alias("label"))
         estimator = self.learner.regressor(size).setFeaturesCol(features)
-        return Regressor(_fit(self.learner, estimator, labelled.dropna(subset="label"), size), target)
+        model = _fit(self.learner, estimator, labelled.dropna(subset="label"), size)
+        return Regressor(model, target)
 
     def settled(self, fitted: Regressor) -> Regression:
         """The recipe for a refit that keeps no rows back, of the size that ``fitted`` reached."""
@@ -85,7 +86,9 @@ class Classification:
         if not counts:
             return None
         settings = {"featuresCol": features_for(self.label), "impurity": "entropy"}
-        model = fit_classes(self.learner, size, training, self.label, counts, self.balanced, settings)
+        model = fit_classes(
+            self.learner, size, training, self.label, counts, self.balanced, settings
+        )
         return Classifier(model.setProbabilityCol("").setRawPredictionCol(""), list(counts))
 
 

@@ -36,7 +36,7 @@ class ModelSize:
 
 
 DECLARED = ModelSize()
-ADAPTIVE = ModelSize(min_gain=0.01)
+ADAPTIVE = ModelSize(min_gain=0.005)
 LARGE = ModelSize(scale=10)
 FULL = ModelSize(scale=10, extra_depth=4)
 MODEL_SIZES = {"declared": DECLARED, "adaptive": ADAPTIVE, "large": LARGE, "full": FULL}
@@ -80,7 +80,7 @@ class Boosting:
     fixed_rounds: int | None = None
 
     def stopping(self, size: ModelSize, validation: str) -> dict[str, Any]:
-        """The settings by which the rows marked as ``validation`` end the fit; none if they don't."""
+        """The settings by which the ``validation`` rows end the fit; none if they do not."""
         if size.min_gain is None or self.fixed_rounds:
             return {}
         return {

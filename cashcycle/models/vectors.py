@@ -22,6 +22,7 @@ from cashcycle.sources.filesystem import Location
 VALIDATION = "is_validation"
 
 _MIN_ROWS_PER_TASK = 40_000
+_VALUES_PER_FILE = 500_000
 
 # By label, the numbers whose mean per category tells a model of that label what it needs to know.
 Signals = Mapping[str, Sequence[Column]]
@@ -159,13 +160,16 @@ def build_training_set(
         return None
     kept = dict.fromkeys([*signals, *keep])
     encoded = encoder.encode(training, ids, list(dict.fromkeys(ids) | kept), fold_of(ids[0]))
-    # Every task sends a full set of histograms per tree level, so small tasks only add work.
-    wanted = max(2, math.ceil(encoder.n_rows / _MIN_ROWS_PER_TASK))
-    n_tasks = min(wanted, shuffle_partitions(training.sparkSession))
+    most_tasks = shuffle_partitions(training.sparkSession)
+    # Every task of a learner sends a full set of histograms per tree level, even an empty one.
+    n_tasks = min(max(2, math.ceil(encoder.n_rows / _MIN_ROWS_PER_TASK)), most_tasks)
+    n_values = encoder.n_rows * sum(len(encoder.slots(label)) for label in encoder.labels)
+    n_files = min(max(n_tasks, n_values // _VALUES_PER_FILE), most_tasks)
     # The learners' random draws follow the row order.
-    laid_out = encoded.repartition(n_tasks, *ids).sortWithinPartitions(*ids)
+    laid_out = encoded.repartition(n_files, *ids).sortWithinPartitions(*ids)
     validates = (F.pmod(F.xxhash64(ids[0]), F.lit(2 * N_FOLDS)) == 0).alias(VALIDATION)
-    return TrainingSet(encoder, materialize(laid_out.select(*kept, validates, *encoder.vectors)))
+    stored = materialize(laid_out.select(*kept, validates, *encoder.vectors))
+    return TrainingSet(encoder, stored.coalesce(n_tasks))
 
 
 def _as_number(column: str) -> str:

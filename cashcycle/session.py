@@ -31,6 +31,12 @@ RECOMMENDED_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# A local session runs its tasks in the driver, where throughput counts for more than short pauses.
+_LOCAL_JAVA_OPTIONS = (
+    "-XX:+IgnoreUnrecognizedVMOptions -XX:-UseG1GC -XX:+UseParallelGC -XX:+UseTransparentHugePages"
+    " -XX:InitialRAMPercentage=12 -XX:MetaspaceSize=512m -XX:ReservedCodeCacheSize=400m"
+)
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -39,6 +45,8 @@ def build_session(
     builder = SparkSession.builder.appName("cashcycle")
     if master:
         builder = builder.master(master)
+    if master and master.startswith("local"):
+        builder = builder.config("spark.driver.defaultJavaOptions", _LOCAL_JAVA_OPTIONS)
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
 
 

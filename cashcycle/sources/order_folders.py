@@ -31,7 +31,7 @@ def list_tree(spark: SparkSession, root: str) -> DataFrame:
         for folder in (path for batch in batches for path in batch["file_path"].to_pylist()):
             # A broken link is neither a file nor a folder.
             listed = storage.get_file_info(FileSelector(folder))
-            entries = [entry for entry in listed if entry.type in (FileType.File, FileType.Directory)]
+            entries = [each for each in listed if each.type in (FileType.File, FileType.Directory)]
             yield pyarrow.record_batch(
                 {
                     "file_path": pyarrow.array([entry.path for entry in entries], "string"),

@@ -112,9 +112,9 @@ def test_calibration_gives_a_balanced_gate_the_true_rates_back(spark):
     rows = build_training_set(table, ["x"], ["id"], {"days": [F.lit(0)]}, ["x"]).rows
 
     def chances_of_long(calibrated):
-        experts = (STUMP,) * 3
-        recipe = MixtureOfExperts(THREE_REGIME, Target("days"), STUMP, experts, calibrated=calibrated)
-        scored = recipe.fit(rows, TINY).gate.score(rows).dropDuplicates(["x"]).orderBy("x").collect()
+        parts = THREE_REGIME, Target("days"), STUMP, (STUMP,) * 3
+        gate = MixtureOfExperts(*parts, calibrated=calibrated).fit(rows, TINY).gate
+        scored = gate.score(rows).dropDuplicates(["x"]).orderBy("x").collect()
         assert [row.p_fast + row.p_medium + row.p_long for row in scored] == pytest.approx([1, 1])
         return [row.p_long for row in scored]
 

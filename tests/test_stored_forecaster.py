@@ -1,4 +1,4 @@
-"""A forecaster that is fitted, stored and used again, and a first stage that is cross-fitted."""
+"""Schedule models on made-up clients with fixed habits: their types, storage and cross-fitting."""
 
 from datetime import date, timedelta
 from decimal import Decimal
@@ -8,6 +8,7 @@ import pandas
 import pytest
 
 from cashcycle.plans.forecast.cross_fitting import cross_fit_schedule
+from cashcycle.plans.forecast.invoice_attributes import invoice_type_models
 from cashcycle.plans.forecast.schedules import first_stage_schedule, run_stacked_forecast
 from cashcycle.plans.forecast.stored_forecaster import (
     ScheduleForecaster,
@@ -29,8 +30,8 @@ from tests.support import (
     write_tables,
 )
 
-COLUMNS = """sales_order_id string, invoice_sequence int, predicted_count int, predicted_type string,
-    predicted_date date, predicted_amount decimal(18,2)"""
+COLUMNS = """sales_order_id string, invoice_sequence int, predicted_count int,
+    predicted_type string, predicted_date date, predicted_amount decimal(18,2)"""
 KEY = ["sales_order_id", "invoice_sequence"]
 
 
@@ -47,6 +48,14 @@ def book_of_clients(folder, n_orders, habits, changed=None):
     return write_tables(folder, sales_orders=orders, invoices=invoices)
 
 
+def test_both_type_models_tell_equally_frequent_clients_apart(spark, tmp_path):
+    kinds = Random(2).choices(["invoice", "credit_memo", "debit_memo"], k=100)
+    folder = book_of_clients(tmp_path, 3_000, [(1, kind, 10, 100) for kind in kinds])
+    scores = invoice_type_models(spark, folder).toPandas()
+    accuracy = (scores.predicted_type == scores.actual_type).groupby(scores.model).mean()
+    assert len(accuracy) == 2 and accuracy.min() >= 0.95
+
+
 def test_later_orders_get_the_habits_of_their_clients(spark, tmp_path):
     draw = Random(3).randrange
     habits = [(draw(4), f"kind_{draw(8)}", draw(-20, 300), draw(9_000)) for _ in range(150)]
