@@ -1,4 +1,8 @@
-"""Sum over all ways to cut words into the pieces of a vocabulary, thousands of words at a time."""
+"""Sum over all ways to cut words into the pieces of a vocabulary, thousands of words at a time.
+
+A long word, such as a sentence of a script without spaces, is first parted wherever no piece spans
+the gap, which loses no segmentation. A part that is still long is walked alone, piece by piece.
+"""
 
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
@@ -9,8 +13,8 @@ import pyarrow as pa
 
 from cashcycle.llm.blocks import expand, flat_bytes
 
-# A longer word counts as several of this length, as does a sentence of a script without spaces.
-MAX_WORD_BYTES = 96
+# The longest word that shares a batch with others. No result depends on it.
+BATCHED_BYTES = 96
 _CELLS_PER_BATCH = 1 << 15
 _PAST_THE_END = 256
 
@@ -64,16 +68,20 @@ class Vocabulary:
     def log_likelihoods(self, words: pa.Array, log_probabilities: np.ndarray) -> np.ndarray:
         """Words by models, given the log probabilities of pieces by models."""
         totals = np.zeros((len(words), log_probabilities.shape[1]))
-        for owners, lattice in self._lattices(words, log_probabilities.shape[1]):
+        data, short, long = self._parts(words)
+        for owners, lattice in self._lattices(data, short, log_probabilities.shape[1]):
             np.add.at(totals, owners, lattice.forward(log_probabilities)[lattice.at_word_ends()])
+        for owner, start, length in zip(*long):
+            edges = self._pieces_of(data[start : start + length])
+            totals[owner] += _walk(length, *edges, log_probabilities)[-1]
         return totals
 
     def expected_counts(
         self, words: pa.Array, counts: np.ndarray, log_probabilities: np.ndarray
     ) -> np.ndarray:
         """How often one model expects each piece in words that occur ``counts`` times."""
-        expected = np.zeros(self.size)
-        for owners, lattice in self._lattices(words, n_models=2):
+        expected, (data, short, long) = np.zeros(self.size), self._parts(words)
+        for owners, lattice in self._lattices(data, short, n_models=2):
             prefixes, ends = lattice.forward(log_probabilities), lattice.at_word_ends()
             # The backward pass starts from count / probability, so paths come out as counts.
             suffixes = np.full_like(prefixes, -np.inf)
@@ -82,14 +90,52 @@ class Vocabulary:
                 leaving = suffixes[end].take(found) + log_probabilities.take(pieces)
                 suffixes[start, found] = np.logaddexp(suffixes[start].take(found), leaving)
                 np.add.at(expected, pieces, np.exp(prefixes[start].take(found) + leaving))
+        for owner, start, length in zip(*long):
+            starts, ends, pieces = self._pieces_of(data[start : start + length])
+            before = _walk(length, starts, ends, pieces, log_probabilities)
+            after = _walk(length, length - ends, length - starts, pieces, log_probabilities)[::-1]
+            through = before[starts] + log_probabilities[pieces] + after[ends] - before[-1]
+            np.add.at(expected, pieces, counts[owner] * np.exp(through))
         return expected
 
-    def _lattices(self, words: pa.Array, n_models: int) -> Iterator[tuple[np.ndarray, Lattice]]:
-        """Batches of words of similar length, each with the words' places in the input."""
+    def _parts(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The words' bytes, and the word, start and length of their short and their long parts."""
         data, offsets = flat_bytes(words)
-        owners, nth = expand(-(-np.diff(offsets) // MAX_WORD_BYTES))
-        starts = offsets[owners] + nth * MAX_WORD_BYTES
-        lengths = np.minimum(offsets[owners + 1] - starts, MAX_WORD_BYTES)
+        long = np.flatnonzero(np.diff(offsets) > BATCHED_BYTES)
+        starts, ends, _ = self._pieces_within(data, offsets[long], offsets[long + 1])
+        reach = np.zeros(ends.max(initial=0), np.int64)
+        np.maximum.at(reach, starts, ends)
+        gaps = np.flatnonzero(np.maximum.accumulate(reach) == np.arange(1, len(reach) + 1)) + 1
+        cuts = np.union1d(offsets, gaps)
+        owners = np.searchsorted(offsets, cuts[:-1], "right") - 1
+        parts = np.array([owners, cuts[:-1], np.diff(cuts)])
+        is_long = parts[2] > BATCHED_BYTES
+        return data, parts[:, ~is_long], parts[:, is_long]
+
+    def _pieces_of(self, word: np.ndarray) -> np.ndarray:
+        return self._pieces_within(word, np.array([0]), np.array([len(word)]))
+
+    def _pieces_within(
+        self, data: np.ndarray, firsts: np.ndarray, limits: np.ndarray
+    ) -> np.ndarray:
+        """The start, end and number of every piece within some stretches of ``data``."""
+        stretches, steps = expand(limits - firsts)
+        starts, limits, nodes = firsts[stretches] + steps, limits[stretches], np.zeros_like(steps)
+        found, length = [np.zeros((3, 0), np.int32)], 0
+        while len(starts):
+            nodes = self._steps.get_indexer(nodes << 9 | data[starts + length]) + 1
+            length += 1
+            pieces = self._piece_at[nodes]
+            found.append(np.array([starts, starts + length, pieces], np.int32)[:, pieces >= 0])
+            alive = (nodes > 0) & (starts + length < limits)
+            starts, limits, nodes = starts[alive], limits[alive], nodes[alive]
+        return np.concatenate(found, axis=1)
+
+    def _lattices(
+        self, data: np.ndarray, parts: np.ndarray, n_models: int
+    ) -> Iterator[tuple[np.ndarray, Lattice]]:
+        """Batches of parts of similar length, each with the words that they belong to."""
+        owners, starts, lengths = parts
         by_length = np.argsort(lengths, kind="stable")
         batch_size = max(_CELLS_PER_BATCH // n_models, 64)
         for first in range(0, len(owners), batch_size):
@@ -111,3 +157,18 @@ class Vocabulary:
                 pieces = self._piece_at.take(nodes)
                 if len(whole := np.flatnonzero(pieces >= 0)):
                     yield Edges(start, end, words.take(whole), pieces.take(whole))
+
+
+def _walk(
+    length: int,
+    starts: np.ndarray,
+    ends: np.ndarray,
+    pieces: np.ndarray,
+    log_probabilities: np.ndarray,
+) -> np.ndarray:
+    """The forward pass of one word: the log probability of each of its prefixes."""
+    prefixes = np.full((length + 1, *log_probabilities.shape[1:]), -np.inf)
+    prefixes[0], in_order = 0, starts.argsort()
+    for start, end, piece in zip(starts[in_order], ends[in_order], pieces[in_order]):
+        prefixes[end] = np.logaddexp(prefixes[end], prefixes[start] + log_probabilities[piece])
+    return prefixes

@@ -1,14 +1,16 @@
 """Language identification: the lattice against enumeration, and the model on held-out texts."""
 
 import math
+import random
 from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
+from cashcycle.llm import lattice
 from cashcycle.llm.language import document_languages, fit_language_model, keep_identified
-from cashcycle.llm.lattice import MAX_WORD_BYTES, Vocabulary
+from cashcycle.llm.lattice import BATCHED_BYTES, Vocabulary
 from tests.llm.support import DOCUMENTS, by_id, documents
 from tests.support import evaluate, frame, stored_rows
 
@@ -45,8 +47,26 @@ def test_the_forward_and_backward_passes_sum_over_all_segmentations():
     assert np.allclose(vocabulary.expected_counts(pa.array(WORDS), counts, first_model), expected)
 
 
+def test_long_words_lose_no_segmentation(monkeypatch):
+    vocabulary = Vocabulary(PIECES)
+    chances = np.random.default_rng(2).uniform(0.2, 1, vocabulary.size)
+    words = [b"ab" * 150, b"", bytes(random.Random(1).choices(b"ab", k=300)), b"aba"]
+    found = vocabulary.log_likelihoods(pa.array(words), np.log(chances)[:, None])
+    for word, (log_likelihood,) in zip(words, found):
+        prefixes = [1.0]
+        for end in range(1, len(word) + 1):
+            last = [n for n, piece in enumerate(PIECES) if word[:end].endswith(piece)]
+            prefixes.append(sum(prefixes[end - len(PIECES[n])] * chances[n] for n in last))
+        assert log_likelihood == pytest.approx(math.log(prefixes[-1]))
+
+    arguments = pa.array(words), np.array([1, 2, 3, 4]), np.log(chances)
+    walked_alone = vocabulary.expected_counts(*arguments)
+    monkeypatch.setattr(lattice, "BATCHED_BYTES", 1_000)
+    assert np.allclose(walked_alone, vocabulary.expected_counts(*arguments))
+
+
 def test_every_byte_of_an_endless_word_counts():
-    vocabulary, length = Vocabulary(PIECES), 50 * MAX_WORD_BYTES + 7
+    vocabulary, length = Vocabulary(PIECES), 50 * BATCHED_BYTES + 7
     uniform = np.full((vocabulary.size, 1), -math.log(vocabulary.size))
     found = vocabulary.log_likelihoods(pa.array([b"z" * length]), uniform)
     assert found[0, 0] == pytest.approx(length * uniform[0, 0])
