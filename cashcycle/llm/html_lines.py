@@ -48,12 +48,19 @@ _FURNITURE_WORDS = frozenset(
     navbar navigation newsletter notice pager pagination popup promo related replies reply share
     sharing sidebar signup social sponsor sponsored subscribe toolbar topbar widget""".split()
 )
+# Words for position and form. With any other word, as in related-work, a name only raises doubt.
+_LAYOUT_WORDS = frozenset(
+    """area bar block body bottom box button buttons container content global inner item items left
+    links list main outer page panel post posts primary right secondary section side site slot top
+    wrap wrapper""".split()
+)
 # A class such as has-sidebar or tag-cookies describes the content and does not name furniture.
 _DESCRIBING_WORDS = frozenset("category has no tag with without".split())
 
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _WHITE_SPACE = re.compile(r"[ \t-\r]{2,}|[\t-\r]")
+_WORD = re.compile(r"\w")
 _MARKUP_START = re.compile("<[A-Za-z/!?]")
 _OVERLONG_REFERENCE = re.compile(r"&#(?=\d{9})0*(\d{1,8})\d*")
 
@@ -63,6 +70,8 @@ class Place(NamedTuple):
 
     ``depth`` counts the open blocks, and ``furniture_depth`` those up to the innermost one that is
     named as furniture. ``look`` is what the container shares with others of its kind, if anything.
+    ``listing`` is the innermost list or table, and ``doubted`` the innermost region whose name may
+    or may not mean furniture. Text ``is_aside`` in an inline element that is named as furniture.
     """
 
     block: str = "body"
@@ -76,12 +85,16 @@ class Place(NamedTuple):
     depth: int = 0
     furniture_depth: int = 0
     look: str = ""
+    listing: int = 0
+    doubted: int = 0
+    is_aside: bool = False
 
 
 class Line(NamedTuple):
     """A block's text, how much of it is link text, and the tags since the line before.
 
     ``shared_depth`` is the number of blocks that enclose both this line and the one before.
+    ``n_links`` counts the stretches of link text; a line ``is_plain`` if a word is outside them.
     """
 
     text: str
@@ -89,6 +102,8 @@ class Line(NamedTuple):
     n_tags: int
     shared_depth: int
     place: Place
+    n_links: int
+    is_plain: bool
 
 
 def page_lines(html: str) -> list[Line]:
@@ -109,9 +124,8 @@ class _LineParser(HTMLParser):
         self.lines: list[Line] = []
         self._open = [("", Place())]
         self._n_open = Counter()
-        self._parts: list[str] = []
-        self._place = Place()
-        self._link_chars = self._n_tags = self._n_regions = self._shared_depth = 0
+        self._parts: list[tuple[str, Place]] = []
+        self._n_tags = self._n_regions = self._shared_depth = 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in _BLOCKS and not self._open[-1][1].is_unseen:
@@ -138,23 +152,23 @@ class _LineParser(HTMLParser):
         place = self._open[-1][1]
         if place.is_unseen or not self._parts and data.isspace():
             return
-        if not self._parts:
-            self._place = place
-        self._parts.append(data)
-        if place.is_link:
-            self._link_chars += len(" ".join(data.split()))
+        self._parts.append((data, place))
 
     def parse_marked_section(self, i: int, report: int = 1) -> int:
         """HTML reads ``<![...]>`` as a comment, where the base class may raise an error."""
         return self.parse_bogus_comment(i, report)
 
     def end_line(self) -> None:
-        if self._parts:
-            text = _WHITE_SPACE.sub(" ", "".join(self._parts)).strip()
-            line = Line(text, self._link_chars, self._n_tags, self._shared_depth, self._place)
-            self.lines.append(line)
-            self._parts, self._link_chars, self._n_tags = [], 0, 0
-            self._shared_depth = self._place.depth
+        parts, self._parts = self._parts, []
+        # A name never cuts words out of a sentence, but alone on a line they are furniture.
+        if all(place.is_aside or data.isspace() for data, place in parts):
+            return
+        text = _WHITE_SPACE.sub(" ", "".join(data for data, _ in parts)).strip()
+        links = [len(" ".join(data.split())) for data, place in parts if place.is_link]
+        is_plain = not links or any(_WORD.search(data) for data, at in parts if not at.is_link)
+        layout = self._n_tags, self._shared_depth, parts[0][1]
+        self.lines.append(Line(text, sum(links), *layout, len(links), is_plain))
+        self._n_tags, self._shared_depth = 0, parts[0][1].depth
 
     def _close(self, tag: str) -> None:
         closed = None
@@ -167,7 +181,8 @@ class _LineParser(HTMLParser):
         outer = self._open[-1][1]
         block, region, container, article, main, furniture, is_link, is_unseen, *_ = outer
         depth, furniture_depth, look = outer.depth, outer.furniture_depth, outer.look
-        named = _furniture_names(tag, attributes)
+        listing, doubted, is_aside = outer.listing, outer.doubted, outer.is_aside
+        named, is_doubtful = _furniture_names(tag, attributes)
         if named:
             named -= self._harmless_names(tag, outer)
         if tag in _BLOCKS:
@@ -179,6 +194,10 @@ class _LineParser(HTMLParser):
             depth += 1
             if named:
                 furniture_depth = depth
+            if is_doubtful and tag not in ("article", "body", "html", "main"):
+                doubted = region
+            if tag in ("dl", "ol", "table", "ul"):
+                listing = region
             if tag in _CONTAINERS and tag not in ("html", "body"):
                 container = region
                 look = attributes.get("class") or (tag if tag == "section" else "")
@@ -187,13 +206,16 @@ class _LineParser(HTMLParser):
             if tag == "article":
                 # Some sites wrap the whole page in a form.
                 article, furniture = article or region, furniture - {"form"}
-        elif tag in _UNSEEN or named:
+        elif tag in _UNSEEN:
             block, is_unseen = tag, True
+        elif named:
+            is_aside = True
         is_unseen = is_unseen or "hidden" in attributes
         is_unseen = is_unseen or bool(_HIDING_STYLE.search(attributes.get("style") or ""))
         is_link = is_link or tag == "a" and "href" in attributes
-        regions = region, container, article, main
-        return Place(block, *regions, furniture, is_link, is_unseen, depth, furniture_depth, look)
+        regions, depths = (region, container, article, main), (depth, furniture_depth)
+        hints = look, listing, doubted, is_aside
+        return Place(block, *regions, furniture, is_link, is_unseen, *depths, *hints)
 
     def _harmless_names(self, tag: str, outer: Place) -> frozenset[str]:
         """The words that mean no furniture here: code has comments, and a table has a header."""
@@ -205,12 +227,15 @@ class _LineParser(HTMLParser):
         return frozenset({"header"} if heads_table or heads_section else ())
 
 
-def _furniture_names(tag: str, attributes: dict[str, str | None]) -> frozenset[str]:
+def _furniture_names(tag: str, attributes: dict[str, str | None]) -> tuple[frozenset[str], bool]:
+    """What plainly calls an element furniture, and whether a further name of it may do so."""
     found = _FURNITURE_TAGS & {tag} | _FURNITURE_ROLES & {attributes.get("role")}
     # A heading's id is usually made from its own words.
-    own_id = None if tag in HEADINGS else attributes.get("id")
+    own_id, is_doubtful = None if tag in HEADINGS else attributes.get("id"), False
     for name in f"{attributes.get('class') or ''} {own_id or ''}".split():
         words = {word.lower() for word in _NAME_WORD.findall(name)}
-        if not words & _DESCRIBING_WORDS:
+        if words - _LAYOUT_WORDS <= _FURNITURE_WORDS:
             found |= words & _FURNITURE_WORDS
-    return found
+        elif words & _FURNITURE_WORDS and not words & _DESCRIBING_WORDS:
+            is_doubtful = True
+    return found, is_doubtful

@@ -15,13 +15,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cashcycle.llm.blocks import map_texts
-from cashcycle.llm.corpus import read_corpus
+from cashcycle.llm.corpus import read_corpus, tuned
 from cashcycle.llm.html_furniture import shared_depths, with_threads_named, without_wrappers
 from cashcycle.llm.html_lines import HEADINGS, Line, Place, page_lines
 
 SMOOTHING_LINES = 1.0
-# A list item or cell with more link text than this is navigation, even within an article.
-_MAX_LINK_SHARE = 0.8
+# A paragraph of so many links, with no word between them, is a menu.
+_MENU_LINKS = 3
+# What is left of a ratio under a name that may mean furniture.
+_DOUBTED_SHARE = 0.75
 # How many lines above the first dense one a headline may stand, in a region of its own.
 _HEADLINE_LEAD = 3
 # An article's head may hold this many dense lines, and leave the body to another element.
@@ -56,30 +58,35 @@ def extract_pages(pages: DataFrame, sigma: float = SMOOTHING_LINES) -> DataFrame
 def content_lines(lines: list[Line], sigma: float = SMOOTHING_LINES) -> list[Line]:
     """The lines of the regions that hold dense text. Equally dense regions all stay."""
     lines = with_threads_named(without_wrappers(lines))
-    ratios = np.array([_ratio(line) for line in lines])
+    # Links belong to a list or table that has some plain text too, and are a menu in any other.
+    worded = {line.place.listing for line in lines if line.is_plain} - {0}
+    candidates = {at: line for at, line in enumerate(lines) if _may_be_content(line, worded)}
+    ratios = np.array([_ratio(line) * (at in candidates) for at, line in enumerate(lines)])
     if not ratios.any():
         return []
     # Smoothing lowers a lone long line; it must not lift the short line beside an article.
     density = np.minimum(ratios, gaussian_smooth(ratios, sigma))
     dense = np.flatnonzero(density >= two_means_threshold(density))
-    candidates = {index: line for index, line in enumerate(lines) if _may_be_content(line)}
     headlines = [line.place for line in candidates.values() if line.place.block == "h1"]
 
     declared = _within_declared(lines, dense, headlines)
     dense = declared if len(declared) else _near_headline(lines, ratios, dense)
     seeds = [lines[index].place for index in dense]
-    regions = {place.article or place.main or place.container for place in seeds}
+    regions = {place.container for place in seeds} | {place.article for place in seeds} - {0}
     # A headline adds its declared element, however short, but never displaces dense text.
     headed = [place.article for place in headlines if place.article]
-    if not len(declared):
-        headed += [place.main for place in headlines if place.main]
+    headed += [place.container for place in headlines if place.main and not len(declared)]
     regions.update(headed[:1])
+    borne_out = {0, *(place.doubted for place in seeds)}
 
     def belongs(index: int, place: Place) -> bool:
+        if place.doubted not in borne_out:
+            return False
         lead = _HEADLINE_LEAD if place.block == "h1" else 0
-        is_enclosed = dense[0] - lead <= index <= dense[-1] and ratios[index] > 0
-        around = [place.container, *filter(None, (place.article, place.main))]
-        return not regions.isdisjoint(around) or is_enclosed and not len(declared)
+        is_enclosed = dense[0] - lead <= index <= dense[-1] and (ratios[index] or place.listing)
+        is_with_seeds = not len(declared) or place.main == seeds[0].main != 0
+        in_article = place.article and place.article in regions
+        return bool(place.container in regions or in_article or is_enclosed and is_with_seeds)
 
     return [line for index, line in candidates.items() if belongs(index, line.place)]
 
@@ -134,22 +141,21 @@ def _near_headline(lines: list[Line], ratios: np.ndarray, dense: np.ndarray) ->
 
 
 def _ratio(line: Line) -> float:
-    """Characters per tag. Link text and what the page itself calls furniture count for nothing."""
-    if not _may_be_content(line):
-        return 0.0
-    return max(len(line.text) - line.link_chars, 0) / max(line.n_tags, 1)
+    """Characters per tag. Link text counts for nothing, and text under a doubtful name for less."""
+    share = _DOUBTED_SHARE if line.place.doubted else 1.0
+    return share * max(len(line.text) - line.link_chars, 0) / max(line.n_tags, 1)
 
 
-def _may_be_content(line: Line) -> bool:
+def _may_be_content(line: Line, worded_listings: set[int]) -> bool:
     place = line.place
     if place.furniture:
         # An article's own header holds its headline.
         is_declared = bool(place.article or place.main)
         return place.furniture == {"header"} and place.block in HEADINGS and is_declared
-    is_prose = place.block == "p" or place.block in HEADINGS
-    return is_prose or line.link_chars <= _MAX_LINK_SHARE * len(line.text)
+    is_prose = place.block in HEADINGS or place.block == "p" and line.n_links < _MENU_LINKS
+    return line.is_plain or is_prose or place.listing in worded_listings
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article of every page, without menus, adverts, comments or markup."""
-    return extract_pages(read_corpus(spark, data_dir, "pages"))
+    return extract_pages(tuned(read_corpus(spark, data_dir, "pages")))

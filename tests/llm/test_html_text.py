@@ -7,6 +7,7 @@ import re
 import numpy as np
 import pytest
 
+from cashcycle.llm import html_text
 from cashcycle.llm.html_lines import page_lines
 from cashcycle.llm.html_text import (
     content_lines,
@@ -59,6 +60,10 @@ LAYOUTS = {
     "parts of one class": '<div class="text">'
     + STORY.replace("<h2>", f'</div><div>{LINKS}</div><div class="text"><h2>'),
     "sections": "<section>" + STORY.replace("<h2>", "</section><section><h2>"),
+    "unnamed furniture within main": f"""<main><p>{" | ".join(["<a href=/>Home</a>"] * 4)}</p>
+        <div>{STORY}</div><div><p>Buy our things <a href="/x">today</a></p></div></main>""",
+    "short furniture with unusual names": "<article>"
+    + STORY.replace("<h2>", '<div class="share-this">Tell a friend</div><h2>'),
 }
 
 
@@ -102,6 +107,32 @@ def test_parts_of_an_article_stay_though_their_class_sounds_like_furniture():
     assert blocks("<div>" + STORY.replace("<h2>", '<h2 class="section-header">')) == STORY_BLOCKS
 
 
+def test_one_word_of_a_name_deletes_no_article_text():
+    page = f'<article class="post comments-open"><h2>Title</h2><p>{FIRST}</p></article>'
+    assert blocks(page) == ["Title", FIRST]
+    page = f"""<article><h1>Title</h1><p>{FIRST}</p>
+        <section id="related-work"><h2>Others</h2><p>{SECOND}</p></section>
+        <section id="social-impact"><h2>Effects</h2><p>{OTHER}</p></section></article>"""
+    assert blocks(page) == ["Title", FIRST, "Others", SECOND, "Effects", OTHER]
+    for name in ("share-price", "share"):
+        page = f'<p>The <span class="{name}">42 dollar</span> quote'
+        assert blocks(page) == ["The 42 dollar quote"]
+
+
+def test_linked_cells_of_a_table_stay():
+    table = '<table><tr><td><a href="/fr">France</a></td><td>68</td></tr></table>'
+    assert blocks(f"<article>{STORY}{table}</article>") == [*STORY_BLOCKS, "France", "68"]
+
+
+def test_smoothing_and_clustering_decide_a_page_without_hints(monkeypatch):
+    page = f"""<div>{LINKS}</div><div><p>{SECOND}</p></div><div>{LINKS}</div>
+        <div>{f"<p>{SECOND}</p>" * 5}</div><div>Imprint</div>"""
+    assert blocks(page) == [SECOND] * 5
+    assert len(content_lines(page_lines(page), sigma=0.01)) == 6
+    monkeypatch.setattr(html_text, "two_means_threshold", lambda values: 1e-9)
+    assert blocks(page)[-1] == "Imprint"
+
+
 def test_a_site_name_does_not_turn_furniture_into_content():
     assert blocks(f'<div id="masthead"><h1>Site</h1><p>{FIRST}</p></div>') == []
     assert blocks(f"<aside><h1>About us</h1><p>{OTHER}</p></aside><p>{SECOND}") == [SECOND]
