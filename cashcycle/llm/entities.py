@@ -1,7 +1,8 @@
 """Find personal data and secrets in text with regular expressions.
 
-A person is a title or a known given name followed by a capitalised word. Once a text has introduced
-a person, each of those names is a mention wherever else it stands in that text.
+A person is a title or a known given name followed by capitalised words, or several such words that
+do what persons do, such as say or meet. Once a text has introduced a person, each of those names is
+a mention wherever else it stands in that text. No pattern limits the length of what it finds.
 """
 
 from pyspark.sql import Column
@@ -13,40 +14,84 @@ _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 _HEXTET = "[0-9A-Fa-f]{1,4}"
 # The vendor prefixes of access keys, which a surrogate keeps.
 SECRET_PREFIX = "AKIA|ASIA|gh[opsu]_|sk-|xox[abp]-"
+# What announces a hexadecimal number as a public one.
+_CHECKSUM = r"(?i:commit|revision|checksum|digest|md5|sha-?\d{0,3})[ :=/]{1,3}"
 # Where two patterns match at the same place, the earlier one wins.
 PATTERNS = {
-    "email": r"[\p{L}\d_][\p{L}\d._%+-]{0,127}+@(?:[\p{L}\d-]{1,63}+\.){1,8}\p{L}{2,24}",
+    # Trying only at the start of a token keeps the search linear.
+    "email": (
+        r"(?<![\p{L}\d_][._%+-]{0,2})[\p{L}\d_][\p{L}\d._%+-]*+"
+        r"@[\p{L}\d-][\p{L}\d.-]*(?<!\.)\.\p{L}{2,}+"
+    ),
     "ipv4": rf"(?<!\d\.){_OCTET}(?:\.{_OCTET}){{3}}(?!\.\d)",
     "ipv6": (
         rf"{_HEXTET}(?::{_HEXTET}){{7}}"
         rf"|[23][0-9A-Fa-f]{{3}}(?::{_HEXTET}){{0,5}}:(?::{_HEXTET}){{1,6}}"
     ),
     "ssn": r"\d{3}-\d\d-\d{4}",
-    "card": r"(?<!\d\.)\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5}",
+    # Of 13 digits, only a number from 4 is a card; the others are times or book numbers.
+    "card": r"(?<!\d\.)(?:\d{14,19}|4\d{12})|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5}",
     "phone": (
         r"(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4}"
         r"|\+[1-9](?:[ .-]?\(?\d\)?){6,13}\d"
     ),
     "iban": r"[A-Z]{2}\d\d ?[A-Z\d]{4}(?: ?\d{4}){2,6}(?: ?\d{1,3})?",
     "secret": (
-        r"(?=\d*+[A-Fa-f])(?=[A-Fa-f]*+\d)[0-9A-Fa-f]{32,}+"
+        rf"(?=[0-9A-Fa-f]{{32}})(?<!{_CHECKSUM})(?=\d*+[A-Fa-f])(?=[A-Fa-f]*+\d)[0-9A-Fa-f]++"
         rf"|(?:{SECRET_PREFIX})(?=[A-Za-z_-]*+\d|[A-Z]{{16}}\b)[\w-]{{16,}}+"
+        r"|eyJ[\w-]++\.eyJ[\w-]++\.[\w-]*+"
+    ),
+}
+
+_CREDENTIAL = (
+    "(?i:pass(?:word|wd|phrase)|pwd|secret|token|(?:secret|api|access|private)[_-]?key)"
+    r"""["']?[ \t]*+"""
+)
+# What is assigned without being a secret: a call, an attribute, a constant or a small number.
+_CODE = (
+    r"[A-Za-z_][\w.]*+[(\[]"
+    r"|(?:[A-Za-z_]++(?:\.[A-Za-z_]++)++|(?i:none|null|true|false)|\d{1,3}+)[.,;)]*+(?!\S)"
+)
+_TO_ITS_END = r"""[^\s"'<>]*[A-Za-z\d]"""
+# Whatever follows one of these leads is a secret, in the form on the right. The lead itself stays.
+_ANNOUNCED = {
+    rf"""{_CREDENTIAL}(?:=>?|:=?)[ \t]*+["']""": (
+        rf"""(?<=")[^"\r\n]++(?=")|(?<=')[^'\r\n]++(?=')|{_TO_ITS_END}"""
+    ),
+    # After a colon in prose it takes a digit.
+    rf"{_CREDENTIAL}(?:=[ \t]*+|:[ \t]++(?=[^\s\d]*+\d)|:)": rf"(?![=:]|{_CODE}){_TO_ITS_END}",
+    r"""(?i:authorization["']?[ \t]*+[:=][ \t]*+["']?(?:basic|bearer|token)[ \t]++)""": _TO_ITS_END,
+    r"-----BEGIN [A-Z ]*PRIVATE KEY(?: BLOCK)?-----\s*+": (
+        r"(?:[^-]++|-(?!----))++(?=-----END)|[A-Za-z\d+/=\r\n]++"
     ),
 }
-# Whatever is assigned to one of these words is a secret. After a colon in prose it needs a digit.
-_CREDENTIAL = "(?i:password|passwd|pwd|secret|token|api[_-]?key|access[_-]?key)"
-_ASSIGNED = (
-    rf"""(?<=[=:] ?["']?)(?<={_CREDENTIAL}["']? ?[=:] ?["']?)(?:(?<!: )|(?=[^\s\d]*+\d))"""
-    r"""[^\s"'<>]{5,}[A-Za-z\d]"""
+_STRUCTURED = "|".join(
+    [
+        "(?=(?i:[apst][aceoprwu])|--)"
+        f"(?:{'|'.join(f'{lead}(?:{value})' for lead, value in _ANNOUNCED.items())})",
+        rf"(?<![A-Za-z\d])(?:{'|'.join(PATTERNS.values())})(?![A-Za-z\d])",
+    ]
 )
-_STRUCTURED = rf"(?<![A-Za-z\d])(?:{'|'.join([_ASSIGNED, *PATTERNS.values()])})(?![A-Za-z\d])"
 
-_NAME = r"\p{Lu}\p{Ll}{1,30}(?:[-'’]?\p{Lu}\p{Ll}{1,30})?"
+_NAME = r"\p{Lu}\p{Ll}++(?:[-'’]?\p{Lu}\p{Ll}++)*+"
 _GIVEN = "|".join(name.capitalize() for name in GIVEN_NAMES)
 _TITLE = rf"(?:{'|'.join(TITLES)})\.? "
+# Capitalised words that belong to no person's name.
+_IMPERSONAL = "|".join(
+    """An The This That These Then When After Before But And Our My Yesterday Today Dear Thanks
+    Hello New North South East West United Bank Company Council Court Group House Inc Ltd Ministry
+    News Office Press Sir Street Times University""".split()
+)
+_PART = rf"(?!{_TITLE}|(?:{_IMPERSONAL})\b)(?:\p{{Lu}}\. )*+{_NAME}"
+_FULL_NAME = rf"{_PART}(?: {_PART})++(?! \p{{Lu}}\p{{Ll}})"
+# What stands before and after a person's name, and seldom beside another.
+_ADDRESSED = "(?i:met|told|asked|thanked|thanks|dear|hello|married|name is|written by|signed by)"
+_ACTS = "met|said|says|wrote|writes|told|asked|replied|thanked|explained|married|died|was born"
 _PERSON = (
-    rf"(?=\p{{Lu}}\p{{Ll}}{{1,30}}+\.? \p{{Lu}})(?<!\p{{L}})"
-    rf"(?:(?:{_TITLE}){{1,3}}|(?:{_GIVEN}) )(?:\p{{Lu}}\. )?{_NAME}(?: {_NAME})?(?!\p{{L}})"
+    rf"(?=\p{{Lu}}\p{{Ll}})(?<!\p{{L}})"
+    rf"(?:(?:(?:{_TITLE})++|(?:{_GIVEN}) )(?:\p{{Lu}}\. )*+{_NAME}(?: {_PART})*+"
+    rf"|(?<=\b{_ADDRESSED} ){_FULL_NAME}|{_FULL_NAME}(?= (?:{_ACTS})\b))"
+    rf"(?:(?:, {_FULL_NAME})*+,? and {_FULL_NAME})?(?!\p{{L}})"
 )
 
 
@@ -83,12 +128,18 @@ def mention_pattern(names: Column) -> Column:
     return F.when(F.size(names) > 0, with_names).otherwise(F.lit(_STRUCTURED))
 
 
-def kind_of(mention: Column) -> Column:
+def lead_of(match: Column) -> Column:
+    """The start of a match that only announces a secret, such as ``password=``; mostly empty."""
+    leads = "|".join(_ANNOUNCED)
+    return F.regexp_extract(match, f"^(?:{leads})", 0)
+
+
+def kind_of(mention: Column, lead: Column) -> Column:
     """A key of ``PATTERNS``, ``given_name`` for a listed one, or ``other_name``."""
     matches = [F.when(mention.rlike(f"^(?:{shape})$"), kind) for kind, shape in PATTERNS.items()]
     given = F.when(F.lower(mention).isin(GIVEN_NAMES), "given_name")
     other = F.when(mention.rlike(r"^\p{Lu}[\p{L}'’-]+$"), "other_name")
-    return F.coalesce(*matches, given, other, F.lit("secret"))
+    return F.coalesce(*matches, F.when(lead != "", "secret"), given, other, F.lit("secret"))
 
 
 def value_of(mention: Column, kind: Column) -> Column:

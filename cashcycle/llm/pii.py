@@ -19,6 +19,7 @@ from cashcycle.llm.corpus import read_corpus, unwrapped, wrapped
 from cashcycle.llm.entities import (
     gender_of,
     kind_of,
+    lead_of,
     mention_pattern,
     person_names,
     persons_in,
@@ -45,7 +46,8 @@ def replace_personal_data(documents: DataFrame, key: str) -> DataFrame:
     """
     mentions = materialize(find_mentions(documents))
     surrogates = assign_surrogates(mentions, key)
-    written = written_like(F.col("mention"), F.col("kind"), F.col("surrogate")).alias("written")
+    stand_in = written_like(F.col("mention"), F.col("kind"), F.col("surrogate"))
+    written = F.concat("lead", stand_in).alias("written")
     edits = (
         salted_lookup(mentions, surrogates, ["kind", "value"], ["document", "position"])
         .groupBy("document")
@@ -72,7 +74,8 @@ def find_mentions(documents: DataFrame) -> DataFrame:
     """Each ``mention`` with its ``document``, its ``position`` there, ``kind`` and ``value``.
 
     A given name that the document puts after a title such as Mrs has that ``gender``. A document's
-    first mention also carries the ``names`` of the persons that it introduces.
+    first mention also carries the ``names`` of the persons that it introduces. The ``lead`` is what
+    stands before a secret and announces it.
     """
     persons = F.col("persons")
     named = documents.select(
@@ -81,10 +84,12 @@ def find_mentions(documents: DataFrame) -> DataFrame:
     found = F.posexplode(F.regexp_extract_all("text", mention_pattern(F.col("names")), 0))
     return (
         named.select("document", "names", "titled", found.alias("position", "mention"))
+        .withColumn("lead", lead_of(F.col("mention")))
+        .withColumn("mention", F.substr("mention", F.length("lead") + 1))
         .withColumn("gender", gender_of(F.col("mention"), F.col("titled")))
         .drop("titled")
         .withColumn("names", F.when(F.col("position") == 0, F.col("names")))
-        .withColumn("kind", kind_of(F.col("mention")))
+        .withColumn("kind", kind_of(F.col("mention"), F.col("lead")))
         .withColumn("value", value_of(F.col("mention"), F.col("kind")))
     )
 
