@@ -37,7 +37,13 @@ _NAMES |= {
     ]
     for short, long in _CONDITIONS.items()
 }
-_NOTICES = ("{}", "Licensed under {}.", "Released under {}.", "This work is licensed under {}.")
+_NOTICES = (
+    "{}",
+    "under {}",
+    "Licensed under {}.",
+    "Released under {}.",
+    "This work is licensed under {}.",
+)
 # Further spellings. Words that could also name a program need "under" or "license" beside them.
 _SHORT_NAMES = {
     **{spdx: [spdx] for spdx in ("MIT", "ISC", "Apache-2.0", "MPL-2.0")},

@@ -6,16 +6,17 @@ cosine is a join and a sum, and a notice that a million files share is scored on
 passes its licence down to its directory; each directory finds the nearest by joining its ancestors'
 paths.
 
-A word that no template has weighs more the larger the corpus is. A licence's name is therefore also
-cut out of its sentence and scored alone, which gives 1 whatever the other words and the corpus are.
+A term's rarity is taken among the templates, and one that none of them has gets a fixed weight. A
+passage's score therefore does not depend on the other files, or on how many they are.
 """
 
 from collections.abc import Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cashcycle.functions.arrays import evaluated_once
 from cashcycle.llm.corpus import read_corpus
 from cashcycle.llm.license_templates import PROPRIETARY, TEMPLATES
 from cashcycle.operators.joins import salted_lookup
@@ -24,6 +25,8 @@ from cashcycle.session import shuffle_partitions
 
 MIN_SIMILARITY = 0.7
 UNRECOGNISED = "NOASSERTION"
+# The rarity of a term that no template has: about that of a common one.
+UNKNOWN_RARITY = 2.0
 
 _FILE_KEY = ["doc_id", "path"]
 _LICENSE_FILE = (
@@ -35,23 +38,39 @@ _CUE = (
     "|public domain|unencumbered|free software|released under|creative commons"
     "|under (?:the )?(?:terms of the )?(?:apache|gnu|[al]?gpl|mpl|cc[0 -]))"
 )
-# A line with a legal word, alone and with its continuation, and a header of several such lines.
+# A line with a legal word, alone and with its continuation, and a header of any number of such
+# lines with up to six others between two of them.
 _LINE = rf"(?im)^(?=.*{_CUE}).*"
 _WRAPPED_LINE = rf"{_LINE}\R.+"
-_HEADER = rf"{_LINE}(?:(?:\R.*){{0,6}}?\R(?=.*{_CUE}).*){{1,50}}(?:\R.+)?"
+_HEADER = rf"{_LINE}(?:(?:\R.*){{0,6}}?\R(?=.*{_CUE}).*)++(?:\R.+)?"
 _SENTENCE_END = r"(?<=[.!?])\s+(?=\p{Lu})"
 _TERM = r"\p{L}+|\d+(?:\.\d+)?"
 # "Version 3", "v3" and "3.0" are one number.
 _VERSION_MARK = r"(?:\bv(?:ersion)?|(?<=pl)v)[\s.]*+(?=\d)|(?<=\d)\.0(?!\.?\d)"
 # A name may be wrapped into the line before or after the one with the legal word.
 _LINE_IN_CONTEXT = rf"(?im)^(?=(?:.*+\R)?.*{_CUE}).*(?:\R(?!.*{_CUE}).+)?"
-# A clause that names a licence without granting it.
+# A clause that names a licence without granting it. A capital would start another sentence.
 _DENIAL = (
-    r"(?is)\b(?:(?:not|never|no longer)\s+(?:\w+\s+)?under|unlike|(?:in)?compatible\s+with)\b"
-    r".*?(?=[,;.]|\bbut\b|$)"
+    r"(?i)\b(?:(?:(?:can)?not|never|no longer)"
+    r"(?:[\s,#*/]++(?!(?:but|except|is|are|under)\b)(?-i:\p{Ll}++|\p{Lu}++\b))*+[\s,#*/]++under"
+    r"|unlike|(?:in)?compatible\s+with)\b(?:(?!\bbut\b)[^,;.]|\.(?=\d))*+"
 )
-# A template of up to so many words is a name or a notice, which a sentence may quote.
-_NOTICE_WORDS = 16
+# The words, up to 16, that a grant goes on with. Its name ends somewhere among them.
+_GRANT = (
+    r"(?<!\S)(?:(?=(?:licensed )?under )"
+    r"|(?<=(?:terms of|conditions of|covered by|governed by|subject to) )"
+    r"|(?<=\b(?:is|are) )(?=(?:\S+ ){1,3}licensed))(?=(\S+(?: \S+){0,15}))"
+)
+_TAG_LEAD = "SPDX-License-Identifier: "
+_IDENTIFIER = r"\w[\w.+-]*+"
+_TAG = (
+    rf"(?i){_TAG_LEAD.strip()}[ \t(]*+"
+    rf"({_IDENTIFIER}(?:[ )]++(?:AND|OR|WITH)[ (]++{_IDENTIFIER})*+)"
+)
+# What a tag says besides the identifiers of its licences.
+_TAG_SYNTAX = rf"(?i) WITH {_IDENTIFIER}|-only|-or-later|\+|[ )](?:AND|OR)[ (]"
+# A line that names the holder differs in every copy of a licence.
+_HOLDER_LINE = r"(?im)^\W*copyright (?:\(c\)|©|\d)(?!.*(?:licen[cs]|reserved)).*"
 
 
 def scan_licenses(
@@ -69,13 +88,13 @@ def scan_licenses(
     Of several licences in a file or a directory, the one with the most matching text counts, and a
     tie goes to the last in code point order. A mere reservation of rights yields to any licence. A
     licence file that matches no template, or is null or empty, is ``NOASSERTION``, and hides the
-    licences above it. A row with a null path inherits nothing, and ``doc_id`` is only carried
-    along. Repeated rows are each answered, other columns are ignored, and an empty table stays
-    empty.
+    licences above it. So is a file whose SPDX tag, or version of a licence, has no template. Texts
+    of any length are searched whole. A row with a null path inherits nothing, and ``doc_id`` is
+    only carried along. Repeated rows are each answered, other columns are ignored, and an empty
+    table stays empty.
     """
     is_license_file = F.coalesce(F.col("path").rlike(_LICENSE_FILE), F.lit(False))
-    notices = _notice_pattern(files.sparkSession, templates)
-    passages = _legal_passages(F.coalesce("text", F.lit("")), is_license_file, notices)
+    passages = _legal_passages(F.coalesce("text", F.lit("")), is_license_file)
     scanned = files.select(
         "doc_id", "path", is_license_file.alias("is_license_file"), passages.alias("passages")
     )
@@ -114,36 +133,47 @@ def match_templates(passages: DataFrame, templates: Sequence[tuple[str, str]]) -
 
     The evidence is the similarity times the length of the template's vector, so a long text that
     matches outweighs a short one. ``template`` is its position in ``templates``, and ``within``
-    lists the templates that hold every term of the passage.
+    lists the templates that hold every term of the passage. ``lacks_number`` tells whether the
+    template has numbers, such as a version, and the passage has none of them.
     """
-    known = _template_table(passages.sparkSession, templates)
-    texts = passages.select("id", "text").unionByName(known, allowMissingColumns=True)
-    vectors = materialize(_tf_idf(texts, ["id", "license"]))
-    norms = vectors.groupBy("id", "license").agg(
-        F.sqrt(F.sum(F.col("weight") ** 2)).alias("norm"), F.count("*").alias("n_terms")
+    known = _term_counts(_template_table(passages.sparkSession, templates), ["id", "license"])
+    rarity = 1 + F.log(F.lit(len(templates)) / F.count("*").over(Window.partitionBy("term")))
+    own_terms, is_number = Window.partitionBy("id"), F.col("term").rlike(r"^[\d.]+$")
+    weight = (1 + F.log("count")) * F.coalesce("rarity", F.lit(UNKNOWN_RARITY))
+    known = materialize(
+        known.withColumn("rarity", rarity).select(
+            F.col("id").alias("template"),
+            "license",
+            "term",
+            "rarity",
+            weight.alias("template_weight"),
+            F.sqrt(F.sum(weight**2).over(own_terms)).alias("template_norm"),
+            F.bool_or(is_number).over(own_terms).alias("has_number"),
+        )
     )
-
-    is_template = F.col("license").isNotNull()
     # The templates came from the caller's memory, so their terms fit in a broadcast.
-    template_terms = (
-        vectors.where(is_template)
-        .join(norms, ["id", "license"])
-        .drop("n_terms")
-        .toDF("template", "license", "term", "template_weight", "template_norm")
+    rarities = F.broadcast(known.select("term", "rarity").distinct())
+    terms = _term_counts(passages, ["id"]).join(rarities, "term", "left")
+    vectors = materialize(terms.select("id", "term", weight.alias("weight")))
+    norms = vectors.groupBy("id").agg(
+        F.sqrt(F.sum(F.col("weight") ** 2)).alias("norm"), F.count("*").alias("n_terms")
     )
+
     projection = F.sum(F.col("weight") * F.col("template_weight")) / F.col("template_norm")
-    closest = F.max(F.struct("projection", "license", "template_norm", "template")).alias("closest")
+    lacks_number = (F.col("has_number") & ~F.bool_or(is_number)).alias("lacks_number")
+    closest = F.max(F.struct("projection", "license", "template_norm", "template", "lacks_number"))
     similarity = F.round(F.col("closest.projection") / F.col("norm"), 6)
     holders = F.filter("overlaps", lambda overlap: overlap["n_shared"] == F.col("n_terms"))
+    overlaps = F.collect_list(F.struct("template", "n_shared"))
     return (
-        vectors.where(~is_template)
-        .drop("license")
-        .join(F.broadcast(template_terms), "term")
-        .groupBy("id", "template", "license", "template_norm")
-        .agg(F.round(projection, 9).alias("projection"), F.count("*").alias("n_shared"))
+        vectors.join(F.broadcast(known), "term")
+        .groupBy("id", "template", "license", "template_norm", "has_number")
+        .agg(
+            F.round(projection, 9).alias("projection"), F.count("*").alias("n_shared"), lacks_number
+        )
         .groupBy("id")
-        .agg(closest, F.collect_list(F.struct("template", "n_shared")).alias("overlaps"))
-        .join(norms.where(~is_template).drop("license"), "id")
+        .agg(closest.alias("closest"), overlaps.alias("overlaps"))
+        .join(norms, "id")
         .select(
             "id",
             "closest.license",
@@ -151,27 +181,23 @@ def match_templates(passages: DataFrame, templates: Sequence[tuple[str, str]]) -
             F.round(similarity * F.col("closest.template_norm"), 6).alias("evidence"),
             "closest.template",
             holders["template"].alias("within"),
+            "closest.lacks_number",
         )
     )
 
 
-def _tf_idf(texts: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Each text's terms with their ``weight``: ``(1 + ln count) * (1 + ln(N / texts with it))``."""
-    words = _words(F.col("text"))
+def _term_counts(texts: DataFrame, key: Sequence[str]) -> DataFrame:
+    """How often each text has each word and each pair of words."""
     followers = F.slice("words", 2, F.size("words"))
     pairs = F.zip_with("words", followers, lambda word, then: F.concat(word, F.lit(" "), then))
     # A whole licence has thousands of terms, so the texts are shuffled and their terms are not.
-    counts = materialize(
+    return (
         texts.repartition(shuffle_partitions(texts.sparkSession), *key)
-        .select(*key, words.alias("words"))
+        .select(*key, _words(F.col("text")).alias("words"))
         .select(*key, F.explode(F.concat("words", F.array_compact(pairs))).alias("term"))
         .groupBy(*key, "term")
         .count()
     )
-    rarity = 1 + F.log(F.lit(texts.count()) / F.count("*"))
-    rarities = counts.groupBy("term").agg(rarity.alias("rarity"))
-    weight = ((1 + F.log("count")) * F.col("rarity")).alias("weight")
-    return salted_lookup(counts, rarities, ["term"], key).select(*key, "term", weight)
 
 
 def _words(text: Column) -> Column:
@@ -179,34 +205,44 @@ def _words(text: Column) -> Column:
     return F.regexp_extract_all(F.regexp_replace(one_spelling, _VERSION_MARK, " "), F.lit(_TERM), 0)
 
 
-def _notice_pattern(spark: SparkSession, templates: Sequence[tuple[str, str]]) -> str:
-    """What finds the short templates, the longest first, among :func:`_words` joined by spaces."""
-    known = _template_table(spark, templates).select(_words(F.col("text")).alias("words"))
-    short = known.where(F.size("words").between(1, _NOTICE_WORDS)).collect()
-    spellings = sorted({" ".join(row.words).replace(".", r"\.") for row in short}, reverse=True)
-    return rf"(?<!\S)(?=\S)(?:{'|'.join(spellings)})(?!\S)"
-
-
 def _template_table(spark: SparkSession, templates: Sequence[tuple[str, str]]) -> DataFrame:
     licenses, texts = zip(*templates)
     table = pa.table({"id": range(len(texts)), "text": texts, "license": licenses})
     return spark.createDataFrame(table)
 
 
-def _legal_passages(text: Column, is_license_file: Column, notices: str) -> Column:
-    """The notices, sentences, lines and headers on licensing, and all of a licence file."""
-    lines, wrapped_lines, headers = (
-        F.regexp_extract_all(text, F.lit(pattern), 0) for pattern in (_LINE, _WRAPPED_LINE, _HEADER)
+def _legal_passages(text: Column, is_license_file: Column) -> Column:
+    """The tags, grants, sentences, lines and headers on licensing, and all of a licence file."""
+    expressions = F.array_join(F.regexp_extract_all(text, F.lit(_TAG), 1), " ")
+    listed = F.regexp_replace(expressions, _TAG_SYNTAX, " ")
+    named = F.regexp_extract_all(listed, F.lit(_IDENTIFIER), 0)
+    tags = F.transform(named, lambda identifier: F.concat(F.lit(_TAG_LEAD), identifier))
+    impersonal = F.regexp_replace(text, _HOLDER_LINE, "")
+    affirmed = F.regexp_replace(F.regexp_replace(impersonal, _TAG, ""), _DENIAL, " ")
+    whole = F.array(F.when(is_license_file, impersonal))
+    found = F.array_distinct(F.concat(tags, evaluated_once(affirmed, _prose_passages), whole))
+    is_legal = is_license_file | text.rlike(f"(?i){_CUE}")
+    return F.when(is_legal, F.array_compact(found)).otherwise(F.array().cast("array<string>"))
+
+
+def _prose_passages(text: Column) -> Column:
+    def beginnings(grant: Column) -> Column:
+        lengths = F.sequence(F.lit(1), F.regexp_count(grant, F.lit(" ")) + 1)
+        return F.transform(
+            lengths, lambda n_words: F.call_function("substring_index", grant, F.lit(" "), n_words)
+        )
+
+    lines, wrapped_lines, headers, contexts = (
+        F.regexp_extract_all(text, F.lit(pattern), 0)
+        for pattern in (_LINE, _WRAPPED_LINE, _HEADER, _LINE_IN_CONTEXT)
     )
     sentences = F.flatten(F.transform(lines, lambda line: F.split(line, _SENTENCE_END)))
     legal_sentences = F.filter(sentences, lambda sentence: sentence.rlike(f"(?i){_CUE}"))
-    whole = F.array(F.when(is_license_file, text))
-    context = F.array_join(F.regexp_extract_all(text, F.lit(_LINE_IN_CONTEXT), 0), "\n")
-    affirmed = F.array_join(_words(F.regexp_replace(context, _DENIAL, " ")), " ")
-    quoted = F.regexp_extract_all(affirmed, F.lit(notices), 0)
-    found = F.array_distinct(F.concat(quoted, legal_sentences, lines, wrapped_lines, headers, whole))
-    is_legal = is_license_file | text.rlike(f"(?i){_CUE}")
-    return F.when(is_legal, F.array_compact(found)).otherwise(F.array().cast("array<string>"))
+    # All legal lines together are one more passage, however far apart they stand.
+    together = F.array_join(contexts, "\n")
+    words = F.array_join(_words(together), " ")
+    grants = F.flatten(F.transform(F.regexp_extract_all(words, F.lit(_GRANT), 1), beginnings))
+    return F.concat(grants, legal_sentences, lines, wrapped_lines, headers, F.array(together))
 
 
 def _match(evidence: Column, license_id: Column, similarity: Column) -> Column:
@@ -220,16 +256,23 @@ def _stated_licenses(
     scanned: DataFrame, templates: Sequence[tuple[str, str]], min_similarity: float
 ) -> DataFrame:
     """For each ``wording``, a file's set of passages: its strongest match and all its licences."""
-    uses = scanned.select("wording", F.explode("passages").alias("text"))
+    wordings = materialize(scanned.select("wording", "passages").dropDuplicates(["wording"]))
+    uses = wordings.select("wording", F.explode("passages").alias("text"))
     uses = uses.withColumn("id", F.xxhash64("text"))
-    matches = match_templates(materialize(uses.select("id", "text").distinct()), templates)
-    matches = materialize(matches.where(F.col("similarity") >= min_similarity))
-    uses = uses.select("wording", "id").distinct()
+    matches = materialize(match_templates(uses.select("id", "text").distinct(), templates))
+    is_tag = F.col("text").rlike(rf"\A{_TAG_LEAD}{_IDENTIFIER}\z").alias("is_tag")
+    uses = uses.select("wording", "id", is_tag)
     matched = salted_lookup(uses, matches, ["id"], ["wording"], "inner")
+    # A tag must match exactly, and a name in its version, or else they state some other licence.
+    is_other = F.col("lacks_number") | F.col("is_tag") & (F.col("similarity") < 1)
+    matched = matched.where(F.col("is_tag") | (F.col("similarity") >= min_similarity)).withColumn(
+        "license", F.when(is_other, UNRECOGNISED).otherwise(F.col("license"))
+    )
+    counts = F.col("is_tag") | (F.col("license") != UNRECOGNISED)
     match = _match(F.col("evidence"), F.col("license"), F.col("similarity"))
     found = matched.groupBy("wording").agg(
         F.max(F.struct(match.alias("own"), "template")).alias("best"),
-        F.collect_set(F.struct("license", "within")).alias("all"),
+        F.collect_set(F.when(counts, F.struct("license", "within"))).alias("all"),
     )
     # A licence's own lines, such as its title or the relatives it cites, state no further licence.
     others = F.filter("all", lambda each: ~F.array_contains(each["within"], F.col("best.template")))

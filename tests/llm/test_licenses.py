@@ -4,11 +4,12 @@ import math
 import textwrap
 from collections import Counter
 from itertools import pairwise
+from pathlib import PurePosixPath
 
 import pytest
 
 from cashcycle.llm.license_templates import LICENSE_TEXTS, PROPRIETARY, TEMPLATES
-from cashcycle.llm.licenses import UNRECOGNISED, match_templates, scan_licenses
+from cashcycle.llm.licenses import UNKNOWN_RARITY, UNRECOGNISED, match_templates, scan_licenses
 from tests.llm.support import by_id, prose
 from tests.support import frame
 
@@ -40,6 +41,17 @@ TREE = {
     "b/late.txt": f"{prose(2, 20_000)} Licensed under CC BY-NC 4.0. {prose(3, 9)}",
     "b/reserved.txt": "Copyright 2020 Someone. All rights reserved.",
     "b/bsd.c": "All rights reserved.\n" + FULL_TEXT["BSD-3-Clause"],
+    "a/denied.c": "This file may not be used, copied or distributed under the MIT License."
+    " All rights reserved.",
+    "a/vendor/mention.c": "// The parser we replaced had an MIT license.",
+    "a/business.c": "// SPDX-License-Identifier: BUSL-1.1",
+    "a/eclipse.c": "// SPDX-License-Identifier: EPL-2.0",
+    "a/older.c": "// SPDX-License-Identifier: CC-BY-NC-3.0",
+    "a/older.txt": "Licensed under CC BY-NC 3.0.",
+    "b/dual.rs": "// SPDX-License-Identifier: (MIT OR Apache-2.0)",
+    "b/later.c": "/* SPDX-License-Identifier: GPL-2.0-or-later WITH Some-exception */",
+    "b/generated.c": "Do not edit\nLicensed under the ISC license found in the root of this tree.",
+    "b/whole.c": commented(LICENSE_TEXTS["GPL-3.0"]),
     **{f"headers/{name}.c": commented(text) for name, text in FULL_TEXT.items()},
     **{f"{name}/COPYING": f"Copyright Someone\n\n{text}" for name, text in LICENSE_TEXTS.items()},
     **{f"{name}/src/main.c": "int main() {}" for name in LICENSE_TEXTS},
@@ -69,12 +81,34 @@ def scanned(spark):
         "b/late.txt": ("CC-BY-NC-4.0", "header", "b/late.txt"),
         "b/reserved.txt": (PROPRIETARY, "header", "b/reserved.txt"),
         "b/bsd.c": ("BSD-3-Clause", "header", "b/bsd.c"),
+        "a/denied.c": (PROPRIETARY, "header", "a/denied.c"),
+        "a/vendor/mention.c": ("GPL-3.0", "inherited", "a/vendor/COPYING.txt"),
+        "a/business.c": (UNRECOGNISED, "header", "a/business.c"),
+        "a/eclipse.c": (UNRECOGNISED, "header", "a/eclipse.c"),
+        "a/older.c": (UNRECOGNISED, "header", "a/older.c"),
+        "a/older.txt": (UNRECOGNISED, "header", "a/older.txt"),
+        "b/later.c": ("GPL-2.0", "header", "b/later.c"),
+        "b/generated.c": ("ISC", "header", "b/generated.c"),
+        "b/whole.c": ("GPL-3.0", "header", "b/whole.c"),
     }.items(),
 )
 def test_a_file_has_its_own_licence_or_that_of_the_nearest_directory(scanned, path, expected):
     assert (scanned[path].license, scanned[path].origin, scanned[path].license_path) == expected
 
 
+def test_every_licence_of_a_tag_is_stated(scanned):
+    assert scanned["b/dual.rs"].stated == ["Apache-2.0", "MIT"]
+
+
+def test_inheritance_equals_a_walk_up_the_tree(scanned):
+    license_files = [path for path, row in scanned.items() if row.origin == "license_file"]
+    folders = {PurePosixPath(path).parent for path in license_files}
+    for path, row in scanned.items():
+        nearest = next((up for up in PurePosixPath(path).parents if up in folders), None)
+        if row.license_path != path:
+            assert (row.license_path and PurePosixPath(row.license_path).parent) == nearest
+
+
 @pytest.mark.parametrize("name", FULL_TEXT)
 def test_a_rewrapped_header_is_told_from_its_relatives(scanned, name):
     row = scanned[f"headers/{name}.c"]
@@ -113,7 +147,9 @@ def test_the_similarity_is_the_cosine_of_tf_idf_vectors(spark, nothing_is_small)
     passages = [(10, "free to copy"), (11, "not not to use it")]
     split = [text.split() for _, text in templates + passages]
     counts = [Counter([*words, *pairwise(words)]) for words in split]
-    rarity = {term: 1 + math.log(4 / sum(term in c for c in counts)) for c in counts for term in c}
+    known = Counter(term for own in counts[:2] for term in own)
+    rarity = dict.fromkeys(counts[2] + counts[3], UNKNOWN_RARITY)
+    rarity |= {term: 1 + math.log(2 / n_templates) for term, n_templates in known.items()}
     x, y, first, second = ({t: (1 + math.log(n)) * rarity[t] for t, n in c.items()} for c in counts)
 
     def cosine(a, b):
