@@ -1,12 +1,16 @@
 """Turn raw documents into packed training sequences.
 
 Each stage takes the session, the documents that the stage before it kept, and the input folder. All
-but the last return the columns of ``documents``.
+but the last return the columns that they were given, whatever their names. Every stage reads long
+texts whole, and makes an empty table of an empty one.
 """
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from cashcycle.llm.corpus import read_corpus
+from cashcycle.llm.corpus import read_corpus, tuned
 from cashcycle.llm.exact_dedup import drop_exact_duplicates
 from cashcycle.llm.language import fit_language_model, keep_identified
 from cashcycle.llm.mixing import (
@@ -20,31 +24,51 @@ from cashcycle.llm.near_dedup import drop_near_duplicates
 from cashcycle.llm.packing import pack_documents, with_checksums
 from cashcycle.runtime import materialize
 
+logger = logging.getLogger(__name__)
+
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents whose text is not clearly in a language that the corpus's tags teach."""
-    return keep_identified(docs, fit_language_model(docs))
+    """Drop the documents whose text is not clearly in a language that the corpus's tags teach.
+
+    Those include null texts, texts without a letter and ties. A null ``lang`` teaches nothing, and
+    repeated rows stay or go together. A corpus without any tagged text counts as one language.
+    """
+    docs = tuned(docs)
+    model = fit_language_model(docs)
+    if not model.languages:
+        logger.warning("No text has a language tag, so only texts without a letter are dropped.")
+        model = fit_language_model(docs.withColumn("lang", F.lit("untagged")))
+    return keep_identified(docs, model)
 
 
 def remove_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each text."""
+    """Keep the row with the largest id of each text, once. A null text equals the empty one."""
     return drop_exact_duplicates(docs)
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group linked by 80% of their five-word shingles."""
-    return drop_near_duplicates(docs)
+    """Keep the smallest id of each group linked by 80% of their five-word shingles.
+
+    Texts without a word are linked to nothing, and rows that share an id stay or go together.
+    """
+    return drop_near_duplicates(tuned(docs))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or thin each source to its share of 150% of the words that are left."""
+    """Repeat or thin each source to its share of 150% of the words that are left.
+
+    A null source is the last one, a null text has no words, and repeated rows draw alike.
+    """
     sources = with_cyclic_weights(source_sizes(docs, word_count("text")))
     return mix_sources(docs, repetition_rates(sources))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the mix into the pieces of sequences of 1,024 tokens, with their ids and checksums."""
-    return with_checksums(pack_documents(docs))
+    """Cut the mix into the pieces of sequences of 1,024 tokens, with their ids and checksums.
+
+    A null or empty text is its end token alone, and a repeated row is packed each time.
+    """
+    return with_checksums(pack_documents(tuned(docs)))
 
 
 STAGES = [
