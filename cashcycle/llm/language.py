@@ -31,7 +31,7 @@ from cashcycle.llm.blocks import (
     map_texts,
     text_blocks,
 )
-from cashcycle.llm.corpus import fold_of, read_corpus, unwrapped, vocabulary_file, wrapped
+from cashcycle.llm.corpus import fold_of, read_corpus, tuned, unwrapped, vocabulary_file, wrapped
 from cashcycle.llm.lattice import Vocabulary
 from cashcycle.runtime import materialize
 
@@ -193,7 +193,7 @@ def _expected_counts(
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of every document, learned from three quarters of them."""
-    documents, held_out = read_corpus(spark, data_dir), fold_of("doc_id", 4) == 2
+    documents, held_out = tuned(read_corpus(spark, data_dir)), fold_of("doc_id", 4) == 2
     found = fit_language_model(documents.where(~held_out)).predict("text")
     predicted = documents.select("doc_id", held_out.alias("held_out"), found.alias("found"))
     return predicted.select("doc_id", "held_out", "found.*")

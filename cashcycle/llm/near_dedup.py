@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cashcycle.llm.bloom import BloomFilter
-from cashcycle.llm.corpus import read_corpus
+from cashcycle.llm.corpus import read_corpus, tuned
 from cashcycle.llm.shingles import shingle_set, sketch
 from cashcycle.operators.components import connected_components
 from cashcycle.operators.joins import lookup, salted_lookup
@@ -245,4 +245,4 @@ def _first_of_groups(groups: DataFrame) -> DataFrame:
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with its group of texts that share at least 80% of their word pairs."""
-    return find_near_duplicates(read_corpus(spark, data_dir), Similarity(shingle_words=2))
+    return find_near_duplicates(tuned(read_corpus(spark, data_dir)), Similarity(shingle_words=2))

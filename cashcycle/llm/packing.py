@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cashcycle.llm.blocks import cut_bytes, expand, for_python, text_blocks
-from cashcycle.llm.corpus import read_corpus, vocabulary_file
+from cashcycle.llm.corpus import read_corpus, tuned, vocabulary_file
 from cashcycle.llm.tokens import BlockTokenizer
 
 PIECE_SCHEMA = (
@@ -180,4 +180,4 @@ def with_checksums(pieces: DataFrame) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where every piece of every document lies in sequences of 1,024 tokens."""
-    return with_checksums(pack_documents(read_corpus(spark, data_dir))).drop("ids")
+    return with_checksums(pack_documents(tuned(read_corpus(spark, data_dir)))).drop("ids")

@@ -3,7 +3,7 @@
 A *run* is a stretch of words with a smallest period that no neighbouring word continues. In a long
 enough run, many words in a row equal the word one period later. So for each period it suffices to
 probe a grid of positions, which gets coarser as the period grows: a text of n words has about
-n ln(n) / 3 probes in all. A probe that matches is extended both ways, exactly, on the text's grammar.
+n ln(n) / 3 probes. One that matches is extended both ways, exactly, on the text's grammar.
 
 Every text is handled within its own task, and nothing is shuffled.
 """
@@ -104,7 +104,7 @@ def find_periodic_runs(documents: DataFrame, search: RunSearch = RunSearch()) ->
 
 
 def collapse_runs(documents: DataFrame, search: RunSearch = RunSearch()) -> DataFrame:
-    """The rows with each text that has a run in its collapsed form. Other texts stay as they are."""
+    """The rows, each text with a run in its collapsed form. Other texts stay as they are."""
     searched = wrapped(documents, found=map_texts("text", lambda: search.in_block, _FOUND))
     collapsed = F.when(F.size("found.runs") > 0, F.col("found.collapsed"))
     return unwrapped(searched, text=F.coalesce(collapsed, "row.text"))

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cashcycle.llm.corpus import fold_of, read_corpus, unwrapped, wrapped
+from cashcycle.llm.corpus import fold_of, read_corpus, tuned, unwrapped, wrapped
 from cashcycle.llm.text_statistics import text_statistics
 from cashcycle.operators.joins import lookup
 from cashcycle.runtime import materialize
@@ -143,7 +143,8 @@ def _describe(moments: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quality of every document, learned from the labels of four fifths of them."""
-    documents, labels = read_corpus(spark, data_dir), read_corpus(spark, data_dir, "labels")
+    documents = tuned(read_corpus(spark, data_dir))
+    labels = read_corpus(documents.sparkSession, data_dir, "labels")
     held_out = fold_of("doc_id", 5) == 0
     measured = materialize(documents.select("doc_id", text_statistics("text").alias("statistics")))
     known = labels.where(~held_out).select("doc_id", F.col("quality").alias("label"))

@@ -4,6 +4,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from cashcycle.llm import blocks
+from cashcycle.llm.corpus import SETTINGS, tuned
+from cashcycle.session import session_with
+from tests.llm.support import documents
 
 
 def test_blocks_do_not_depend_on_the_incoming_batches(monkeypatch):
@@ -34,3 +37,12 @@ def test_the_memo_computes_a_word_once_and_forgets_the_rare_ones(monkeypatch):
     monkeypatch.setattr(blocks, "MEMO_BYTES", 0)
     assert memo.values_of(pa.array(["bb", "a"])).to_pylist() == [2, 1]
     assert asked == [b"a", b"bb", b"ccc", b"bb"]
+
+
+def test_the_callers_session_keeps_its_settings(spark):
+    chosen, other = SETTINGS
+    session = session_with(spark, {chosen: "4096"})
+    before = session.conf.getAll
+    rows = tuned(documents(session, [None])).select(blocks.for_python("text"))
+    assert rows.collect() == [("",)] and session.conf.getAll == before
+    assert [rows.sparkSession.conf.get(key) for key in SETTINGS] == ["4096", SETTINGS[other]]

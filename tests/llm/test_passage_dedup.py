@@ -78,7 +78,8 @@ def test_each_window_lies_in_one_fragment_whose_anchor_follows_from_the_window(w
         for at in range(start, end - window + 1):
             covered.append((owner, at))
             assert anchor_of.setdefault(texts[owner][at : at + window], anchor) == anchor
-    assert covered == [(n, at) for n, own in enumerate(texts) for at in range(len(own) - window + 1)]
+    n_windows = [len(text) - window + 1 for text in texts]
+    assert covered == [(owner, at) for owner, count in enumerate(n_windows) for at in range(count)]
 
 
 @pytest.mark.parametrize(("window", "crowd_limit"), [(50, 10_000), (50, 4), (21, 10_000)])
@@ -102,7 +103,8 @@ def test_odd_rows_lose_what_plain_python_removes(spark, nothing_is_small, window
         f"{long[:100_000]}#{long[100_000:]}",
     ]
     rows = list(enumerate([*odd, *patchwork(2, 300)]))
-    rows += [rows[4], rows[7], (4, other[::-1] + long[:900]), (None, long[500:700]), (-3, long[:90])]
+    rows += [rows[4], rows[7], (4, other[::-1] + long[:900])]
+    rows += [(None, long[500:700]), (-3, long[:90])]
     table = frame(spark, "doc_id long, text string", rows[::-1]).repartition(3)
     table = table.selectExpr("*", "1 AS Spans", "2 AS places", "3 AS row")
     found = find_repeated_passages(table, window, crowd_limit=crowd_limit)

@@ -87,7 +87,8 @@ def test_nested_and_overlapping_runs_are_all_found(parts, min_length, min_turns)
 
 
 def test_probing_in_portions_changes_nothing(monkeypatch):
-    texts = pa.array([" ".join(random.Random(n).choices("ab", k=400)) + " a" * 90 for n in range(3)])
+    letters = [random.Random(seed).choices("ab", k=400) + ["a"] * 90 for seed in range(3)]
+    texts = pa.array([" ".join(own) for own in letters])
     at_once = RunSearch().in_block(texts)
     monkeypatch.setattr(periodic_runs, "_PROBES_AT_ONCE", 50)
     assert RunSearch().in_block(texts) == at_once

@@ -28,6 +28,18 @@ def test_each_stage_acts_on_what_the_one_before_it_kept(spark):
     assert kept["packing"] == kept["source_mixing"]
 
 
+def test_odd_rows_without_any_language_tag_pass_every_stage(spark, caplog):
+    rows = [(n, prose(n, 9), None, None, None, "own", 1) for n in range(5)]
+    rows += [rows[0], (5, prose(5, 6_000)), (6, None), (7, ""), (8, "12 34")]
+    docs = frame(spark, f"{DOCUMENTS}, row string, found int", rows)
+    columns = docs.dtypes
+    for _, stage in corpus_pipeline.STAGES:
+        assert docs.dtypes == columns
+        docs = materialize(stage(spark, docs, "unused"))
+    assert {row.doc_id for row in docs.select("doc_id").collect()} == set(range(6))
+    assert "No text has a language tag" in caplog.text
+
+
 def test_the_whole_run_packs_about_half_as_much_again_as_it_keeps(spark, small_dir):
     pieces = corpus_pipeline.run(spark, small_dir)
     assert 1 < pieces.where("start = 0").count() / read_corpus(spark, small_dir).count() < 2

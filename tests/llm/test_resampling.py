@@ -38,7 +38,8 @@ def plain_draw(rows, target, max_words, n_buckets, share):
     corpus = Counter(bucket for _, text in rows for bucket in buckets(text))
     wanted = Counter(bucket for text in target for bucket in buckets(text))
     odds = Fraction(corpus.total() + n_buckets, wanted.total() + n_buckets)
-    gains = {b: math.floor(1000 * math.log(odds * (wanted[b] + 1) / (corpus[b] + 1))) for b in corpus}
+    ratios = {bucket: odds * (wanted[bucket] + 1) / (corpus[bucket] + 1) for bucket in corpus}
+    gains = {bucket: math.floor(1000 * math.log(ratio)) for bucket, ratio in ratios.items()}
     result, eligible = [], []
     for doc_id, text in rows:
         key = f"2024:{'' if doc_id is None else doc_id}"
