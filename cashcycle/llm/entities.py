@@ -88,7 +88,7 @@ _FULL_NAME = rf"{_PART}(?: {_PART})++(?! \p{{Lu}}\p{{Ll}})"
 _ADDRESSED = "(?i:met|told|asked|thanked|thanks|dear|hello|married|name is|written by|signed by)"
 _ACTS = "met|said|says|wrote|writes|told|asked|replied|thanked|explained|married|died|was born"
 _PERSON = (
-    rf"(?=\p{{Lu}}\p{{Ll}})(?<!\p{{L}})"
+    r"(?=\p{Lu})(?<!\p{L})(?=[\p{L}'’-]++\.? \p{Lu})"
     rf"(?:(?:(?:{_TITLE})++|(?:{_GIVEN}) )(?:\p{{Lu}}\. )*+{_NAME}(?: {_PART})*+"
     rf"|(?<=\b{_ADDRESSED} ){_FULL_NAME}|{_FULL_NAME}(?= (?:{_ACTS})\b))"
     rf"(?:(?:, {_FULL_NAME})*+,? and {_FULL_NAME})?(?!\p{{L}})"
