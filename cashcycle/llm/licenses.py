@@ -154,9 +154,13 @@ def match_templates(passages: DataFrame, templates: Sequence[tuple[str, str]]) -
     # The templates came from the caller's memory, so their terms fit in a broadcast.
     rarities = F.broadcast(known.select("term", "rarity").distinct())
     terms = _term_counts(passages, ["id"]).join(rarities, "term", "left")
-    vectors = materialize(terms.select("id", "term", weight.alias("weight")))
-    norms = vectors.groupBy("id").agg(
-        F.sqrt(F.sum(F.col("weight") ** 2)).alias("norm"), F.count("*").alias("n_terms")
+    # A passage's terms stay in the task that made them, so nothing from here on is shuffled.
+    vectors = terms.select(
+        "id",
+        "term",
+        weight.alias("weight"),
+        F.sqrt(F.sum(weight**2).over(own_terms)).alias("norm"),
+        F.count("*").over(own_terms).alias("n_terms"),
     )
 
     projection = F.sum(F.col("weight") * F.col("template_weight")) / F.col("template_norm")
@@ -167,13 +171,12 @@ def match_templates(passages: DataFrame, templates: Sequence[tuple[str, str]]) -
     overlaps = F.collect_list(F.struct("template", "n_shared"))
     return (
         vectors.join(F.broadcast(known), "term")
-        .groupBy("id", "template", "license", "template_norm", "has_number")
+        .groupBy("id", "norm", "n_terms", "template", "license", "template_norm", "has_number")
         .agg(
             F.round(projection, 9).alias("projection"), F.count("*").alias("n_shared"), lacks_number
         )
-        .groupBy("id")
+        .groupBy("id", "norm", "n_terms")
         .agg(closest.alias("closest"), overlaps.alias("overlaps"))
-        .join(norms, "id")
         .select(
             "id",
             "closest.license",
