@@ -1,11 +1,14 @@
 """Exact top-k search of binary codes by Hamming distance.
 
-The codes are dealt into shards by a hash of their id, and the queries into blocks, both of bounded
-size. Every shard answers every block from its multi-index, and the shards' answers are merged. A
-code that a third of all rows share is spread over the shards like any other.
+The codes are dealt into shards of bounded size by a hash of their id. A shard is shuffled and
+indexed once; the queries then stream past its multi-index in blocks, and the shards' answers are
+merged. Only where there are fewer shards than cores do copies of a shard divide the queries among
+them. A code that a third of all rows share is spread over the shards like any other.
 """
 
 import math
+from collections.abc import Iterable, Iterator
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +24,8 @@ from cashcycle.runtime import materialize
 # Larger shards make a search cheaper: their k-th distance, and so the radius, is smaller.
 SHARD_ROWS = 2_000_000
 BLOCK_ROWS = 50_000
+# A task reads the codes of one length, then the queries of that length, and so on.
+_READING_ORDER = ["task", "n_bytes", "is_query"]
 
 
 def sign_code(vector: Column | str) -> Column:
@@ -47,21 +52,14 @@ def nearest_codes(
     Both tables have an integer ``id`` and a binary ``code``; other columns are ignored. Ties go to
     the smaller id. Only codes of equal length are compared, so a query may have fewer than k
     neighbours, and has none in an empty table. Rows with a null id or a null or empty code take no
-    part, and a repeated row counts once. Both tables are scanned twice, so store them if they are
+    part, and a repeated row counts once. The codes are scanned twice, so store them if they are
     costly to compute.
     """
-    queries, codes = _usable(queries), _usable(codes)
-    n_shards = max(math.ceil(codes.count() / shard_rows), 1)
-    n_cores = queries.sparkSession.sparkContext.defaultParallelism
-    n_blocks = max(math.ceil(queries.count() / block_rows), math.ceil(n_cores / n_shards))
 
-    def answer(asked: pa.Table, shard: pa.Table) -> pa.Table:
-        return _search_shard(asked, shard, k + skip_own_id)
+    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _search_shard(batches, k + skip_own_id, block_rows)
 
-    cell = ["shard", "block", "n_bytes"]
-    blocks = _dealt(queries, "block", n_blocks, "shard", n_shards).groupBy(cell)
-    shards = _dealt(codes, "shard", n_shards, "block", n_blocks).groupBy(cell)
-    found = blocks.cogroup(shards).applyInArrow(
+    found = _dealt(_usable(queries).distinct(), _usable(codes), shard_rows).mapInArrow(
         answer, "query_id BIGINT, neighbour_id BIGINT, distance BIGINT"
     )
     if skip_own_id:
@@ -74,28 +72,60 @@ def _usable(rows: DataFrame) -> DataFrame:
     return usable.select(F.col("id").cast("long").alias("id"), F.col("code").alias("code"))
 
 
-def _dealt(rows: DataFrame, own: str, n_own: int, other: str, n_other: int) -> DataFrame:
-    """Put each row into one of its own parts, and repeat it for every part of the other side."""
-    return rows.select(
-        "*",
-        F.length("code").alias("n_bytes"),
-        F.pmod(F.xxhash64("id"), F.lit(n_own)).cast("int").alias(own),
-        F.explode(F.sequence(F.lit(0), F.lit(n_other - 1))).alias(other),
-    )
+def _dealt(queries: DataFrame, codes: DataFrame, shard_rows: int) -> DataFrame:
+    """One sorted partition per copy of a shard, with its codes and its share of the queries."""
+    n_shards = max(math.ceil(codes.count() / shard_rows), 1)
+    n_copies = math.ceil(codes.sparkSession.sparkContext.defaultParallelism / n_shards)
+    n_tasks, draw = n_shards * n_copies, F.xxhash64("id")
+    first_copy = F.pmod(draw, F.lit(n_shards)) * n_copies
+    of_code = F.sequence(first_copy, first_copy + n_copies - 1)
+    of_query = F.sequence(F.pmod(draw, F.lit(n_copies)), F.lit(n_tasks - 1), F.lit(n_copies))
+
+    def sent(rows: DataFrame, tasks: Column, is_query: bool) -> DataFrame:
+        about = {"n_bytes": F.length("code"), "is_query": F.lit(is_query)}
+        return rows.withColumns(about).withColumn("task", F.explode(tasks.cast("array<int>")))
+
+    both = sent(codes, of_code, False).unionByName(sent(queries, of_query, True))
+    return both.repartitionById(n_tasks, "task").sortWithinPartitions(*_READING_ORDER)
+
+
+def _search_shard(
+    batches: Iterable[pa.RecordBatch], k: int, block_rows: int
+) -> Iterator[pa.RecordBatch]:
+    indexed, index = None, None
+    for (*shard, is_query), runs in groupby(_runs(batches), _reading_key):
+        if not is_query:
+            codes = pa.concat_tables(_distinct(pa.table(run)) for run in runs)
+            indexed, index = shard, MultiIndex(*_segmented(_distinct(codes)), k)
+        elif shard == indexed:
+            for run in runs:
+                for first in range(0, run.num_rows, block_rows):
+                    query_ids, queries = _segmented(pa.table(run.slice(first, block_rows)))
+                    asking, ids, distances = index.search(queries)
+                    yield pa.record_batch(
+                        {"query_id": query_ids[asking], "neighbour_id": ids, "distance": distances}
+                    )
+
+
+def _runs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The batches, cut wherever a column of the reading order changes."""
+    for batch in batches:
+        keys = np.array([batch[name].to_numpy(zero_copy_only=False) for name in _READING_ORDER])
+        starts = np.flatnonzero(np.diff(keys, prepend=-1).any(0))
+        for start, end in pairwise([*starts, batch.num_rows]):
+            yield batch[start:end]
+
+
+def _reading_key(run: pa.RecordBatch) -> list[int]:
+    return [run[name][0].as_py() for name in _READING_ORDER]
 
 
-def _search_shard(asked: pa.Table, shard: pa.Table, k: int) -> pa.Table:
-    names = ["query_id", "neighbour_id", "distance"]
-    if not asked.num_rows or not shard.num_rows:
-        return pa.table(dict.fromkeys(names, pa.array([], pa.int64())))
-    query_ids, query_codes = _segmented(asked)
-    asking, ids, distances = MultiIndex(*_segmented(shard), k).search(query_codes)
-    return pa.table([query_ids[asking], ids, distances], names)
+def _distinct(rows: pa.Table) -> pa.Table:
+    return rows.group_by(["id", "code"], use_threads=False).aggregate([])
 
 
 def _segmented(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct rows' ids, and their codes as 16-bit segments."""
-    rows = rows.group_by(["id", "code"], use_threads=False).aggregate([])
+    """The rows' ids, and their codes as 16-bit segments."""
     octets = flat_bytes(rows["code"].combine_chunks())[0].reshape(rows.num_rows, -1)
     even = np.pad(octets, ((0, 0), (0, octets.shape[1] % 2)))
     return rows["id"].to_numpy(), even.view(np.uint16)

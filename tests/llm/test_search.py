@@ -6,6 +6,7 @@ import random
 import numpy as np
 import pytest
 
+from cashcycle.llm import search
 from cashcycle.llm.multi_index import MultiIndex
 from cashcycle.llm.search import nearest_codes, nearest_embeddings, sign_code
 from cashcycle.sql import load_sql
@@ -45,6 +46,20 @@ def test_shards_and_blocks_give_the_exact_answer(spark, skip_own_id):
     assert sorted(map(tuple, found)) == brute_force(queries, codes, 5, skip_own_id)
 
 
+def test_a_code_is_shuffled_and_indexed_once_for_any_number_of_blocks(spark, monkeypatch):
+    draw, n_shards = random.Random(2), spark.sparkContext.defaultParallelism
+    codes = [(number, draw.randbytes(2)) for number in range(20 * n_shards)]
+    table = frame(spark, "id long, code binary", codes)
+    dealt = search._dealt(table.where("id < 20"), table, shard_rows=20)
+    assert dealt.where("NOT is_query").count() == len(codes)
+
+    built = []
+    monkeypatch.setattr(search, "MultiIndex", lambda *own: built.append(own) or MultiIndex(*own))
+    batches = dealt.toArrow().to_batches(max_chunksize=7)
+    answers = list(search._search_shard(batches, k=1, block_rows=2))
+    assert len(built) == n_shards and len(answers) >= 10 * n_shards
+
+
 def test_the_search_stops_as_soon_as_the_kth_distance_is_covered(monkeypatch):
     codes = np.random.default_rng(1).integers(0, 1 << 16, (20_000, 4), np.uint16)
     codes[1] = codes[0] ^ np.array([1, 1, 1, 0], np.uint16)
