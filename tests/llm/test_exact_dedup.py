@@ -1,6 +1,7 @@
 """Exact deduplication and its Bloom filter."""
 
 import hashlib
+from collections import defaultdict
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from cashcycle.llm.exact_dedup import (
 )
 from cashcycle.sql import load_sql
 from tests.llm.support import PYTHON_STEP, documents
-from tests.support import assert_same_records, frame, plan_of, records, sql_records
+from tests.support import assert_same_records, frame, plan_of, records, sql_records, stored_rows
 
 LONG = "word " * 300_000
 ODD_SCHEMA = "doc_id long, text string, digest int, hash int, row int, word int, `a.b` int"
@@ -41,6 +42,19 @@ def test_the_query_matches_its_statement(spark, medium_dir):
     assert not PYTHON_STEP.search(plan_of(result))
 
 
+def test_the_query_matches_a_dictionary_of_whole_texts(spark, medium_dir):
+    groups = defaultdict(list)
+    for row in stored_rows(medium_dir, "documents"):
+        groups[(row["text"] or "").encode()].append(row["doc_id"])
+    expected = [
+        (doc_id, max(ids), len(ids), doc_id == max(ids), hashlib.sha256(text).hexdigest())
+        for text, ids in groups.items()
+        for doc_id in ids
+    ]
+    found = exact_duplicate_groups(spark, medium_dir).collect()
+    assert sorted(map(tuple, found)) == sorted(expected)
+
+
 @pytest.mark.parametrize("filter_words", [MAX_WORDS, 1], ids=["roomy", "saturated"])
 def test_odd_rows_are_grouped_by_their_exact_bytes(spark, nothing_is_small, filter_words):
     rows = frame(spark, ODD_SCHEMA, ODD_ROWS)

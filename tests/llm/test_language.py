@@ -2,6 +2,8 @@
 
 import math
 import random
+import re
+from collections import Counter, defaultdict
 from zlib import crc32
 
 import numpy as np
@@ -9,7 +11,13 @@ import pyarrow as pa
 import pytest
 
 from cashcycle.llm import lattice
-from cashcycle.llm.language import document_languages, fit_language_model, keep_identified
+from cashcycle.llm.corpus import vocabulary_file
+from cashcycle.llm.language import (
+    document_languages,
+    fit_language_model,
+    keep_identified,
+    read_pieces,
+)
 from cashcycle.llm.lattice import BATCHED_BYTES, Vocabulary
 from tests.llm.support import DOCUMENTS, by_id, documents
 from tests.support import evaluate, frame, stored_rows
@@ -26,6 +34,37 @@ def segmentations(word):
     return [[n, *rest] for n in starts for rest in segmentations(word[len(PIECES[n]) :])]
 
 
+def plain_words(text):
+    return [b" " + word for word in re.findall(rb"[a-z\x80-\xff]+", text.lower().encode())]
+
+
+def plain_lattice(word, pieces, chances):
+    """The word's probability, and how often it is expected to use each piece."""
+    spans = [(a, b) for a in range(len(word)) for b in range(a + 1, len(word) + 1)]
+    edges = [(a, b, chances[word[a:b]]) for a, b in spans if word[a:b] in pieces]
+    before, after, uses = Counter({0: 1}), Counter({len(word): 1}), Counter()
+    for a, b, chance in edges:
+        before[b] += before[a] * chance
+    for a, b, chance in reversed(edges):
+        after[a] += chance * after[b]
+        uses[word[a:b]] += before[a] * chance * after[b] / before[len(word)]
+    return before[len(word)], uses
+
+
+def plain_fit(texts, pieces):
+    counted = Counter(plain_words(" ".join(texts)))
+    chances = defaultdict(lambda: 1 / len(pieces))
+    for _ in range(3):
+        expected = Counter()
+        for word, count in counted.items():
+            for piece, uses in plain_lattice(word, pieces, chances)[1].items():
+                expected[piece] += count * uses
+        chances, total = defaultdict(lambda: 0.001 / len(pieces)), expected.total()
+        for piece, uses in expected.items():
+            chances[piece] += 0.999 * uses / total
+    return chances
+
+
 @pytest.fixture(scope="module")
 def model(spark):
     rows = [(1, ENGLISH, "en"), (None, RUSSIAN, "ru"), (3, RUSSIAN * 9, None), (4, "12", "xx")]
@@ -81,6 +120,32 @@ def test_held_out_documents_get_their_language(spark, medium_dir):
     assert np.mean([found[row["doc_id"]].lang_pred == row["lang"] for row in held_out]) > 0.97
 
 
+def test_the_query_matches_plain_expectation_maximisation(spark, tmp_path):
+    # Made-up languages with many common syllables, so that few scores are near 0 or 1.
+    draw, syllables = random.Random(4), ["ka", "to", "the", "ing", "Ré", "mu", "er"]
+    weights, rows = {"aa": [5, 4, 3, 3, 2, 2, 1], "bb": [1, 2, 2, 3, 3, 4, 5]}, []
+    for doc_id, lang in enumerate(draw.choices(list(weights), [2, 1], k=120)):
+        found = [draw.choices(syllables, weights[lang], k=n) for n in (1, 2, 3)]
+        rows.append((doc_id, ", ".join(map("".join, found)), lang if doc_id % 9 else None))
+    rows += rows[:30]
+    frame(spark, DOCUMENTS, rows).write.parquet(f"{tmp_path}/documents.parquet")
+
+    pieces = set(read_pieces(vocabulary_file("byte_bpe_multi_50k.tiktoken"))) - {b""}
+    known = [row for row in rows if crc32(str(row[0]).encode()) % 4 != 2]
+    taught = {lang: [text for _, text, own in known if own == lang] for lang in weights}
+    models = {lang: plain_fit(texts, pieces) for lang, texts in taught.items()}
+    found = by_id(document_languages(spark, str(tmp_path)))
+    for doc_id, text, _ in rows:
+        joint = {
+            lang: len(taught[lang])
+            * math.prod(plain_lattice(word, pieces, chances)[0] for word in plain_words(text))
+            for lang, chances in models.items()
+        }
+        assert found[doc_id].lang_pred == max(joint, key=joint.get)
+        assert found[doc_id].score == pytest.approx(max(joint.values()) / sum(joint.values()))
+    assert sum(row.score < 0.95 for row in found.values()) > 10
+
+
 def test_texts_without_letters_are_undetermined_and_long_ones_count_whole(spark, model):
     assert model.languages == ["en", "ru"]
     mostly_russian = f"{ENGLISH} " * 2_000 + f"{RUSSIAN} " * 20_000

@@ -1,6 +1,10 @@
 """The quality classifier: its statistics, its densities and its held-out accuracy."""
 
 import math
+import re
+import unicodedata
+from collections import Counter
+from itertools import pairwise
 from zlib import crc32
 
 import numpy as np
@@ -14,6 +18,54 @@ from tests.support import evaluate, frame, stored_rows
 EXAMPLES = "statistics array<double>, label int"
 
 
+def plain_statistics(text):
+    found, lines = re.findall(r"[^ \t-\r]+", text), re.findall(r"[^\n]+", text)
+    pairs, n = list(pairwise(found)), len(found)
+    kinds = Counter()
+    for character, count in Counter(text).items():
+        category = unicodedata.category(character)
+        is_prose = category[0] in "LMN" or character.isspace()
+        kinds["capital"] += count * (category == "Lu")
+        kinds["digit"] += count * (category[0] == "N")
+        kinds["stop"] += count * (character in ".!?")
+        kinds["symbol"] += count * (not is_prose and character not in ".!?,;:'\"()-–—‘’“”„«»¿¡")
+    shares = [
+        (sum(len(word) <= 3 for word in found), n),
+        (n - len(set(found)), n),
+        (sum(first == second for first, second in pairs), n),
+        (max(Counter(found).values(), default=1) - 1, n),
+        (len(pairs) - len(set(pairs)), n),
+        (len(lines) - len(set(lines)), len(lines)),
+        *[(kinds[kind], len(text)) for kind in ("capital", "digit", "stop", "symbol")],
+    ]
+    sizes = [n, sum(map(len, found)) / max(n, 1), n / max(len(lines), 1)]
+    return [*map(math.log1p, sizes), *[math.asin((a / (b + 10)) ** 0.5) for a, b in shares]]
+
+
+def test_the_query_matches_a_discriminant_of_plainly_counted_statistics(spark, medium_dir):
+    texts = {row["doc_id"]: row["text"] or "" for row in stored_rows(medium_dir, "documents")}
+    points = {doc_id: plain_statistics(text) for doc_id, text in texts.items()}
+    labels = {row["doc_id"]: row["quality"] for row in stored_rows(medium_dir, "labels")}
+    known = [doc_id for doc_id in points if crc32(str(doc_id).encode()) % 5]
+    classes = [np.array([points[i] for i in known if labels.get(i) == label]) for label in (0, 1)]
+    taught, covariances = np.vstack(classes), [np.cov(own.T, bias=True) for own in classes]
+    pooled = np.average(covariances, 0, [len(own) for own in classes])
+    logs = []
+    for own, covariance in zip(classes, covariances):
+        shrunken = 0.95 * (0.95 * covariance + 0.05 * pooled) + 0.05 * np.diag(taught.var(0))
+        apart = np.array(list(points.values())) - own.mean(0)
+        mahalanobis = (apart * np.linalg.solve(shrunken, apart.T).T).sum(1)
+        logs.append(math.log(len(own)) - (mahalanobis + np.linalg.slogdet(shrunken)[1]) / 2)
+    expected = dict(zip(points, np.exp(logs[1] - np.logaddexp(*logs))))
+    found = dict(document_quality(spark, medium_dir).select("doc_id", "score").collect())
+    assert found == pytest.approx(expected, abs=1e-6)
+
+
+def test_a_repeated_example_counts_each_time(spark):
+    rows = [([0.0], 0), ([2.0], 0), ([4.0], 1), *[([8.0], 1)] * 3]
+    assert fit_quality_model(frame(spark, EXAMPLES, rows)).classes[1].mean == pytest.approx([7])
+
+
 def test_the_statistics_of_a_hand_counted_text(spark):
     text = "Go go go 42!\nÉté %\nÉté %"
     found = evaluate(spark, text_statistics, [text, "", None])
