@@ -14,6 +14,9 @@ pairs are never listed:
 3. Buckets that still span several groups hold documents that share boilerplate, or are not quite
    copies. An exact prefix filter (Xiao and others, 2008) finds the few pairs among their members
    that could still be links, and those are checked too.
+4. Where even the rarest shingles are common to many groups, as in filled-in forms, the filter would
+   let too many pairs through. Those documents form families along their buckets, and each family
+   is compared in :mod:`tiles`, which give back only links.
 """
 
 from dataclasses import dataclass
@@ -24,10 +27,15 @@ from pyspark.sql import functions as F
 from cashcycle.llm.bloom import BloomFilter
 from cashcycle.llm.corpus import read_corpus, tuned
 from cashcycle.llm.shingles import shingle_set, sketch
+from cashcycle.llm.tiles import family_links
 from cashcycle.operators.components import connected_components
 from cashcycle.operators.joins import lookup, salted_lookup
+from cashcycle.operators.reshaping import union_all
 from cashcycle.runtime import materialize
 
+# The most partners that one prefix shingle gives a node. Beyond that, tiles find the same links.
+_MAX_PARTNERS = 8
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -53,8 +61,8 @@ def find_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
     ``component_id`` is the smallest id that a chain of links reaches, and that document is kept. A
     text that is null or has no words is linked with nothing. So is a row without ``doc_id``, which
     is kept with a null component. Repeated rows get the same answer. Rows that share an id but not
-    their text are each answered, and their groups may merge through that id. Other columns are
-    ignored, and an empty table gives an empty result.
+    their text are each answered, and their groups may merge through that id. A text counts whole,
+    however long. Other columns are ignored, and an empty table gives an empty result.
     """
     width = similarity.shingle_words
     sketched = sketch("text", width, similarity.n_halves, similarity.hashes_per_half)
@@ -144,12 +152,26 @@ def _linked_groups(stars: DataFrame, sets: DataFrame, similarity: Similarity) ->
     members = materialize(stars.toDF("node", "hub").join(groups, "node"))
     unsettled = _spanning_components(members, "hub").select("node", "component").distinct()
     prefixes = materialize(_prefixes(sets.join(materialize(unsettled), "node"), similarity))
-    pairs = materialize(_possible_links(prefixes, similarity))
-    if pairs.isEmpty():
-        return groups
-    needed, _ = BloomFilter.of_keys(_nodes_of(pairs), "node").split(sets, "node")
-    links = _confirmed(pairs, needed, similarity)
-    return _merged(groups, links.select("left_component", "right_component").distinct())
+    hopeful = materialize(_hopeful(prefixes, similarity))
+    pairs = materialize(_possible_links(hopeful.where(~F.col("is_crowded")), similarity))
+    crowd = hopeful.where("is_crowded").select("a.node", "a.component")
+    links = []
+    if not pairs.isEmpty():
+        needed, _ = BloomFilter.of_keys(_nodes_of(pairs), "node").split(sets, "node")
+        links.append(_confirmed(pairs, needed, similarity).drop("left", "right"))
+    if not crowd.isEmpty():
+        families = materialize(_families(materialize(crowd.distinct()), members))
+        needed, _ = BloomFilter.of_keys(families, "node").split(sets, "node")
+        with_sets = materialize(needed.join(families, "node"))
+        links.append(family_links(with_sets, similarity.min_percent))
+    return _merged(groups, union_all(links).distinct()) if links else groups
+
+
+def _families(crowd: DataFrame, members: DataFrame) -> DataFrame:
+    """The crowd's nodes with their ``family``, which is the same for two that share a bucket."""
+    hubs = members.join(crowd, "node", "left_semi").select("component", "hub").distinct()
+    families = connected_components(materialize(hubs.toDF("left", "right")))
+    return salted_lookup(crowd, families.toDF("component", "family"), ["component"], ["node"])
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
@@ -202,8 +224,11 @@ def _prefixes(sets: DataFrame, similarity: Similarity) -> DataFrame:
     )
 
 
-def _possible_links(prefixes: DataFrame, similarity: Similarity) -> DataFrame:
-    """The pairs from different components that a shared prefix shingle leaves room to be links."""
+def _hopeful(prefixes: DataFrame, similarity: Similarity) -> DataFrame:
+    """The prefix shingles that leave their node, ``a``, room for a link.
+
+    Each comes with its ``largest`` component, and ``is_crowded`` if many nodes lie outside that.
+    """
     per_shingle = (
         prefixes.groupBy("shingle", "component")
         .agg(F.count("*").alias("n"), F.min("before").alias("before"))
@@ -211,14 +236,20 @@ def _possible_links(prefixes: DataFrame, similarity: Similarity) -> DataFrame:
         .agg(
             F.max(F.struct("n", "component"))["component"].alias("largest"),
             F.min("before").alias("least_before"),
+            (F.sum("n") - F.max("n") > _MAX_PARTNERS).alias("is_crowded"),
         )
     )
     rest = (F.col("size") - F.col("before")).alias("rest")
-    hopeful = materialize(
+    node = F.struct("node", "component", "size", rest)
+    return (
         salted_lookup(prefixes, per_shingle, ["shingle"], ["node"])
         .where(similarity.is_reached(rest, F.col("size") + F.col("least_before")))
-        .select("shingle", "largest", F.struct("node", "component", "size", rest).alias("a"))
+        .select("shingle", "largest", "is_crowded", node.alias("a"))
     )
+
+
+def _possible_links(hopeful: DataFrame, similarity: Similarity) -> DataFrame:
+    """The pairs from different components that a shared prefix shingle leaves room to be links."""
     a, b, largest = F.col("a"), F.col("b"), F.col("largest")
     # The largest component is on one side only, so its members are never paired with each other.
     outsiders = hopeful.where(a["component"] != largest).select("shingle", a.alias("b"))

@@ -5,9 +5,10 @@ import re
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from cashcycle.llm import near_dedup
+from cashcycle.llm import near_dedup, tiles
 from cashcycle.llm.near_dedup import Similarity, drop_near_duplicates, find_near_duplicates
 from cashcycle.llm.shingles import sketch
 from tests.llm.support import documents, words
@@ -29,6 +30,15 @@ def brute_force(texts, width):
     return sorted((i, len(sets[i]), min(groups[i]), i == min(groups[i])) for i in sets)
 
 
+def form_letters(seed, count, n_values=12):
+    """One made-up letter of 200 words, with 20 fields that each take one of a few values."""
+    draw, form = random.Random(seed), list(enumerate(words(seed, 200)))
+    return [
+        " ".join(f"{word}{draw.randrange(n_values)}" if at % 10 == 5 else word for at, word in form)
+        for _ in range(count)
+    ]
+
+
 def assert_matches_brute_force(spark, texts, width):
     found = find_near_duplicates(documents(spark, texts), Similarity(width))
     expected = brute_force(dict(enumerate(texts)), width)
@@ -80,6 +90,43 @@ def test_hot_groups_and_boilerplate_need_no_comparison_of_all_pairs(spark, monke
     assert sum(compared) < 20 * len(texts)
 
 
+def test_form_letters_are_compared_in_tiles_and_not_as_pairs(spark, nothing_is_small, monkeypatch):
+    pairs, laid_out, confirm, lay_out = [], [], near_dedup._confirmed, tiles.tiled
+    monkeypatch.setattr(near_dedup, "_confirmed", lambda *a: pairs.append(a[0]) or confirm(*a))
+    monkeypatch.setattr(tiles, "tiled", lambda rows: laid_out.append(rows) or lay_out(rows))
+    monkeypatch.setattr(tiles, "BLOCK_SHINGLES", 100_000)
+    texts = form_letters(1, 600) + form_letters(2, 300, n_values=6)
+    components = assert_matches_brute_force(spark, texts, 2)
+    assert 600 < len(set(components)) < 800
+    assert pairs[0].count() < 100 * len(texts)
+    assert sum(later.count() for later in pairs[1:]) < len(texts)
+
+    per_tile = lay_out(laid_out[0]).groupBy("family", "left_block", "right_block").count().collect()
+    assert len({tile.family for tile in per_tile}) == 2
+    assert len(per_tile) > 6 and max(tile["count"] for tile in per_tile) < 500
+
+
+def test_the_blocks_of_a_hot_component_never_meet_each_other(spark, monkeypatch):
+    monkeypatch.setattr(tiles, "BLOCK_SHINGLES", 5_000)
+    hot = [(node, 0, 0, [*range(8), 100 + node]) for node in range(300)]
+    strangers = [(300, 0, 300, [*range(7), 107]), (301, 0, 301, [*range(6), 108])]
+    lonely = [(302, 1, 302, [*range(8), 100])]
+    schema = "node long, family long, component long, shingles array<long>"
+    members = frame(spark, schema, hot + strangers + lonely)
+    assert tiles.tiled(members).where("component = 0").count() == len(hot)
+    assert list(map(tuple, tiles.family_links(members, 80).collect())) == [(300, 0)]
+
+
+@pytest.mark.parametrize("n_right", [0, 90])
+def test_a_tile_counts_frequent_and_rare_shingles_exactly(monkeypatch, n_right):
+    monkeypatch.setattr(tiles, "_STEP_SIZE", 500)
+    draw = random.Random(3)
+    sets = [{int(draw.paretovariate(0.3)) % 3_000 for _ in range(n)} for n in range(120 + n_right)]
+    left, right = sets[:120], sets[120:]
+    lists = [pa.array(map(list, side), pa.list_(pa.int64())) for side in (left, right)]
+    assert tiles.overlaps(*lists).tolist() == [[len(a & b) for b in right] for a in left]
+
+
 def test_odd_rows(spark, nothing_is_small):
     text = " ".join(words(1, 50))
     texts = [None, "", " \n", "one", "ONE ", "Éa", "éa", "a b c", "a\tb\nc", "a b"]
