@@ -2,7 +2,8 @@
 
 A person is a title or a known given name followed by capitalised words, or several such words that
 do what persons do, such as say or meet. Once a text has introduced a person, each of those names is
-a mention wherever else it stands in that text. No pattern limits the length of what it finds.
+a mention wherever else it stands in that text. No pattern limits the length of what it finds. A
+card number must also end in its check digit.
 """
 
 from pyspark.sql import Column
@@ -16,6 +17,8 @@ _HEXTET = "[0-9A-Fa-f]{1,4}"
 SECRET_PREFIX = "AKIA|ASIA|gh[opsu]_|sk-|xox[abp]-"
 # What announces a hexadecimal number as a public one.
 _CHECKSUM = r"(?i:commit|revision|checksum|digest|md5|sha-?\d{0,3})[ :=/]{1,3}"
+# The kind of a match that has a card's shape but not its check digit, and so is nobody's data.
+PLAIN_NUMBER = "plain_number"
 # Where two patterns match at the same place, the earlier one wins.
 PATTERNS = {
     # Trying only at the start of a token keeps the search linear.
@@ -29,8 +32,11 @@ PATTERNS = {
         rf"|[23][0-9A-Fa-f]{{3}}(?::{_HEXTET}){{0,5}}:(?::{_HEXTET}){{1,6}}"
     ),
     "ssn": r"\d{3}-\d\d-\d{4}",
-    # Of 13 digits, only a number from 4 is a card; the others are times or book numbers.
-    "card": r"(?<!\d\.)(?:\d{14,19}|4\d{12})|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5}",
+    # The first digits rule out years and times and, among 13 digits, book numbers.
+    "card": (
+        r"(?=[3-9]|2[2-7])"
+        r"(?:(?<!\d\.)(?:\d{14,19}|4\d{12})|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5})"
+    ),
     "phone": (
         r"(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4}"
         r"|\+[1-9](?:[ .-]?\(?\d\)?){6,13}\d"
@@ -135,11 +141,32 @@ def lead_of(match: Column) -> Column:
 
 
 def kind_of(mention: Column, lead: Column) -> Column:
-    """A key of ``PATTERNS``, ``given_name`` for a listed one, or ``other_name``."""
-    matches = [F.when(mention.rlike(f"^(?:{shape})$"), kind) for kind, shape in PATTERNS.items()]
+    """A key of ``PATTERNS``, ``given_name`` if it is listed, ``other_name`` or ``PLAIN_NUMBER``."""
+    announced = F.when(lead != "", "secret")
+    card = F.coalesce(F.when(_has_luhn_digit(mention), "card"), announced, F.lit(PLAIN_NUMBER))
+    matches = [
+        F.when(mention.rlike(f"^(?:{shape})$"), card if kind == "card" else kind)
+        for kind, shape in PATTERNS.items()
+    ]
     given = F.when(F.lower(mention).isin(GIVEN_NAMES), "given_name")
     other = F.when(mention.rlike(r"^\p{Lu}[\p{L}'’-]+$"), "other_name")
-    return F.coalesce(*matches, F.when(lead != "", "secret"), given, other, F.lit("secret"))
+    return F.coalesce(*matches, announced, given, other, F.lit("secret"))
+
+
+def luhn_digit(digits: Column) -> Column:
+    """The check digit that completes these digits to a card number."""
+
+    def weighted(digit: Column, index: Column) -> Column:
+        doubled = F.translate(digit, "0123456789", "0246813579")
+        return F.when(index % 2 == 0, doubled).otherwise(digit).try_cast("int")
+
+    values = F.transform(F.split(F.reverse(digits), ""), weighted)
+    total = F.aggregate(values, F.lit(0), lambda so_far, value: so_far + value)
+    return F.pmod(-total, F.lit(10)).cast("string")
+
+
+def _has_luhn_digit(number: Column) -> Column:
+    return number.endswith(luhn_digit(F.regexp_replace(number, r"\D|\d$", "")))
 
 
 def value_of(mention: Column, kind: Column) -> Column:

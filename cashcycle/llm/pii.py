@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from cashcycle.llm.bloom import BloomFilter
 from cashcycle.llm.corpus import read_corpus, unwrapped, wrapped
 from cashcycle.llm.entities import (
+    PLAIN_NUMBER,
     gender_of,
     kind_of,
     lead_of,
@@ -45,15 +46,18 @@ def replace_personal_data(documents: DataFrame, key: str) -> DataFrame:
     ``n_replaced``. An empty table stays empty.
     """
     mentions = materialize(find_mentions(documents))
-    surrogates = assign_surrogates(mentions, key)
+    is_personal = F.col("kind") != PLAIN_NUMBER
+    surrogates = assign_surrogates(mentions.where(is_personal), key)
     stand_in = written_like(F.col("mention"), F.col("kind"), F.col("surrogate"))
-    written = F.concat("lead", stand_in).alias("written")
+    in_place = F.when(is_personal, stand_in).otherwise(F.col("mention"))
+    written = F.concat("lead", in_place).alias("written")
     edits = (
         salted_lookup(mentions, surrogates, ["kind", "value"], ["document", "position"])
         .groupBy("document")
         .agg(
             F.first("names", ignorenulls=True).alias("names"),
             F.sort_array(F.collect_set(F.struct("position", written)))["written"].alias("written"),
+            F.size(F.collect_set(F.when(is_personal, F.col("position")))).alias("n_replaced"),
         )
     )
     keyed = wrapped(documents, document=_document_key())
@@ -64,7 +68,7 @@ def replace_personal_data(documents: DataFrame, key: str) -> DataFrame:
     gaps = F.split(text, mention_pattern(F.col("names")))
     filled = F.zip_with(gaps, "written", lambda gap, surrogate: F.concat_ws("", gap, surrogate))
     rewritten = F.when(F.col("written").isNull(), text).otherwise(F.array_join(filled, ""))
-    n_replaced = F.coalesce(F.array_size("written"), F.lit(0))
+    n_replaced = F.coalesce("n_replaced", F.lit(0))
     return unwrapped(edited, text=rewritten, n_replaced=n_replaced).union(
         unwrapped(clean, n_replaced=F.lit(0))
     )

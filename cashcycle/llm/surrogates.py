@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from cashcycle.llm.entities import SECRET_PREFIX, is_formatted_number
+from cashcycle.llm.entities import SECRET_PREFIX, is_formatted_number, luhn_digit
 from cashcycle.llm.names import GIVEN_NAME_POOLS, SCRIPTS, Script
 
 _DIGITS = [string.digits]
@@ -122,13 +122,7 @@ def _ipv4(seed: Column) -> Column:
 
 
 def _with_luhn_digit(digits: Column) -> Column:
-    def weighted(digit: Column, index: Column) -> Column:
-        doubled = F.translate(digit, "0123456789", "0246813579")
-        return F.when(index % 2 == 0, doubled).otherwise(digit).cast("int")
-
-    values = F.transform(F.split(F.reverse(digits), ""), weighted)
-    total = F.aggregate(values, F.lit(0), lambda so_far, value: so_far + value)
-    return F.concat(digits, F.pmod(-total, F.lit(10)).cast("string"))
+    return F.concat(digits, luhn_digit(digits))
 
 
 def _iban(country: Column, account: Column) -> Column:
