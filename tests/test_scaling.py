@@ -1,10 +1,15 @@
 """How the model jobs share memory, tasks and work once their tables are large."""
 
+from threading import Event
+
+from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import functions as F
 
+from cashcycle import runtime
 from cashcycle.models import vectors
-from cashcycle.models.fitting import Classification
-from cashcycle.models.learners import Forest
+from cashcycle.models.fitting import Classification, Regression, fit_all
+from cashcycle.models.learners import Forest, SingleTree
+from cashcycle.models.targets import Target
 from tests.support import TINY
 
 
@@ -17,3 +22,26 @@ def training_rows(spark, n_rows=200):
 def test_a_classifier_takes_no_training_summary_to_its_tasks(spark):
     fitted = Classification(Forest(2, 1.0, 1), "kind").fit(training_rows(spark), TINY)
     assert not fitted.model.hasSummary
+
+
+def test_fits_take_turns_only_where_their_rows_exceed_the_cache(spark, monkeypatch):
+    rows = training_rows(spark)
+    recipes = dict.fromkeys("ab", Regression(SingleTree(1, 1), Target("y")))
+
+    def overlap(patience):
+        running, met = [], Event()
+
+        def fit(estimator, labelled):
+            running.append(estimator)
+            if len(running) > 1:
+                met.set()
+            met.wait(patience)
+            running.remove(estimator)
+
+        monkeypatch.setattr(DecisionTreeRegressor, "fit", fit)
+        assert list(fit_all(recipes, rows, TINY)) == ["a", "b"]
+        return met.is_set()
+
+    assert overlap(patience=60)
+    monkeypatch.setattr(runtime, "cache_bytes", lambda _: 1_000, raising=False)
+    assert not overlap(patience=1)
