@@ -5,7 +5,7 @@ from threading import Event
 from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import functions as F
 
-from cashcycle import runtime
+from cashcycle import runtime, session
 from cashcycle.models import vectors
 from cashcycle.models.fitting import Classification, Regression, fit_all
 from cashcycle.models.learners import Forest, SingleTree
@@ -45,3 +45,17 @@ def test_fits_take_turns_only_where_their_rows_exceed_the_cache(spark, monkeypat
     assert overlap(patience=60)
     monkeypatch.setattr(runtime, "cache_bytes", lambda _: 1_000, raising=False)
     assert not overlap(patience=1)
+
+
+def test_wide_rows_get_their_settings_without_changing_the_session(spark, monkeypatch):
+    limit = "spark.sql.codegen.hugeMethodLimit"
+    n_tasks = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+    plain = spark.newSession()
+    plain.conf.unset(limit)
+    monkeypatch.setattr(session, "_WIDE_BYTES_PER_TASK", 100_000)
+    rows = runtime.materialize(plain.range(200_000).selectExpr("xxhash64(id) AS noise"))
+    tuned = session.for_wide_rows(rows).sparkSession.conf
+    assert tuned.get(limit) == "8000" and int(tuned.get(n_tasks)) >= 16
+    stored = runtime.materialize(rows, wide=True)
+    assert stored.sparkSession is plain and plain.conf.get(limit, None) is None
+    assert stored.count() == 200_000 and stored.exceptAll(rows).isEmpty()
