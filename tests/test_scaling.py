@@ -1,6 +1,7 @@
 """How the model jobs share memory, tasks and work once their tables are large."""
 
 from threading import Event
+from types import SimpleNamespace
 
 from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import functions as F
@@ -10,7 +11,10 @@ from cashcycle.models import vectors
 from cashcycle.models.fitting import Classification, Regression, fit_all
 from cashcycle.models.learners import Forest, SingleTree
 from cashcycle.models.targets import Target
-from tests.support import TINY
+from cashcycle.plans.forecast.invoice_attributes import predict_schedule
+from cashcycle.plans.training import schedule_inputs
+from cashcycle.plans.training.schedule_labels import CRM_ERP
+from tests.support import TINY, plan_of
 
 
 def training_rows(spark, n_rows=200):
@@ -59,3 +63,22 @@ def test_wide_rows_get_their_settings_without_changing_the_session(spark, monkey
     stored = runtime.materialize(rows, wide=True)
     assert stored.sparkSession is plain and plain.conf.get(limit, None) is None
     assert stored.count() == 200_000 and stored.exceptAll(rows).isEmpty()
+
+
+def test_a_schedule_predicts_its_counts_once(spark, written_plans):
+    counted = spark.range(3).selectExpr(
+        "string(id) AS sales_order_id",
+        "int(factorial(int(id))) AS predicted_count",
+        "date'2024-01-01' AS reference_date",
+        "1D AS order_size",
+    )
+
+    def predict(slots, ids, keep):
+        labels = {"days_to_invoice": F.lit(1.0), "amount_abs": F.lit(2.0)}
+        read_twice = slots.join(slots.select(*ids), ids)
+        return read_twice.withColumns(labels | {"invoice_type": F.lit("final")})
+
+    inputs = schedule_inputs.ScheduleInputs(CRM_ERP, counted, [])
+    schedule = predict_schedule(inputs, counted, SimpleNamespace(predict=predict))
+    assert "factorial" not in plan_of(schedule) and schedule.count() == 4
+    assert "".join(written_plans).count("factorial") == 1
