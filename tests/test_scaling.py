@@ -14,7 +14,7 @@ from cashcycle.models.targets import Target
 from cashcycle.plans.forecast.invoice_attributes import predict_schedule
 from cashcycle.plans.training import schedule_inputs
 from cashcycle.plans.training.schedule_labels import CRM_ERP
-from tests.support import TINY, plan_of
+from tests.support import TINY, frame, plan_of
 
 
 def training_rows(spark, n_rows=200):
@@ -82,3 +82,27 @@ def test_a_schedule_predicts_its_counts_once(spark, written_plans):
     schedule = predict_schedule(inputs, counted, SimpleNamespace(predict=predict))
     assert "factorial" not in plan_of(schedule) and schedule.count() == 4
     assert "".join(written_plans).count("factorial") == 1
+
+
+def n_shuffles_with(column, rows):
+    plan = rows._jdf.queryExecution().executedPlan().initialPlan()
+
+    def count(step):
+        children = step.children()
+        own = step.nodeName() == "Exchange" and column in list(step.schema().fieldNames())
+        return own + sum(count(children.apply(at)) for at in range(children.size()))
+
+    return count(plan)
+
+
+def test_order_features_are_not_shuffled_once_per_invoice(spark):
+    schema = "sales_order_id string, reference_date date, order_size double, feature double"
+    orders = frame(spark, schema, [("1", None, 1.0, 5.0)]).withColumn("stage1_count", F.lit(1))
+    first_stage = frame(spark, "saved_schedule", [("1", 1, "final")])
+    invoices = frame(spark, "invoices", [("1", "a"), ("1", "b")])
+    inputs = schedule_inputs.ScheduleInputs(CRM_ERP, orders, ["feature"], first_stage)
+    with session.temporary_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        described = inputs.describe_invoices(schedule_inputs.sequence_invoices(invoices))
+        assert n_shuffles_with("feature", described) == 1
+        found = described.select("invoice_num", "feature", "stage1_type").collect()
+    assert sorted(found) == [("a", 5.0, "final"), ("b", 5.0, None)]
