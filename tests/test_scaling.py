@@ -11,6 +11,8 @@ from cashcycle.models import vectors
 from cashcycle.models.fitting import Classification, Regression, fit_all
 from cashcycle.models.learners import Forest, SingleTree
 from cashcycle.models.targets import Target
+from cashcycle.plans.forecast import delay_trials
+from cashcycle.plans.forecast.delay_models import mixtures
 from cashcycle.plans.forecast.invoice_attributes import predict_schedule
 from cashcycle.plans.training import schedule_inputs
 from cashcycle.plans.training.schedule_labels import CRM_ERP
@@ -106,3 +108,11 @@ def test_order_features_are_not_shuffled_once_per_invoice(spark):
         assert n_shuffles_with("feature", described) == 1
         found = described.select("invoice_num", "feature", "stage1_type").collect()
     assert sorted(found) == [("a", 5.0, "final"), ("b", 5.0, None)]
+
+
+def test_raw_and_calibrated_gates_share_their_experts(spark, awkward_dir, monkeypatch):
+    fitted, fit = [], Regression.fit
+    monkeypatch.setattr(Regression, "fit", lambda *given: fitted.append(given) or fit(*given))
+    monkeypatch.setattr(delay_trials, "mixtures", lambda **options: mixtures(TINY, **options))
+    assert delay_trials.gate_calibration_effect(spark, awkward_dir).count() == 16
+    assert len(fitted) == 2 + 3
