@@ -11,11 +11,14 @@ from cashcycle.models import vectors
 from cashcycle.models.fitting import Classification, Regression, fit_all
 from cashcycle.models.learners import Forest, SingleTree
 from cashcycle.models.targets import Target
+from cashcycle.plans.features import datasets
+from cashcycle.plans.features.order_history import with_order_history
 from cashcycle.plans.forecast import delay_trials
 from cashcycle.plans.forecast.delay_models import mixtures
 from cashcycle.plans.forecast.invoice_attributes import predict_schedule
 from cashcycle.plans.training import schedule_inputs
 from cashcycle.plans.training.schedule_labels import CRM_ERP
+from cashcycle.sources.book import read_book
 from tests.support import TINY, frame, plan_of
 
 
@@ -116,3 +119,11 @@ def test_raw_and_calibrated_gates_share_their_experts(spark, awkward_dir, monkey
     monkeypatch.setattr(delay_trials, "mixtures", lambda **options: mixtures(TINY, **options))
     assert delay_trials.gate_calibration_effect(spark, awkward_dir).count() == 16
     assert len(fitted) == 2 + 3
+
+
+def test_date_parts_pass_through_no_shuffle_of_the_history(spark, awkward_dir):
+    variants = datasets.variants_with_row_features(read_book(spark, awkward_dir))
+    orders = datasets.orders_with_variant_history(variants)
+    with session.temporary_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        assert n_shuffles_with("so_date_month_sin", orders) == 0
+    assert orders.columns == with_order_history(variants).columns
