@@ -127,3 +127,11 @@ def test_date_parts_pass_through_no_shuffle_of_the_history(spark, awkward_dir):
     with session.temporary_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
         assert n_shuffles_with("so_date_month_sin", orders) == 0
     assert orders.columns == with_order_history(variants).columns
+
+
+def test_a_learner_gets_more_tasks_as_its_rows_grow(spark, monkeypatch):
+    monkeypatch.setattr(vectors, "_MAX_ROWS_PER_TASK", 500, raising=False)
+    n_rows = 500 * 4 * max(spark.sparkContext.defaultParallelism, 8)
+    per_task = training_rows(spark, n_rows).groupBy(F.spark_partition_id()).count()
+    sizes = [size for _, size in per_task.collect()]
+    assert sum(sizes) == n_rows and max(sizes) < 1.25 * 500
