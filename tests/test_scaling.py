@@ -135,3 +135,8 @@ def test_a_learner_gets_more_tasks_as_its_rows_grow(spark, monkeypatch):
     per_task = training_rows(spark, n_rows).groupBy(F.spark_partition_id()).count()
     sizes = [size for _, size in per_task.collect()]
     assert sum(sizes) == n_rows and max(sizes) < 1.25 * 500
+
+
+def test_both_feature_sets_share_one_numbering_of_the_invoices(spark, awkward_dir, written_plans):
+    matrices = schedule_inputs.schedule_matrices(read_book(spark, awkward_dir))
+    assert "".join([plan_of(matrices), *written_plans]).count("row_number()") == 1
