@@ -11,6 +11,7 @@ from cashcycle.models import vectors
 from cashcycle.models.fitting import Classification, Regression, fit_all
 from cashcycle.models.learners import Forest, SingleTree
 from cashcycle.models.targets import Target
+from cashcycle.operators.code_tables import CodeTable
 from cashcycle.plans.features import datasets
 from cashcycle.plans.features.order_history import with_order_history
 from cashcycle.plans.forecast import delay_trials
@@ -140,3 +141,17 @@ def test_a_learner_gets_more_tasks_as_its_rows_grow(spark, monkeypatch):
 def test_both_feature_sets_share_one_numbering_of_the_invoices(spark, awkward_dir, written_plans):
     matrices = schedule_inputs.schedule_matrices(read_book(spark, awkward_dir))
     assert "".join([plan_of(matrices), *written_plans]).count("row_number()") == 1
+
+
+def test_a_large_table_gets_the_codes_of_few_categories_without_a_join(spark):
+    entries = [(0, "a", [1 / 3]), (0, "", [2.0]), (0, None, [3.0])]
+    entries += [(1, str(n), [n / 7]) for n in range(200)]
+    schema = "position int, category string, code array<double>"
+    table = CodeTable.store(frame(spark, schema, entries), ["kind", "client"])
+    given = [(1, "a", "5"), (2, "", "new"), (3, None, None), (4, "new", "199")]
+    rows = frame(spark, "id int, kind string, client string", given)
+    large = rows.join(spark.range(2_000_000), "id", "left_semi")
+    coded = table.attach(large, ["id"])
+    assert plan_of(coded).count("LeftOuter") == 1
+    expected = [([1 / 3], [5 / 7]), ([2.0], None), ([3.0], None), (None, [199 / 7])]
+    assert [row[3:] for row in sorted(coded.collect())] == expected
