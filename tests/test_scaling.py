@@ -13,14 +13,17 @@ from cashcycle.models.learners import Forest, SingleTree
 from cashcycle.models.targets import Target
 from cashcycle.operators.code_tables import CodeTable
 from cashcycle.plans.features import datasets
+from cashcycle.plans.features.incoterms import with_incoterms
 from cashcycle.plans.features.order_history import with_order_history
+from cashcycle.plans.features.terms import with_payment_terms
 from cashcycle.plans.forecast import delay_trials
 from cashcycle.plans.forecast.delay_models import mixtures
 from cashcycle.plans.forecast.invoice_attributes import predict_schedule
 from cashcycle.plans.training import schedule_inputs
+from cashcycle.plans.training.clearing_inputs import order_conditions
 from cashcycle.plans.training.schedule_labels import CRM_ERP
 from cashcycle.sources.book import read_book
-from tests.support import TINY, frame, plan_of
+from tests.support import TINY, assert_same_records, frame, plan_of, records
 
 
 def training_rows(spark, n_rows=200):
@@ -155,3 +158,14 @@ def test_a_large_table_gets_the_codes_of_few_categories_without_a_join(spark):
     assert plan_of(coded).count("LeftOuter") == 1
     expected = [([1 / 3], [5 / 7]), ([2.0], None), ([3.0], None), (None, [199 / 7])]
     assert [row[3:] for row in sorted(coded.collect())] == expected
+
+
+def test_many_orders_have_each_of_their_texts_interpreted_once(spark):
+    texts = [("1", "4E30", "DAP Madrid"), ("2", "4E30", None), ("2", None, "DAP Madrid")]
+    orders = frame(spark, "sales_order_id string, terms_of_payment string, incoterms string", texts)
+    many = runtime.materialize(orders.crossJoin(spark.range(20_000).select(F.xxhash64("id"))))
+    with session.temporary_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "50k"):
+        conditions = order_conditions(many)
+    assert "ESPANYA" not in plan_of(conditions) and conditions.count() == 60_000
+    expected = with_incoterms(with_payment_terms(orders))
+    assert_same_records(records(conditions.select(expected.columns).distinct()), records(expected))
