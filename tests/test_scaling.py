@@ -1,16 +1,17 @@
 """How the model jobs share memory, tasks and work once their tables are large."""
 
+from itertools import groupby
 from threading import Event
 from types import SimpleNamespace
 
-from pyspark.ml.regression import DecisionTreeRegressor
+from pyspark.ml.regression import DecisionTreeRegressor, RandomForestRegressor
 from pyspark.sql import functions as F
 
 from cashcycle import runtime, session
-from cashcycle.models import vectors
+from cashcycle.models import fitting, vectors
 from cashcycle.models.fitting import Classification, Regression, fit_all
-from cashcycle.models.learners import Forest, SingleTree
-from cashcycle.models.targets import Target
+from cashcycle.models.learners import DECLARED, Forest, SingleTree
+from cashcycle.models.targets import LogRatio, Target
 from cashcycle.operators.code_tables import CodeTable
 from cashcycle.plans.features import datasets
 from cashcycle.plans.features.incoterms import with_incoterms
@@ -169,3 +170,36 @@ def test_many_orders_have_each_of_their_texts_interpreted_once(spark):
     assert "ESPANYA" not in plan_of(conditions) and conditions.count() == 60_000
     expected = with_incoterms(with_payment_terms(orders))
     assert_same_records(records(conditions.select(expected.columns).distinct()), records(expected))
+
+
+def rows_given_to_forests(monkeypatch):
+    """For each regression forest that is fitted from now on, its rows by task, in their order."""
+    given, fit = [], RandomForestRegressor.fit
+
+    def recording(estimator, labelled):
+        given.append(labelled.withColumn("task", F.spark_partition_id()).collect())
+        return fit(estimator, labelled)
+
+    monkeypatch.setattr(RandomForestRegressor, "fit", recording)
+    monkeypatch.setattr(fitting, "_WORTH_SORTING", 100, raising=False)
+    return given
+
+
+def test_forests_of_a_large_table_get_all_its_rows_with_like_ones_together(spark, monkeypatch):
+    table = spark.range(700).selectExpr("id", "id % 7 AS x", "id % 7 AS y", "string(x) AS kind")
+    signals = {"y": [F.lit(0)], "kind": [F.lit(0)]}
+    sized = table.withColumn("size", F.lit(None).cast("double"))
+    rows = vectors.build_training_set(sized, ["x"], ["id"], signals, ["size"]).rows
+    given = rows_given_to_forests(monkeypatch)
+    recipes = {
+        "number": Regression(Forest(2, 1.0, 1), Target("y")),
+        "text": Classification(Forest(2, 1.0, 1), "kind"),
+        "one_tree": Regression(SingleTree(4, 1), Target("y")),
+    }
+    scored = fitting.score_all(fit_all(recipes, rows, DECLARED), rows)
+    assert scored.where("number = y AND one_tree = y AND text = kind").count() == 700
+    (seen,) = given
+    assert sorted(row.label for row in seen) == sorted(n % 7 for n in range(700))
+    runs = [key for key, _ in groupby((row.task, row.label) for row in seen)]
+    assert len(runs) == len(set(runs))
+    assert not fit_all({"ratio": Regression(Forest(2, 1.0, 1), LogRatio("y", "size"))}, rows, TINY)
