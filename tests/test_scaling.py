@@ -8,9 +8,11 @@ from pyspark.ml.regression import DecisionTreeRegressor, RandomForestRegressor
 from pyspark.sql import functions as F
 
 from cashcycle import runtime, session
+from cashcycle.functions.blending import TWO_STAGE
 from cashcycle.models import fitting, vectors
 from cashcycle.models.fitting import Classification, Regression, fit_all
 from cashcycle.models.learners import DECLARED, Forest, SingleTree
+from cashcycle.models.mixtures import MixtureOfExperts
 from cashcycle.models.targets import LogRatio, Target
 from cashcycle.operators.code_tables import CodeTable
 from cashcycle.plans.features import datasets
@@ -203,3 +205,14 @@ def test_forests_of_a_large_table_get_all_its_rows_with_like_ones_together(spark
     runs = [key for key, _ in groupby((row.task, row.label) for row in seen)]
     assert len(runs) == len(set(runs))
     assert not fit_all({"ratio": Regression(Forest(2, 1.0, 1), LogRatio("y", "size"))}, rows, TINY)
+
+
+def test_the_expert_of_a_rare_regime_takes_few_tasks(spark, monkeypatch):
+    table = spark.range(4_000).selectExpr("id", "id % 7 AS x", "if(id % 20 = 0, 2, 82) AS days")
+    monkeypatch.setattr(vectors, "_MAX_ROWS_PER_TASK", 400)
+    monkeypatch.setattr("cashcycle.models.mixtures._EXPERT_ROWS_PER_TASK", 200, raising=False)
+    rows = vectors.build_training_set(table, ["x"], ["id"], {"days": [F.lit(0)]}).rows
+    given, experts = rows_given_to_forests(monkeypatch), (Forest(2, 1.0, 1),) * 2
+    MixtureOfExperts(TWO_STAGE, Target("days"), SingleTree(1, 1), experts).fit(rows, TINY)
+    n_tasks = {len(seen): len({row.task for row in seen}) for seen in given}
+    assert n_tasks[200] <= 2 and n_tasks[3_800] >= 10
