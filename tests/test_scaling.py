@@ -20,6 +20,7 @@ from cashcycle.plans.features.incoterms import with_incoterms
 from cashcycle.plans.features.order_history import with_order_history
 from cashcycle.plans.features.terms import with_payment_terms
 from cashcycle.plans.forecast import delay_trials
+from cashcycle.plans.forecast.date_regimes import run_date_regime_experiment
 from cashcycle.plans.forecast.delay_models import mixtures
 from cashcycle.plans.forecast.invoice_attributes import predict_schedule
 from cashcycle.plans.training import schedule_inputs
@@ -216,3 +217,21 @@ def test_the_expert_of_a_rare_regime_takes_few_tasks(spark, monkeypatch):
     MixtureOfExperts(TWO_STAGE, Target("days"), SingleTree(1, 1), experts).fit(rows, TINY)
     n_tasks = {len(seen): len({row.task for row in seen}) for seen in given}
     assert n_tasks[200] <= 2 and n_tasks[3_800] >= 10
+
+
+@pytest.fixture
+def labelled_sets(monkeypatch):
+    """The name of the feature set, for each time that a book's invoices are labelled."""
+    names, build = [], schedule_inputs.LabelledInvoices.build
+
+    def recording(book, feature_set, first_stage=None):
+        names.append(feature_set.name)
+        return build(book, feature_set, first_stage)
+
+    monkeypatch.setattr(schedule_inputs.LabelledInvoices, "build", recording)
+    return names
+
+
+def test_the_regime_experiment_labels_each_set_once(spark, empty_dir, output_dir, labelled_sets):
+    run_date_regime_experiment(spark, empty_dir, output_dir, size=TINY)
+    assert labelled_sets == ["crm_only", "crm_erp"]
