@@ -23,6 +23,7 @@ from cashcycle.plans.forecast import delay_trials
 from cashcycle.plans.forecast.date_regimes import run_date_regime_experiment
 from cashcycle.plans.forecast.delay_models import mixtures
 from cashcycle.plans.forecast.invoice_attributes import predict_schedule
+from cashcycle.plans.schedule_refresh import run_schedule_refresh
 from cashcycle.plans.training import schedule_inputs
 from cashcycle.plans.training.clearing_inputs import order_conditions
 from cashcycle.plans.training.schedule_labels import CRM_ERP
@@ -235,3 +236,8 @@ def labelled_sets(monkeypatch):
 def test_the_regime_experiment_labels_each_set_once(spark, empty_dir, output_dir, labelled_sets):
     run_date_regime_experiment(spark, empty_dir, output_dir, size=TINY)
     assert labelled_sets == ["crm_only", "crm_erp"]
+
+
+def test_the_schedule_refresh_labels_each_set_once(spark, empty_dir, output_dir, labelled_sets):
+    output = run_schedule_refresh(spark, empty_dir, output_dir, TINY)
+    assert labelled_sets == ["crm_only", "crm_erp"] and len(output.read_report()["stages"]) == 5
