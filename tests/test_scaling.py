@@ -241,3 +241,12 @@ def test_the_regime_experiment_labels_each_set_once(spark, empty_dir, output_dir
 def test_the_schedule_refresh_labels_each_set_once(spark, empty_dir, output_dir, labelled_sets):
     output = run_schedule_refresh(spark, empty_dir, output_dir, TINY)
     assert labelled_sets == ["crm_only", "crm_erp"] and len(output.read_report()["stages"]) == 5
+
+
+def test_training_vectors_pass_through_no_shuffle(spark, monkeypatch):
+    stored, store = [], vectors.materialize
+    monkeypatch.setattr(vectors, "materialize", lambda own, wide: stored.append(own) or store(own))
+    rows = spark.range(200).selectExpr("id", "id % 7 AS x", "id AS y", "string(id % 2) AS kind")
+    learned = vectors.build_training_set(rows, ["x", "kind"], ["id"], {"y": [F.col("y")]})
+    assert n_shuffles_with("features_for_y", stored[0]) == 0
+    assert sorted(row.y for row in learned.rows.collect()) == list(range(200))
