@@ -23,6 +23,7 @@ from cashcycle.plans.forecast import delay_trials
 from cashcycle.plans.forecast.date_regimes import run_date_regime_experiment
 from cashcycle.plans.forecast.delay_models import mixtures
 from cashcycle.plans.forecast.invoice_attributes import predict_schedule
+from cashcycle.plans.forecast.invoice_counts import fit_count_model
 from cashcycle.plans.schedule_refresh import run_schedule_refresh
 from cashcycle.plans.training import schedule_inputs
 from cashcycle.plans.training.clearing_inputs import order_conditions
@@ -250,3 +251,11 @@ def test_training_vectors_pass_through_no_shuffle(spark, monkeypatch):
     learned = vectors.build_training_set(rows, ["x", "kind"], ["id"], {"y": [F.col("y")]})
     assert n_shuffles_with("features_for_y", stored[0]) == 0
     assert sorted(row.y for row in learned.rows.collect()) == list(range(200))
+
+
+def test_the_count_model_gets_like_orders_together(spark, monkeypatch):
+    columns = "string(id) AS sales_order_id", "id % 7 AS x", "id % 7 AS n_invoices"
+    given = rows_given_to_forests(monkeypatch)
+    fit_count_model(spark.range(700).selectExpr(*columns), ["x"], TINY)
+    runs = [key for key, _ in groupby((row.task, row.label) for row in given[0])]
+    assert len(given[0]) == 700 and len(runs) == len(set(runs))
