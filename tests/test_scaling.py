@@ -20,6 +20,7 @@ from cashcycle.plans.features.incoterms import with_incoterms
 from cashcycle.plans.features.order_history import with_order_history
 from cashcycle.plans.features.terms import with_payment_terms
 from cashcycle.plans.forecast import delay_trials
+from cashcycle.plans.forecast.cross_fitting import cross_fit_schedule
 from cashcycle.plans.forecast.date_regimes import run_date_regime_experiment
 from cashcycle.plans.forecast.delay_models import mixtures
 from cashcycle.plans.forecast.invoice_attributes import predict_schedule
@@ -259,3 +260,10 @@ def test_the_count_model_gets_like_orders_together(spark, monkeypatch):
     fit_count_model(spark.range(700).selectExpr(*columns), ["x"], TINY)
     runs = [key for key, _ in groupby((row.task, row.label) for row in given[0])]
     assert len(given[0]) == 700 and len(runs) == len(set(runs))
+
+
+def test_all_folds_share_one_join_of_the_order_features(spark, empty_dir, monkeypatch):
+    joins, join = [], schedule_inputs.join_orders
+    monkeypatch.setattr(schedule_inputs, "join_orders", lambda *of: joins.append(of) or join(*of))
+    assert cross_fit_schedule(read_book(spark, empty_dir), 3, TINY).isEmpty()
+    assert len(joins) == 1
