@@ -267,3 +267,12 @@ def test_all_folds_share_one_join_of_the_order_features(spark, empty_dir, monkey
     monkeypatch.setattr(schedule_inputs, "join_orders", lambda *of: joins.append(of) or join(*of))
     assert cross_fit_schedule(read_book(spark, empty_dir), 3, TINY).isEmpty()
     assert len(joins) == 1
+
+
+def test_ratio_models_share_one_median_of_the_sizes(spark, monkeypatch):
+    rows = training_rows(spark).withColumn("size", F.col("y") + 1)
+    asked, fitted = [], LogRatio.fitted
+    monkeypatch.setattr(LogRatio, "fitted", lambda *given: asked.append(given) or fitted(*given))
+    recipes = {str(n): Regression(SingleTree(n, 1), LogRatio("y", "size")) for n in (1, 2, 3)}
+    models = fit_all(recipes, rows, TINY)
+    assert len(asked) == 1 and [own.target.median_size for own in models.values()] == [100.5] * 3
