@@ -29,7 +29,7 @@ from cashcycle.plans.schedule_refresh import run_schedule_refresh
 from cashcycle.plans.training import schedule_inputs
 from cashcycle.plans.training.clearing_inputs import order_conditions
 from cashcycle.plans.training.schedule_labels import CRM_ERP
-from cashcycle.sources.book import read_book
+from cashcycle.sources.book import Book, read_book
 from tests.support import TINY, assert_same_records, frame, plan_of, records
 
 
@@ -276,3 +276,18 @@ def test_ratio_models_share_one_median_of_the_sizes(spark, monkeypatch):
     recipes = {str(n): Regression(SingleTree(n, 1), LogRatio("y", "size")) for n in (1, 2, 3)}
     models = fit_all(recipes, rows, TINY)
     assert len(asked) == 1 and [own.target.median_size for own in models.values()] == [100.5] * 3
+
+
+def test_the_data_sets_of_many_orders_interpret_each_text_once(spark, awkward_dir):
+    orders, invoices = read_book(spark, awkward_dir)
+    copies = spark.range(20_000 // orders.count()).select(F.col("id").alias("copy"))
+    own_id = F.expr("if(copy = 0, sales_order_id, md5(concat(sales_order_id, '-', copy)))")
+    copied = orders.crossJoin(copies).withColumn("sales_order_id", own_id)
+    many = Book(runtime.materialize(copied), invoices)
+    with session.temporary_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "50k"):
+        found = datasets.variants_with_row_features(many).orders
+    assert "ESPANYA" not in plan_of(found)
+    expected = datasets.variants_with_row_features(Book(orders, invoices)).orders
+    found = found.where("copy = 0").drop("copy")
+    assert found.columns == expected.columns
+    assert_same_records(records(found), records(expected))
