@@ -22,7 +22,7 @@ from cashcycle.plans.features.terms import with_payment_terms
 from cashcycle.plans.forecast import delay_trials
 from cashcycle.plans.forecast.cross_fitting import cross_fit_schedule
 from cashcycle.plans.forecast.date_regimes import run_date_regime_experiment
-from cashcycle.plans.forecast.delay_models import mixtures
+from cashcycle.plans.forecast.delay_models import DelayModel, mixtures
 from cashcycle.plans.forecast.invoice_attributes import predict_schedule
 from cashcycle.plans.forecast.invoice_counts import fit_count_model
 from cashcycle.plans.schedule_refresh import run_schedule_refresh
@@ -291,3 +291,12 @@ def test_the_data_sets_of_many_orders_interpret_each_text_once(spark, awkward_di
     found = found.where("copy = 0").drop("copy")
     assert found.columns == expected.columns
     assert_same_records(records(found), records(expected))
+
+
+def test_the_refit_of_a_delay_model_gets_like_rows_together(spark, monkeypatch):
+    table = spark.range(700).selectExpr("id", "id % 7 AS x", "id % 7 AS y")
+    training = vectors.build_training_set(table, ["x"], ["id"], {"y": [F.lit(0)]})
+    given = rows_given_to_forests(monkeypatch)
+    DelayModel.fit_on(training, Regression(Forest(2, 1.0, 1), Target("y")), TINY)
+    runs = [key for key, _ in groupby((row.task, row.label) for row in given[0])]
+    assert len(given[0]) == 700 and len(runs) == len(set(runs))
