@@ -4,6 +4,7 @@ from itertools import groupby
 from threading import Event
 from types import SimpleNamespace
 
+import pytest
 from pyspark.ml.regression import DecisionTreeRegressor, RandomForestRegressor
 from pyspark.sql import functions as F
 
@@ -14,6 +15,7 @@ from cashcycle.models.fitting import Classification, Regression, fit_all
 from cashcycle.models.learners import DECLARED, Forest, SingleTree
 from cashcycle.models.mixtures import MixtureOfExperts
 from cashcycle.models.targets import LogRatio, Target
+from cashcycle.operators import medians
 from cashcycle.operators.code_tables import CodeTable
 from cashcycle.plans.features import datasets
 from cashcycle.plans.features.incoterms import with_incoterms
@@ -300,3 +302,23 @@ def test_the_refit_of_a_delay_model_gets_like_rows_together(spark, monkeypatch):
     DelayModel.fit_on(training, Regression(Forest(2, 1.0, 1), Target("y")), TINY)
     runs = [key for key, _ in groupby((row.task, row.label) for row in given[0])]
     assert len(given[0]) == 700 and len(runs) == len(set(runs))
+
+
+@pytest.mark.parametrize("is_misled", [False, True])
+def test_a_large_table_sorts_only_the_values_near_its_medians(spark, monkeypatch, is_misled):
+    rows = spark.range(4_000).selectExpr(
+        "double(hash(id)) AS even",
+        "if(id = 0, NULL, sqrt(id)) AS odd",
+        "double(id % 2) AS halves",
+        "double(id % 9 = 0) AS flag",
+        "if(id % 3 = 0, double('nan'), id) AS some_nan",
+        "double(NULL) AS empty",
+    )
+    stored, store = [], medians.materialize
+    monkeypatch.setattr(medians, "materialize", lambda own, wide: stored.append(own) or store(own))
+    monkeypatch.setattr(medians, "IN_MEMORY_ROWS", 1_000)
+    if is_misled:
+        monkeypatch.setattr(medians, "_BRACKET", [0.1, 0.2])
+    expected = rows.agg(*[F.median(name).alias(name) for name in rows.columns]).first()
+    assert medians.table_medians(rows, rows.columns) == expected.asDict()
+    assert bool(stored) == is_misled
