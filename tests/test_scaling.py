@@ -25,7 +25,7 @@ from cashcycle.plans.forecast import delay_trials
 from cashcycle.plans.forecast.cross_fitting import cross_fit_schedule
 from cashcycle.plans.forecast.date_regimes import run_date_regime_experiment
 from cashcycle.plans.forecast.delay_models import DelayModel, mixtures
-from cashcycle.plans.forecast.invoice_attributes import predict_schedule
+from cashcycle.plans.forecast.invoice_attributes import TYPE, predict_schedule
 from cashcycle.plans.forecast.invoice_counts import fit_count_model
 from cashcycle.plans.schedule_refresh import run_schedule_refresh
 from cashcycle.plans.training import schedule_inputs
@@ -322,3 +322,59 @@ def test_a_large_table_sorts_only_the_values_near_its_medians(spark, monkeypatch
     expected = rows.agg(*[F.median(name).alias(name) for name in rows.columns]).first()
     assert medians.table_medians(rows, rows.columns) == expected.asDict()
     assert bool(stored) == is_misled
+
+
+@pytest.mark.parametrize("in_memory_rows", [1_000, 100_000])
+def test_a_weighted_row_counts_in_a_median_like_its_copies(spark, monkeypatch, in_memory_rows):
+    monkeypatch.setattr(medians, "IN_MEMORY_ROWS", in_memory_rows)
+    rows = spark.range(2_000).selectExpr(
+        "sqrt(id) AS root",
+        "if(id % 5 = 0, NULL, double(hash(id))) AS gaps",
+        "double(NULL) AS empty",
+        "int(1 + id / 500) AS copies",
+    )
+    copied = rows.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
+    columns = rows.columns[:-1]
+    expected = copied.agg(*[F.median(name).alias(name) for name in columns]).first()
+    assert medians.table_medians(rows, columns, weight=F.col("copies")) == expected.asDict()
+
+
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_order_features_are_not_stored_once_per_invoice(spark, monkeypatch, broadcast_limit):
+    # Order 0 has 200 invoices, order 1 comes twice, and one order has no id.
+    orders = spark.range(12).selectExpr(
+        "nullif(string(if(id = 11, 1, id)), '10') AS sales_order_id",
+        "nullif(double(sales_order_id), 3D) AS value",
+        "nullif(string(int(sales_order_id) % 4), '2') AS client",
+    )
+    invoices = spark.range(500).selectExpr(
+        "nullif(string(if(id < 200, 0, 1 + id % 10)), '10') AS sales_order_id",
+        "string(id) AS invoice_num",
+        "if(id < 200, id + 1, id div 10 - 19) AS invoice_sequence",
+        "id % 13 AS days",
+        "'train' AS split",
+    )
+    inputs = schedule_inputs.ScheduleInputs(CRM_ERP, orders, ["value", "client"])
+    labelled = schedule_inputs.LabelledInvoices(inputs, invoices)
+    wanted = F.lit(True), {"days": [F.col("days")]}, ["invoice_num"]
+    expected = labelled.with_stored_training().training_set(*wanted)
+    stored, store = [], runtime.materialize
+    monkeypatch.setattr(
+        schedule_inputs, "materialize", lambda own, wide: stored.append(own) or store(own)
+    )
+    with session.temporary_setting(spark, "spark.sql.autoBroadcastJoinThreshold", broadcast_limit):
+        found = labelled.training_set(*wanted)
+    assert found.encoder.medians == expected.encoder.medians
+    assert found.rows.count() == 530
+    assert sorted(found.rows.collect(), key=str) == sorted(expected.rows.collect(), key=str)
+    assert [rows.count() for rows in stored] == [4 + 11]
+
+
+def test_the_type_forest_remembers_its_rows_nodes_and_grows_the_same_trees(spark):
+    table = spark.range(600).selectExpr("id", "hash(id) AS x", "double(id % 3) AS label")
+    rows = vectors.build_training_set(table, ["x"], ["id"], {"label": [F.lit(0)]}).rows
+    forest = TYPE.candidates["forest"].learner.classifier(TINY).setFeaturesCol("features_for_label")
+    assert forest.getCacheNodeIds()
+    models = forest.fit(rows), forest.fit(rows, {forest.cacheNodeIds: False})
+    remembered, walked = [model.toDebugString.splitlines()[1:] for model in models]
+    assert remembered == walked
